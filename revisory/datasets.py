@@ -101,3 +101,7 @@ LABOUR = Dataset(
 
 # The headline grains: every load run gates batches on them and keeps their histories.
 DATASETS = (POPULATION, LABOUR)
+HISTORIES = tuple(dataset.history for dataset in DATASETS)
+
+# The key columns of all of them together. Those that a dataset lacks are null in its rows.
+BUSINESS_KEY = tuple(dict.fromkeys(name for dataset in DATASETS for name in dataset.key))

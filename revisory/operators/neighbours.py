@@ -99,8 +99,8 @@ def _within_radius(members: DataFrame) -> DataFrame:
 
     # A gap too wide to square exactly gives null, and is then ranked by its rounded distance.
     dx, dy = (F.expr(f"try_cast({axis} - other.{axis} AS decimal(18,3))") for axis in "xy")
-    return (
-        candidates.withColumn("distance", _distance_to(F.col("other")))
-        .filter("distance <= radius")
-        .select("x", "y", "other.id", "distance", (dx * dx + dy * dy).alias("squared"))
+    squared, rough = dx * dx + dy * dy, _distance_to(F.col("other"))
+    distance = F.coalesce(F.sqrt(squared), rough)
+    return candidates.filter(rough <= F.col("radius")).select(
+        "x", "y", "other.id", squared.alias("squared"), distance.alias("distance")
     )

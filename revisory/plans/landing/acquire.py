@@ -74,7 +74,8 @@ def land_files(
             "replay", file_size(landing, "ready_path").isNotNull()
         )
     )
-    new = releases.filter("NOT replay").join(downloads.select("download_id", "content"), "download_id")
+    contents = downloads.select("download_id", "content")
+    new = releases.filter("NOT replay").join(contents, "download_id")
     checked = _check(spread(new, "sha256"), landing)
 
     def if_sound(path: str) -> Column:

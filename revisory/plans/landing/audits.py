@@ -68,7 +68,7 @@ def _valid_manifests(index: DataFrame, prefix: str, *fields: str) -> DataFrame:
 
 def audit_integrity(index: DataFrame, prefix: str = layout.DEFAULT_PREFIX) -> DataFrame:
     """Each artifact that a valid manifest names, as INTACT, ABSENT or in CONFLICT with it."""
-    rows = ", ".join(f"'{name}', {name}.path, {name}.sha256, {name}.size_bytes" for name in ARTIFACTS)
+    rows = ", ".join(f"'{a}', {a}.path, {a}.sha256, {a}.size_bytes" for a in ARTIFACTS)
     expected = _valid_manifests(index, prefix, *ARTIFACTS).selectExpr(
         "table_id",
         "batch_id",

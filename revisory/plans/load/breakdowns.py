@@ -45,7 +45,7 @@ def merge_breakdown(run: LoadRun) -> DataFrame:
     figures = greatest_per_key(
         conform(run.raw, BREAKDOWN), key, [*last_row, "cma_name", "province_name", "unit"]
     )
-    return run.merge_history(BREAKDOWN, figures)
+    return run.merge(BREAKDOWN, figures)
 
 
 def summarize_ages(releases: DataFrame) -> DataFrame:

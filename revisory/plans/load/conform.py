@@ -1,6 +1,6 @@
 """From positional raw text to named, typed and hashed figures."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revisory.datasets import (
     AREA_CELL,
+    BUSINESS_KEY,
     DATASETS,
     LABOUR,
     METRO_AREA_PREFIX,
@@ -19,24 +20,13 @@ from revisory.datasets import (
 )
 from revisory.functions.numbers import parse_decimal
 from revisory.functions.rules import first_broken
+from revisory.session import materialize
 from revisory.sources.data_folder import read_table
 from revisory.tables import SOURCE_ROWS
 
 
-def _year() -> Column:
-    return parse_decimal(F.col(YEAR_CELL), 4).cast("int")
-
-
-def _value(dataset: Dataset) -> Column:
-    measure = dataset.measure
-    return parse_decimal(F.col(measure.cell), 18, measure.scale).cast(measure.type)
-
-
-def grain_rules(dataset: Dataset) -> dict[str, Column]:
-    """What a raw row must satisfy to be one of the dataset's figures.
-
-    The label tests come first. They reach the Parquet scan and spare most rows the parsing.
-    """
+def _label_rules(dataset: Dataset) -> dict[str, Column]:
+    """What a raw row's text must say for the row to be at the dataset's grain."""
     rules = {
         "TABLE": F.col("table_id") == dataset.table_id,
         "AREA": F.col(AREA_CELL).startswith(METRO_AREA_PREFIX),
@@ -44,7 +34,17 @@ def grain_rules(dataset: Dataset) -> dict[str, Column]:
     for label in dataset.labels:
         cell = F.col(label.cell)
         rules[label.rule] = cell.isin(*label.accepted) if label.accepted else cell.isNotNull()
-    return rules | {"YEAR": _year().isNotNull(), "VALUE": _value(dataset).isNotNull()}
+    return rules
+
+
+def _numbers(dataset: Dataset) -> dict[str, Column]:
+    """The year and the value, each null unless it is a number that fits."""
+    measure = dataset.measure
+    value = parse_decimal(F.col(measure.cell), 18, measure.scale).cast(measure.type)
+    return {
+        "YEAR": parse_decimal(F.col(YEAR_CELL), 4).cast("int").alias("ref_year"),
+        "VALUE": value.alias(measure.column),
+    }
 
 
 def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -52,36 +52,44 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     ``record_hash`` covers the raw text, so a value that is only spelled anew is a new version.
     """
-    return raw.filter(reduce(and_, grain_rules(dataset).values())).select(
-        "batch_id",
-        "source_row_number",
-        F.col(AREA_CELL).alias("cma_dguid"),
-        F.col(NAME_CELL).alias("cma_name"),
-        F.substring_index(NAME_CELL, ", ", -1).alias("province_name"),
-        _year().alias("ref_year"),
-        *(F.col(cell).alias(name) for name, cell in dataset.dimensions.items()),
-        _value(dataset).alias(dataset.measure.column),
-        F.col(dataset.unit_cell).alias("unit"),
-        F.sha2(F.concat_ws("|", *dataset.hashed_cells), 256).alias("record_hash"),
+    value = dataset.measure.column
+    # The label tests reach the Parquet scan. The numbers come out of a generator, through which
+    # no filter is pushed, so that each is parsed once and not again for the null test.
+    return (
+        raw.filter(reduce(and_, _label_rules(dataset).values()))
+        .select("*", F.inline(F.array(F.struct(*_numbers(dataset).values()))))
+        .filter(f"ref_year IS NOT NULL AND {value} IS NOT NULL")
+        .selectExpr(
+            "batch_id",
+            "source_row_number",
+            f"{AREA_CELL} AS cma_dguid",
+            f"{NAME_CELL} AS cma_name",
+            f"substring_index({NAME_CELL}, ', ', -1) AS province_name",
+            "ref_year",
+            *(f"{cell} AS {name}" for name, cell in dataset.dimensions.items()),
+            value,
+            f"{dataset.unit_cell} AS unit",
+            f"sha2(concat_ws('|', {', '.join(dataset.hashed_cells)}), 256) AS record_hash",
+        )
     )
 
 
-def conform_all(raw: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The figures of several datasets in one table, told apart by ``fact``."""
-    parts = (conform(raw, dataset).withColumn("fact", F.lit(dataset.name)) for dataset in datasets)
+def stack_facts(facts: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Rows of several datasets in one table, told apart by ``fact``. Absent columns are null."""
+    parts = (rows.selectExpr(f"'{dataset.name}' AS fact", "*") for dataset, rows in facts.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def business_key(datasets: Sequence[Dataset] = DATASETS) -> list[str]:
-    """The key columns of :func:`conform_all`. Those that a dataset lacks are null in its rows."""
-    return list(dict.fromkeys(name for dataset in datasets for name in dataset.key))
+def conform_all(raw: DataFrame) -> DataFrame:
+    return stack_facts({dataset: conform(raw, dataset) for dataset in DATASETS})
 
 
 def explain_filtering(raw: DataFrame) -> DataFrame:
     """Count each batch's rows by the first grain rule they break, or as VALID."""
     reason = F.lit("TABLE")
     for dataset in DATASETS:
-        rules = grain_rules(dataset)
+        readable = {rule: number.isNotNull() for rule, number in _numbers(dataset).items()}
+        rules = _label_rules(dataset) | readable
         own = F.coalesce(first_broken(rules), F.lit("VALID"))
         reason = F.when(rules["TABLE"], own).otherwise(reason)
     return raw.groupBy("table_id", "batch_id", reason.alias("reason")).agg(
@@ -90,10 +98,16 @@ def explain_filtering(raw: DataFrame) -> DataFrame:
 
 
 def find_duplicate_keys(figures: DataFrame) -> DataFrame:
-    """The keys that one batch holds more than once, and how far their rows disagree."""
-    key = ["batch_id", *business_key()]
+    """The keys that one batch holds more than once, and how far their rows disagree.
+
+    Duplicates are rare. They are found on the bare keys, and only their rows are then hashed.
+    """
+    key = ["batch_id", *BUSINESS_KEY]
+    repeated = materialize(figures.groupBy(*key).count().filter("count > 1"))
+    same_key = [figures[name].eqNullSafe(repeated[name]) for name in key]
     return (
-        figures.groupBy(*key)
+        figures.join(repeated, same_key, "left_semi")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_hash").alias("distinct_hashes"),
@@ -101,7 +115,6 @@ def find_duplicate_keys(figures: DataFrame) -> DataFrame:
             F.min("source_row_number").alias("first_row_number"),
             F.max("source_row_number").alias("last_row_number"),
         )
-        .filter("row_count > 1")
     )
 
 

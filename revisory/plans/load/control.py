@@ -77,8 +77,8 @@ def find_pending(control: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     cause = F.expr("""
         CASE WHEN ledger_status IS NULL THEN 'NEW'
-             WHEN ledger_status = 'QUARANTINED' THEN IF(source_loaded_at > settled_at, 'RETRY', NULL)
-             WHEN ledger_status <> 'PUBLISHED' THEN 'RECOVERY' END""")
+             WHEN ledger_status = 'QUARANTINED' AND source_loaded_at > settled_at THEN 'RETRY'
+             WHEN ledger_status NOT IN ('PUBLISHED', 'QUARANTINED') THEN 'RECOVERY' END""")
     return (
         latest_deliveries(control)
         .join(settled, "batch_id", "left")

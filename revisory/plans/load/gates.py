@@ -7,10 +7,10 @@ batches are judged at once by joins and aggregates, and nothing loops over them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisory.datasets import DATASETS
+from revisory.datasets import BUSINESS_KEY, DATASETS
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.times import seconds_between
-from revisory.plans.load.conform import business_key, conform_all
+from revisory.plans.load.conform import conform_all
 from revisory.plans.load.control import check_metadata, read_pending
 from revisory.sources.data_folder import read_table
 from revisory.tables import BATCH_LEDGER, DATASET_CATALOG, SOURCE_ROWS
@@ -77,7 +77,7 @@ def count_loads(raw: DataFrame, figures: DataFrame) -> DataFrame:
             "bit_count(bit_or(shiftleft(1L, int(source_row_number & 63)))) AS distinct_source_rows"
         ),
     )
-    keys = figures.groupBy("batch_id", *business_key()).agg(
+    keys = figures.groupBy("batch_id", *BUSINESS_KEY).agg(
         F.expr("count(*) AS valid_record_count"),
         F.expr("1 AS distinct_business_keys"),
         F.expr("count_if(cma_name IS NULL OR unit IS NULL) AS incomplete_records"),

@@ -6,15 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisory.datasets import LABOUR, POPULATION, Dataset
+from revisory.datasets import BUSINESS_KEY, DATASETS, HISTORIES, LABOUR, POPULATION, Dataset
+from revisory.plans.load.conform import stack_facts
 from revisory.plans.load.ingest import process_landing
 from revisory.plans.load.run import LoadRun, process_batches, runs
 from revisory.sources.data_folder import working_landing, working_warehouse
 from revisory.sources.warehouse import Vetoed, Warehouse, veto
-from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG, SOURCE_ROWS
+from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG, RUN_LOG, SOURCE_ROWS
 
 GATE_INPUTS = (DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS, BATCH_LEDGER)
-HISTORIES = (POPULATION.history, LABOUR.history)
 VERDICT_COLUMNS = (
     "batch_id",
     "table_id",
@@ -56,7 +56,7 @@ def process_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFra
         warehouse = Warehouse(spark, root, audit)
         with suppress(Vetoed):
             process_batches(warehouse)
-        logged = runs(warehouse).orderBy(F.desc("started_at")).limit(1)
+        logged = runs(warehouse.read(RUN_LOG)).orderBy(F.desc("started_at")).limit(1)
         sizes = (
             warehouse.read(table).agg(F.count("*")).scalar().alias(name)
             for name, table in counted.items()
@@ -77,7 +77,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the pending batches, and show the run's entry in the run log."""
     warehouse = working_warehouse(spark, data_dir, *GATE_INPUTS)
     process_batches(warehouse, datasets=())
-    return runs(warehouse)
+    return runs(warehouse.read(RUN_LOG))
 
 
 def quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def quarantine_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how many rows of each published batch were valid, filtered and new versions."""
     with working_warehouse(spark, data_dir, *GATE_INPUTS, *HISTORIES).changes() as changes:
-        return LoadRun(changes).merge_and_record_outcomes()
+        return LoadRun(changes, DATASETS).merge_and_record_outcomes()
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_history(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     with warehouse.changes() as changes:
-        LoadRun(changes).merge_history(dataset)
+        LoadRun(changes, [dataset]).merge_histories()
     return warehouse.read(dataset.history)
 
 
@@ -136,19 +136,15 @@ def history_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that a run adds and closes in both histories, for downstream copies."""
     with working_warehouse(spark, data_dir, *GATE_INPUTS, *HISTORIES).changes() as changes:
-        population, labour = LoadRun(changes).merge_histories((POPULATION, LABOUR))
-    return (
-        population.withColumn("fact", F.lit(POPULATION.name))
-        .unionByName(labour.withColumn("fact", F.lit(LABOUR.name)), allowMissingColumns=True)
-        .selectExpr(
-            "change_type",
-            "fact",
-            *LABOUR.key,
-            "population",
-            "metric_value",
-            "batch_id",
-            "record_hash",
-            "valid_from_ts",
-            "valid_to_ts",
-        )
+        changed = LoadRun(changes, DATASETS).merge_histories()
+    return stack_facts(changed).selectExpr(
+        "change_type",
+        "fact",
+        *BUSINESS_KEY,
+        "population",
+        "metric_value",
+        "batch_id",
+        "record_hash",
+        "valid_from_ts",
+        "valid_to_ts",
     )

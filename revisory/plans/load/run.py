@@ -15,7 +15,7 @@ from revisory.operators.ordering import greatest_per_key
 from revisory.operators.skew import find_hot_keys, salted_join
 from revisory.operators.versions import version_changes
 from revisory.plans.load import audit_trail, gates
-from revisory.plans.load.conform import conform_all
+from revisory.plans.load.conform import conform, stack_facts
 from revisory.plans.load.control import find_pending
 from revisory.session import concurrently, materialize
 from revisory.settings import BROADCAST_BATCHES
@@ -39,11 +39,16 @@ log = logging.getLogger(__name__)
 class LoadRun:
     """Judges the pending batches when it is made. Each method then stages one consequence.
 
-    ``deliveries`` are the control rows to consider; by default, the whole control table.
+    ``datasets`` are those whose history the run will merge; the gates always look at all.
+    ``deliveries`` are the control rows to consider, by default the whole control table.
     """
 
     def __init__(
-        self, changes: Changes, deliveries: DataFrame | None = None, prefix: str = DEFAULT_PREFIX
+        self,
+        changes: Changes,
+        datasets: Sequence[Dataset] = (),
+        deliveries: DataFrame | None = None,
+        prefix: str = DEFAULT_PREFIX,
     ):
         self.changes = changes
         before = changes.before
@@ -54,11 +59,15 @@ class LoadRun:
         screened = materialize(
             gates.screen(pending, self._ledger, before.read(DATASET_CATALOG), prefix)
         )
-
         self.raw = _rows_of(screened.filter("status_reason IS NULL").select("batch_id"), before)
-        # The figures are a sliver of the raw rows, and both the gates and the merge need them.
-        self.figures = materialize(conform_all(self.raw))
-        verdicts = gates.decide(screened, gates.count_loads(self.raw, self.figures)).withColumns(
+
+        # Figures are a sliver of the raw rows. Those that the merge needs too are kept for it.
+        figures = {dataset: conform(self.raw, dataset) for dataset in DATASETS}
+        kept = concurrently(changes.spark, *(partial(materialize, figures[d]) for d in datasets))
+        self._figures = dict(zip(datasets, kept))
+        counts = gates.count_loads(self.raw, stack_facts(figures | self._figures))
+
+        verdicts = gates.decide(screened, counts).withColumns(
             {"run_id": F.lit(changes.run_id), "judged_at": F.lit(changes.started_at)}
         )
         self.verdicts = changes.append(VERDICT_LOG, verdicts.selectExpr(*VERDICT_LOG.columns))
@@ -76,28 +85,26 @@ class LoadRun:
         hot = find_hot_keys(figures, ["batch_id"], at_most=self._largest_batch)
         return salted_join(figures, batches, ["batch_id"], hot=hot)
 
-    def merge_history(self, dataset: Dataset, figures: DataFrame | None = None) -> DataFrame:
-        """Stage the versions that the run adds and closes, and return them.
+    def merge(self, dataset: Dataset, figures: DataFrame) -> DataFrame:
+        """Stage the versions that the published ones of ``figures`` add and close; return them.
 
-        A grain that the gates do not check brings its own ``figures``, one per batch and key.
+        A published batch has each key once, which also bounds how hot a key can be.
         """
-        if figures is None:
-            figures = self.figures.filter(F.col("fact") == dataset.name)
         history = self.changes.before.read(dataset.history)
-        kept = [name for name in figures.columns if name in dataset.history.types]
-        releases = self.released(figures.selectExpr(*kept))
+        releases = self.released(figures.drop("source_row_number"))
         hot = find_hot_keys(releases, dataset.key, at_most=self.published)
         changed = version_changes(history, releases, dataset.key, hot)
-        return self.changes.upsert(dataset.history, changed)
+        return self.changes.upsert(dataset.history, changed.hint("rebalance"))
 
-    def merge_histories(self, datasets: Sequence[Dataset] = DATASETS) -> list[DataFrame]:
-        merges = (partial(self.merge_history, dataset) for dataset in datasets)
-        return concurrently(self.changes.spark, *merges)
+    def merge_histories(self) -> dict[Dataset, DataFrame]:
+        merges = (partial(self.merge, *entry) for entry in self._figures.items())
+        return dict(zip(self._figures, concurrently(self.changes.spark, *merges)))
 
-    def merge_and_record_outcomes(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    def merge_and_record_outcomes(self) -> DataFrame:
         """Outcomes count the versions that each batch made, so they follow the merges."""
-        added = (rows.filter("change_type = 'ADDED'") for rows in self.merge_histories(datasets))
-        stored = (self.changes.before.read(dataset.history) for dataset in datasets)
+        changed = self.merge_histories()
+        added = (rows.filter("change_type = 'ADDED'") for rows in changed.values())
+        stored = (self.changes.before.read(dataset.history) for dataset in changed)
         counts = audit_trail.count_versions(*added, *stored)
         return self.changes.append(OUTCOME_LOG, audit_trail.outcome_rows(self.verdicts, counts))
 
@@ -154,10 +161,10 @@ def process_batches(
     entry = partial(_log_entry, changes)
     warehouse.append(RUN_LOG, entry("RUNNING"))
     try:
-        run = LoadRun(changes, deliveries, prefix)
+        run = LoadRun(changes, datasets, deliveries, prefix)
         steps = []
         if run.published and datasets:
-            steps.append(partial(run.merge_and_record_outcomes, datasets))
+            steps.append(run.merge_and_record_outcomes)
         if run.quarantined:
             steps.append(run.quarantine)
         if run.published or run.quarantined:
@@ -181,8 +188,7 @@ def _log_entry(
     return run.spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*RUN_LOG.columns)
 
 
-def runs(warehouse: Warehouse) -> DataFrame:
+def runs(run_log: DataFrame) -> DataFrame:
     """One row per run: its final entry in the run log, or RUNNING while it has none."""
     latest_last = ["finished_at", *(c for c in RUN_LOG.columns[1:] if c != "finished_at")]
-    entries = greatest_per_key(warehouse.read(RUN_LOG), ["run_id"], latest_last)
-    return entries.selectExpr(*RUN_LOG.columns)
+    return greatest_per_key(run_log, ["run_id"], latest_last).selectExpr(*RUN_LOG.columns)

@@ -17,7 +17,8 @@ FROM (
            table_id = '17-10-0148-01' AS is_population,
            table_id = '14-10-0461-01' AS is_labour,
            '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*' AS number,
-           if(regexp_full_match(c01, number), try_cast(c01 AS DECIMAL(4, 0))::INT, NULL) AS ref_year,
+           if(regexp_full_match(c01, number), try_cast(c01 AS DECIMAL(4, 0))::INT, NULL)
+               AS ref_year,
            if(regexp_full_match(c12, number), try_cast(c12 AS DECIMAL(18, 0))::BIGINT, NULL)
                AS population,
            if(regexp_full_match(c13, number), try_cast(c13 AS DECIMAL(18, 3)), NULL) AS metric_value

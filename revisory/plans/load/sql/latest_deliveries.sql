@@ -1,8 +1,9 @@
 SELECT *,
-       CASE WHEN regexp_full_match(source_record_count, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-            THEN try_cast(source_record_count AS DECIMAL(18, 0))::BIGINT END AS expected_record_count,
+       if(regexp_full_match(source_record_count, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'),
+          try_cast(source_record_count AS DECIMAL(18, 0))::BIGINT, NULL) AS expected_record_count,
        try_cast(ingested_at_utc AS TIMESTAMPTZ) AS ingested_at,
-       coalesce(try_cast(source_last_modified_utc AS TIMESTAMPTZ), ingested_at) AS source_release_ts,
+       coalesce(try_cast(source_last_modified_utc AS TIMESTAMPTZ), ingested_at)
+           AS source_release_ts,
        count(*) OVER (PARTITION BY batch_id) AS deliveries
 FROM batch_control
 QUALIFY row_number() OVER (

@@ -5,7 +5,7 @@ WITH incoming AS (
                   AS hash_before
     FROM conformed_figures JOIN published_batches USING (batch_id)
 ), opened AS (
-    SELECT * EXCLUDE (valid_to_ts, is_current), 0 AS turn FROM stored_versions WHERE is_current
+    SELECT * EXCLUDE (is_current), 0 AS turn FROM stored_versions WHERE is_current
     UNION ALL BY NAME
     SELECT * EXCLUDE (source_row_number, hash_before), source_release_ts AS valid_from_ts
     FROM incoming i
@@ -19,11 +19,12 @@ WITH incoming AS (
         SELECT min(i.source_release_ts) FROM incoming i
         WHERE i.turn > o.turn AND i.record_hash <> o.record_hash AND i.cma_dguid = o.cma_dguid
           AND i.ref_year = o.ref_year AND i.metric_name IS NOT DISTINCT FROM o.metric_name
-    ) AS valid_to_ts
+    ) AS closed_at
     FROM opened o
 )
-SELECT * EXCLUDE (turn), valid_to_ts IS NULL AS is_current,
-       CASE WHEN turn > 0 THEN 'ADDED' WHEN valid_to_ts IS NOT NULL THEN 'CLOSED' END AS change_type
+SELECT * EXCLUDE (turn, closed_at) REPLACE (coalesce(closed_at, valid_to_ts) AS valid_to_ts),
+       closed_at IS NULL AS is_current,
+       CASE WHEN turn > 0 THEN 'ADDED' WHEN closed_at IS NOT NULL THEN 'CLOSED' END AS change_type
 FROM ended
 UNION ALL BY NAME
 SELECT * FROM stored_versions WHERE NOT is_current

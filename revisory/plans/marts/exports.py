@@ -13,7 +13,7 @@ from revisory.plans.marts.outlook import (
     with_baseline,
 )
 from revisory.plans.marts.panel import read_panel
-from revisory.plans.marts.reports import by_growth
+from revisory.plans.marts.reports import POPULATION_INDEX, by_growth
 from revisory.session import concurrently, materialize, scratch_path
 from revisory.sources.extracts import Extract
 from revisory.sources.folder import Folder
@@ -27,7 +27,7 @@ TRENDS_COLUMNS = (
     "is_latest_year",
     "population",
     "population_yoy_pct",
-    "population_index_baseline_eq_100",
+    POPULATION_INDEX,
     "population_change_vs_baseline_pct",
     *(f"{rate}_{suffix}" for rate in RATES for suffix in ("pct", "change_vs_baseline_pp")),
 )
@@ -62,7 +62,7 @@ def export_trends(
                 "untrimmed_name": F.col("cma_name"),
                 "cma_name": F.rtrim("cma_name"),
                 "is_latest_year": F.col("ref_year") == latest_year,
-                "population_index_baseline_eq_100": rebased_index(population, base),
+                POPULATION_INDEX: rebased_index(population, base),
                 "population_change_vs_baseline_pct": percent_change(population, base),
                 **rate_changes("change_vs_baseline_pp"),
             }

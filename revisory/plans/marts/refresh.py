@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revisory.datasets import DATASETS, HISTORIES
 from revisory.functions.numbers import decimals_to_doubles
 from revisory.operators.versions import current_rows
-from revisory.plans.load.processing import GATE_INPUTS, HISTORIES
+from revisory.plans.load.processing import GATE_INPUTS
 from revisory.plans.load.run import LoadRun
 from revisory.plans.marts.outlook import GROWTH, UNEMPLOYMENT, build_outlook
 from revisory.plans.marts.panel import build_panel
@@ -92,7 +93,9 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # The first refresh cannot see the merge, which is published only when both are done.
     with warehouse.changes() as changes:
         concurrently(
-            spark, lambda: refresh_panel(warehouse), lambda: LoadRun(changes).merge_histories()
+            spark,
+            lambda: refresh_panel(warehouse),
+            lambda: LoadRun(changes, DATASETS).merge_histories(),
         )
     return decimals_to_doubles(refresh_panel(warehouse))
 
@@ -104,7 +107,7 @@ def outlook_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def after_merge() -> DataFrame:
         with warehouse.changes() as changes:
-            LoadRun(changes).merge_histories()
+            LoadRun(changes, DATASETS).merge_histories()
         return build_outlook(panel_of(warehouse.snapshot()))
 
     outlooks = concurrently(spark, lambda: build_outlook(panel_of(state)), after_merge)

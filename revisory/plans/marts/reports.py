@@ -14,9 +14,9 @@ from revisory.plans.marts.outlook import (
     with_baseline,
 )
 from revisory.plans.marts.panel import read_panel
-from revisory.session import publish_view
 
 EMPLOYMENT_CHANGE = "employment_rate_change_since_baseline_pp"
+POPULATION_INDEX = "population_index_baseline_eq_100"
 
 # Each scorecard and the headline figure that it shows.
 SCORECARDS = {
@@ -94,7 +94,7 @@ def index_largest(panel: DataFrame, n: int = 6, baseline_year: int = BASELINE_YE
         rank_largest(series.select("*", "last.*"), n)
         .selectExpr("cma_dguid", "rtrim(cma_name) AS cma_name", "base", "inline(years)")
         .filter(F.col("base").isNotNull() & (F.col("ref_year") >= baseline_year))
-        .select("ref_year", "cma_dguid", "cma_name", index.alias("population_index_baseline_eq_100"))
+        .select("ref_year", "cma_dguid", "cma_name", index.alias(POPULATION_INDEX))
         .orderBy("ref_year", "cma_name", "cma_dguid")
     )
 

@@ -6,10 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisory.datasets import LABOUR, POPULATION
+from revisory.datasets import BUSINESS_KEY, DATASETS
 from revisory.functions.numbers import decimals_to_doubles
 from revisory.operators.ordering import in_sequence
 from revisory.operators.versions import version_order
+from revisory.plans.load.conform import stack_facts
 from revisory.plans.marts.panel import area_years, read_current, read_panel
 from revisory.session import materialize
 from revisory.sources.data_folder import read_table
@@ -85,14 +86,11 @@ def find_gaps(population: DataFrame, labour: DataFrame) -> DataFrame:
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the business keys of both histories whose versions break the type-2 rules."""
-    population, labour = (
-        audit_versions(read_table(spark, data_dir, dataset.history), dataset.key).withColumn(
-            "fact", F.lit(dataset.name)
-        )
-        for dataset in (POPULATION, LABOUR)
-    )
-    findings = population.unionByName(labour, allowMissingColumns=True)
-    return findings.select("fact", *LABOUR.key, *_FINDINGS)
+    findings = {
+        dataset: audit_versions(read_table(spark, data_dir, dataset.history), dataset.key)
+        for dataset in DATASETS
+    }
+    return stack_facts(findings).select("fact", *BUSINESS_KEY, *_FINDINGS)
 
 
 def labour_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,14 @@ def estimate_cardinalities(raw: DataFrame, columns: Sequence[str] = RAW_CELLS) -
     """Distinct values per table and column, from sketches: one scan, and no shuffle of values."""
 
     def summary(name: str) -> str:
-        # The sketch would skip an empty text, so it is given hashes.
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_HLL_BITS})"
-        return f"struct(count({name}) AS filled, hll_sketch_estimate({sketch}) AS estimate) {name}"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {_HLL_BITS}))"
+        return f"struct(count({name}) AS filled, {estimate} AS estimate) AS {name}"
 
+    # The sketch would skip an empty text, so it is given hashes.
+    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in columns)
     return (
-        raw.groupBy("table_id")
+        raw.selectExpr("table_id", *hashes)
+        .groupBy("table_id")
         .agg(F.count("*").alias("row_count"), *(F.expr(summary(name)) for name in columns))
         .unpivot(["table_id", "row_count"], list(columns), "column_name", "cells")
         .selectExpr(

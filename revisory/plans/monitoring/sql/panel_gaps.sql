@@ -8,7 +8,8 @@ SELECT cma_dguid, ref_year,
        ))::INT AS labour_metrics
 FROM (
     SELECT cma_dguid, unnest(
-        (SELECT generate_series(min(ref_year), max(ref_year)) FROM area_year_panel))::INT AS ref_year
+        (SELECT generate_series(min(ref_year), max(ref_year)) FROM area_year_panel)
+    )::INT AS ref_year
     FROM area_dimension
 ) LEFT JOIN current_facts USING (cma_dguid, ref_year)
 GROUP BY cma_dguid, ref_year

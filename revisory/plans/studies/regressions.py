@@ -34,63 +34,66 @@ def fit_two_way_effects(panel: DataFrame, y: str, x: str) -> DataFrame:
     There are too many areas to give each a coefficient. By the Frisch-Waugh-Lovell theorem the
     slope is that of y on x once both are cleared of the intercepts. Taking out each area's mean
     deals with the areas. What the years explain then follows from one equation per year, also
-    where areas lack years. So the fit is exact after two scans, with no iteration.
+    where areas lack years. So the fit is exact and needs no iteration.
     """
+    rows = panel.selectExpr("cma_dguid", "ref_year", f"double({x}) x", f"double({y}) y").dropna()
     areas = materialize(
-        panel.selectExpr("cma_dguid", "ref_year", f"double({x}) AS x", f"double({y}) AS y")
-        .dropna()
-        .groupBy("cma_dguid")
+        rows.groupBy("cma_dguid")
         .agg(F.collect_list(F.struct("ref_year", "x", "y")).alias("cells"))
-        .selectExpr("cells.ref_year AS years", "cells.x AS x", "cells.y AS y")
+        .select("cells.ref_year", "cells.x", "cells.y")
     )
     effects = _year_effects(areas)
 
-    def cleared(name: str) -> Column:
-        return F.zip_with(name, "years", lambda value, year: value - lookup(effects[name], year))
+    def less_year_effect(name: str) -> Column:
+        return F.zip_with(name, "ref_year", lambda value, year: value - lookup(effects[name], year))
 
-    rests = _demean(areas.select("years", F.col("x").alias("raw"), *(cleared(n).alias(n) for n in "xy")))
-    cells = rests.selectExpr("inline(arrays_zip(years, raw, x, y))", "years[0] AS first_year")
+    cleared = areas.withColumns({"raw": F.col("x"), **{n: less_year_effect(n) for n in "xy"}})
+    cells = _less_area_means(cleared).selectExpr(
+        "inline(arrays_zip(ref_year, raw, x, y))", "ref_year[0] AS first_listed"
+    )
     scale, sxx, sxy = cells.selectExpr("sum(raw * raw)", "sum(x * x)", "sum(x * y)").first()
     slope = sxy / sxx if sxx and sxx > _NOISE * scale else None
     residual = F.col("y") - (slope or 0.0) * F.col("x")
     return cells.agg(
         F.count("*").alias("observations"),
-        F.expr("count_if(years = first_year) AS cma_count"),
+        F.expr("count_if(ref_year = first_listed) AS cma_count"),
         F.lit(len(effects["x"])).cast("bigint").alias("year_count"),
         F.lit(slope).cast("double").alias("slope"),
         F.sqrt(F.avg(residual * residual)).alias("rmse"),
     )
 
 
-def _demean(areas: DataFrame) -> DataFrame:
+def _less_area_means(areas: DataFrame) -> DataFrame:
     """Take each area's own mean out of its arrays ``x`` and ``y``."""
-    return areas.withColumns(
-        {
-            name: F.expr(
-                f"aggregate({name}, 0D, (total, value) -> total + value,"
-                f" total -> transform({name}, value -> value - total / size({name})))"
-            )
-            for name in "xy"
-        }
-    )
+
+    def centred(name: str) -> Column:
+        def subtract(total: Column) -> Column:
+            return F.transform(name, lambda value: value - total / F.size(name))
+
+        return F.aggregate(name, F.lit(0.0), lambda total, value: total + value, subtract)
+
+    return areas.withColumns({name: centred(name) for name in "xy"})
 
 
 def _year_effects(areas: DataFrame) -> dict[str, dict[int, float]]:
     """The year intercepts of ``x`` and of ``y``, each regressed on areas and years alone."""
-    years = sorted(row[0] for row in areas.select(F.explode("years")).distinct().collect())
+    years = sorted(year for (year,) in areas.select(F.explode("ref_year")).distinct().collect())
     if not years:
         return {"x": {}, "y": {}}
     shares = ", ".join(f"sum(int(array_contains(seen, {year})) / size(seen))" for year in years)
-    equations = sorted(
-        _demean(areas)
-        .selectExpr("years AS seen", "inline(arrays_zip(years, x, y))")
-        .groupBy("years")
+    one_per_year = sorted(
+        _less_area_means(areas)
+        .selectExpr("ref_year AS seen", "inline(arrays_zip(ref_year, x, y))")
+        .groupBy("ref_year")
         .agg(F.count("*"), F.expr(f"array({shares})"), F.expr("array(sum(x), sum(y))"))
         .collect()
     )
-    _, counts, shared, totals = zip(*equations)
-    # Intercepts are only defined up to a constant, so the system is singular. Any solution does.
-    solution = np.linalg.lstsq(np.diag(counts) - np.array(shared), np.array(totals), rcond=1e-12)[0]
+    _, counts, shared, totals = zip(*one_per_year)
+    # Intercepts are only defined up to a constant, so the system is singular. Any solution does,
+    # but the directions that are zero up to noise must be left out of it.
+    sizes, directions = np.linalg.eigh(np.diag(counts) - np.array(shared))
+    solid = sizes > 1e-12 * max(counts)
+    solution = (directions[:, solid] / sizes[solid]) @ directions[:, solid].T @ np.array(totals)
     return {name: dict(zip(years, column.tolist())) for name, column in zip("xy", solution.T)}
 
 

@@ -13,5 +13,6 @@ WITH labelled AS (
 SELECT later.ref_year, earlier.quadrant AS from_quadrant, later.quadrant AS to_quadrant,
        count(*) AS cma_count, sum(later.population)::BIGINT AS population
 FROM labelled later
-JOIN labelled earlier ON later.cma_dguid = earlier.cma_dguid AND later.ref_year = earlier.ref_year + 1
+JOIN labelled earlier
+    ON later.cma_dguid = earlier.cma_dguid AND later.ref_year = earlier.ref_year + 1
 GROUP BY ALL

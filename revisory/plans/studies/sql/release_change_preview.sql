@@ -8,7 +8,8 @@ WITH standing AS (
                     WHEN bool_or(s.metric_value = r.metric_value) THEN 'respelled'
                     ELSE 'revised' END
         FROM standing s
-        WHERE s.cma_dguid = r.cma_dguid AND s.ref_year = r.ref_year AND s.metric_name = r.metric_name
+        WHERE s.cma_dguid = r.cma_dguid AND s.ref_year = r.ref_year
+          AND s.metric_name = r.metric_name
     ) AS kind
     FROM labour_conform r
 ), absent AS (

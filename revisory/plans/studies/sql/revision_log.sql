@@ -11,6 +11,7 @@ SELECT cma_dguid, ref_year, version_number, batch_id, valid_from_ts AS revised_a
            AS revision_pct,
        EXISTS (SELECT 1 FROM numbered e
                WHERE e.cma_dguid = n.cma_dguid AND e.ref_year = n.ref_year
-                 AND e.version_number < n.version_number AND e.population = n.population) AS is_revert
+                 AND e.version_number < n.version_number AND e.population = n.population)
+           AS is_revert
 FROM numbered n
 WHERE gain <> 0

@@ -44,7 +44,8 @@ def trace_recovery(panel: DataFrame, baseline_year: int = BASELINE_YEAR) -> Data
         .selectExpr(
             "cma_dguid", "ref_year", "employment_rate_pct rate", "baseline.employment_rate_pct base"
         )
-        .filter(F.expr("rate IS NOT NULL AND base IS NOT NULL") & (F.col("ref_year") > baseline_year))
+        .dropna()
+        .filter(F.col("ref_year") > baseline_year)
         .withColumn("trough", trough)
         .groupBy("cma_dguid", "base", "trough")
         .agg(

@@ -4,11 +4,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revisory.datasets import HISTORIES
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.numbers import decimals_to_doubles
 from revisory.plans.landing.acquire import acquire
 from revisory.plans.load.ingest import process_landing
-from revisory.plans.load.processing import HISTORIES
 from revisory.plans.load.run import RunReport
 from revisory.plans.marts.refresh import refresh_outlook, refresh_panel
 from revisory.session import publish_view

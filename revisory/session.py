@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw text shrinks to a few bytes per row in Parquet, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Every load run plans the same few dozen stages, so keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing the call site of every column expression triples the time to build a plan.

@@ -1,4 +1,4 @@
-"""Column functions over ZIP archives. Members are streamed, so their size does not matter."""
+"""Reading ZIP archives. Members are streamed, so their size does not matter."""
 
 import hashlib
 import io
@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from revisory.sources.csv_files import MALFORMED, records
 from revisory.sources.files import per_file
@@ -40,6 +40,22 @@ _INSPECTION = pa.struct(
 )
 
 
+def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+    """The files ``<path>/<table_id>/*.zip`` in the shape of the table ``source_archives``.
+
+    A file counts as fetched, and so as released, when it was last modified.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    return reader.load(path, pathGlobFilter="*.zip").selectExpr(
+        "xxhash64(path) AS download_id",
+        "element_at(split(path, '/'), -2) AS table_id",
+        "path AS source_url",
+        "string(NULL) AS source_last_modified",
+        "modificationTime AS fetched_at",
+        "content",
+    )
+
+
 def inspect_archive(content: Column | str, parse: bool = True) -> Column:
     """A struct that describes the archive's one data CSV, or names the ``error`` that it has.
 

@@ -51,7 +51,8 @@ class Extract:
         ordered.write.options(**_DIALECT, maxRecordsPerFile=EXTRACT_FILE_ROWS.of(spark)).csv(
             extract.path
         )
-        lines = (json.dumps(file.asDict()).encode() + b"\n" for file in extract._measure().collect())
+        one_per_file = sorted(extract._measure().collect())
+        lines = (json.dumps(file.asDict()).encode() + b"\n" for file in one_per_file)
         folder.write_once(extract._register_file, lines)
         return extract
 

@@ -187,6 +187,9 @@ class Warehouse:
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
         """Take over existing Parquet data as the first content of tables, without copying it."""
+        state = self.snapshot()
+        if written := [table.name for table in paths if state.version(table)]:
+            raise ValueError(f"Cannot adopt a table that has content: {', '.join(written)}")
         self._record(
             {
                 table: {"version": 1, "folders": [qualify(self.spark, path)]}

@@ -72,6 +72,6 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     found, wanted = ordered(actual), ordered(expected)
     for row, other in zip(found, wanted):
         assert row.keys() == other.keys(), f"Columns {list(row)} should be {list(other)}"
-        differences = {name: (row[name], other[name]) for name in row if not close(row[name], other[name])}
-        assert not differences, f"{differences} in {row}"
+        unlike = {name: other[name] for name in row if not close(row[name], other[name])}
+        assert not unlike, f"Expected {unlike} in {row}"
     assert len(found) == len(wanted), f"{len(found)} rows should be {len(wanted)}"
