@@ -11,7 +11,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revisory.operators.ordering import top_n_per_group, with_position
+from revisory.operators.ordering import in_stretches, top_n_per_group, with_position
 from revisory.operators.skew import find_hot_keys, salted_join
 from revisory.session import materialize
 
@@ -19,7 +19,6 @@ from revisory.session import materialize
 # brings them closer together and so can never hide a neighbour.
 _GRID_STEPS = 1_000
 _GRID_BITS = 31
-_CURVE_STRETCH = 4_096
 
 
 def nearest_neighbours(items: DataFrame, k: int) -> DataFrame:
@@ -60,19 +59,14 @@ def _with_radius(members: DataFrame, k: int) -> DataFrame:
     # Reading binary digits in base four spreads them apart, ready to interleave.
     curve = F.expr("2 * bigint(conv(bin(grid_x), 4, 10)) + bigint(conv(bin(grid_y), 4, 10))")
     placed = with_position(members.withColumn("curve", curve), ["curve", "x", "y", "id"], "place")
-
-    # The curve is cut into stretches, each of which also borrows k members from either side.
-    def stretch(shift: int) -> Column:
-        return F.floor((F.col("place") + shift) / _CURVE_STRETCH)
-
-    close_by = Window.partitionBy("stretch").orderBy("place").rowsBetween(-k, k)
+    close_by = Window.partitionBy("_stretch").orderBy("place").rowsBetween(-k, k)
     distances = F.sort_array(F.transform("close_by", _distance_to))
     radius = F.coalesce(F.get(distances, k) * (1 + 1e-9), F.lit(float("inf")))
     reach = F.ceil(F.least(F.col("radius") * _GRID_STEPS, F.lit(float(1 << _GRID_BITS))))
     return (
-        placed.withColumn("stretch", F.explode(F.sequence(stretch(-k), stretch(k))))
+        in_stretches(placed, "place", k)
         .withColumn("close_by", F.collect_list(F.struct("x", "y")).over(close_by))
-        .filter(F.col("stretch") == stretch(0))
+        .filter("_owns")
         .select(*members.columns, radius.alias("radius"))
         .withColumn("reach", reach)
         .withColumn("level", F.length(F.bin("reach")))

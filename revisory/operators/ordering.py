@@ -4,16 +4,18 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revisory.operators.skew import HotKeys, find_hot_keys
 from revisory.session import materialize, task_count
+from revisory.settings import HOT_KEY_ROWS
 
 type Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
+_STRETCH_ROWS = 4_096
 
 
 def greatest_per_key(
@@ -85,6 +87,21 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Order, n: int)
     return cut(df)
 
 
+def in_stretches(placed: DataFrame, position: str, reach: int) -> DataFrame:
+    """Cut numbered rows into short stretches, each of which borrows ``reach`` rows on either side.
+
+    A window over ``_stretch`` then sees that far from every row that the stretch ``_owns``, as a
+    window over the whole table would.
+    """
+    rows = min(HOT_KEY_ROWS.of(placed.sparkSession), _STRETCH_ROWS)
+
+    def stretch(shift: int) -> Column:
+        return F.floor((F.col(position) + shift) / rows)
+
+    copies = placed.withColumn("_stretch", F.explode(F.sequence(stretch(-reach), stretch(reach))))
+    return copies.withColumn("_owns", F.col("_stretch") == stretch(0))
+
+
 def in_sequence(
     df: DataFrame,
     keys: Sequence[str],
@@ -98,34 +115,31 @@ def in_sequence(
     """``lag``, ``lead`` and ``row_number`` over keys of any size.
 
     Adds ``previous_<column>`` and ``next_<column>`` for the columns named, and each row's place
-    within its key as ``number``. Ordinary keys go through a window. Hot keys are sorted in
-    ranges across the cluster, and each row then meets its neighbours by position.
+    within its key as ``number``. Ordinary keys go through a plain window. Hot keys are sorted
+    in ranges across the cluster, and then go through windows over short stretches.
     """
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            **{f"previous_{name}": F.lag(name).over(window) for name in previous},
+            **{f"next_{name}": F.lead(name).over(window) for name in following},
+        }
+
     if hot is None:
         hot = find_hot_keys(df, keys)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    added = {
-        **{f"previous_{name}": F.lag(name).over(window) for name in previous},
-        **{f"next_{name}": F.lead(name).over(window) for name in following},
-        **({number: F.row_number().over(window).cast("bigint")} if number else {}),
-    }
+    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    numbering = {number: F.row_number().over(whole_key).cast("bigint")} if number else {}
+    ordinary = df.filter(~hot.matches()) if hot else df
+    ordinary = ordinary.withColumns(neighbours(whole_key) | numbering)
     if not hot:
-        return df.withColumns(added)
+        return ordinary
 
     placed = with_position(df.filter(hot.matches()), [*keys, *order], "_position")
-    rows = placed = placed.withColumn("_key", F.struct(*keys))
-    for label, names, shift in (("previous", previous, 1), ("next", following, -1)):
-        if names:
-            neighbours = placed.select(
-                "_key",
-                (F.col("_position") + shift).alias("_position"),
-                *(F.col(name).alias(f"{label}_{name}") for name in names),
-            )
-            rows = rows.join(neighbours, ["_key", "_position"], "left")
     if number:
-        one_per_hot_key = placed.groupBy("_key").agg(F.min("_position").alias("_first"))
-        rows = rows.join(F.broadcast(one_per_hot_key), "_key").withColumn(
-            number, F.col("_position") - F.col("_first") + 1
-        )
-    ordinary = df.filter(~hot.matches()).withColumns(added)
-    return ordinary.unionByName(rows.drop("_key", "_position", "_first"))
+        key = F.struct(*keys).alias("_key")
+        one_per_hot_key = placed.groupBy(key).agg(F.min("_position").alias("_first"))
+        placed = placed.select("*", key).join(F.broadcast(one_per_hot_key), "_key")
+        placed = placed.withColumn(number, F.col("_position") - F.col("_first") + 1)
+    stretch = Window.partitionBy(*keys, "_stretch").orderBy("_position")
+    split = in_stretches(placed, "_position", 1).withColumns(neighbours(stretch)).filter("_owns")
+    return ordinary.union(split.select(ordinary.columns))

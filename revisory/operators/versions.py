@@ -71,26 +71,27 @@ def version_changes(
     key's first incoming version has to meet the stored rows. A current row with another hash
     ends where that version starts. One with the same hash stands in for it, and so ends where
     it would have ended. Keys that no release mentions stay as they are.
+
+    The history is scanned once, and is not even shuffled if the releases are small.
     """
     key = list(key)
     versions = materialize(build_versions(releases, key, hot))
     first = versions.filter("is_first")
-    current = history.filter("is_current")
 
     successor = F.struct("record_hash", "valid_from_ts", "valid_to_ts").alias("successor")
-    ends_at = F.expr(
-        "IF(record_hash = successor.record_hash, successor.valid_to_ts, successor.valid_from_ts)"
-    )
-    closed = (
-        current.join(first.select(*key, successor), key)
+    stands_in = F.expr("record_hash = successor.record_hash")
+    ends_at = F.expr("IF(stands_in, successor.valid_to_ts, successor.valid_from_ts)")
+    closed = F.when(F.col("valid_to_ts").isNotNull(), F.struct(*history.columns))
+    met = materialize(
+        history.filter("is_current")
+        .join(first.select(*key, successor), key)
+        .withColumn("stands_in", stands_in)
         .withColumns({"valid_to_ts": ends_at, "is_current": F.lit(False)})
-        .filter("valid_to_ts IS NOT NULL")
+        .select(*key, "stands_in", closed.alias("closed"))
     )
 
-    stored = current.select(*key, "record_hash")
-    added = first.join(stored, stored.columns, "left_anti").unionByName(
-        versions.filter("NOT is_first")
-    )
+    needed = first.join(met.filter("stands_in"), key, "left_anti")
+    added = needed.unionByName(versions.filter("NOT is_first"))
     return added.selectExpr("'ADDED' AS change_type", *history.columns).union(
-        closed.selectExpr("'CLOSED' AS change_type", *history.columns)
+        met.filter("closed IS NOT NULL").selectExpr("'CLOSED' AS change_type", "closed.*")
     )

@@ -1,7 +1,5 @@
 """The ready marker: a one-record CSV that tells the warehouse a batch folder is complete."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +30,6 @@ def marker_csv() -> Column:
     return F.concat(F.lit(",".join(MARKER_COLUMNS) + "\n"), record, F.lit("\n")).cast("binary")
 
 
-def named_cells(names: Sequence[str]) -> list[str]:
-    """Expressions that name ``cells`` by position. Absent, empty and ``NULL`` cells are null."""
-    return [
-        f"IF(get(cells, {index}) IN ('', 'NULL'), NULL, get(cells, {index})) AS {name}"
-        for index, name in enumerate(names)
-    ]
-
-
 def read_markers(files: DataFrame, landing: Folder) -> DataFrame:
     """The records of the given marker files as text, each with its ``fault`` or null."""
     filled = " AND ".join(
@@ -47,15 +37,14 @@ def read_markers(files: DataFrame, landing: Folder) -> DataFrame:
     )
     fault = first_broken(
         {
-            "MALFORMED_CSV": F.col("cells").isNotNull(),
-            "WRONG_FIELD_COUNT": F.array_size("cells") == len(MARKER_COLUMNS),
+            "MALFORMED_CSV": F.col("number").isNotNull(),
+            "WRONG_FIELD_COUNT": F.col("field_count") == len(MARKER_COLUMNS),
             "EMPTY_FIELD": F.expr(filled),
         }
     )
-    lineage = ("path AS source_file", "number AS source_row_number")
-    return (
-        scan_csv(files, landing)
-        .selectExpr(*named_cells(MARKER_COLUMNS), *lineage, "cells")
-        .withColumn("fault", fault)
-        .drop("cells")
+    return scan_csv(files, landing, MARKER_COLUMNS).select(
+        *MARKER_COLUMNS,
+        F.col("path").alias("source_file"),
+        F.col("number").alias("source_row_number"),
+        fault.alias("fault"),
     )

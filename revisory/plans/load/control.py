@@ -8,7 +8,9 @@ from revisory.functions.numbers import parse_decimal
 from revisory.functions.rules import all_broken
 from revisory.functions.times import parse_iso_instant
 from revisory.operators.ordering import greatest_per_key, with_position
+from revisory.operators.skew import salted_join
 from revisory.plans.landing.downloads import with_subject
+from revisory.settings import BROADCAST_BATCHES
 from revisory.sources.data_folder import read_table
 from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG
 
@@ -88,6 +90,18 @@ def find_pending(control: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def join_batches(rows: DataFrame, batches: DataFrame, batch_count: int) -> DataFrame:
+    """Keep the rows of ``batches``, which have passed the metadata gate, with their release time.
+
+    One batch may hold much of the data. A list of batches that is short enough is broadcast,
+    and a longer one is joined with the largest batches salted.
+    """
+    times = batches.select("batch_id", "source_release_ts")
+    if batch_count <= BROADCAST_BATCHES.of(rows.sparkSession):
+        return rows.join(F.broadcast(times), "batch_id")
+    return salted_join(rows, times, ["batch_id"])
+
+
 def read_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_pending(
         read_table(spark, data_dir, BATCH_CONTROL), read_table(spark, data_dir, BATCH_LEDGER)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.functions import layout
-from revisory.plans.landing.markers import named_cells, read_markers
+from revisory.plans.landing.markers import read_markers
 from revisory.plans.load.control import check_metadata, find_pending
 from revisory.plans.load.run import RunReport, process_batches
 from revisory.session import materialize, spread
@@ -103,12 +103,12 @@ def load_raw(warehouse: Warehouse, landing: Folder, prefix: str = layout.DEFAULT
         # The gate has made sure that a path spells out its control row's table and batch.
         rows = changes.append(
             SOURCE_ROWS,
-            scan_csv(files, landing)
-            .filter("cells IS NOT NULL")
+            scan_csv(files, landing, RAW_CELLS)
+            .filter("number IS NOT NULL")
             .selectExpr(
                 "substring_index(substring_index(path, '/', -3), '/', 1) AS table_id",
                 "substring_index(substring_index(path, '=', -1), '/', 1) AS batch_id",
-                *named_cells(RAW_CELLS),
+                *RAW_CELLS,
                 "path AS source_file",
                 "number AS source_row_number",
             )

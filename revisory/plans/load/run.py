@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from revisory.datasets import DATASETS, Dataset
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.operators.ordering import greatest_per_key
-from revisory.operators.skew import find_hot_keys, salted_join
-from revisory.operators.versions import version_changes
+from revisory.operators.skew import find_hot_keys
+from revisory.operators.versions import build_versions, version_changes
 from revisory.plans.load import audit_trail, gates
 from revisory.plans.load.conform import conform, stack_facts
-from revisory.plans.load.control import find_pending
+from revisory.plans.load.control import find_pending, join_batches
 from revisory.session import concurrently, materialize
 from revisory.settings import BROADCAST_BATCHES
 from revisory.sources.warehouse import Changes, Snapshot, Warehouse
@@ -35,6 +35,9 @@ from revisory.tables import (
 
 log = logging.getLogger(__name__)
 
+# A run smaller than this gathers its changes, which would otherwise lie in many tiny files.
+_SMALL_RUN_FIGURES = 1_000_000
+
 
 class LoadRun:
     """Judges the pending batches when it is made. Each method then stages one consequence.
@@ -71,30 +74,32 @@ class LoadRun:
             {"run_id": F.lit(changes.run_id), "judged_at": F.lit(changes.started_at)}
         )
         self.verdicts = changes.append(VERDICT_LOG, verdicts.selectExpr(*VERDICT_LOG.columns))
-        self.published, self.quarantined, self._largest_batch = self.verdicts.selectExpr(
+        self.published, self.quarantined, self._figure_count = self.verdicts.selectExpr(
             "count_if(status = 'PUBLISHED')",
             "count_if(status = 'QUARANTINED')",
-            "coalesce(max(actual_record_count), 0)",
+            "coalesce(sum(valid_record_count), 0)",
         ).first()
 
     def released(self, figures: DataFrame) -> DataFrame:
         """Those of ``figures`` that are in a published batch, with its release time."""
-        batches = self.verdicts.filter("status = 'PUBLISHED'").select(
-            "batch_id", "source_release_ts"
-        )
-        hot = find_hot_keys(figures, ["batch_id"], at_most=self._largest_batch)
-        return salted_join(figures, batches, ["batch_id"], hot=hot)
+        return join_batches(figures, self.verdicts.filter("status = 'PUBLISHED'"), self.published)
 
     def merge(self, dataset: Dataset, figures: DataFrame) -> DataFrame:
         """Stage the versions that the published ones of ``figures`` add and close; return them.
 
         A published batch has each key once, which also bounds how hot a key can be.
         """
-        history = self.changes.before.read(dataset.history)
+        before, table = self.changes.before, dataset.history
         releases = self.released(figures.drop("source_row_number"))
         hot = find_hot_keys(releases, dataset.key, at_most=self.published)
-        changed = version_changes(history, releases, dataset.key, hot)
-        return self.changes.upsert(dataset.history, changed.hint("rebalance"))
+        if not before.version(table):
+            versions = build_versions(releases, dataset.key, hot)
+            changed = versions.selectExpr("'ADDED' AS change_type", *table.columns)
+        else:
+            changed = version_changes(before.read(table), releases, dataset.key, hot)
+            if self._figure_count < _SMALL_RUN_FIGURES:
+                changed = changed.hint("rebalance")
+        return self.changes.upsert(table, changed)
 
     def merge_histories(self) -> dict[Dataset, DataFrame]:
         merges = (partial(self.merge, *entry) for entry in self._figures.items())

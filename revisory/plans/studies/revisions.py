@@ -90,9 +90,9 @@ def preview_releases(figures: DataFrame, history: DataFrame) -> DataFrame:
     )
     hot_areas = find_hot_keys(incoming, ["cma_dguid"])
     for flag, on in (
-        ("has_key", key),
         ("has_hash", [*key, "record_hash"]),
         ("has_value", [*key, "metric_value"]),
+        ("has_key", key),
     ):
         stored = current.select(*on).distinct().withColumn(flag, F.lit(True))
         rows = salted_join(rows, stored, on, "left", hot_areas)

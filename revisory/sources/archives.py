@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from revisory.sources.csv_files import MALFORMED, records
+from revisory.sources.csv_blocks import MALFORMED, records
 from revisory.sources.files import per_file
 from revisory.sources.folder import CHUNK_BYTES, Folder
 

@@ -7,11 +7,7 @@ it starts inside a quoted field, so a first pass counts its records both ways, a
 those counts settles which way is true, and a second pass reads the records.
 """
 
-import csv
-import io
-from collections.abc import Iterable, Iterator
-from contextlib import closing
-from itertools import batched, chain, islice
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,56 +16,59 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from revisory.session import materialize, spread
 from revisory.settings import CSV_BLOCK_BYTES
+from revisory.sources.csv_blocks import Block
 from revisory.sources.files import ROWS_PER_BATCH, per_file
 from revisory.sources.folder import Folder
 
-MALFORMED = (csv.Error, UnicodeDecodeError)
-
-_RECORD = pa.schema({"path": pa.string(), "number": pa.int64(), "cells": pa.list_(pa.string())})
+_PLACE = {"path": pa.string(), "number": pa.int64(), "field_count": pa.int64()}
 _TALLY = pa.struct({"started": pa.int64(), "ends_quoted": pa.int32()})
 
 
-def records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """Commas, optional double quotes, doubled quotes inside. Blank lines are not records."""
-    csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(lines, strict=True))
-
+def scan_csv(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataFrame:
+    """The data records of ``files``, which are rows of ``(path, size_bytes)``, as text.
 
-def scan_csv(files: DataFrame, folder: Folder) -> DataFrame:
-    """``(path, number, cells)`` for the data records of ``files``, rows of ``(path, size_bytes)``.
-
-    ``number`` counts from 1 after the header. A malformed file gives a single row, in which
-    ``number`` and ``cells`` are null. The records themselves are never shuffled.
+    Each record has its ``path``, its ``number`` from 1 after the header, its ``field_count``
+    and its first cells under the names in ``columns``. Absent, empty and ``NULL`` cells are
+    null. A malformed file gives a single row with nothing but the path. Records are never
+    shuffled.
     """
     block_bytes = CSV_BLOCK_BYTES.of(files.sparkSession)
-    large = files.filter(F.col("size_bytes") > block_bytes)
-    blocks = files.filter(F.col("size_bytes") <= block_bytes).selectExpr(
-        "path", "0L AS start", "0 AS quoted", "0L AS first_number", "bigint(NULL) AS started"
-    )
+    schema = pa.schema(_PLACE | dict.fromkeys(columns, pa.string()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                yield from _read_block(folder, **block)
-
-    def scan(planned: DataFrame) -> DataFrame:
-        return spread(planned, "path", "start").mapInArrow(read, from_arrow_schema(_RECORD))
+        held, rows = [schema.empty_table()], 0
+        for plan in (row for batch in batches for row in batch.to_pylist()):
+            block = Block(folder, plan.pop("path"), plan.pop("start"), block_bytes)
+            held.append(block.read(schema, **plan))
+            if (rows := rows + held[-1].num_rows + 1) >= ROWS_PER_BATCH:
+                yield from pa.concat_tables(held).combine_chunks().to_batches(ROWS_PER_BATCH)
+                held, rows = held[:1], 0
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+    def scan(blocks: DataFrame) -> DataFrame:
+        return spread(blocks, "path", "start").mapInArrow(read, from_arrow_schema(schema))
 
+    large = files.filter(F.col("size_bytes") > block_bytes)
+    small = files.filter(F.col("size_bytes") <= block_bytes).selectExpr(
+        "path", "0L AS start", "0 AS quoted", "0L AS first_number", "bigint(NULL) AS started"
+    )
     if large.isEmpty():
-        found = scan(blocks)
+        found = scan(small)
     else:
         planned = materialize(_plan_blocks(large, folder, block_bytes))
-        found = scan(blocks.union(planned.filter("sound").select(blocks.columns))).unionByName(
+        found = scan(small.union(planned.filter("sound").select(small.columns))).unionByName(
             planned.filter("NOT sound AND start = 0").select("path"), allowMissingColumns=True
         )
-    return found.filter("number IS DISTINCT FROM 0")
+    cells = (f"IF({name} IN ('', 'NULL'), NULL, {name}) AS {name}" for name in columns)
+    return found.filter("number IS DISTINCT FROM 0").selectExpr(*_PLACE, *cells)
 
 
 def _plan_blocks(files: DataFrame, folder: Folder, block_bytes: int) -> DataFrame:
     """One row per block: whether it starts inside quotes, and which records start in it."""
 
     def both_ways(path: str, start: int) -> list[dict | None]:
-        return [_tally(folder, path, start, start + block_bytes, quoted) for quoted in (0, 1)]
+        block = Block(folder, path, start, block_bytes)
+        return [block.tally(quoted) for quoted in (0, 1)]
 
     blocks = files.selectExpr("path", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) start")
     blocks = spread(blocks, "path", "start").withColumn(
@@ -95,53 +94,3 @@ def _plan_blocks(files: DataFrame, folder: Folder, block_bytes: int) -> DataFram
         .withColumn("unclosed", F.max_by("ends_quoted", "start").over(whole_file) == 1)
         .withColumn("sound", F.expr("NOT (broken OR unclosed)"))
     )
-
-
-def _lines(folder: Folder, path: str, start: int, end: float, quoted: int) -> Iterator[str]:
-    """The lines that begin from byte ``start`` up to ``end``, after a quote if ``quoted``."""
-    with io.BufferedReader(folder.open(path), 1 << 16) as file:
-        if quoted:
-            yield '"'
-        position = 0
-        if start:
-            file.seek(start - 1)
-            position = start - 1 + len(file.readline())
-        while position < end and (line := file.readline()):
-            text = line.decode("utf-8" if position else "utf-8-sig")
-            position += len(line)
-            # As in a file opened for text, a carriage return on its own ends a line too.
-            yield from io.StringIO(text, newline="") if "\r" in text else (text,)
-
-
-def _tally(folder: Folder, path: str, start: int, end: int, quoted: int) -> dict | None:
-    """How many records start in the block and how it ends; None if it is malformed."""
-    # The parser gets to this extra blank line only if it has found no fault before.
-    end_mark = iter(["\n"])
-    ended = ends_quoted = 0
-    with closing(_lines(folder, path, start, end, quoted)) as lines:
-        try:
-            for _ in records(chain(lines, end_mark)):
-                ended += 1
-        except MALFORMED:
-            if next(end_mark, None):
-                return None
-            ends_quoted = 1
-    return {"started": ended - quoted + ends_quoted, "ends_quoted": ends_quoted}
-
-
-def _read_block(
-    folder: Folder, path: str, start: int, quoted: int, first_number: int, started: int | None
-) -> list[pa.RecordBatch]:
-    """The ``started`` records that begin in a block, or all those of a small file."""
-    batches = []
-    with closing(_lines(folder, path, start, float("inf"), quoted)) as lines:
-        wanted = islice(islice(records(lines), quoted, None), started)
-        try:
-            for chunk in batched(wanted, ROWS_PER_BATCH):
-                numbers = range(first_number, first_number + len(chunk))
-                columns = [pa.repeat(path, len(chunk)), list(numbers), list(chunk)]
-                batches.append(pa.record_batch(columns, schema=_RECORD))
-                first_number += len(chunk)
-        except MALFORMED:
-            return [pa.record_batch([[path], [None], [None]], schema=_RECORD)]
-    return batches

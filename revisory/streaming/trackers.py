@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from revisory.datasets import POPULATION
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.operators.ordering import greatest_per_key
-from revisory.operators.skew import salted_join
 from revisory.plans.load.conform import conform
 from revisory.plans.load.control import (
     DELIVERY_ORDER,
     check_metadata,
     declared_count,
+    join_batches,
     latest_deliveries,
 )
 from revisory.session import materialize
@@ -115,20 +115,18 @@ def track_population(
     stored table is the state here, and a row replaces the stored one only if it ranks higher.
     """
     key = list(POPULATION.key)
-    in_batch = ["source_row_number", "record_hash", "population"]
-    rank = ["source_release_ts", "batch_id", *in_batch]
+    rank = ["source_release_ts", "batch_id", "source_row_number", "record_hash", "population"]
 
     def upsert(increment: DataFrame) -> None:
-        figures = greatest_per_key(increment, ["batch_id", *key], in_batch)
+        arrived = materialize(increment, warehouse.spark)
         with warehouse.changes() as changes:
             state = changes.before
             batches = latest_deliveries(state.read(BATCH_CONTROL))
-            sound = check_metadata(batches, state.read(DATASET_CATALOG), prefix)
-            released = salted_join(
-                materialize(figures, warehouse.spark),
-                sound.filter("failed_rules = ''").select("batch_id", "source_release_ts"),
-                ["batch_id"],
+            checked = check_metadata(batches, state.read(DATASET_CATALOG), prefix)
+            sound = materialize(
+                checked.filter("failed_rules = ''").select("batch_id", "source_release_ts")
             )
+            released = join_batches(arrived, sound, sound.count())
             stored = state.read(PROVISIONAL_POPULATION).select(*key, F.struct(*rank).alias("held"))
             winners = (
                 greatest_per_key(released, key, rank)
@@ -137,4 +135,5 @@ def track_population(
             )
             changes.upsert(PROVISIONAL_POPULATION, winners.drop("held"))
 
-    return follow(conform(raw, POPULATION), upsert, warehouse, PROVISIONAL_POPULATION.name, every)
+    figures = conform(raw, POPULATION).select(*key, *rank[1:])
+    return follow(figures, upsert, warehouse, PROVISIONAL_POPULATION.name, every)

@@ -1,12 +1,16 @@
 """Write-once files, listings, the CSV scan and extracts. The broken texts are made up."""
 
 import hashlib
+import io
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from revisory.session import materialize
 from revisory.settings import CSV_BLOCK_BYTES, EXTRACT_FILE_ROWS
 from revisory.sources import files
+from revisory.sources.csv_blocks import Block
 from revisory.sources.csv_files import scan_csv
 from revisory.sources.extracts import Extract
 from revisory.sources.folder import Folder
@@ -83,7 +88,7 @@ def test_a_retried_task_still_claims_the_file_that_it_wrote(spark, folder):
 @pytest.mark.parametrize("block_bytes", [1, 7, 64, 10**6])
 def test_csv_read_in_blocks_equals_csv_read_from_the_start(spark, folder, configure, block_bytes):
     random = Random(block_bytes)
-    pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\r", "a", " ", "\\", "é", "\U0001d504", "\ufeff"]
+    pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\r", "NULL", " ", "\\", "\0", "é", "\ufeff"]
 
     def text(length: int) -> str:
         return "".join(random.choices(pieces, k=random.randrange(length)))
@@ -91,19 +96,37 @@ def test_csv_read_in_blocks_equals_csv_read_from_the_start(spark, folder, config
     contents = [b"", b"\xef\xbb\xbf", b"h\n1\n\xff\n"]
     contents += [b'h\n5" pipe\n"a\nb"\n', b'h\n"' + b"x\n" * 99]
     contents += [text(20).encode() for _ in range(150)]
-    for _ in range(40):
-        records = ([text(6) for _ in range(random.randrange(4))] for _ in range(12))
+    for widths in [[1], [2], [4], range(5)] * 15:
+        records = ([text(6) for _ in range(random.choice(widths))] for _ in range(12))
         contents.append(random.choice((b"", b"\xef\xbb\xbf")) + csv_bytes(records, "\r\n"))
     expected = []
     for index, content in enumerate(contents):
         folder.write_once(path := f"{index:03d}.csv", [content])
         if (records := csv_records(content)) is None:
-            expected.append((path, None, None))
-        else:
-            expected += ((path, n, cells) for n, cells in enumerate(records[1:], 1))
+            expected.append((path, *[None] * 5))
+        for number, cells in enumerate((records or [])[1:], 1):
+            padded = (None if cell in ("", "NULL") else cell for cell in [*cells, "", ""][:3])
+            expected.append((path, number, len(cells), *padded))
 
     configure(CSV_BLOCK_BYTES, block_bytes)
-    assert tuples(scan_csv(materialize(files.list_files(spark, folder)), folder)) == expected
+    listed = materialize(files.list_files(spark, folder))
+    assert tuples(scan_csv(listed, folder, ["a", "b", "c"])) == expected
+
+
+@settings(max_examples=2_000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([b'"', b'""', b",", b"\n", b"\r", b"a", b"\xff", b"\xef\xbb\xbf"])))
+def test_arrow_reads_a_block_just_as_the_csv_module_does(pieces):
+    content = b"".join(pieces)
+    in_memory = SimpleNamespace(open=lambda path: io.BytesIO(content))
+    kinds = {"path": pa.string(), "number": pa.int64(), "width": pa.int64(), "first": pa.string()}
+
+    table = Block(in_memory, "file", 0, len(content)).read(pa.schema(kinds), 0, 0, None)
+
+    records = csv_records(content)
+    expected = [(n, len(cells), cells[0]) for n, cells in enumerate(records or [])]
+    assert tuples(table, "number", "width", "first") == (
+        [(None, None, None)] if records is None else expected
+    )
 
 
 def test_an_extract_keeps_its_order_and_every_character(spark, folder, configure):
