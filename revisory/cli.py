@@ -1,24 +1,24 @@
 """Run the jobs on a landing folder and a warehouse. Spark settings come from spark-submit."""
 
-import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revisory import tables
 from revisory.datasets import HISTORIES
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.plans.landing import audits
-from revisory.plans.landing.acquire import acquire
 from revisory.plans.load.ingest import process_landing
-from revisory.plans.load.run import RunReport, process_batches
+from revisory.plans.load.run import RunReport, process_batches, rebuild_histories
 from revisory.plans.marts.exports import publish_snapshot
 from revisory.plans.marts.refresh import refresh_outlook, refresh_panel
 from revisory.plans.monitoring.profiles import profile_values
 from revisory.plans.views import publish_views
-from revisory.plans.weekly import run_weekly
+from revisory.plans.weekly import land_downloads, run_weekly
+from revisory.queries import QUERIES
 from revisory.session import build_session
 from revisory.sources.archives import read_inbox
 from revisory.sources.data_folder import table_path
@@ -39,58 +39,65 @@ _ADOPTABLE = {
 }
 
 
-def init(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def init(spark: SparkSession, args: Namespace) -> dict:
     """Start a warehouse from the catalog, and any other tables named, of a data folder."""
     adopted = [tables.DATASET_CATALOG, *(_ADOPTABLE[name] for name in args.adopt)]
-    warehouse.adopt({table: table_path(args.data, table) for table in adopted})
+    args.warehouse.adopt({table: table_path(args.data, table) for table in adopted})
     return {"adopted": [table.name for table in adopted]}
 
 
-def land(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def land(spark: SparkSession, args: Namespace) -> dict:
     """Land downloaded archives as batch folders."""
-    landing = open_folder(warehouse.spark, args.landing)
-    catalog = warehouse.read(tables.DATASET_CATALOG)
-    outcomes = acquire(_downloads(warehouse, args), catalog, landing, args.table_id, args.prefix)
+    landing = open_folder(spark, args.landing)
+    downloads = _downloads(spark, args)
+    outcomes = land_downloads(downloads, landing, args.warehouse, args.table_id, args.prefix)
     return _tally(outcomes, "coalesce(error, outcome)")
 
 
-def load(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def load(spark: SparkSession, args: Namespace) -> dict:
     """Gate and historize the pending batches, after picking up new ones from a landing folder."""
     if args.landing is None:
-        return _totals(process_batches(warehouse, prefix=args.prefix))
-    landing = open_folder(warehouse.spark, args.landing)
-    return _totals(process_landing(warehouse, landing, args.prefix))
+        return _totals(process_batches(args.warehouse, prefix=args.prefix))
+    landing = open_folder(spark, args.landing)
+    return _totals(process_landing(args.warehouse, landing, args.prefix))
 
 
-def refresh(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def refresh(spark: SparkSession, args: Namespace) -> dict:
     """Bring the stored panel and outlook up to date with the histories."""
-    changed = refresh_panel(warehouse)
-    refresh_outlook(warehouse)
+    changed = refresh_panel(args.warehouse)
+    refresh_outlook(args.warehouse)
     return _tally(changed, "change_type")
 
 
-def weekly(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def weekly(spark: SparkSession, args: Namespace) -> dict:
     """Land, load and refresh in one go."""
-    downloads = _downloads(warehouse, args)
-    return _totals(run_weekly(downloads, args.landing, warehouse.root, args.table_id, args.prefix))
+    downloads = _downloads(spark, args)
+    report = run_weekly(downloads, args.landing, args.warehouse.root, args.table_id, args.prefix)
+    return _totals(report)
 
 
-def watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def rebuild(spark: SparkSession, args: Namespace) -> dict:
+    """Build both histories anew from the raw rows, with late releases in their true order."""
+    rebuilt = rebuild_histories(args.warehouse, args.output, prefix=args.prefix)
+    return {table.name: rebuilt.read(table).count() for table in HISTORIES}
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Load batches as their markers appear."""
-    landing = open_folder(warehouse.spark, args.landing)
-    watch_landing(warehouse, landing, True, args.prefix, args.every).awaitTermination()
+    landing = open_folder(spark, args.landing)
+    watch_landing(args.warehouse, landing, True, args.prefix, args.every).awaitTermination()
 
 
-def export(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def export(spark: SparkSession, args: Namespace) -> dict:
     """Write the dashboard's CSV snapshot. Fails if its two extracts disagree."""
-    root = open_folder(warehouse.spark, args.output)
-    compared = publish_snapshot(warehouse.read(tables.AREA_YEAR_PANEL), root)
+    root = open_folder(spark, args.output)
+    compared = publish_snapshot(args.warehouse.read(tables.AREA_YEAR_PANEL), root)
     return compared.selectExpr("count(*) areas", "count_if(NOT reconciles) faults").first().asDict()
 
 
-def audit(warehouse: Warehouse, args: argparse.Namespace) -> dict:
+def audit(spark: SparkSession, args: Namespace) -> dict:
     """Check a landing folder's files against their manifests. Fails if any has changed."""
-    index = audits.index_folder(warehouse.spark, open_folder(warehouse.spark, args.landing))
+    index = audits.index_folder(spark, open_folder(spark, args.landing))
     artifacts = _tally(audits.audit_integrity(index, args.prefix), "verdict")
     return {
         "folders": _tally(audits.take_inventory(index, args.prefix), "state"),
@@ -100,22 +107,27 @@ def audit(warehouse: Warehouse, args: argparse.Namespace) -> dict:
     }
 
 
-def profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def profile(spark: SparkSession, args: Namespace) -> None:
     """Show the most frequent values of raw columns."""
-    values = profile_values(warehouse.read(tables.SOURCE_ROWS), args.columns, args.limit)
+    values = profile_values(args.warehouse.read(tables.SOURCE_ROWS), args.columns, args.limit)
     _deliver(values.orderBy("table_id", "column_name", "position"), args)
 
 
-def sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's tables and views."""
-    publish_views(warehouse)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    publish_views(args.warehouse)
+    _deliver(spark.sql(args.statement), args)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a data folder, which is only read."""
+    _deliver(QUERIES[args.name](spark, args.data), args)
 
 
-def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.inbox:
-        return read_inbox(warehouse.spark, args.inbox)
-    return warehouse.spark.read.schema(tables.SOURCE_ARCHIVES.schema).parquet(args.downloads)
+        return read_inbox(spark, args.inbox)
+    return spark.read.schema(tables.SOURCE_ARCHIVES.schema).parquet(args.downloads)
 
 
 def _tally(rows: DataFrame, category: str) -> dict[str, int]:
@@ -130,43 +142,44 @@ def _totals(report: RunReport) -> dict:
     }
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(args.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="revisory", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="revisory", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(job: Callable) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        options.add_argument("--warehouse", required=True, help="root folder of the tables")
-        options.set_defaults(job=job)
-        return options
-
-    of = {
-        job: command(job)
-        for job in (init, land, load, refresh, weekly, watch, export, audit, profile, sql)
-    }
-    of[init].add_argument("--data", required=True, help="folder of <table>.parquet")
+    on_warehouse = (init, land, load, refresh, weekly, rebuild, watch, export, profile, sql)
+    of = {}
+    for job in (*on_warehouse, audit, query):
+        of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        of[job].set_defaults(job=job)
+
+    for job in on_warehouse:
+        of[job].add_argument("--warehouse", required=True, help="root folder of the tables")
+    for job in (init, query):
+        of[job].add_argument("--data", required=True, help="folder of <table>.parquet")
     of[init].add_argument("--adopt", nargs="*", default=[], choices=_ADOPTABLE)
     for job in (land, load, weekly, watch, audit):
         of[job].add_argument("--landing", required=job is not load, help="the landing folder")
-        of[job].add_argument("--prefix", default=DEFAULT_PREFIX, help="its folder of batches")
+    for job in (land, load, weekly, watch, audit, rebuild):
+        of[job].add_argument("--prefix", default=DEFAULT_PREFIX, help="where batches are landed")
     for job in (land, weekly):
         source = of[job].add_mutually_exclusive_group(required=True)
         source.add_argument("--downloads", help="Parquet table of downloaded archives")
         source.add_argument("--inbox", help="folder of <table_id>/*.zip")
         of[job].add_argument("--table-id", action="append", help="land only this table")
     of[watch].add_argument("--every", help="keep watching at an interval such as '5 minutes'")
+    of[rebuild].add_argument("--output", required=True, help="root of the new warehouse")
     of[export].add_argument("--output", required=True, help="folder of snapshots")
     of[profile].add_argument("--columns", nargs="+", default=tables.RAW_CELLS)
     of[profile].add_argument("--limit", type=int, default=100, help="values per column")
     of[sql].add_argument("statement")
-    for job in (profile, sql):
+    of[query].add_argument("name", choices=QUERIES, metavar="name")
+    for job in (profile, sql, query):
         of[job].add_argument("--output", help="write the whole result here as Parquet")
         of[job].add_argument("--show", type=int, default=100, help="rows to print otherwise")
     return parser
@@ -177,7 +190,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("revisory").setLevel(logging.INFO)
-    summary = args.job(Warehouse(build_session(), args.warehouse), args)
+    spark = build_session()
+    if "warehouse" in args:
+        args.warehouse = Warehouse(spark, args.warehouse)
+    summary = args.job(spark, args)
     if summary is None:
         return 0
     print(json.dumps(summary, sort_keys=True))

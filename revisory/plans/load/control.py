@@ -1,5 +1,7 @@
 """Reading the control table: what each batch claims to be, and which batches await a run."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,29 +28,29 @@ def declared_count(text: Column) -> Column:
     return parse_decimal(text, 18).cast("bigint")
 
 
+@cache
+def _typed_fields() -> dict[str, Column]:
+    ingested_at = parse_iso_instant(F.col("ingested_at_utc"))
+    last_modified = parse_iso_instant(F.col("source_last_modified_utc"))
+    return {
+        "expected_record_count": declared_count(F.col("source_record_count")),
+        "ingested_at": ingested_at,
+        "source_release_ts": F.coalesce(last_modified, ingested_at),
+    }
+
+
 def latest_deliveries(control: DataFrame) -> DataFrame:
     """Each batch's latest delivery, with its count and times typed, or null where unreadable.
 
     A release without a readable last-modified time counts as released when it was ingested.
     """
-    latest = greatest_per_key(
-        control, ["batch_id"], DELIVERY_ORDER, F.count("*").alias("deliveries")
-    )
-    ingested_at = parse_iso_instant(F.col("ingested_at_utc"))
-    last_modified = parse_iso_instant(F.col("source_last_modified_utc"))
-    return latest.withColumns(
-        {
-            "expected_record_count": declared_count(F.col("source_record_count")),
-            "ingested_at": ingested_at,
-            "source_release_ts": F.coalesce(last_modified, ingested_at),
-        }
-    )
+    deliveries = F.count("*").alias("deliveries")
+    latest = greatest_per_key(control, ["batch_id"], DELIVERY_ORDER, deliveries)
+    return latest.withColumns(_typed_fields())
 
 
-def check_metadata(
-    batches: DataFrame, catalog: DataFrame, prefix: str = layout.DEFAULT_PREFIX
-) -> DataFrame:
-    """Add ``failed_rules`` to rows of :func:`latest_deliveries`; empty if the metadata is sound."""
+@cache
+def _failed_rules(prefix: str) -> Column:
     product = F.concat(layout.product_id(F.col("table_id")), F.lit("-"))
     rules = {
         "COUNT": F.expr("expected_record_count > 0"),
@@ -62,9 +64,15 @@ def check_metadata(
         "DATA_PATH": F.col("data_path") == layout.batch_path(layout.DATA_FILE, prefix),
         "MANIFEST_PATH": F.col("manifest_path") == layout.batch_path(layout.MANIFEST_FILE, prefix),
     }
-    return with_subject(batches, catalog, "dataset_subject").withColumn(
-        "failed_rules", all_broken(rules)
-    )
+    return all_broken(rules)
+
+
+def check_metadata(
+    batches: DataFrame, catalog: DataFrame, prefix: str = layout.DEFAULT_PREFIX
+) -> DataFrame:
+    """Add ``failed_rules`` to rows of :func:`latest_deliveries`; empty if the metadata is sound."""
+    routed = with_subject(batches, catalog, "dataset_subject")
+    return routed.withColumn("failed_rules", _failed_rules(prefix))
 
 
 def find_pending(control: DataFrame, ledger: DataFrame) -> DataFrame:

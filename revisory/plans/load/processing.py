@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from revisory.datasets import BUSINESS_KEY, DATASETS, HISTORIES, LABOUR, POPULATION, Dataset
 from revisory.plans.load.conform import stack_facts
 from revisory.plans.load.ingest import process_landing
-from revisory.plans.load.run import LoadRun, process_batches, runs
+from revisory.plans.load.run import LoadRun, process_batches, rebuild_histories, runs
+from revisory.session import scratch_path
 from revisory.sources.data_folder import working_landing, working_warehouse
 from revisory.sources.warehouse import Vetoed, Warehouse, veto
 from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG, RUN_LOG, SOURCE_ROWS
@@ -125,12 +126,10 @@ def labour_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the population history as a new table from the retained raw rows.
-
-    With an empty ledger no release is late, so each one takes its true place in time.
-    """
+    """Rebuild the population history as a new table, with late releases in their true order."""
     warehouse = working_warehouse(spark, data_dir, DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS)
-    return _merged_history(warehouse, POPULATION)
+    rebuilt = rebuild_histories(warehouse, scratch_path(spark, "rebuilt"), [POPULATION])
+    return rebuilt.read(POPULATION.history)
 
 
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

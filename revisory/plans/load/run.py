@@ -4,9 +4,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from revisory.datasets import DATASETS, Dataset
@@ -55,14 +55,17 @@ class LoadRun:
     ):
         self.changes = changes
         before = changes.before
-        if deliveries is None:
-            deliveries = before.read(BATCH_CONTROL)
         self._ledger = before.read(BATCH_LEDGER)
-        pending = find_pending(deliveries, self._ledger)
-        screened = materialize(
-            gates.screen(pending, self._ledger, before.read(DATASET_CATALOG), prefix)
+        control = before.read(BATCH_CONTROL) if deliveries is None else deliveries
+        screened = gates.screen(
+            find_pending(control, self._ledger), self._ledger, before.read(DATASET_CATALOG), prefix
         )
-        self.raw = _rows_of(screened.filter("status_reason IS NULL").select("batch_id"), before)
+        if deliveries is None and not before.version(VERDICT_LOG):
+            # No earlier run has dealt with any raw rows, so there is nothing to leave unread.
+            self.raw = before.read(SOURCE_ROWS)
+        else:
+            screened = materialize(screened)
+            self.raw = _rows_of(screened.filter("status_reason IS NULL").select("batch_id"), before)
 
         # Figures are a sliver of the raw rows. Those that the merge needs too are kept for it.
         figures = {dataset: conform(self.raw, dataset) for dataset in DATASETS}
@@ -74,15 +77,19 @@ class LoadRun:
             {"run_id": F.lit(changes.run_id), "judged_at": F.lit(changes.started_at)}
         )
         self.verdicts = changes.append(VERDICT_LOG, verdicts.selectExpr(*VERDICT_LOG.columns))
-        self.published, self.quarantined, self._figure_count = self.verdicts.selectExpr(
-            "count_if(status = 'PUBLISHED')",
-            "count_if(status = 'QUARANTINED')",
-            "coalesce(sum(valid_record_count), 0)",
+
+    @cached_property
+    def totals(self) -> Row:
+        return self.verdicts.selectExpr(
+            "count_if(status = 'PUBLISHED') AS published",
+            "count_if(status = 'QUARANTINED') AS quarantined",
+            "coalesce(sum(valid_record_count), 0) AS figures",
         ).first()
 
     def released(self, figures: DataFrame) -> DataFrame:
         """Those of ``figures`` that are in a published batch, with its release time."""
-        return join_batches(figures, self.verdicts.filter("status = 'PUBLISHED'"), self.published)
+        published = self.verdicts.filter("status = 'PUBLISHED'")
+        return join_batches(figures, published, self.totals.published)
 
     def merge(self, dataset: Dataset, figures: DataFrame) -> DataFrame:
         """Stage the versions that the published ones of ``figures`` add and close; return them.
@@ -91,13 +98,13 @@ class LoadRun:
         """
         before, table = self.changes.before, dataset.history
         releases = self.released(figures.drop("source_row_number"))
-        hot = find_hot_keys(releases, dataset.key, at_most=self.published)
+        hot = find_hot_keys(releases, dataset.key, at_most=self.totals.published)
         if not before.version(table):
             versions = build_versions(releases, dataset.key, hot)
             changed = versions.selectExpr("'ADDED' AS change_type", *table.columns)
         else:
             changed = version_changes(before.read(table), releases, dataset.key, hot)
-            if self._figure_count < _SMALL_RUN_FIGURES:
+            if self.totals.figures < _SMALL_RUN_FIGURES:
                 changed = changed.hint("rebalance")
         return self.changes.upsert(table, changed)
 
@@ -131,6 +138,9 @@ def _rows_of(batches: DataFrame, state: Snapshot) -> DataFrame:
     read at all. The rest is filtered by batch if the list is short enough to broadcast; beyond
     that, other batches' rows ride along until they are aggregated and find no partner.
     """
+    count = batches.count()
+    if not count:
+        return state.read(SOURCE_ROWS).limit(0)
     idle_loads = []
     if state.version(SOURCE_ROWS) > 1:
         wanted = batches.withColumn("wanted", F.lit(True))
@@ -138,7 +148,7 @@ def _rows_of(batches: DataFrame, state: Snapshot) -> DataFrame:
         one_per_load = loads.agg(F.count("wanted")).collect()
         idle_loads = [run_id for run_id, wanted_files in one_per_load if not wanted_files]
     raw = state.read_without(SOURCE_ROWS, set(idle_loads))
-    if batches.count() > BROADCAST_BATCHES.of(state.spark):
+    if count > BROADCAST_BATCHES.of(state.spark):
         return raw
     return raw.join(F.broadcast(batches), "batch_id", "left_semi")
 
@@ -167,22 +177,39 @@ def process_batches(
     warehouse.append(RUN_LOG, entry("RUNNING"))
     try:
         run = LoadRun(changes, datasets, deliveries, prefix)
+        published, quarantined, _ = run.totals
         steps = []
-        if run.published and datasets:
+        if published and datasets:
             steps.append(run.merge_and_record_outcomes)
-        if run.quarantined:
+        if quarantined:
             steps.append(run.quarantine)
-        if run.published or run.quarantined:
+        if published or quarantined:
             steps += [run.settle_ledger, run.record_checks]
         concurrently(warehouse.spark, *steps)
-        status = "COMPLETED_WITH_QUARANTINE" if run.quarantined else "SUCCEEDED"
-        changes.append(RUN_LOG, entry(status, run.published, run.quarantined))
+        status = "COMPLETED_WITH_QUARANTINE" if quarantined else "SUCCEEDED"
+        changes.append(RUN_LOG, entry(status, published, quarantined))
         warehouse.publish(changes)
     except Exception as error:
         warehouse.append(RUN_LOG, entry("FAILED", error=f"{type(error).__name__}: {error}"))
         raise
-    log.info("Run %s: %d published, %d quarantined", changes.run_id, run.published, run.quarantined)
-    return RunReport(changes.run_id, run.published, run.quarantined, run.verdicts)
+    log.info("Run %s: %d published, %d quarantined", changes.run_id, published, quarantined)
+    return RunReport(changes.run_id, published, quarantined, run.verdicts)
+
+
+def rebuild_histories(
+    warehouse: Warehouse,
+    root: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    prefix: str = DEFAULT_PREFIX,
+) -> Warehouse:
+    """Build the histories anew from the retained raw rows, in a new warehouse at ``root``.
+
+    That one starts without a ledger, so no release is late and each takes its true place.
+    """
+    rebuilt = warehouse.fork(root, [DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS])
+    with rebuilt.changes() as changes:
+        LoadRun(changes, datasets, prefix=prefix).merge_histories()
+    return rebuilt
 
 
 def _log_entry(

@@ -104,7 +104,7 @@ def _label(points: DataFrame, k: int) -> DataFrame:
         kmeans = KMeans(
             k=k, seed=seed, initMode=start, maxIter=200, weightCol="weight", predictionCol="label"
         )
-        model = kmeans.setTol(1e-3).fit(distinct.withColumn("features", features))
+        model = kmeans.fit(distinct.withColumn("features", features))
         if len(model.clusterCenters()) == k and all(model.summary.clusterSizes):
             return model.transform(points.withColumn("features", features))
     raise RuntimeError(f"k-means found no division into {k} non-empty clusters")

@@ -14,6 +14,7 @@ from revisory.sources.warehouse import Warehouse
 
 _STORED = (
     tables.DATASET_CATALOG,
+    tables.DOWNLOAD_LOG,
     tables.MARKER_FILES,
     tables.BATCH_CONTROL,
     tables.DATA_FILES,

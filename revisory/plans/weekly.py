@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revisory.datasets import HISTORIES
 from revisory.functions.layout import DEFAULT_PREFIX
@@ -14,16 +15,32 @@ from revisory.plans.marts.refresh import refresh_outlook, refresh_panel
 from revisory.session import publish_view
 from revisory.sources.data_folder import read_table, working_landing, working_warehouse
 from revisory.sources.files import open_folder
+from revisory.sources.folder import Folder
 from revisory.sources.warehouse import Warehouse
 from revisory.tables import (
     AREA_YEAR_PANEL,
     BATCH_LEDGER,
     DATASET_CATALOG,
+    DOWNLOAD_LOG,
     REGIONAL_OUTLOOK,
     SOURCE_ARCHIVES,
 )
 
 
+def land_downloads(
+    downloads: DataFrame,
+    landing: Folder,
+    warehouse: Warehouse,
+    table_ids: Collection[str] | None = None,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Land the downloads and log each outcome, since a failed one leaves no other trace."""
+    outcomes = acquire(downloads, warehouse.read(DATASET_CATALOG), landing, table_ids, prefix)
+    with warehouse.changes() as changes:
+        stamped = outcomes.withColumn("landed_at", F.lit(changes.started_at))
+        return changes.append(DOWNLOAD_LOG, stamped)
+
+
 def run_weekly(
     downloads: DataFrame,
     landing_root: str,
@@ -38,7 +55,7 @@ def run_weekly(
     """
     spark = downloads.sparkSession
     landing, warehouse = open_folder(spark, landing_root), Warehouse(spark, warehouse_root)
-    acquire(downloads, warehouse.read(DATASET_CATALOG), landing, table_ids, prefix)
+    land_downloads(downloads, landing, warehouse, table_ids, prefix)
     report = process_landing(warehouse, landing, prefix)
     refresh_panel(warehouse)
     refresh_outlook(warehouse)

@@ -10,30 +10,36 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+_AT_START = {
+    # Every load run plans the same few dozen stages, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Capturing the call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Raw text shrinks to a few bytes per row in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Every load run plans the same few dozen stages, so keep their generated code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Capturing the call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the settings the jobs were tuned for. Any other session works too."""
-    builder = SparkSession.builder.appName("revisory")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    """A session with the settings the jobs were tuned for. Any other session works too.
+
+    Whatever spark-submit or the cluster's defaults have set takes precedence over the tuning.
+    """
+    builder = SparkSession.builder.appName("revisory").config(map=_AT_START | dict(overrides or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def qualify(spark: SparkSession, path: str) -> str:

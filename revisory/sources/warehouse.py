@@ -186,16 +186,23 @@ class Warehouse:
         self._record(changes.staged)
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
-        """Take over existing Parquet data as the first content of tables, without copying it."""
-        state = self.snapshot()
-        if written := [table.name for table in paths if state.version(table)]:
-            raise ValueError(f"Cannot adopt a table that has content: {', '.join(written)}")
-        self._record(
-            {
-                table: {"version": 1, "folders": [qualify(self.spark, path)]}
-                for table, path in paths.items()
-            }
-        )
+        """Start the warehouse from existing Parquet data, without copying it."""
+        folders = {table.name: qualify(self.spark, path) for table, path in paths.items()}
+        self._start({name: {"version": 1, "folders": [path]} for name, path in folders.items()})
+
+    def fork(self, root: str, tables: Collection[Table]) -> "Warehouse":
+        """A new warehouse that starts from some of this one's tables, without copying them."""
+        state, forked = self.snapshot(), Warehouse(self.spark, root)
+        forked._start({table.name: state.entry(table) for table in tables})
+        return forked
+
+    def _start(self, tables: Mapping[str, dict]) -> None:
+        if not self._write_record(1, tables):
+            raise ValueError(f"The warehouse at {self.root} has content already")
+
+    def _write_record(self, number: int, tables: Mapping[str, dict]) -> bool:
+        record = json.dumps({"number": number, "tables": tables}, indent=1)
+        return self.folder.write_once(f"published/{number:012d}.json", [record.encode()])
 
     def _latest(self) -> tuple[int, dict]:
         names = [e.path for e in self.folder.entries("published") if e.path.endswith(".json")]
@@ -205,6 +212,7 @@ class Warehouse:
         return record["number"], record["tables"]
 
     def _record(self, staged: Mapping[Table, dict]) -> None:
+        """Of two jobs that want the next record, one wins. The other builds on the winner's."""
         while True:
             number, tables = self._latest()
             for table, entry in staged.items():
@@ -215,6 +223,5 @@ class Warehouse:
                 elif entry["version"] != version:
                     raise ConcurrentChangeError(f"Another job has changed {table.name}")
                 tables[table.name] = entry
-            record = json.dumps({"number": number + 1, "tables": tables}, indent=1)
-            if self.folder.write_once(f"published/{number + 1:012d}.json", [record.encode()]):
+            if self._write_record(number + 1, tables):
                 return

@@ -106,6 +106,15 @@ LANDING_OBJECTS = Table(
     "landing_objects", {"path": "string", "content": "binary", "written_at": "timestamp"}
 )
 
+DOWNLOAD_LOG = Table(
+    "download_log",
+    {
+        "download_id": "bigint",
+        **_all("string", "table_id", "batch_id", "outcome", "error", "manifest_path", "ready_path"),
+        "landed_at": "timestamp",
+    },
+)
+
 BATCH_CONTROL = Table("batch_control", {**_all("string", *MARKER_COLUMNS), **_LINEAGE})
 
 MARKER_FILES = Table(

@@ -15,8 +15,9 @@ def test_from_an_inbox_of_archives_to_a_dashboard_snapshot(spark, tmp_path, caps
     inbox, landing = tmp_path / "inbox", tmp_path / "landing"
 
     def run(command: str, *options: object, exit_code: int = 0) -> dict | str:
-        arguments = [command, "--warehouse", tmp_path / "warehouse", *options]
-        assert main(list(map(str, arguments))) == exit_code
+        if command not in ("audit", "query"):
+            options += ("--warehouse", tmp_path / "warehouse")
+        assert main([command, *map(str, options)]) == exit_code
         output = capsys.readouterr().out
         return json.loads(output) if output.startswith("{") else output
 
@@ -45,6 +46,10 @@ def test_from_an_inbox_of_archives_to_a_dashboard_snapshot(spark, tmp_path, caps
     assert run("export", "--output", tmp_path / "snapshots") == {"areas": 1, "faults": 0}
     assert (tmp_path / "snapshots/2024/register/regional_outlook.jsonl").exists()
 
+    rebuilt = run("rebuild", "--output", tmp_path / "rebuilt")
+    assert rebuilt == {"population_history": 3, "labour_history": 2}
+    assert "is_complete" in run("query", "panel_coverage", "--data", tmp_path / "data")
+
     assert run("audit", "--landing", landing)["artifacts"] == {"INTACT": 6}
     next(landing.rglob("data.csv")).write_text("altered for the test")
     assert run("audit", "--landing", landing, exit_code=1)["faults"] == 1
