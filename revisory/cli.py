@@ -25,6 +25,7 @@ from revisory.sources.data_folder import table_path
 from revisory.sources.files import open_folder
 from revisory.sources.warehouse import Warehouse
 from revisory.streaming.loading import watch_landing
+from revisory.streaming.trackers import track_all
 
 _ADOPTABLE = {
     table.name: table
@@ -88,6 +89,14 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     watch_landing(args.warehouse, landing, True, args.prefix, args.every).awaitTermination()
 
 
+def track(spark: SparkSession, args: Namespace) -> None:
+    """Keep the delivery register, the load progress and provisional population figures."""
+    running = track_all(args.warehouse, args.prefix, args.every)
+    # Waiting on each in turn, and briefly, raises the failure of any one of them.
+    while running := [stream for stream in running if not stream.awaitTermination(1)]:
+        pass
+
+
 def export(spark: SparkSession, args: Namespace) -> dict:
     """Write the dashboard's CSV snapshot. Fails if its two extracts disagree."""
     root = open_folder(spark, args.output)
@@ -152,7 +161,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="revisory", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    on_warehouse = (init, land, load, refresh, weekly, rebuild, watch, export, profile, sql)
+    on_warehouse = (init, land, load, refresh, weekly, rebuild, watch, track, export, profile, sql)
     of = {}
     for job in (*on_warehouse, audit, query):
         of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
@@ -165,14 +174,15 @@ def _parser() -> ArgumentParser:
     of[init].add_argument("--adopt", nargs="*", default=[], choices=_ADOPTABLE)
     for job in (land, load, weekly, watch, audit):
         of[job].add_argument("--landing", required=job is not load, help="the landing folder")
-    for job in (land, load, weekly, watch, audit, rebuild):
+    for job in (land, load, weekly, watch, audit, rebuild, track):
         of[job].add_argument("--prefix", default=DEFAULT_PREFIX, help="where batches are landed")
     for job in (land, weekly):
         source = of[job].add_mutually_exclusive_group(required=True)
         source.add_argument("--downloads", help="Parquet table of downloaded archives")
         source.add_argument("--inbox", help="folder of <table_id>/*.zip")
         of[job].add_argument("--table-id", action="append", help="land only this table")
-    of[watch].add_argument("--every", help="keep watching at an interval such as '5 minutes'")
+    for job in (watch, track):
+        of[job].add_argument("--every", help="keep going at an interval such as '5 minutes'")
     of[rebuild].add_argument("--output", required=True, help="root of the new warehouse")
     of[export].add_argument("--output", required=True, help="folder of snapshots")
     of[profile].add_argument("--columns", nargs="+", default=tables.RAW_CELLS)

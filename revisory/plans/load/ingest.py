@@ -86,17 +86,12 @@ def load_raw(warehouse: Warehouse, landing: Folder, prefix: str = layout.DEFAULT
     with warehouse.changes() as changes:
         before = changes.before
         pending = find_pending(before.read(BATCH_CONTROL), before.read(BATCH_LEDGER))
-        loaded = before.read(DATA_FILES).selectExpr("source_file AS data_path")
+        checked = check_metadata(pending, before.read(DATASET_CATALOG), prefix)
         # Only a path that passes the gate is ever opened.
-        checked_path = F.expr("IF(failed_rules = '', data_path, NULL)")
-        named = check_metadata(pending, before.read(DATASET_CATALOG), prefix).join(
-            loaded, "data_path", "left_anti"
-        )
-        files = materialize(
-            spread(named.select("batch_id", checked_path.alias("path")), "batch_id", "path").select(
-                "path", file_size(landing, "path").alias("size_bytes")
-            )
-        ).filter("size_bytes IS NOT NULL")
+        named = checked.filter("failed_rules = ''").selectExpr("data_path AS path")
+        loaded = before.read(DATA_FILES).selectExpr("source_file AS path")
+        wanted = spread(named.join(loaded, "path", "left_anti"), "path")
+        files = materialize(wanted.withColumn("size_bytes", file_size(landing, "path"))).dropna()
         if files.isEmpty():
             return
 

@@ -55,12 +55,16 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="revisory-"))
         folder = context.getCheckpointDir()
@@ -92,7 +96,10 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that stand for much work, such as paths, which AQE would bunch up."""
-    return df.repartition(task_count(df.sparkSession), *keys)
+    spark = df.sparkSession
+    # One machine has all its cores from the start, so further tasks would only add overhead.
+    tasks = spark.sparkContext.defaultParallelism if _is_local(spark) else task_count(spark)
+    return df.repartition(tasks, *keys)
 
 
 def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

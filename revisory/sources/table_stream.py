@@ -1,0 +1,47 @@
+"""An appended warehouse table as a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from revisory.session import spread
+from revisory.sources.files import ROWS_PER_BATCH, per_file
+from revisory.sources.folder import Folder
+from revisory.sources.warehouse import Warehouse
+from revisory.tables import Table
+
+
+def stream_table(
+    warehouse: Warehouse, table: Table, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every row of the table once, as soon as it is published, with ``columns`` or all.
+
+    Watching the table's own folder would also pick up what failed jobs left there. So the
+    stream follows the publication records, and reads the files that each of them adds.
+    """
+    if table.key:
+        raise ValueError(f"{table.name} is upserted, so its rows do not form a feed")
+    schema = warehouse.read(table).select(*(columns or table.columns)).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def parts(uri: str) -> list[str]:
+        parent, _, name = uri.rpartition("/")
+        if Folder(parent).size(name) is not None:
+            return [uri]
+        return [f"{uri}/{e.path}" for e in Folder(uri).entries() if e.path.endswith(".parquet")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["part"].to_pylist()):
+            parent, _, name = uri.rpartition("/")
+            with Folder(parent).open(name) as file:
+                part = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                for rows in part.iter_batches(ROWS_PER_BATCH, columns=arrow_schema.names):
+                    yield rows.select(arrow_schema.names).cast(arrow_schema)
+
+    added = warehouse.publications().select(F.explode(F.col("written")[table.name]).alias("uri"))
+    files = added.withColumn("parts", per_file(parts, pa.list_(pa.string()), "uri"))
+    return spread(files.select(F.explode("parts").alias("part")), "part").mapInArrow(read, schema)

@@ -196,12 +196,18 @@ class Warehouse:
         forked._start({table.name: state.entry(table) for table in tables})
         return forked
 
+    def publications(self) -> DataFrame:
+        """A stream with one row per publication: the folders ``written`` by it, by table."""
+        reader = self.spark.readStream.schema("number bigint, written map<string, array<string>>")
+        return reader.json(f"{self.root}/published", multiLine=True)
+
     def _start(self, tables: Mapping[str, dict]) -> None:
-        if not self._write_record(1, tables):
+        written = {name: entry["folders"] for name, entry in tables.items()}
+        if not self._write_record(1, tables, written):
             raise ValueError(f"The warehouse at {self.root} has content already")
 
-    def _write_record(self, number: int, tables: Mapping[str, dict]) -> bool:
-        record = json.dumps({"number": number, "tables": tables}, indent=1)
+    def _write_record(self, number: int, tables: Mapping[str, dict], written: dict) -> bool:
+        record = json.dumps({"number": number, "written": written, "tables": tables}, indent=1)
         return self.folder.write_once(f"published/{number:012d}.json", [record.encode()])
 
     def _latest(self) -> tuple[int, dict]:
@@ -213,6 +219,7 @@ class Warehouse:
 
     def _record(self, staged: Mapping[Table, dict]) -> None:
         """Of two jobs that want the next record, one wins. The other builds on the winner's."""
+        written = {table.name: entry["folders"][-1:] for table, entry in staged.items()}
         while True:
             number, tables = self._latest()
             for table, entry in staged.items():
@@ -223,5 +230,5 @@ class Warehouse:
                 elif entry["version"] != version:
                     raise ConcurrentChangeError(f"Another job has changed {table.name}")
                 tables[table.name] = entry
-            if self._write_record(number + 1, tables):
+            if self._write_record(number + 1, tables, written):
                 return

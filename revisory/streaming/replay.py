@@ -22,9 +22,9 @@ from revisory.sources.data_folder import read_table, working_warehouse
 from revisory.sources.files import write_files
 from revisory.sources.folder import Folder
 from revisory.sources.warehouse import Changes, Vetoed, Warehouse, veto
+from revisory.streaming import trackers
 from revisory.streaming.increments import read_feed
 from revisory.streaming.loading import by_week, process_deliveries, watch_landing
-from revisory.streaming.trackers import open_loads, track_deliveries, track_loads, track_population
 from revisory.tables import (
     BATCH_CONTROL,
     BATCH_LEDGER,
@@ -88,9 +88,10 @@ def stream_control_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, BATCH_CONTROL)
     control = read_table(spark, data_dir, BATCH_CONTROL)
     first, second, third = instalments(control, "source_loaded_at", 3)
-    track_deliveries(feed.append(first), warehouse).awaitTermination()
-    _was_vetoed(track_deliveries(feed.append(second), Warehouse(spark, warehouse.root, veto)))
-    track_deliveries(feed.append(third), warehouse).awaitTermination()
+    trackers.track_deliveries(feed.append(first), warehouse).awaitTermination()
+    failing = Warehouse(spark, warehouse.root, veto)
+    _was_vetoed(trackers.track_deliveries(feed.append(second), failing))
+    trackers.track_deliveries(feed.append(third), warehouse).awaitTermination()
     return warehouse.read(DELIVERY_REGISTER)
 
 
@@ -102,8 +103,8 @@ def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     control = read_table(spark, data_dir, BATCH_CONTROL)
     for rows, deliveries in zip(*(instalments(t, "source_loaded_at", 2) for t in (raw, control))):
         streams = raw_feed.append(rows), control_feed.append(deliveries)
-        track_loads(*streams, warehouse).awaitTermination()
-    return open_loads(warehouse)
+        trackers.track_loads(*streams, warehouse).awaitTermination()
+    return trackers.open_loads(warehouse)
 
 
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,8 @@ def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_warehouse(spark, data_dir, BATCH_CONTROL, DATASET_CATALOG)
     feed = Feed(spark, SOURCE_ROWS)
     for rows in instalments(read_table(spark, data_dir, SOURCE_ROWS), "source_loaded_at", 2):
-        needed = rows.select("table_id", "batch_id", "source_row_number", *POPULATION.cells)
-        track_population(feed.append(needed), warehouse).awaitTermination()
+        raw = feed.append(rows.select(*trackers.POPULATION_COLUMNS))
+        trackers.track_population(raw, warehouse).awaitTermination()
     return warehouse.read(PROVISIONAL_POPULATION)
 
 

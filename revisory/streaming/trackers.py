@@ -20,6 +20,7 @@ from revisory.plans.load.control import (
     latest_deliveries,
 )
 from revisory.session import materialize
+from revisory.sources.table_stream import stream_table
 from revisory.sources.warehouse import Warehouse
 from revisory.streaming.increments import follow, keep_table
 from revisory.tables import (
@@ -31,8 +32,12 @@ from revisory.tables import (
     LOAD_PROGRESS,
     MARKER_COLUMNS,
     PROVISIONAL_POPULATION,
+    SOURCE_ROWS,
 )
 
+# What track_population reads of a raw row.
+POPULATION_COLUMNS = ("table_id", "batch_id", "source_row_number", *POPULATION.cells)
+
 
 def track_deliveries(
     control: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -137,3 +142,17 @@ def track_population(
 
     figures = conform(raw, POPULATION).select(*key, *rank[1:])
     return follow(figures, upsert, warehouse, PROVISIONAL_POPULATION.name, every)
+
+
+def track_all(
+    warehouse: Warehouse, prefix: str = DEFAULT_PREFIX, every: str | None = None
+) -> list[StreamingQuery]:
+    """Start all three on the warehouse's own control and raw tables."""
+    control = stream_table(warehouse, BATCH_CONTROL)
+    arrivals = stream_table(warehouse, SOURCE_ROWS, ["batch_id", "source_loaded_at"])
+    cells = stream_table(warehouse, SOURCE_ROWS, POPULATION_COLUMNS)
+    return [
+        track_deliveries(control, warehouse, every),
+        track_loads(arrivals, control, warehouse, every),
+        track_population(cells, warehouse, prefix, every),
+    ]

@@ -39,6 +39,10 @@ def test_from_an_inbox_of_archives_to_a_dashboard_snapshot(spark, tmp_path, caps
     assert run("load")["published_batches"] == 0
     assert run("refresh") == {"UPDATE": 1}
 
+    run("track")
+    assert "|1000" in run("sql", "SELECT population FROM provisional_population")
+    assert run("sql", "SELECT state FROM load_progress").count("|COMPLETE") == 3
+
     assert "25.00" in run("sql", "SELECT * FROM scorecard_median_population_growth_pct")
     run("sql", "SELECT status FROM batch_health", "--output", tmp_path / "health")
     assert tuples(spark.read.parquet(str(tmp_path / "health"))) == [("PUBLISHED",)] * 3

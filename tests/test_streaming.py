@@ -6,6 +6,7 @@ from revisory.datasets import POPULATION
 from revisory.plans.load.processing import VERDICT_COLUMNS
 from revisory.plans.load.run import runs
 from revisory.sources.data_folder import working_warehouse
+from revisory.sources.table_stream import stream_table
 from revisory.sources.warehouse import Warehouse, veto
 from revisory.streaming import loading, replay, trackers
 from tests import sequential
@@ -104,3 +105,20 @@ def test_an_increment_stored_but_not_acknowledged_counts_once(spark, tmp_path, m
 
     register = warehouse.read(tables.DELIVERY_REGISTER)
     assert tuples(register, "deliveries", "distinct_messages") == [(3, 2)]
+
+
+def test_a_warehouse_table_streams_only_what_was_published(spark, tmp_path):
+    row = delivery("a", 1, None)
+    data_dir = write_folder(tmp_path, batch_control=[row])
+    warehouse = working_warehouse(spark, data_dir, tables.BATCH_CONTROL)
+    later = frame(spark, tables.BATCH_CONTROL, [row | {"source_loaded_at": at("2026-02-01")}])
+
+    def register() -> list[tuple]:
+        control = stream_table(warehouse, tables.BATCH_CONTROL)
+        trackers.track_deliveries(control, warehouse).awaitTermination()
+        return tuples(warehouse.read(tables.DELIVERY_REGISTER), "deliveries", "last_loaded_at")
+
+    warehouse.begin().append(tables.BATCH_CONTROL, later)
+    assert register() == [(1, row["source_loaded_at"])]
+    warehouse.append(tables.BATCH_CONTROL, later)
+    assert register() == register() == [(2, at("2026-02-01"))]
