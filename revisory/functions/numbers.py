@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 _DIGITS = r"(?:\d+(?:\.\d*)?|\.\d+)"
 _NUMBER = rf"\A\s*[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\s*\z"
@@ -67,5 +66,9 @@ def lookup(values: Mapping, key: Column) -> Column:
 
 def decimals_to_doubles(df: DataFrame) -> DataFrame:
     """The last step before a result leaves for tools that have no decimal type."""
-    names = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
-    return df.withColumns({name: F.col(name).cast("double") for name in names})
+    return df.selectExpr(
+        *(
+            f"double({name}) AS {name}" if kind.startswith("decimal") else name
+            for name, kind in df.dtypes
+        )
+    )

@@ -7,7 +7,7 @@ from revisory.functions import layout
 from revisory.functions.rules import first_broken
 from revisory.functions.times import format_iso_instant, parse_http_date, parse_iso_instant
 from revisory.plans.landing.downloads import csv_error, first_downloads, identify, with_subject
-from revisory.session import materialize, scratch_path, spread
+from revisory.session import built_once, materialize, scratch_path, spread
 from revisory.sources.archives import inspect_archive
 from revisory.sources.data_folder import read_table
 from revisory.sources.files import file_content, write_file
@@ -53,6 +53,7 @@ def _sorted_object(**fields: Column) -> Column:
     return F.struct(*(fields[name].alias(name) for name in sorted(fields)))
 
 
+@built_once
 def manifest_json() -> Column:
     """The manifest file of an identified download whose inspection is in the column ``data``."""
     manifest = _sorted_object(
@@ -107,6 +108,20 @@ def _field_rules() -> str:
     return " AND ".join(rules)
 
 
+@built_once
+def _reason() -> Column:
+    short_hash = F.substring("manifest.source_archive.sha256", 1, layout.BATCH_HASH_DIGITS)
+    ingested_at = parse_iso_instant(F.col("manifest.ingested_at_utc"))
+    return first_broken(
+        {
+            "MISSING": F.col("manifest_file").isNotNull(),
+            "MALFORMED": F.schema_of_variant("_json").startswith("OBJECT"),
+            "INVALID_FIELD": F.expr(_field_rules()) & ingested_at.isNotNull(),
+            "MISMATCH": F.expr("manifest.batch_id = batch_id") & F.endswith("batch_id", short_hash),
+        }
+    )
+
+
 def read_manifests(batches: DataFrame) -> DataFrame:
     """Parse the bytes in ``manifest_file`` for the batch in ``batch_id``.
 
@@ -122,21 +137,11 @@ def read_manifests(batches: DataFrame) -> DataFrame:
         "IF(try_variant_get(_json, '$[1]', 'string') = md5(manifest_file),"
         " variant_get(_json, '$[0]'), NULL)"
     )
-    short_hash = F.substring("manifest.source_archive.sha256", 1, layout.BATCH_HASH_DIGITS)
-    ingested_at = parse_iso_instant(F.col("manifest.ingested_at_utc"))
-    reason = first_broken(
-        {
-            "MISSING": F.col("manifest_file").isNotNull(),
-            "MALFORMED": F.schema_of_variant("_json").startswith("OBJECT"),
-            "INVALID_FIELD": F.expr(_field_rules()) & ingested_at.isNotNull(),
-            "MISMATCH": F.expr("manifest.batch_id = batch_id") & F.endswith("batch_id", short_hash),
-        }
-    )
     return (
         batches.withColumn("_json", sealed)
         .withColumn("_json", whole)
         .withColumn("manifest", F.try_variant_get("_json", "$", _SCHEMA))
-        .withColumn("reason", reason)
+        .withColumn("reason", _reason())
         .drop("_json")
     )
 

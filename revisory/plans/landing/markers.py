@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revisory.functions.rules import first_broken
 from revisory.functions.times import format_iso_instant, parse_iso_instant
+from revisory.session import built_once
 from revisory.sources.csv_files import scan_csv
 from revisory.sources.folder import Folder
 from revisory.tables import MARKER_COLUMNS
@@ -12,6 +13,7 @@ from revisory.tables import MARKER_COLUMNS
 _OPTIONAL_COLUMN = "source_last_modified_utc"
 
 
+@built_once
 def marker_csv() -> Column:
     """The marker file for the parsed ``manifest`` that is stored at ``manifest_path``."""
     special = {

@@ -1,7 +1,7 @@
 """From positional raw text to named, typed and hashed figures."""
 
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,12 @@ from revisory.datasets import (
 )
 from revisory.functions.numbers import parse_decimal
 from revisory.functions.rules import first_broken
-from revisory.session import materialize
+from revisory.session import built_once, materialize
 from revisory.sources.data_folder import read_table
 from revisory.tables import SOURCE_ROWS
 
 
-@cache
+@built_once
 def _label_rules(dataset: Dataset) -> dict[str, Column]:
     """What a raw row's text must say for the row to be at the dataset's grain."""
     rules = {
@@ -38,7 +38,7 @@ def _label_rules(dataset: Dataset) -> dict[str, Column]:
     return rules
 
 
-@cache
+@built_once
 def _numbers(dataset: Dataset) -> dict[str, Column]:
     """The year and the value, each null unless it is a number that fits."""
     measure = dataset.measure

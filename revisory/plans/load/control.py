@@ -1,7 +1,5 @@
 """Reading the control table: what each batch claims to be, and which batches await a run."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from revisory.functions.times import parse_iso_instant
 from revisory.operators.ordering import greatest_per_key, with_position
 from revisory.operators.skew import salted_join
 from revisory.plans.landing.downloads import with_subject
+from revisory.session import built_once
 from revisory.settings import BROADCAST_BATCHES
 from revisory.sources.data_folder import read_table
 from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG
@@ -28,7 +27,7 @@ def declared_count(text: Column) -> Column:
     return parse_decimal(text, 18).cast("bigint")
 
 
-@cache
+@built_once
 def _typed_fields() -> dict[str, Column]:
     ingested_at = parse_iso_instant(F.col("ingested_at_utc"))
     last_modified = parse_iso_instant(F.col("source_last_modified_utc"))
@@ -49,7 +48,7 @@ def latest_deliveries(control: DataFrame) -> DataFrame:
     return latest.withColumns(_typed_fields())
 
 
-@cache
+@built_once
 def _failed_rules(prefix: str) -> Column:
     product = F.concat(layout.product_id(F.col("table_id")), F.lit("-"))
     rules = {

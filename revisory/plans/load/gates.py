@@ -12,6 +12,7 @@ from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.times import seconds_between
 from revisory.plans.load.conform import conform_all
 from revisory.plans.load.control import check_metadata, read_pending
+from revisory.session import built_once
 from revisory.sources.data_folder import read_table
 from revisory.tables import BATCH_LEDGER, DATASET_CATALOG, SOURCE_ROWS
 
@@ -89,12 +90,8 @@ def count_loads(raw: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def decide(screened: DataFrame, counts: DataFrame) -> DataFrame:
-    """Apply the row-count and grain gates, and give each batch its final ``status``.
-
-    A count is null if the batch was stopped before the gate that needs it.
-    """
-    counted = screened.join(counts, "batch_id", "left").fillna(0, list(_COUNTS))
+@built_once
+def _verdict() -> dict[str, Column]:
     admitted = F.col("status_reason").isNull()
     complete = admitted & F.expr("actual_record_count = expected_record_count")
     bad_grain = F.expr(
@@ -106,16 +103,23 @@ def decide(screened: DataFrame, counts: DataFrame) -> DataFrame:
         .when(~complete, COUNT_MISMATCH)
         .when(bad_grain, of_dataset("grain_reason"))
     )
-    return counted.withColumns(
-        {
-            "actual_record_count": F.when(admitted, F.col("actual_record_count")),
-            "distinct_source_rows": F.when(admitted, F.col("distinct_source_rows")),
-            "valid_record_count": F.when(complete, F.col("valid_record_count")),
-            "distinct_business_keys": F.when(complete, F.col("distinct_business_keys")),
-            "status_reason": reason,
-            "status": F.when(reason.isNull(), "PUBLISHED").otherwise("QUARANTINED"),
-        }
-    )
+    return {
+        "actual_record_count": F.when(admitted, F.col("actual_record_count")),
+        "distinct_source_rows": F.when(admitted, F.col("distinct_source_rows")),
+        "valid_record_count": F.when(complete, F.col("valid_record_count")),
+        "distinct_business_keys": F.when(complete, F.col("distinct_business_keys")),
+        "status_reason": reason,
+        "status": F.when(reason.isNull(), "PUBLISHED").otherwise("QUARANTINED"),
+    }
+
+
+def decide(screened: DataFrame, counts: DataFrame) -> DataFrame:
+    """Apply the row-count and grain gates, and give each batch its final ``status``.
+
+    A count is null if the batch was stopped before the gate that needs it.
+    """
+    counted = screened.join(counts, "batch_id", "left").fillna(0, list(_COUNTS))
+    return counted.withColumns(_verdict())
 
 
 def batch_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisory.functions.numbers import decimals_to_doubles, percent_change
 from revisory.operators.versions import current_rows, rows_in_force
-from revisory.session import publish_view
+from revisory.session import built_once, publish_view
 from revisory.sources.data_folder import read_histories
 from revisory.tables import AREA_YEAR_PANEL, METRIC_COLUMNS
 
@@ -40,14 +40,28 @@ def area_years(population: DataFrame, labour: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
+    return stacked.groupBy("cma_dguid", "ref_year").agg(*_greatest_values())
+
+
+@built_once
+def _greatest_values() -> list[Column]:
     plain = (*_NAMES, "population", "population_source_release_ts", "labour_source_release_ts")
-    return stacked.groupBy("cma_dguid", "ref_year").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in plain),
-        *(
-            F.expr(f"max(IF(metric_name = '{metric}', metric_value, NULL)) AS {name}")
-            for metric, name in METRIC_COLUMNS.items()
-        ),
-    )
+    metrics = {
+        name: F.when(F.col("metric_name") == metric, F.col("metric_value"))
+        for metric, name in METRIC_COLUMNS.items()
+    }
+    return [F.max(metrics.get(name, name)).alias(name) for name in (*plain, *metrics)]
+
+
+@built_once
+def _across_years() -> dict[str, Column]:
+    area = Window.partitionBy("cma_dguid").orderBy("ref_year")
+    all_years = area.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_years = area.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.max(name).over(all_years) for name in _NAMES},
+        "previous": F.last("population", ignorenulls=True).over(earlier_years),
+    }
 
 
 def build_panel(
@@ -61,16 +75,8 @@ def build_panel(
     cells = area_years(population, labour)
     if areas is not None:
         cells = cells.join(areas, "cma_dguid", "left_semi")
-    area = Window.partitionBy("cma_dguid").orderBy("ref_year")
-    all_years = area.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_years = area.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        cells.withColumns(
-            {
-                **{name: F.max(name).over(all_years) for name in _NAMES},
-                "previous": F.last("population", ignorenulls=True).over(earlier_years),
-            }
-        )
+        cells.withColumns(_across_years())
         .filter("population_source_release_ts IS NOT NULL AND labour_source_release_ts IS NOT NULL")
         .withColumn("population_yoy_pct", percent_change(F.col("population"), F.col("previous")))
         .selectExpr(*(_AREA_CODE if name == "cma_code" else name for name in AREA_YEAR_PANEL.types))

@@ -5,9 +5,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _AT_START = {
@@ -109,6 +110,16 @@ def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def built_once[F: Callable](build: F) -> F:
+    """Keep a function's column expressions for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, which a stream would otherwise
+    repeat for every increment.
+    """
+    cached = lru_cache(maxsize=32)(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: cached(SparkContext.getOrCreate(), *args))
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` available to the session's SQL users and return what they will see."""
     df.createOrReplaceTempView(name)
