@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from revisory.tables import METRIC_COLUMNS, Table, history_table
+from revisory.tables import METRIC_COLUMNS, Table, figures_table, history_table
 
 METRO_AREA_PREFIX = "2021S0503"
 
@@ -61,10 +61,17 @@ class Dataset:
         labelled = (label.cell for label in self.labels)
         return sorted(used.union(labelled, self.dimensions.values(), self.hashed_cells))
 
+    @property
+    def _types(self) -> dict[str, str]:
+        return dict.fromkeys(self.dimensions, "string") | {self.measure.column: self.measure.type}
+
+    @cached_property
+    def figures(self) -> Table:
+        return figures_table(f"{self.name}_figures", self._types)
+
     @cached_property
     def history(self) -> Table:
-        types = {**dict.fromkeys(self.dimensions, "string"), self.measure.column: self.measure.type}
-        return history_table(f"{self.name}_history", types, self.key)
+        return history_table(f"{self.name}_history", self._types, self.key)
 
     @property
     def key_check(self) -> str:

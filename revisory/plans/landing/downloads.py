@@ -66,12 +66,13 @@ def csv_error(data: Column) -> Column:
 
 
 def extract_archives(downloads: DataFrame, output: Folder) -> DataFrame:
-    """Unpack each sound archive's data CSV to ``<download_id>.csv`` and report on all of them.
+    """Unpack each sound archive's data CSV under ``output``, and report on all archives.
 
-    A member's name never forms the path, so a name like ``../x.csv`` can do no harm.
+    A file is named after its SHA-256, in a folder of its first two digits. So equal files are
+    stored once, and a member with a name like ``../x.csv`` can do no harm.
     """
     inspected = downloads.withColumn("data", inspect_archive("content", parse=False))
-    target = F.expr("IF(data.error IS NULL, concat(download_id, '.csv'), NULL)")
+    target = F.expr("concat(left(data.sha256, 2), '/', data.sha256, '.csv')")
     return materialize(
         inspected.select(
             "download_id",

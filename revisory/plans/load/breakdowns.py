@@ -11,7 +11,8 @@ from revisory.operators.ordering import greatest_per_key
 from revisory.plans.load.conform import conform
 from revisory.plans.load.processing import GATE_INPUTS
 from revisory.plans.load.run import LoadRun
-from revisory.sources.data_folder import working_warehouse
+from revisory.sources.data_folder import read_table, working_warehouse
+from revisory.tables import SOURCE_ROWS
 
 # The source's three broad age groups, by result column.
 AGE_GROUPS = {
@@ -42,9 +43,8 @@ def merge_breakdown(run: LoadRun) -> DataFrame:
     """
     key = ["batch_id", *BREAKDOWN.key]
     last_row = ["source_row_number", "record_hash", "population"]
-    figures = greatest_per_key(
-        conform(run.raw, BREAKDOWN), key, [*last_row, "cma_name", "province_name", "unit"]
-    )
+    rows = conform(run.changes.before.read(SOURCE_ROWS), BREAKDOWN)
+    figures = greatest_per_key(rows, key, [*last_row, "cma_name", "province_name", "unit"])
     return run.merge(BREAKDOWN, figures)
 
 
@@ -74,4 +74,5 @@ def population_breakdown_history(spark: SparkSession, data_dir: str) -> DataFram
 def age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's age structure and dependency ratio, from the releases that pass the gates."""
     run = LoadRun(working_warehouse(spark, data_dir, *GATE_INPUTS).begin())
-    return decimals_to_doubles(summarize_ages(run.released(conform(run.raw, BROAD_AGES))))
+    figures = conform(read_table(spark, data_dir, SOURCE_ROWS), BROAD_AGES)
+    return decimals_to_doubles(summarize_ages(run.released(figures)))

@@ -24,6 +24,8 @@ from revisory.session import built_once, materialize
 from revisory.sources.data_folder import read_table
 from revisory.tables import SOURCE_ROWS
 
+_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 @built_once
 def _label_rules(dataset: Dataset) -> dict[str, Column]:
@@ -102,14 +104,17 @@ def explain_filtering(raw: DataFrame) -> DataFrame:
 def find_duplicate_keys(figures: DataFrame) -> DataFrame:
     """The keys that one batch holds more than once, and how far their rows disagree.
 
-    Duplicates are rare. They are found on the bare keys, and only their rows are then hashed.
+    Duplicates are usually rare. If the list of their keys is small enough to broadcast, all
+    other rows are spared the hashing and the distinct counts.
     """
     key = ["batch_id", *BUSINESS_KEY]
-    repeated = materialize(figures.groupBy(*key).count().filter("count > 1"))
-    same_key = [figures[name].eqNullSafe(repeated[name]) for name in key]
+    repeated = materialize(figures.groupBy(*key).count().filter("count > 1").select(*key))
+    size = repeated.agg(F.sum(F.octet_length(F.to_json(F.struct(*key))))).first()[0]
+    if (size or 0) <= _BROADCAST_BYTES:
+        same_key = [figures[name].eqNullSafe(repeated[name]) for name in key]
+        figures = figures.join(F.broadcast(repeated), same_key, "left_semi")
     return (
-        figures.join(repeated, same_key, "left_semi")
-        .groupBy(*key)
+        figures.groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_hash").alias("distinct_hashes"),
@@ -117,6 +122,7 @@ def find_duplicate_keys(figures: DataFrame) -> DataFrame:
             F.min("source_row_number").alias("first_row_number"),
             F.max("source_row_number").alias("last_row_number"),
         )
+        .filter("row_count > 1")
     )
 
 

@@ -14,19 +14,13 @@ from revisory.plans.load.conform import conform_all
 from revisory.plans.load.control import check_metadata, read_pending
 from revisory.session import built_once
 from revisory.sources.data_folder import read_table
-from revisory.tables import BATCH_LEDGER, DATASET_CATALOG, SOURCE_ROWS
+from revisory.tables import BATCH_LEDGER, DATASET_CATALOG, LOAD_COUNTS, SOURCE_ROWS
 
 BAD_METADATA = "INVALID_CONTROL_METADATA"
 OUT_OF_ORDER = "OUT_OF_ORDER_SOURCE_RELEASE"
 COUNT_MISMATCH = "SOURCE_RECORD_COUNT_MISMATCH"
 
-_COUNTS = (
-    "actual_record_count",
-    "distinct_source_rows",
-    "valid_record_count",
-    "distinct_business_keys",
-    "incomplete_records",
-)
+_COUNTS = LOAD_COUNTS.columns[1:]
 
 
 def of_dataset(attribute: str) -> Column:
@@ -118,7 +112,7 @@ def decide(screened: DataFrame, counts: DataFrame) -> DataFrame:
 
     A count is null if the batch was stopped before the gate that needs it.
     """
-    counted = screened.join(counts, "batch_id", "left").fillna(0, list(_COUNTS))
+    counted = screened.join(counts, "batch_id", "left").fillna(0, _COUNTS)
     return counted.withColumns(_verdict())
 
 

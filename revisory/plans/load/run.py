@@ -15,15 +15,13 @@ from revisory.operators.ordering import greatest_per_key
 from revisory.operators.skew import find_hot_keys
 from revisory.operators.versions import build_versions, version_changes
 from revisory.plans.load import audit_trail, gates
-from revisory.plans.load.conform import conform, stack_facts
 from revisory.plans.load.control import find_pending, join_batches
+from revisory.plans.load.raw_table import digest, rows_of, stored_digest
 from revisory.session import concurrently, materialize
-from revisory.settings import BROADCAST_BATCHES
-from revisory.sources.warehouse import Changes, Snapshot, Warehouse
+from revisory.sources.warehouse import Changes, Warehouse
 from revisory.tables import (
     BATCH_CONTROL,
     BATCH_LEDGER,
-    DATA_FILES,
     DATASET_CATALOG,
     OUTCOME_LOG,
     QUALITY_LOG,
@@ -60,20 +58,17 @@ class LoadRun:
         screened = gates.screen(
             find_pending(control, self._ledger), self._ledger, before.read(DATASET_CATALOG), prefix
         )
-        if deliveries is None and not before.version(VERDICT_LOG):
+        loaded = stored_digest(before, datasets)
+        if not loaded and deliveries is None and not before.version(VERDICT_LOG):
             # No earlier run has dealt with any raw rows, so there is nothing to leave unread.
-            self.raw = before.read(SOURCE_ROWS)
-        else:
+            loaded = digest(before.read(SOURCE_ROWS), datasets)
+        elif not loaded:
             screened = materialize(screened)
-            self.raw = _rows_of(screened.filter("status_reason IS NULL").select("batch_id"), before)
-
-        # Figures are a sliver of the raw rows. Those that the merge needs too are kept for it.
-        figures = {dataset: conform(self.raw, dataset) for dataset in DATASETS}
-        kept = concurrently(changes.spark, *(partial(materialize, figures[d]) for d in datasets))
-        self._figures = dict(zip(datasets, kept))
-        counts = gates.count_loads(self.raw, stack_facts(figures | self._figures))
+            admitted = screened.filter("status_reason IS NULL").select("batch_id")
+            loaded = digest(rows_of(admitted, before), datasets)
+        self._figures = loaded.figures
 
-        verdicts = gates.decide(screened, counts).withColumns(
+        verdicts = gates.decide(screened, loaded.counts).withColumns(
             {"run_id": F.lit(changes.run_id), "judged_at": F.lit(changes.started_at)}
         )
         self.verdicts = changes.append(VERDICT_LOG, verdicts.selectExpr(*VERDICT_LOG.columns))
@@ -116,7 +111,8 @@ class LoadRun:
         """Outcomes count the versions that each batch made, so they follow the merges."""
         changed = self.merge_histories()
         added = (rows.filter("change_type = 'ADDED'") for rows in changed.values())
-        stored = (self.changes.before.read(dataset.history) for dataset in changed)
+        # Only an adopted history can already hold versions of a batch that was still pending.
+        stored = (self.changes.before.read_base(dataset.history) for dataset in changed)
         counts = audit_trail.count_versions(*added, *stored)
         return self.changes.append(OUTCOME_LOG, audit_trail.outcome_rows(self.verdicts, counts))
 
@@ -131,28 +127,6 @@ class LoadRun:
         return self.changes.append(QUARANTINE_LOG, audit_trail.quarantine_rows(self.verdicts))
 
 
-def _rows_of(batches: DataFrame, state: Snapshot) -> DataFrame:
-    """Raw rows that include all those of ``batches``, narrowed as far as takes no shuffle.
-
-    The raw table keeps every release ever loaded. Loads that hold none of the batches are not
-    read at all. The rest is filtered by batch if the list is short enough to broadcast; beyond
-    that, other batches' rows ride along until they are aggregated and find no partner.
-    """
-    count = batches.count()
-    if not count:
-        return state.read(SOURCE_ROWS).limit(0)
-    idle_loads = []
-    if state.version(SOURCE_ROWS) > 1:
-        wanted = batches.withColumn("wanted", F.lit(True))
-        loads = state.read(DATA_FILES).join(wanted, "batch_id", "left").groupBy("run_id")
-        one_per_load = loads.agg(F.count("wanted")).collect()
-        idle_loads = [run_id for run_id, wanted_files in one_per_load if not wanted_files]
-    raw = state.read_without(SOURCE_ROWS, set(idle_loads))
-    if count > BROADCAST_BATCHES.of(state.spark):
-        return raw
-    return raw.join(F.broadcast(batches), "batch_id", "left_semi")
-
-
 @dataclass(frozen=True)
 class RunReport:
     run_id: str
@@ -207,8 +181,7 @@ def rebuild_histories(
     That one starts without a ledger, so no release is late and each takes its true place.
     """
     rebuilt = warehouse.fork(root, [DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS])
-    with rebuilt.changes() as changes:
-        LoadRun(changes, datasets, prefix=prefix).merge_histories()
+    process_batches(rebuilt, datasets=datasets, prefix=prefix)
     return rebuilt
 
 

@@ -66,6 +66,10 @@ class Snapshot:
         untouched = self._scan(table, folders[:1]).join(upserts, list(table.key), "left_anti")
         return untouched.unionByName(newest.drop("_age")).selectExpr(*table.stored_types)
 
+    def read_base(self, table: Table) -> DataFrame:
+        """An upserted table as it was adopted, first written or last compacted."""
+        return self._scan(table, self.entry(table)["folders"][:1]).drop(_VERSION)
+
     def read_without(self, table: Table, run_ids: Collection[str]) -> DataFrame:
         """An appended table, leaving unread what the given runs added."""
         folders = self.entry(table)["folders"]
@@ -93,12 +97,14 @@ class Changes:
         self.run_id = str(uuid.uuid4())
         self.started_at = datetime.now(UTC)
         self.staged: dict[Table, dict] = {}
+        self.appended: set[Table] = set()
         self._root = root
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key. Like the other writes, returns them as stored."""
         if table.key:
             raise ValueError(f"{table.name} has a key; upsert into it")
+        self.appended.add(table)
         return self._stage(table, rows, keep=[])
 
     def upsert(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
@@ -113,9 +119,7 @@ class Changes:
         return self._stage(table, rows, folders, sources)
 
     def replace(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of a table with a key."""
-        if not table.key:
-            raise ValueError(f"{table.name} has no key; append to it")
+        """Make ``rows`` the whole content of the table."""
         return self._stage(table, rows, [], sources)
 
     def _stage(
@@ -170,7 +174,7 @@ class Warehouse:
         if changes.staged:
             if self.audit:
                 self.audit(changes)
-            self._record(changes.staged)
+            self._record(changes)
 
     @contextmanager
     def changes(self) -> Iterator[Changes]:
@@ -183,7 +187,7 @@ class Warehouse:
         """Add rows to a log right away, whatever becomes of the job that writes them."""
         changes = self.begin()
         changes.append(table, rows)
-        self._record(changes.staged)
+        self._record(changes)
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
         """Start the warehouse from existing Parquet data, without copying it."""
@@ -217,15 +221,15 @@ class Warehouse:
         record = json.loads(self.folder.read(max(names)))
         return record["number"], record["tables"]
 
-    def _record(self, staged: Mapping[Table, dict]) -> None:
+    def _record(self, changes: Changes) -> None:
         """Of two jobs that want the next record, one wins. The other builds on the winner's."""
-        written = {table.name: entry["folders"][-1:] for table, entry in staged.items()}
+        written = {table.name: entry["folders"][-1:] for table, entry in changes.staged.items()}
         while True:
             number, tables = self._latest()
-            for table, entry in staged.items():
+            for table, entry in changes.staged.items():
                 stored = tables.get(table.name, _NEVER_WRITTEN)
                 version = stored["version"] + 1
-                if not table.key:
+                if table in changes.appended:
                     entry = {"version": version, "folders": stored["folders"] + entry["folders"]}
                 elif entry["version"] != version:
                     raise ConcurrentChangeError(f"Another job has changed {table.name}")

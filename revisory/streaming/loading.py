@@ -12,13 +12,14 @@ from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.times import utc_week
 from revisory.plans.load.control import find_pending
 from revisory.plans.load.ingest import ingest_markers, load_raw, only_markers
+from revisory.plans.load.raw_table import store_digest
 from revisory.plans.load.run import process_batches
 from revisory.session import materialize
 from revisory.sources.folder import Folder
 from revisory.sources.folder_stream import watch_files
 from revisory.sources.warehouse import Warehouse
 from revisory.streaming.increments import follow
-from revisory.tables import BATCH_CONTROL, BATCH_LEDGER
+from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, SOURCE_ROWS
 
 
 def watch_landing(
@@ -68,6 +69,9 @@ def process_deliveries(
 
     def process(increment: DataFrame) -> None:
         for deliveries in by_week(materialize(increment, warehouse.spark)).values():
+            # Raw rows that came in one piece have no loads that a run could leave unread.
+            if warehouse.snapshot().version(SOURCE_ROWS) == 1:
+                store_digest(warehouse, datasets)
             process_batches(warehouse, deliveries, datasets, prefix)
 
     return follow(control, process, warehouse, "load", every)

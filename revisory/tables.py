@@ -70,15 +70,26 @@ METRIC_COLUMNS = {
 _LINEAGE = {"source_file": "string", "source_row_number": "bigint", "source_loaded_at": "timestamp"}
 
 
+def _figure(measure: Mapping[str, str]) -> dict[str, str]:
+    return {
+        **_all("string", "cma_dguid", "cma_name", "province_name"),
+        "ref_year": "int",
+        **measure,
+        **_all("string", "unit", "record_hash"),
+    }
+
+
+def figures_table(name: str, measure: Mapping[str, str]) -> Table:
+    """Yearly figures per area as conformed from raw rows, before any gate."""
+    return Table(name, {"batch_id": "string", "source_row_number": "bigint", **_figure(measure)})
+
+
 def history_table(name: str, measure: Mapping[str, str], business_key: tuple[str, ...]) -> Table:
     """A type-2 history of yearly figures per area, with one row per version."""
     return Table(
         name,
         {
-            **_all("string", "cma_dguid", "cma_name", "province_name"),
-            "ref_year": "int",
-            **measure,
-            **_all("string", "unit", "record_hash"),
+            **_figure(measure),
             "source_release_ts": "timestamp",
             "batch_id": "string",
             **_all("timestamp", "valid_from_ts", "valid_to_ts"),
@@ -140,6 +151,16 @@ DATA_FILES = Table(
     key=("source_file",),
 )
 
+LOAD_COUNTS = Table(
+    "load_counts",
+    {
+        "batch_id": "string",
+        **_all("bigint", "actual_record_count", "distinct_source_rows", "valid_record_count"),
+        **_all("bigint", "distinct_business_keys", "incomplete_records"),
+    },
+    key=("batch_id",),
+)
+
 BATCH_LEDGER = Table(
     "batch_ledger",
     {

@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,7 +8,7 @@ from revisory.session import build_session
 from revisory.settings import Setting
 from tests import messy
 from tests.builders import write_folder
-from tests.support import data_folder
+from tests.support import configured, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and not by whole hours, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -33,19 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Setting | str, object], None]]:
     """Change a session setting for one test."""
-    originals = {}
-
-    def change(setting: Setting | str, value: object) -> None:
-        key = setting.key if isinstance(setting, Setting) else setting
-        originals.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, original in reversed(originals.items()):
-        if original is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, original)
+    with ExitStack() as stack:
+        yield lambda setting, value: stack.enter_context(configured(spark, setting, value))
 
 
 @pytest.fixture(scope="session")

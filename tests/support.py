@@ -2,19 +2,35 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revisory import statements
+from revisory.settings import Setting
 
 type Rows = DataFrame | pa.Table | Iterable[dict]
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: Setting | str, value: object) -> Iterator[None]:
+    key = setting.key if isinstance(setting, Setting) else setting
+    original = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, original)
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 

@@ -56,7 +56,8 @@ def test_extraction_writes_only_sound_members_and_only_under_the_output(spark, d
         (number, member, data and sha256(data), data and len(data), error)
         for number, (error, member, data) in sorted(unpacked.items())
     ]
-    wanted = {f"deep/output/{n}.csv": data for n, (_, _, data) in unpacked.items() if data}
+    by_hash = {sha256(data): data for _, _, data in unpacked.values() if data}
+    wanted = {f"deep/output/{name[:2]}/{name}.csv": data for name, data in by_hash.items()}
     assert on_disk(open_folder(spark, tmp_path)) == wanted
     assert tuples(downloads.archive_extract(spark, data_dir)) == tuples(report)
 

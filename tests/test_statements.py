@@ -1,11 +1,15 @@
 """Every query that has a SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
+import pyarrow as pa
 import pytest
 
 from revisory import statements
 from revisory.queries import QUERIES
 from revisory.settings import BROADCAST_BATCHES, HOT_KEY_ROWS
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, configured
 
 # Queries that also stamp their rows with the run, and the statement of their other columns.
 STAMPED = {
@@ -15,27 +19,32 @@ STAMPED = {
     "ledger_upsert": "settled_ledger",
 }
 
-every_query = pytest.mark.parametrize(
-    "name", [name for name in QUERIES if STAMPED.get(name, name) in statements.names()]
-)
+NAMES = [name for name in QUERIES if STAMPED.get(name, name) in statements.names()]
 
 
-def compare(name: str, spark, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    expected = by_sql(STAMPED.get(name, name), data_dir)
-    if name in STAMPED:
-        result = result.select(expected.column_names)
-    assert expected.num_rows and result.columns == expected.column_names
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module", params=["stored tables", "messy tables as if they were large"])
+def results(request, spark, stored_dir, messy_dir):
+    """The data folder and each query's future result. Small jobs mostly wait, so they overlap."""
+    with ExitStack() as stack:
+        data_dir = stored_dir
+        if request.param != "stored tables":
+            data_dir = messy_dir
+            for setting in (HOT_KEY_ROWS, BROADCAST_BATCHES):
+                stack.enter_context(configured(spark, setting, 2))
+        pool = ThreadPoolExecutor(4)
+        stack.callback(pool.shutdown, cancel_futures=True)
 
+        def run(name: str) -> pa.Table:
+            return QUERIES[name](spark, data_dir).toArrow()
 
-@every_query
-def test_on_the_stored_tables(spark, stored_dir, name):
-    compare(name, spark, stored_dir)
+        yield data_dir, {name: pool.submit(run, name) for name in NAMES}
 
 
-@every_query
-def test_on_messy_tables_by_the_strategies_for_large_data(spark, messy_dir, configure, name):
-    configure(HOT_KEY_ROWS, 2)
-    configure(BROADCAST_BATCHES, 2)
-    compare(name, spark, messy_dir)
+@pytest.mark.parametrize("name", NAMES)
+def test_a_query_returns_what_its_statement_does(results, name):
+    data_dir, futures = results
+    result, expected = futures[name].result(), by_sql(STAMPED.get(name, name), data_dir)
+    if name in STAMPED:
+        result = result.select(expected.column_names)
+    assert expected.num_rows and result.column_names == expected.column_names
+    assert_same_rows(result, expected)
