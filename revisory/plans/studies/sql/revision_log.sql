@@ -9,9 +9,7 @@ SELECT cma_dguid, ref_year, version_number, batch_id, valid_from_ts AS revised_a
        base::BIGINT AS previous_population, population,
        sign(gain) * sign(base) * ((20000 * abs(gain) + abs(base)) // nullif(2 * abs(base), 0)) / 100
            AS revision_pct,
-       EXISTS (SELECT 1 FROM numbered e
-               WHERE e.cma_dguid = n.cma_dguid AND e.ref_year = n.ref_year
-                 AND e.version_number < n.version_number AND e.population = n.population)
+       version_number > min(version_number) OVER (PARTITION BY cma_dguid, ref_year, population)
            AS is_revert
-FROM numbered n
-WHERE gain <> 0
+FROM numbered
+QUALIFY gain <> 0
