@@ -76,7 +76,7 @@ def land_files(
     )
     contents = downloads.select("download_id", "content")
     new = releases.filter("NOT replay").join(contents, "download_id")
-    checked = _check(spread(new, "sha256"), landing)
+    checked = _check(spread(new, "download_id"), landing)
 
     def if_sound(path: str) -> Column:
         return F.when(F.col("error").isNull(), F.col(path))

@@ -97,14 +97,17 @@ def _label(points: DataFrame, k: int) -> DataFrame:
     """Add a ``label`` that takes k values, or one per distinct point if there are no more."""
     features = array_to_vector(F.col("point"))
     distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
-    if distinct.count() <= k:
+    count = distinct.count()
+    if count <= k:
         return points.withColumn("label", F.col("point"))
+    # One outlier can squeeze all other points into a speck, so settle fully where that is cheap.
+    tolerance = 1e-12 if count < 100_000 else 1e-4
     # Lloyd's method can, rarely, leave a cluster empty. Another start cures that.
     for seed, start in product(range(10), ("k-means||", "random")):
         kmeans = KMeans(
             k=k, seed=seed, initMode=start, maxIter=200, weightCol="weight", predictionCol="label"
         )
-        model = kmeans.fit(distinct.withColumn("features", features))
+        model = kmeans.setTol(tolerance).fit(distinct.withColumn("features", features))
         if len(model.clusterCenters()) == k and all(model.summary.clusterSizes):
             return model.transform(points.withColumn("features", features))
     raise RuntimeError(f"k-means found no division into {k} non-empty clusters")

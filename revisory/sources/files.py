@@ -71,8 +71,13 @@ def claim_file(folder: Folder, path: Column | str, content: Column | str) -> Col
 
 
 def write_files(objects: DataFrame, folder: Folder) -> int:
-    """Store rows of ``(path, content)`` as files, keeping any that exist. Returns the count."""
-    written = spread(objects, "path").select(write_file(folder, "path", "content").alias("new"))
+    """Store rows of ``(path, content)`` as files, keeping any that exist. Returns the count.
+
+    The bytes are shuffled only if they come from too few files to occupy the cluster.
+    """
+    if len(objects.inputFiles()) < objects.sparkSession.sparkContext.defaultParallelism:
+        objects = spread(objects, "path")
+    written = objects.select(write_file(folder, "path", "content").alias("new"))
     return written.agg(F.count_if("new")).first()[0]
 
 

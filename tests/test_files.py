@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from revisory.session import materialize
+from revisory.session import materialize, shared_folder
 from revisory.settings import CSV_BLOCK_BYTES, EXTRACT_FILE_ROWS
 from revisory.sources import files
 from revisory.sources.csv_blocks import Block
@@ -161,3 +161,9 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, configur
     configure("spark.checkpoint.dir", tmp_path)
     assert materialize(spark.range(3)).count() == 3
     assert list(Path(tmp_path).rglob("*.parquet"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

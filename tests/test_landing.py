@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import zip_longest
 
 import pytest
+from pyspark import TaskContext
 
 from revisory.plans.landing import acquire, audits, downloads, manifests
 from revisory.sources.data_folder import read_table, working_landing
@@ -159,6 +160,24 @@ def test_when_two_writers_race_the_first_manifest_stands(spark, tmp_path):
     assert marker["ingested_at_utc"] == "2026-02-09T14:00:00+00:00"
 
 
+def test_tasks_that_die_after_a_write_change_no_outcome(spark, messy_dir):
+    class Flaky(Folder):
+        def write_once(self, path, chunks):
+            written = super().write_once(path, chunks)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            return written
+
+    inputs = [read_table(spark, messy_dir, table) for table in (SOURCE_ARCHIVES, DATASET_CATALOG)]
+    landing = working_landing(spark, messy_dir)
+
+    report = as_dicts(acquire.acquire(*inputs, Flaky(landing.uri)))
+
+    outcomes, files = landed(messy_dir)
+    assert {row["download_id"]: row["error"] or row["outcome"] for row in report} == outcomes
+    assert on_disk(landing).keys() == files.keys()
+
+
 def test_landing_can_be_limited_to_some_tables_and_moved_to_another_prefix(spark, tmp_path):
     content = release(people(1, 2023, 5))
     rows = [download(1, content), download(2, content, table_id=WORK)]

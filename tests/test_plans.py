@@ -8,6 +8,7 @@ from revisory.plans.load import conform, control
 from revisory.plans.marts import outlook, panel, reports
 from revisory.plans.monitoring import profiles
 from revisory.sources.data_folder import read_table
+from tests.support import assert_same_rows, by_sql
 
 
 def plan_of(df, capsys) -> str:
@@ -48,3 +49,10 @@ def test_redeliveries_are_reduced_before_the_shuffle(spark, stored_dir, capsys):
 def test_rankings_are_cut_in_every_task(spark, stored_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(reports.largest_areas(spark, stored_dir), capsys)
     assert "100, Partial" in plan_of(profiles.value_profile(spark, stored_dir), capsys)
+
+
+def test_a_long_list_of_duplicate_keys_is_not_broadcast(spark, messy_dir, capsys, monkeypatch):
+    monkeypatch.setattr(conform, "_BROADCAST_BYTES", 0)
+    duplicates = conform.duplicate_business_keys(spark, messy_dir)
+    assert nodes(plan_of(duplicates, capsys), "Join") == 0
+    assert_same_rows(duplicates, by_sql("duplicate_business_keys", messy_dir))
