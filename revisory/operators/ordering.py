@@ -1,13 +1,13 @@
 """Numbering, ranking and sequencing rows without sorting a whole table or key in one task."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revisory.operators.skew import HotKeys, find_hot_keys
+from revisory.operators.skew import HotKeys, find_hot_keys, salted_join
 from revisory.session import materialize, task_count
 from revisory.settings import HOT_KEY_ROWS
 
@@ -41,9 +41,14 @@ def positions_from_slices(df: DataFrame, sizes: Mapping, name: str) -> DataFrame
     """
     if len(sizes) > 1:
         slices = sorted(sizes)
-        starts = accumulate((sizes[each] for each in slices[:-1]), initial=0)
-        offsets = df.sparkSession.createDataFrame(pa.table({"_slice": slices, "_start": starts}))
-        df = df.join(offsets, "_slice").withColumn("_place", F.col("_start") + F.col("_place"))
+        starts = accumulate((sizes[each] for each in slices), initial=0)
+        rows = [{"_slice": each, "_start": start} for each, start in zip(slices, starts)]
+        schema = f"array<struct<_slice: {dict(df.dtypes)['_slice']}, _start: bigint>>"
+        offsets = df.sparkSession.range(1, numPartitions=1).select(
+            F.inline(F.from_json(F.lit(json.dumps(rows)), schema))
+        )
+        df = df.join(F.broadcast(offsets), "_slice")
+        df = df.withColumn("_place", F.col("_start") + F.col("_place"))
     return df.select(F.col("_place").cast("bigint").alias(name), "*").drop(
         "_slice", "_place", "_start"
     )
@@ -136,9 +141,9 @@ def in_sequence(
 
     placed = with_position(df.filter(hot.matches()), [*keys, *order], "_position")
     if number:
-        key = F.struct(*keys).alias("_key")
-        one_per_hot_key = placed.groupBy(key).agg(F.min("_position").alias("_first"))
-        placed = placed.select("*", key).join(F.broadcast(one_per_hot_key), "_key")
+        placed = placed.withColumn("_key", F.struct(*keys))
+        firsts = placed.groupBy("_key").agg(F.min("_position").alias("_first"))
+        placed = salted_join(placed, firsts, ["_key"])
         placed = placed.withColumn(number, F.col("_position") - F.col("_first") + 1)
     stretch = Window.partitionBy(*keys, "_stretch").orderBy("_position")
     split = in_stretches(placed, "_position", 1).withColumns(neighbours(stretch)).filter("_owns")

@@ -77,7 +77,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/revisory/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back, in ``spark`` if given.
 
     The result survives the loss of any executor. Being Parquet, it also lets later steps prune
@@ -85,7 +87,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
