@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import read_corpus_table
+from revisory.llm.language import fit_languages, identify_languages
+from revisory.llm.main_text import extract_main_text
 from revisory.llm.mixing import Mix, Recipe
 from revisory.llm.packing import cut_documents, place_pieces
+from revisory.llm.prefix_forest import nearest_neighbours
 from revisory.llm.quality import clean_lines
 from revisory.llm.secret_scan import PATTERN_KINDS, frequent_words, scan_secrets
 from revisory.llm.simhash import simhash_groups
+from revisory.llm.toxicity import (
+    SEED_WORDS,
+    fit_chain,
+    labelled_examples,
+    score_toxicity,
+    with_seeded_categories,
+)
+from revisory.llm.warc import read_warc, write_warc
+from revisory.session import materialize, scratch_path
 
 MIX_RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2)
 END_OF_DOCUMENT = 1
@@ -56,6 +68,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, learned from the three quarters that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
+    model = fit_languages(docs.filter("NOT held_out"))
+    return identify_languages(docs, model).selectExpr(
+        "doc_id", "held_out", "nearest_language AS lang_pred", "cosine AS score", "rejected"
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's secrets are. The secrets themselves are not in the report."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -73,3 +95,58 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and how likely, by a chain fitted on labelled ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    examples = labelled_examples(docs, read_corpus_table(spark, data_dir, "labels"))
+    chain = fit_chain(materialize(with_seeded_categories(examples)), [*SEED_WORDS, "toxic"])
+    return score_toxicity(docs, chain).select(
+        "doc_id", "toxic", F.col("p_toxic").alias("score"), *(f"p_{name}" for name in SEED_WORDS)
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and report what the archives hold for each.
+
+    A response is measured from its payload as read back. A revisit has only its headers to show.
+    """
+    folder = scratch_path(spark, "archives")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).filter(F.col("record_type").isin("response", "revisit"))
+    is_response = F.col("record_type") == "response"
+    size = F.when(is_response, F.length("payload")).otherwise(F.col("payload_length"))
+    digest = F.when(is_response, _base32_sha1("payload")).otherwise(
+        F.substring_index("payload_digest", ":", -1)
+    )
+    return records.select(
+        "page_id",
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col("refers_to_page_id").alias("refers_to"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _base32_sha1(column: str) -> Column:
+    """Every ten hexadecimal digits of the digest are eight digits in base 32."""
+    groups = F.regexp_extract_all(F.sha1(column), F.lit(".{10}"), 0)
+    digits = F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0"))
+    return F.translate(
+        F.array_join(digits, ""),
+        "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    )
