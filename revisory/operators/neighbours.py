@@ -19,20 +19,21 @@ from revisory.session import materialize
 # brings them closer together and so can never hide a neighbour.
 _GRID_STEPS = 1_000
 _GRID_BITS = 31
+# Squared distances outgrow any decimal, so they are held as three digits in this base.
+_BASE = 10**16
 
 
 def nearest_neighbours(items: DataFrame, k: int) -> DataFrame:
     """``(id, position, neighbour, distance)`` for ``items`` of ``(id, x, y)``.
 
-    Coordinates are non-null decimals of up to three places. Equal distances go to the lesser id.
+    Coordinates are non-null decimals of up to 29 digits and three places. Distances are compared
+    exactly, and equal ones go to the lesser id.
     """
     members = top_n_per_group(items, ["x", "y"], ["id"], k + 1).select(
         "id", "x", "y", _on_grid("x"), _on_grid("y"), (F.col("position") == 1).alias("leads")
     )
     members = materialize(_with_radius(members, k))
-    nearest = top_n_per_group(
-        _within_radius(members), ["x", "y"], [F.asc_nulls_last("squared"), "distance", "id"], k + 1
-    )
+    nearest = top_n_per_group(_within_radius(members), ["x", "y"], ["squared", "id"], k + 1)
     shortlists = nearest.groupBy("x", "y").agg(
         F.sort_array(F.collect_list(F.struct("position", "id", "distance"))).alias("nearest")
     )
@@ -91,10 +92,35 @@ def _within_radius(members: DataFrame) -> DataFrame:
     crowded = find_hot_keys(filed, cell, at_most=total)
     candidates = salted_join(filed, searches.select(*cell, "x", "y", "radius"), cell, hot=crowded)
 
-    # A gap too wide to square exactly gives null, and is then ranked by its rounded distance.
-    dx, dy = (F.expr(f"try_cast({axis} - other.{axis} AS decimal(18,3))") for axis in "xy")
-    squared, rough = dx * dx + dy * dy, _distance_to(F.col("other"))
-    distance = F.coalesce(F.sqrt(squared), rough)
-    return candidates.filter(rough <= F.col("radius")).select(
-        "x", "y", "other.id", squared.alias("squared"), distance.alias("distance")
+    near = candidates.filter(_distance_to(F.col("other")) <= F.col("radius"))
+    return _with_distance(near).select("x", "y", "other.id", "squared", "distance")
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    """Add the ``distance`` to ``other``, and its exact square in grid steps by long multiplication."""
+    gaps = (
+        f"CAST(abs(CAST({axis} - other.{axis} AS decimal(33,3))) * {_GRID_STEPS} AS decimal(33,0))"
+        f" AS gap_{axis}"
+        for axis in "xy"
+    )
+    halves = (
+        f"CAST(gap_{axis} {operation} {_BASE} AS decimal(17,0)) AS {half}_{axis}"
+        for axis in "xy"
+        for operation, half in (("DIV", "high"), ("%", "low"))
+    )
+    return (
+        pairs.selectExpr("*", *gaps)
+        .selectExpr("*", *halves)
+        .selectExpr("*", "low_x * low_x + low_y * low_y AS ones")
+        .selectExpr("*", f"2 * (high_x * low_x + high_y * low_y) + ones DIV {_BASE} AS middle")
+        .selectExpr(
+            "*",
+            f"struct(high_x * high_x + high_y * high_y + middle DIV {_BASE} AS high,"
+            f" middle % {_BASE} AS middle, ones % {_BASE} AS low) AS squared",
+        )
+        .selectExpr(
+            "*",
+            f"sqrt((double(squared.high) * {_BASE} + squared.middle) * {_BASE} + squared.low)"
+            f" / {_GRID_STEPS} AS distance",
+        )
     )

@@ -4,7 +4,7 @@ from itertools import product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisory.operators.components import connected_components
@@ -16,6 +16,8 @@ from revisory.session import materialize
 from revisory.sources.data_folder import read_histories
 
 CLUSTER_FEATURES = (GROWTH, UNEMPLOYMENT, "participation_rate_pct", EMPLOYMENT_CHANGE)
+# Clusters have settled when no more than this share of the areas is nearer to another's mean.
+UNSETTLED_SHARE = 0.005
 
 
 def group_aliases(population: DataFrame, labour: DataFrame) -> DataFrame:
@@ -95,24 +97,44 @@ def _standardize(areas: DataFrame) -> DataFrame:
 
 def _label(points: DataFrame, k: int) -> DataFrame:
     """Add a ``label`` that takes k values, or one per distinct point if there are no more."""
-    features = array_to_vector(F.col("point"))
     distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
-    count = distinct.count()
-    if count <= k:
+    if distinct.count() <= k:
         return points.withColumn("label", F.col("point"))
-    # One outlier can squeeze all other points into a speck, so settle fully where that is cheap.
-    tolerance = 1e-12 if count < 100_000 else 1e-4
+    vectors = distinct.withColumn("features", array_to_vector(F.col("point")))
     # Lloyd's method can, rarely, leave a cluster empty. Another start cures that.
     for seed, start in product(range(10), ("k-means||", "random")):
-        kmeans = KMeans(
-            k=k, seed=seed, initMode=start, maxIter=200, weightCol="weight", predictionCol="label"
-        )
-        model = kmeans.setTol(tolerance).fit(distinct.withColumn("features", features))
-        if len(model.clusterCenters()) == k and all(model.summary.clusterSizes):
-            return model.transform(points.withColumn("features", features))
+        kmeans = KMeans(k=k, seed=seed, initMode=start, maxIter=30, tol=0.0, weightCol="weight")
+        centres = _settle(distinct, [each.tolist() for each in kmeans.fit(vectors).clusterCenters()])
+        if len(centres) == k:
+            return points.withColumn("label", _nearest(centres))
     raise RuntimeError(f"k-means found no division into {k} non-empty clusters")
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {x!r}D, 2)" for axis, x in enumerate(centre))
+
+    options = (f"struct({squared_distance(c)} AS d, {n} AS label)" for n, c in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)})).label")
+
+
+def _settle(distinct: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Take Lloyd's steps until hardly any point would move, and give the centres in use.
+
+    How far the centres move says nothing: one outlier can squeeze all other points into a speck.
+    """
+    weight = F.col("weight")
+    axes = range(len(centres[0]))
+    mean = F.array(*(F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in axes))
+    while True:
+        label = _nearest(centres)
+        means = [each for _, each in sorted(distinct.groupBy(label).agg(mean).collect())]
+        moving = F.sum(F.when(label != _nearest(means), weight).otherwise(0)) / F.sum(weight)
+        if len(means) == len(centres) and distinct.agg(moving).first()[0] <= UNSETTLED_SHARE:
+            return centres
+        centres = means
+
+
 def area_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group area ids that past or present names link: a report keyed by name would mix them up."""
     return group_aliases(*read_histories(spark, data_dir))

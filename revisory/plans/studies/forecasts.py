@@ -11,10 +11,11 @@ from revisory.session import materialize
 from revisory.sources.data_folder import read_table
 from revisory.tables import METRIC_COLUMNS
 
-# Yearly log growth beyond this is a boundary change or an error, and says nothing of the trend.
-PLAUSIBLE_GROWTH = 0.15
-_FEATURES = ("1D", "mean_growth", "last_growth", "no_past")
-_RIDGE = 1e-6
+_FEATURES = ("1D", "steady_growth", "recent_growth", "no_past")
+_RIDGE = 1e-2
+_REWEIGHTINGS = 6
+# Errors in log growth count in full up to this size, and beyond it only by their sign.
+_SMALL_ERROR = 2e-3
 
 REVISION_HORIZON_DAYS = 400
 _OLDEST_AGE = 10
@@ -25,8 +26,10 @@ _PRIOR_VERSIONS = 50
 def forecast_population(population: DataFrame) -> DataFrame:
     """Forecast the latest year from the years before it, for the areas that have both.
 
-    An area's log growth is regressed on its mean and its last growth before that year. The
+    An area's log growth is regressed on its steady and its recent growth before that year. The
     features of a year come from earlier years only, and the latest year is held out of the fit.
+    No row is left out as implausible. Instead both features are medians, which one boundary change
+    or typing error cannot carry off, and the fit is robust.
     """
     area = Window.partitionBy("cma_dguid").orderBy("ref_year")
     past = area.rowsBetween(Window.unboundedPreceding, -1)
@@ -34,20 +37,18 @@ def forecast_population(population: DataFrame) -> DataFrame:
         F.lag("ref_year").over(area) == F.col("ref_year") - 1, F.lag("actual_population").over(area)
     )
     growth = F.expr("IF(usable, ln(actual_population / previous_population), NULL)")
+    last_two = [F.coalesce(F.try_element_at("earlier", F.lit(-n)), "steady_growth") for n in (1, 2)]
     series = materialize(
         population.groupBy("cma_dguid", "ref_year")
         .agg(F.max("population").alias("actual_population"))
         .withColumn("previous_population", previous)
         .withColumn("usable", F.expr("actual_population > 0 AND previous_population > 0"))
-        .withColumn("growth", F.when(F.abs(growth) <= PLAUSIBLE_GROWTH, growth))
-        .withColumns(
-            {
-                "mean_growth": F.avg("growth").over(past),
-                "last_growth": F.last("growth", ignorenulls=True).over(past),
-                "no_past": (F.count("growth").over(past) == 0).cast("double"),
-            }
-        )
-        .fillna(0.0, ["mean_growth", "last_growth"])
+        .withColumn("growth", growth)
+        .withColumn("earlier", F.collect_list("growth").over(past))
+        .withColumn("steady_growth", _median(F.concat("earlier", F.lit([0.0, 0.0]))))
+        .withColumn("recent_growth", _median(F.array(*last_two, "steady_growth")))
+        .withColumn("no_past", (F.size("earlier") < 2).cast("double"))
+        .drop("earlier")
     )
     latest_year = series.agg(F.max("ref_year")).first()[0]
     training = series.filter((F.col("ref_year") < latest_year) & F.col("growth").isNotNull())
@@ -61,23 +62,31 @@ def forecast_population(population: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+
 def _fit_growth(training: DataFrame) -> Column:
-    """Ridge regression by the normal equations: one aggregate, then a four-by-four system.
+    """Huber regression by reweighted least squares: each step is one aggregate over all rows.
 
     The products are summed as decimals, so the fit does not depend on the order of the rows.
     Without training rows all weights are zero, which forecasts no change.
     """
-    sums = training.selectExpr(
-        *(
-            f"double(coalesce(sum(CAST({left} * {right} AS decimal(18,16))), 0))"
-            for left in _FEATURES
-            for right in (*_FEATURES, "growth")
+    fitted = "0D"
+    for _ in range(_REWEIGHTINGS):
+        trust = F.expr(f"1 / greatest(abs(growth - ({fitted})), {_SMALL_ERROR}D)")
+        sums = training.withColumn("trust", trust).selectExpr(
+            *(
+                f"double(coalesce(sum(CAST(trust * {left} * {right} AS decimal(18,10))), 0))"
+                for left in _FEATURES
+                for right in (*_FEATURES, "growth")
+            )
         )
-    ).first()
-    system = np.array(sums).reshape(len(_FEATURES), -1)
-    weights = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1])
-    growth = sum(F.expr(name) * weight for name, weight in zip(_FEATURES, weights.tolist()))
-    return F.least(F.greatest(growth, F.lit(-PLAUSIBLE_GROWTH)), F.lit(PLAUSIBLE_GROWTH))
+        system = np.array(sums.first()).reshape(len(_FEATURES), -1)
+        weights = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1])
+        fitted = " + ".join(f"{name} * {w!r}D" for name, w in zip(_FEATURES, weights.tolist()))
+    return F.expr(fitted)
 
 
 def label_replacements(history: DataFrame, horizon_days: int = REVISION_HORIZON_DAYS) -> DataFrame:

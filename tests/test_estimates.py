@@ -145,6 +145,28 @@ def test_few_distinct_points_still_fill_every_cluster(spark, growth):
     assert [label for _, label in sorted(zip(growth, labels))] == sorted(labels)
 
 
+def test_clusters_settle_among_very_many_areas_and_an_outlier(spark):
+    raw = np.random.default_rng(0).normal(size=(101_000, 4)).round(3)
+    raw[0] = 1e9
+    table = pa.table({"cma_dguid": range(len(raw)), **dict(zip(areas.CLUSTER_FEATURES, raw.T))})
+
+    found = areas.cluster_areas(spark.createDataFrame(table)).toArrow().sort_by("cma_dguid")
+
+    labels, points = found["cluster_id"].to_numpy() - 1, (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
+    assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(1) == labels) >= 0.98
+
+
+def test_the_forecast_learns_fast_growth_and_shrugs_off_wild_errors(spark):
+    rows = [
+        version(place, 2015 + n, round(10_000 * 1.3**n) * (1_000 if place == n else 1))
+        for place in range(30)
+        for n in range(9)
+    ]
+    forecast = tuples(forecasts.forecast_population(frame(spark, POPULATION.history, rows)))
+    assert [row[-1] / row[2] for row in forecast] == pytest.approx([1.3] * 30, rel=0.02)
+
+
 def test_the_forecast_beats_no_change_and_never_sees_the_year_it_forecasts(spark, stored_dir):
     forecast = forecasts.population_forecast(spark, stored_dir)
     _, years, previous, actual, predicted = map(np.array, zip(*tuples(forecast)))
