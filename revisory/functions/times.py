@@ -7,11 +7,13 @@ _ISO_8601 = (
     r"\A *(\d{4}-\d\d-\d\d)"
     r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
 )
+_MONTHS = "January February March April May June July August September October November December"
+_MONTH = "|".join(f"{name}|{name[:3]}" for name in _MONTHS.split())
 _HTTP_DATE = (
     r"(?i)\A\s*(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*,?\s*)?"
-    r"(\d\d?)\s+([a-z]{3})\s+(\d{4})\s+(\d\d?:\d\d)(:\d\d)?(?:\s*(?:GMT|([+-]\d{4})))?\s*\z"
+    rf"(\d\d?)\s+({_MONTH})\s+(\d{{4}})\s+(\d\d?:\d\d)(:\d\d)?"
+    r"(?:\s*(?:GMT|UTC?|Z|([+-]\d{4})))?\s*\z"
 )
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
 def _group(text: Column, pattern: str, index: int, default: str | None = None) -> Column:
@@ -32,7 +34,8 @@ def parse_iso_instant(text: Column) -> Column:
 
 def parse_http_date(text: Column) -> Column:
     """A Last-Modified header such as ``Wed, 04 Feb 2026 16:27:11 GMT``. Junk gives null."""
-    month = F.find_in_set(F.lower(_group(text, _HTTP_DATE, 2)), F.lit(_MONTHS))
+    short_names = F.lit(",".join(name[:3].lower() for name in _MONTHS.split()))
+    month = F.find_in_set(F.lower(_group(text, _HTTP_DATE, 2)).substr(1, 3), short_names)
     return F.concat(
         _group(text, _HTTP_DATE, 3),
         F.format_string("-%s-%sT", month, _group(text, _HTTP_DATE, 1)),

@@ -71,6 +71,9 @@ def test_http_dates(spark):
     cases = {
         "Wed, 04 Feb 2026 16:27:11 GMT": at("2026-02-04T16:27:11"),
         "4 Feb 2026 16:27:11": at("2026-02-04T16:27:11"),
+        "04 February 2026 16:27:11 GMT": at("2026-02-04T16:27:11"),
+        "Monday, 4 May 2026 16:27 UTC": at("2026-05-04T16:27"),
+        "4 Febuary 2026 16:27:11": None,
         "Thu, 31 Dec 2026 22:00:00 -0500": at("2027-01-01T03:00"),
     }
     junk = [None, "not recorded", "30 Feb 2026 10:00:00 GMT", "4 Foo 2026 10:00:00", "2026-02-04"]
