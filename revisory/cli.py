@@ -11,13 +11,14 @@ from revisory import tables
 from revisory.datasets import HISTORIES
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.plans.landing import audits
+from revisory.plans.landing.acquire import UnknownTables
 from revisory.plans.load.ingest import process_landing
 from revisory.plans.load.run import RunReport, process_batches, rebuild_histories
 from revisory.plans.marts.exports import publish_snapshot
 from revisory.plans.marts.refresh import refresh_outlook, refresh_panel
 from revisory.plans.monitoring.profiles import profile_values
 from revisory.plans.views import publish_views
-from revisory.plans.weekly import land_downloads, run_weekly
+from revisory.plans.weekly import count_failures, land_downloads, run_weekly
 from revisory.queries import QUERIES
 from revisory.session import build_session
 from revisory.sources.archives import read_inbox
@@ -43,16 +44,16 @@ _ADOPTABLE = {
 def init(spark: SparkSession, args: Namespace) -> dict:
     """Start a warehouse from the catalog, and any other tables named, of a data folder."""
     adopted = [tables.DATASET_CATALOG, *(_ADOPTABLE[name] for name in args.adopt)]
-    args.warehouse.adopt({table: table_path(args.data, table) for table in adopted})
+    args.warehouse.adopt({table: [table_path(args.data, table)] for table in adopted})
     return {"adopted": [table.name for table in adopted]}
 
 
 def land(spark: SparkSession, args: Namespace) -> dict:
-    """Land downloaded archives as batch folders."""
+    """Land downloaded archives as batch folders. Fails if any download does."""
     landing = open_folder(spark, args.landing)
     downloads = _downloads(spark, args)
     outcomes = land_downloads(downloads, landing, args.warehouse, args.table_id, args.prefix)
-    return _tally(outcomes, "coalesce(error, outcome)")
+    return _landing_summary(outcomes)
 
 
 def load(spark: SparkSession, args: Namespace) -> dict:
@@ -60,7 +61,7 @@ def load(spark: SparkSession, args: Namespace) -> dict:
     if args.landing is None:
         return _totals(process_batches(args.warehouse, prefix=args.prefix))
     landing = open_folder(spark, args.landing)
-    return _totals(process_landing(args.warehouse, landing, args.prefix))
+    return _totals(process_landing(args.warehouse, landing, args.prefix, args.decompress))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> dict:
@@ -71,30 +72,29 @@ def refresh(spark: SparkSession, args: Namespace) -> dict:
 
 
 def weekly(spark: SparkSession, args: Namespace) -> dict:
-    """Land, load and refresh in one go."""
+    """Land, load and refresh in one go. Fails, after all that, if any download does."""
     downloads = _downloads(spark, args)
     report = run_weekly(downloads, args.landing, args.warehouse.root, args.table_id, args.prefix)
-    return _totals(report)
+    return _landing_summary(report.downloads) | _totals(report.load)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> dict:
     """Build both histories anew from the raw rows, with late releases in their true order."""
-    rebuilt = rebuild_histories(args.warehouse, args.output, prefix=args.prefix)
+    rebuilt = Warehouse(spark, args.output)
+    rebuild_histories(args.warehouse, rebuilt, args.prefix)
     return {table.name: rebuilt.read(table).count() for table in HISTORIES}
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load batches as their markers appear."""
     landing = open_folder(spark, args.landing)
-    watch_landing(args.warehouse, landing, True, args.prefix, args.every).awaitTermination()
+    stream = watch_landing(args.warehouse, landing, True, args.prefix, args.every, args.decompress)
+    stream.awaitTermination()
 
 
 def track(spark: SparkSession, args: Namespace) -> None:
-    """Keep the delivery register, the load progress and provisional population figures."""
-    running = track_all(args.warehouse, args.prefix, args.every)
-    # Waiting on each in turn, and briefly, raises the failure of any one of them.
-    while running := [stream for stream in running if not stream.awaitTermination(1)]:
-        pass
+    """Bring the delivery register, the load progress and provisional figures up to date."""
+    track_all(args.warehouse, args.prefix)
 
 
 def export(spark: SparkSession, args: Namespace) -> dict:
@@ -136,7 +136,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.inbox:
         return read_inbox(spark, args.inbox)
-    return spark.read.schema(tables.SOURCE_ARCHIVES.schema).parquet(args.downloads)
+    downloads = spark.read.parquet(args.downloads)
+    *described, content = tables.SOURCE_ARCHIVES.casts
+    return downloads.selectExpr(*described, content if "content" in downloads.columns else "path")
+
+
+def _landing_summary(outcomes: DataFrame) -> dict:
+    failures = count_failures(outcomes)
+    downloads = _tally(outcomes, "outcome")
+    return {"downloads": downloads, "failures": failures, "faults": sum(failures.values())}
 
 
 def _tally(rows: DataFrame, category: str) -> dict[str, int]:
@@ -178,11 +186,12 @@ def _parser() -> ArgumentParser:
         of[job].add_argument("--prefix", default=DEFAULT_PREFIX, help="where batches are landed")
     for job in (land, weekly):
         source = of[job].add_mutually_exclusive_group(required=True)
-        source.add_argument("--downloads", help="Parquet table of downloaded archives")
-        source.add_argument("--inbox", help="folder of <table_id>/*.zip")
+        source.add_argument("--downloads", help="Parquet table of archives, by content or by path")
+        source.add_argument("--inbox", help="folder of <table_id>/<archive>")
         of[job].add_argument("--table-id", action="append", help="land only this table")
-    for job in (watch, track):
-        of[job].add_argument("--every", help="keep going at an interval such as '5 minutes'")
+    for job in (load, watch):
+        of[job].add_argument("--decompress", action="store_true", help="accept gzip and bzip2 CSV")
+    of[watch].add_argument("--every", help="keep going at an interval such as '5 minutes'")
     of[rebuild].add_argument("--output", required=True, help="root of the new warehouse")
     of[export].add_argument("--output", required=True, help="folder of snapshots")
     of[profile].add_argument("--columns", nargs="+", default=tables.RAW_CELLS)
@@ -197,13 +206,17 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Print the job's summary as JSON. The exit code is 1 if the job found faults."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("revisory").setLevel(logging.INFO)
     spark = build_session()
     if "warehouse" in args:
         args.warehouse = Warehouse(spark, args.warehouse)
-    summary = args.job(spark, args)
+    try:
+        summary = args.job(spark, args)
+    except UnknownTables as error:
+        parser.error(str(error))
     if summary is None:
         return 0
     print(json.dumps(summary, sort_keys=True))

@@ -27,7 +27,7 @@ def version_order() -> list[Column]:
 def current_rows(history: DataFrame) -> DataFrame:
     """The rows flagged current, without the versioning columns."""
     return history.filter("is_current").drop(
-        "record_hash", "valid_from_ts", "valid_to_ts", "is_current"
+        "record_hash", "valid_from_ts", "valid_to_ts", "is_current", "changed_in"
     )
 
 
@@ -45,53 +45,54 @@ def build_versions(
     """The history that ``releases`` make on their own, however many they are, in one shuffle.
 
     ``releases`` has at most one row per key and batch. A row is a version if its hash differs
-    from the one released before it, and it lasts until the next version. ``is_first`` marks
-    each key's earliest.
+    from the one released before it, and it lasts until the next version, whose batch is
+    ``closed_by``. ``is_first`` marks each key's earliest.
     """
     if hot is None:
         hot = find_hot_keys(releases, key)
     compared = in_sequence(releases, key, RELEASE_ORDER, previous=["record_hash"], hot=hot)
     changed = compared.filter("record_hash IS DISTINCT FROM previous_record_hash")
-    spans = in_sequence(changed, key, RELEASE_ORDER, following=["source_release_ts"], hot=hot)
+    spans = in_sequence(changed, key, RELEASE_ORDER, following=RELEASE_ORDER, hot=hot)
     return spans.selectExpr(
         *releases.columns,
         "source_release_ts AS valid_from_ts",
         "next_source_release_ts AS valid_to_ts",
         "next_source_release_ts IS NULL AS is_current",
+        "next_batch_id AS closed_by",
         "previous_record_hash IS NULL AS is_first",
     )
 
 
-def version_changes(
-    history: DataFrame, releases: DataFrame, key: Sequence[str], hot: HotKeys | None = None
+def merge_versions(
+    current: DataFrame, releases: DataFrame, key: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
-    """The rows to upsert into ``history`` to apply ``releases`` in release order.
+    """What becomes of a history's ``current`` rows when ``releases`` apply in release order.
 
-    ``change_type`` is ADDED for a new version and CLOSED for a stored one that ends. Only a
-    key's first incoming version has to meet the stored rows. A current row with another hash
-    ends where that version starts. One with the same hash stands in for it, and so ends where
-    it would have ended. Keys that no release mentions stay as they are.
+    ``change_type`` is ADDED for a new version, CLOSED for a stored one that ends, and null for one
+    that stays. Only a key's first incoming version has to meet the stored rows. A current row with
+    another hash ends where that version starts. One with the same hash stands in for it, and so
+    ends where it would have ended.
 
-    The history is scanned once, and is not even shuffled if the releases are small.
+    Closed versions are never read, and current rows are not shuffled if the releases are small.
     """
     key = list(key)
     versions = materialize(build_versions(releases, key, hot))
     first = versions.filter("is_first")
 
-    successor = F.struct("record_hash", "valid_from_ts", "valid_to_ts").alias("successor")
-    stands_in = F.expr("record_hash = successor.record_hash")
-    ends_at = F.expr("IF(stands_in, successor.valid_to_ts, successor.valid_from_ts)")
-    closed = F.when(F.col("valid_to_ts").isNotNull(), F.struct(*history.columns))
-    met = materialize(
-        history.filter("is_current")
-        .join(first.select(*key, successor), key)
-        .withColumn("stands_in", stands_in)
-        .withColumns({"valid_to_ts": ends_at, "is_current": F.lit(False)})
-        .select(*key, "stands_in", closed.alias("closed"))
+    successor = F.struct("record_hash", "batch_id", "valid_from_ts", "valid_to_ts", "closed_by")
+    stands_in = "record_hash = successor.record_hash"
+    ends_at = F.expr(f"IF({stands_in}, successor.valid_to_ts, successor.valid_from_ts)")
+    stored = current.join(first.select(*key, successor.alias("successor")), key, "left").withColumns(
+        {
+            "change_type": F.when(ends_at.isNotNull(), "CLOSED"),
+            "closed_by": F.expr(f"IF({stands_in}, successor.closed_by, successor.batch_id)"),
+            "valid_to_ts": F.coalesce(ends_at, "valid_to_ts"),
+            "is_current": ends_at.isNull(),
+        }
     )
 
-    needed = first.join(met.filter("stands_in"), key, "left_anti")
-    added = needed.unionByName(versions.filter("NOT is_first"))
-    return added.selectExpr("'ADDED' AS change_type", *history.columns).union(
-        met.filter("closed IS NOT NULL").selectExpr("'CLOSED' AS change_type", "closed.*")
-    )
+    figure = [*key, "record_hash"]
+    repeated = current.select(figure).join(first.select(figure), figure, "left_semi")
+    added = first.join(repeated, figure, "left_anti").unionByName(versions.filter("NOT is_first"))
+    columns = ["closed_by", *current.columns]
+    return stored.selectExpr("change_type", *columns).union(added.selectExpr("'ADDED'", *columns))

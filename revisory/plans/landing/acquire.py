@@ -16,8 +16,8 @@ from revisory.operators.skew import salted_join
 from revisory.plans.landing.downloads import csv_error, first_downloads, identify, with_subject
 from revisory.plans.landing.manifests import batch_files, manifest_json, read_manifests
 from revisory.plans.landing.markers import marker_csv, read_markers
-from revisory.session import materialize, spread
-from revisory.sources.archives import extract_data, inspect_archive
+from revisory.session import materialize, scratch_path, spread
+from revisory.sources.archives import inspect_archive, spool_archive, store_release
 from revisory.sources.data_folder import read_table, working_landing
 from revisory.sources.files import (
     claim_file,
@@ -25,7 +25,7 @@ from revisory.sources.files import (
     file_sha256,
     file_size,
     list_files,
-    write_file,
+    sole_writer,
 )
 from revisory.sources.folder import Folder
 from revisory.tables import DATASET_CATALOG, LANDING_OBJECTS, MARKER_COLUMNS, SOURCE_ARCHIVES
@@ -34,6 +34,10 @@ from revisory.tables import DATASET_CATALOG, LANDING_OBJECTS, MARKER_COLUMNS, SO
 _RELEASE = ("table_id", "sha256")
 
 
+class UnknownTables(ValueError):
+    """A selection names tables that the catalog lacks. Nothing was written."""
+
+
 @dataclass(frozen=True)
 class Unsignalled:
     """An acquisition that has written everything but its markers."""
@@ -55,8 +59,13 @@ def acquire(
     cannot be landed is FAILED with an error, and never holds up the others.
     """
     if table_ids is not None:
-        downloads = downloads.filter(F.col("table_id").isin(*table_ids))
-    return signal_ready(land_files(downloads, catalog, landing, prefix), landing)
+        chosen = F.col("table_id").isin(*table_ids)
+        known = {row.table_id for row in catalog.filter(chosen).collect()}
+        if unknown := sorted(set(table_ids) - known):
+            raise UnknownTables(f"The catalog has no table {', '.join(unknown)}")
+        downloads = downloads.filter(chosen)
+    with sole_writer(downloads.sparkSession, landing):
+        return signal_ready(land_files(downloads, catalog, landing, prefix), landing)
 
 
 def land_files(
@@ -64,32 +73,31 @@ def land_files(
 ) -> Unsignalled:
     """Write the archive, data file and manifest of every sound release that has no marker yet.
 
-    Replays are weeded out by their hash, so only the bytes of new releases are ever shuffled or
-    unpacked, and those only once however often they were downloaded.
+    Only paths are shuffled: archives that come as bytes are stored as files where they are read.
+    A replay is not unpacked, and a new release only once however often it was downloaded.
     """
-    identified = materialize(with_subject(identify(downloads, prefix).drop("content"), catalog))
-    known = identified.filter("subject IS NOT NULL AND sha256 IS NOT NULL")
-    releases = materialize(
-        spread(first_downloads(known, *_RELEASE), "download_id").withColumn(
-            "replay", file_size(landing, "ready_path").isNotNull()
-        )
+    identified = with_subject(identify(downloads, prefix), catalog)
+    landable = F.expr("subject IS NOT NULL AND sha256 IS NOT NULL")
+    if "content" in downloads.columns:
+        spool = Folder(scratch_path(downloads.sparkSession, "archives"))
+        content = F.when(landable, F.col("content"))
+        path = spool_archive(spool, landing, content, "sha256", "ready_path")
+        identified = identified.withColumn("path", path).drop("content")
+    identified = materialize(identified)
+
+    releases = spread(first_downloads(identified.filter(landable), *_RELEASE), "download_id")
+    replay = file_size(landing, "ready_path").isNotNull()
+    checked = _check(releases.withColumn("replay", replay), landing)
+    intact = store_release(
+        landing,
+        F.expr("IF(error IS NULL AND NOT replay, path, NULL)"),
+        *("archive_path", "sha256", "data_path", "data.sha256", "manifest_path", manifest_json()),
     )
-    contents = downloads.select("download_id", "content")
-    new = releases.filter("NOT replay").join(contents, "download_id")
-    checked = _check(spread(new, "download_id"), landing)
-
-    def if_sound(path: str) -> Column:
-        return F.when(F.col("error").isNull(), F.col(path))
-
-    columns = [*_RELEASE, "download_id", "batch_id", "manifest_path", "ready_path", "replay"]
-    written = F.array(
-        write_file(landing, if_sound("archive_path"), "content"),
-        extract_data(landing, if_sound("data_path"), "content"),
-        write_file(landing, if_sound("manifest_path"), manifest_json()),
+    landed = checked.select(
+        *(*_RELEASE, "download_id", "batch_id", "manifest_path", "ready_path", "replay"),
+        F.when(~intact, "OBJECT_CONFLICT").otherwise(F.col("error")).alias("error"),
     )
-    landed = materialize(checked.select(*columns, "error", written.alias("written")))
-    replays = releases.filter("replay").selectExpr(*columns, "string(NULL) AS error")
-    return Unsignalled(identified, landed.drop("written").union(replays))
+    return Unsignalled(identified, materialize(landed))
 
 
 def _manifest_is_sound() -> Column:
@@ -97,13 +105,17 @@ def _manifest_is_sound() -> Column:
 
 
 def _check(releases: DataFrame, landing: Folder) -> DataFrame:
-    """Judge each archive, and whatever an earlier run has left in its folder."""
+    """Judge each new archive, and whatever an earlier run has left in its folder."""
+
+    def if_new(path: str) -> Column:
+        return F.when(~F.col("replay"), F.col(path))
+
     found = releases.withColumns(
         {
-            "data": inspect_archive("content"),
-            "stored_archive": file_sha256(landing, "archive_path"),
-            "stored_data": file_sha256(landing, "data_path"),
-            "manifest_file": file_content(landing, "manifest_path"),
+            "data": inspect_archive(if_new("path")),
+            "stored_archive": file_sha256(landing, if_new("archive_path")),
+            "stored_data": file_sha256(landing, if_new("data_path")),
+            "manifest_file": file_content(landing, if_new("manifest_path")),
         }
     )
     folder_error = first_broken(
@@ -115,7 +127,7 @@ def _check(releases: DataFrame, landing: Folder) -> DataFrame:
         }
     )
     error = F.coalesce("data.error", csv_error(F.col("data")), folder_error)
-    return read_manifests(found).withColumn("error", error)
+    return read_manifests(found).withColumn("error", F.when(~F.col("replay"), error))
 
 
 def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
@@ -136,8 +148,8 @@ def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
         )
     )
     error = F.expr(
-        "CASE WHEN subject IS NULL THEN 'UNKNOWN_TABLE' WHEN sha256 IS NULL THEN 'EMPTY_DOWNLOAD'"
-        " ELSE error END"
+        "CASE WHEN subject IS NULL THEN 'UNKNOWN_TABLE' WHEN size_bytes IS NULL THEN 'MISSING_FILE'"
+        " WHEN size_bytes = 0 THEN 'EMPTY_DOWNLOAD' ELSE error END"
     )
     outcome = (
         "CASE WHEN error IS NOT NULL THEN 'FAILED' WHEN download_id = created_by THEN 'CREATED'"

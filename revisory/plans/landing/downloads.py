@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from revisory.functions import layout
 from revisory.functions.rules import first_broken
-from revisory.session import materialize, scratch_path
-from revisory.sources.archives import extract_data, inspect_archive
+from revisory.session import materialize, scratch_path, spread
+from revisory.sources.archives import extract_data, fingerprint_file, inspect_archive
 from revisory.sources.data_folder import read_table
 from revisory.sources.folder import Folder
 from revisory.tables import SOURCE_ARCHIVES
@@ -16,15 +16,22 @@ REQUIRED_HEADERS = ("DGUID", "GEO", "REF_DATE", "VALUE")
 
 
 def identify(downloads: DataFrame, prefix: str = layout.DEFAULT_PREFIX) -> DataFrame:
-    """Add each download's fingerprint, batch id and landing paths. An empty one gets none."""
-    return (
-        downloads.withColumns(
-            {
-                "product_id": layout.product_id(F.col("table_id")),
-                "sha256": F.expr("IF(length(content) > 0, sha2(content, 256), NULL)"),
-                "size_bytes": F.length("content").cast("bigint"),
-            }
+    """Add each download's fingerprint, batch id and landing paths. An empty one gets none.
+
+    A download holds its archive as ``content``, or names a file by the URI in ``path``.
+    """
+    if "content" in downloads.columns:
+        measured = downloads.selectExpr(
+            "*",
+            "IF(length(content) > 0, sha2(content, 256), NULL) AS sha256",
+            "coalesce(length(content), 0L) AS size_bytes",
         )
+    else:
+        files = spread(downloads, "path").withColumn("file", fingerprint_file("path"))
+        measured = files.select(*downloads.columns, "file.*")
+    product_id = layout.product_id(F.col("table_id")).alias("product_id")
+    return (
+        measured.select(*downloads.columns, product_id, "sha256", "size_bytes")
         .withColumn("batch_id", layout.batch_id(F.col("table_id"), F.col("sha256")))
         .withColumns(
             {

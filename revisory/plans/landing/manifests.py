@@ -125,8 +125,10 @@ def _reason() -> Column:
 def read_manifests(batches: DataFrame) -> DataFrame:
     """Parse the bytes in ``manifest_file`` for the batch in ``batch_id``.
 
-    Adds the struct ``manifest``, and ``reason``, which says why it is invalid or is null.
+    Adds the struct ``manifest``, and ``reason``, which says why it is invalid or is null. Of a
+    repeated key the last value counts, which Spark allows only as a setting of the session.
     """
+    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. It reaches a seal placed after the text, which the
     # text cannot contain, only if nothing trails the object.
     sealed = F.expr(

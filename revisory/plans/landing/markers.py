@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from revisory.functions.rules import first_broken
 from revisory.functions.times import format_iso_instant, parse_iso_instant
-from revisory.session import built_once
+from revisory.session import built_once, materialize, spread
+from revisory.sources.compressed import Unpacking, prepare_text
 from revisory.sources.csv_files import scan_csv
 from revisory.sources.folder import Folder
 from revisory.tables import MARKER_COLUMNS
 
+# A marker with several faults is rejected for the first of these.
+FAULTS = ("BAD_COMPRESSION", "MALFORMED_CSV", "WRONG_FIELD_COUNT", "EMPTY_FIELD")
+
 _OPTIONAL_COLUMN = "source_last_modified_utc"
 
 
@@ -44,9 +48,15 @@ def read_markers(files: DataFrame, landing: Folder) -> DataFrame:
             "EMPTY_FIELD": F.expr(filled),
         }
     )
-    return scan_csv(files, landing, MARKER_COLUMNS).select(
+    unreadable = None
+    if isinstance(landing, Unpacking):
+        texts = spread(files, "path").select("path", prepare_text(landing, "path").alias("text"))
+        files = materialize(texts.select("path", "text.*"))
+        unreadable = files.selectExpr("path AS source_file", "error AS fault").dropna()
+    found = scan_csv(files, landing, MARKER_COLUMNS).select(
         *MARKER_COLUMNS,
         F.col("path").alias("source_file"),
         F.col("number").alias("source_row_number"),
         fault.alias("fault"),
     )
+    return found.unionByName(unreadable, allowMissingColumns=True) if unreadable else found

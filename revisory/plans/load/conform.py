@@ -51,8 +51,8 @@ def _numbers(dataset: Dataset) -> dict[str, Column]:
     }
 
 
-def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's figures among the raw rows, repeats included.
+def conform(raw: DataFrame, dataset: Dataset, *extras: str) -> DataFrame:
+    """The dataset's figures among the raw rows, repeats included, with any ``extras`` selected.
 
     ``record_hash`` covers the raw text, so a value that is only spelled anew is a new version.
     """
@@ -74,6 +74,7 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
             value,
             f"{dataset.unit_cell} AS unit",
             f"sha2(concat_ws('|', {', '.join(dataset.hashed_cells)}), 256) AS record_hash",
+            *extras,
         )
     )
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.functions import layout
-from revisory.plans.landing.markers import read_markers
-from revisory.plans.load.control import check_metadata, find_pending
+from revisory.plans.landing.markers import FAULTS, read_markers
+from revisory.plans.load.control import check_metadata, find_pending, latest_deliveries
 from revisory.plans.load.run import RunReport, process_batches
-from revisory.session import materialize, spread
-from revisory.sources.csv_files import scan_csv
+from revisory.session import concurrently, materialize, scratch_path, spread
+from revisory.sources.compressed import Unpacking, prepare_text
+from revisory.sources.csv_files import csv_fault, scan_csv
 from revisory.sources.data_folder import working_landing, working_warehouse
-from revisory.sources.files import file_size, list_files
+from revisory.sources.files import files_below, outline
 from revisory.sources.folder import Folder
 from revisory.sources.warehouse import Snapshot, Warehouse
 from revisory.tables import (
@@ -23,52 +24,78 @@ from revisory.tables import (
     MARKER_FILES,
     RAW_CELLS,
     SOURCE_ROWS,
+    TRANSFER_OBJECTS,
 )
 
 
-def only_markers(files: DataFrame) -> DataFrame:
-    return files.filter(F.col("path").endswith(f"/{layout.MARKER_FILE}"))
-
-
-def ingest_markers(warehouse: Warehouse, landing: Folder, files: DataFrame | None = None) -> int:
+def ingest_markers(
+    warehouse: Warehouse,
+    landing: Folder,
+    entries: DataFrame | None = None,
+    decompress: bool = False,
+) -> int:
     """Append the records of unseen markers to the control table; returns how many files were new.
 
-    ``files`` is a listing to choose from, by default the whole folder. A marker with any faulty
-    record is rejected as a whole, and looked at again only if the file changes. Every marker is
-    entered in ``marker_files`` together with its records, so none is loaded twice.
+    ``entries`` are the files and folders to look at, by default all. A folder whose marker has
+    been accepted is not opened again. A marker with any faulty record is rejected as a whole, and
+    looked at again only if the file changes. Every marker is entered in ``marker_files`` together
+    with its records, so none is loaded twice. With ``decompress``, markers may be gzip or bzip2.
     """
-    if files is None:
-        files = list_files(warehouse.spark, landing)
+    spark = warehouse.spark
     with warehouse.changes() as changes:
-        seen = changes.before.read(MARKER_FILES).alias("seen")
-        settled = F.expr(
-            "path = seen.source_file AND (seen.rejection IS NULL"
-            " OR seen.size_bytes = found.size_bytes AND seen.written_at = found.written_at)"
+        candidates = outline(spark, landing) if entries is None else entries
+        # Counted before it is stored, so that a scan without news writes nothing at all.
+        listing = _unseen_markers(candidates, landing, changes.before).persist()
+        try:
+            if not (count := listing.count()):
+                return 0
+            unseen = materialize(listing, spark)
+        finally:
+            listing.unpersist()
+
+        texts = _texts(spark, landing, decompress)
+        records, scan_time = concurrently(
+            spark,
+            lambda: materialize(read_markers(unseen, texts)),
+            lambda: _after_ledger(changes.started_at, changes.before),
         )
-        found = only_markers(files).alias("found")
-        unseen = materialize(found.join(seen, settled, "left_anti"), warehouse.spark)
-        if not (count := unseen.count()):
-            return 0
-
-        scan_time = _after_ledger(changes.started_at, changes.before)
-        records = materialize(read_markers(unseen, landing))
+        gravest = F.min(F.find_in_set("fault", F.lit(",".join(FAULTS))))
         per_file = records.groupBy("source_file").agg(
             F.count("source_row_number").alias("record_count"),
-            F.max("fault").alias("rejection"),
+            F.get(F.lit(list(FAULTS)), gravest - 1).alias("rejection"),
         )
-        entries = changes.upsert(
-            MARKER_FILES,
+        files = (
             unseen.withColumnRenamed("path", "source_file")
             .join(per_file, "source_file", "left")
             .fillna(0, ["record_count"])
-            .withColumn("source_loaded_at", scan_time),
         )
-        rejected = entries.filter("rejection IS NOT NULL").select("source_file")
+        rejected = records.filter("fault IS NOT NULL").select("source_file").distinct()
         accepted = records.join(rejected, "source_file", "left_anti").drop("fault")
-        changes.append(BATCH_CONTROL, accepted.withColumn("source_loaded_at", scan_time))
+        concurrently(
+            spark,
+            lambda: changes.upsert(MARKER_FILES, files.withColumn("source_loaded_at", scan_time)),
+            lambda: changes.append(BATCH_CONTROL, accepted.withColumn("source_loaded_at", scan_time)),
+        )
     return count
 
 
+def _unseen_markers(entries: DataFrame, landing: Folder, state: Snapshot) -> DataFrame:
+    suffix = f"/{layout.MARKER_FILE}"
+    seen = state.read(MARKER_FILES).alias("seen")
+    settled = F.expr(f"seen.source_file = concat(path, '{suffix}') AND seen.rejection IS NULL")
+    unchanged = F.expr(
+        "path = seen.source_file AND (seen.rejection IS NULL"
+        " OR seen.size_bytes = found.size_bytes AND seen.written_at = found.written_at)"
+    )
+    files = files_below(entries.join(seen, settled, "left_anti"), landing)
+    markers = files.filter(F.col("path").endswith(suffix)).alias("found")
+    return markers.join(seen, unchanged, "left_anti")
+
+
+def _texts(spark: SparkSession, landing: Folder, decompress: bool) -> Folder:
+    return Unpacking(landing, Folder(scratch_path(spark, "unpacked"))) if decompress else landing
+
+
 def _after_ledger(now: datetime, state: Snapshot) -> Column:
     """``now``, or later if a fast clock stamped the ledger: a new delivery must count as new."""
     settled = F.max(F.unix_micros(F.greatest("processed_at", "judged_loaded_at")))
@@ -76,29 +103,41 @@ def _after_ledger(now: datetime, state: Snapshot) -> Column:
     return F.greatest(F.lit(now), F.timestamp_micros(F.lit((newest or 0) + 1)))
 
 
-def load_raw(warehouse: Warehouse, landing: Folder, prefix: str = layout.DEFAULT_PREFIX) -> None:
+def load_raw(
+    warehouse: Warehouse,
+    landing: Folder,
+    prefix: str = layout.DEFAULT_PREFIX,
+    decompress: bool = False,
+) -> None:
     """Append the data files of pending batches with sound metadata to the raw table.
 
     Cells are kept as text and by position, and they stay even if a gate rejects their batch.
     A file is entered in ``data_files`` together with its rows, so a retry loads no row twice.
-    A missing or malformed file gives no rows and is tried again while its batch is pending.
+    A missing or damaged file gives no rows, is entered with its error, and is tried again while
+    its batch is pending. With ``decompress``, files may be gzip or bzip2.
     """
+    _enter_adopted_rows(warehouse)
+    texts = _texts(warehouse.spark, landing, decompress)
     with warehouse.changes() as changes:
         before = changes.before
         pending = find_pending(before.read(BATCH_CONTROL), before.read(BATCH_LEDGER))
         checked = check_metadata(pending, before.read(DATASET_CATALOG), prefix)
         # Only a path that passes the gate is ever opened.
-        named = checked.filter("failed_rules = ''").selectExpr("data_path AS path")
-        loaded = before.read(DATA_FILES).selectExpr("source_file AS path")
-        wanted = spread(named.join(loaded, "path", "left_anti"), "path")
-        files = materialize(wanted.withColumn("size_bytes", file_size(landing, "path"))).dropna()
+        named = checked.filter("failed_rules = ''").selectExpr(
+            "table_id", "batch_id", "data_path AS path"
+        )
+        loaded = before.read(DATA_FILES).filter("record_count > 0")
+        wanted = spread(named.join(loaded, "batch_id", "left_anti"), "path")
+        files = materialize(
+            wanted.withColumn("text", prepare_text(texts, "path")).select(*named.columns, "text.*")
+        )
         if files.isEmpty():
             return
 
         # The gate has made sure that a path spells out its control row's table and batch.
         rows = changes.append(
             SOURCE_ROWS,
-            scan_csv(files, landing, RAW_CELLS)
+            scan_csv(files, texts, RAW_CELLS)
             .filter("number IS NOT NULL")
             .selectExpr(
                 "substring_index(substring_index(path, '/', -3), '/', 1) AS table_id",
@@ -109,16 +148,35 @@ def load_raw(warehouse: Warehouse, landing: Folder, prefix: str = layout.DEFAULT
             )
             .withColumn("source_loaded_at", F.lit(changes.started_at)),
         )
-        entries = rows.groupBy("source_file", "batch_id").agg(F.count("*").alias("record_count"))
-        changes.upsert(DATA_FILES, entries.withColumn("run_id", F.lit(changes.run_id)))
+        silent = F.expr("IF(error IS NULL AND count IS NULL, path, NULL)")
+        attempts = files.join(rows.groupBy("batch_id").count(), "batch_id", "left").select(
+            *(F.col("path").alias("source_file"), "table_id", "batch_id", "compression"),
+            F.lit(changes.run_id).alias("run_id"),
+            F.coalesce("error", csv_fault(texts, silent)).alias("error"),
+            F.coalesce("count", F.lit(0)).alias("record_count"),
+        )
+        changes.append(DATA_FILES, attempts)
+
+
+def _enter_adopted_rows(warehouse: Warehouse) -> None:
+    """Before the first load, list in ``data_files`` whatever the raw table holds already."""
+    with warehouse.changes() as changes:
+        if changes.before.version(SOURCE_ROWS) and not changes.before.version(DATA_FILES):
+            rows = changes.before.read(SOURCE_ROWS).groupBy("source_file", "table_id", "batch_id")
+            unknown = dict.fromkeys(("run_id", "compression", "error"), F.lit(None))
+            counts = rows.agg(F.count("*").alias("record_count"))
+            changes.append(DATA_FILES, counts.withColumns(unknown))
 
 
 def process_landing(
-    warehouse: Warehouse, landing: Folder, prefix: str = layout.DEFAULT_PREFIX
+    warehouse: Warehouse,
+    landing: Folder,
+    prefix: str = layout.DEFAULT_PREFIX,
+    decompress: bool = False,
 ) -> RunReport:
     """Take whatever is new in the landing folder through the gates into history."""
-    ingest_markers(warehouse, landing)
-    load_raw(warehouse, landing, prefix)
+    ingest_markers(warehouse, landing, decompress=decompress)
+    load_raw(warehouse, landing, prefix, decompress)
     return process_batches(warehouse, prefix=prefix)
 
 
@@ -149,3 +207,23 @@ def load_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_markers(warehouse, landing)
     load_raw(warehouse, landing)
     return warehouse.read(SOURCE_ROWS)
+
+
+def load_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of partly compressed or damaged files, and say how each data file fared."""
+    landing = working_landing(spark, data_dir, TRANSFER_OBJECTS)
+    warehouse = working_warehouse(spark, data_dir, DATASET_CATALOG)
+    ingest_markers(warehouse, landing, decompress=True)
+    load_raw(warehouse, landing, decompress=True)
+    declared = latest_deliveries(warehouse.read(BATCH_CONTROL))
+    stored = warehouse.read(SOURCE_ROWS).groupBy("batch_id")
+    cells = stored.agg(sum(F.count(cell) for cell in RAW_CELLS).alias("cells"))
+    return (
+        warehouse.read(DATA_FILES)
+        .join(declared.select("batch_id", "expected_record_count"), "batch_id")
+        .join(cells, "batch_id", "left")
+        .selectExpr(
+            *("batch_id", "table_id", "compression", "error", "expected_record_count"),
+            *("record_count AS loaded_rows", "coalesce(cells, 0) AS filled_cells"),
+        )
+    )

@@ -1,19 +1,38 @@
 """Queries that run the load, or one of its steps, and show what it stored."""
 
 from contextlib import suppress
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisory.datasets import BUSINESS_KEY, DATASETS, HISTORIES, LABOUR, POPULATION, Dataset
+from revisory.datasets import DATASETS, HISTORIES, LABOUR, POPULATION, Dataset
 from revisory.plans.load.conform import stack_facts
 from revisory.plans.load.ingest import process_landing
-from revisory.plans.load.run import LoadRun, process_batches, rebuild_histories, runs
-from revisory.session import scratch_path
-from revisory.sources.data_folder import working_landing, working_warehouse
+from revisory.plans.load.run import (
+    LoadRun,
+    process_batches,
+    process_redeliveries,
+    rebuild_histories,
+    runs,
+)
+from revisory.sources.data_folder import (
+    ThrowawayWarehouse,
+    read_table,
+    working_landing,
+    working_warehouse,
+)
 from revisory.sources.warehouse import Vetoed, Warehouse, veto
-from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, DATASET_CATALOG, RUN_LOG, SOURCE_ROWS
+from revisory.tables import (
+    BATCH_CONTROL,
+    BATCH_LEDGER,
+    DATASET_CATALOG,
+    LATER_DELIVERIES,
+    LATER_ROWS,
+    RUN_LOG,
+    SOURCE_ROWS,
+)
 
 GATE_INPUTS = (DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS, BATCH_LEDGER)
 VERDICT_COLUMNS = (
@@ -74,10 +93,54 @@ def process_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFra
     return reduce(DataFrame.union, attempts)
 
 
+def process_second_run(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 3, 9, tzinfo=UTC)
+) -> DataFrame:
+    """Run the load, then again on the corrections that arrived before ``cut``, then on the rest."""
+    warehouse = working_warehouse(spark, data_dir, *GATE_INPUTS, *HISTORIES)
+    process_batches(warehouse)
+    warehouse.append(SOURCE_ROWS, read_table(spark, data_dir, LATER_ROWS))
+    corrections = read_table(spark, data_dir, LATER_DELIVERIES)
+    early = F.col("source_loaded_at") < cut
+    second, third = (_correct(warehouse, corrections.filter(part)) for part in (early, ~early))
+    return second.selectExpr("2 AS run_number", "*").union(third.selectExpr("3", "*"))
+
+
+def _correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Run the load on redeliveries, and show each verdict beside the ledger that it met."""
+    ledger = warehouse.read(BATCH_LEDGER)
+    report = process_redeliveries(warehouse, deliveries)
+    known = ledger.selectExpr("batch_id", "true AS known", "source_release_ts AS first_release_ts")
+    marks = (
+        ledger.filter("status = 'PUBLISHED'")
+        .groupBy("table_id")
+        .agg(F.max("source_release_ts").alias("mark_ts"))
+    )
+    each_change = "stack(2, batch_id, change_type = 'ADDED', false, closed_by, false, true)"
+    effects = reduce(
+        DataFrame.union,
+        (changed.selectExpr(each_change) for changed in report.merged.values()),
+        report.verdicts.selectExpr("batch_id", "false AS adds", "false AS closes"),
+    )
+    counts = effects.groupBy("batch_id").agg(
+        F.count_if("adds").alias("versions_added"), F.count_if("closes").alias("versions_closed")
+    )
+    return (
+        report.verdicts.join(counts, "batch_id")
+        .join(known, "batch_id", "left")
+        .join(marks, "table_id", "left")
+        .selectExpr(
+            *("batch_id", "table_id", "known IS NOT NULL AS retried", "source_release_ts"),
+            "IF(known, first_release_ts, source_release_ts) AS ledger_release_ts",
+            *("mark_ts", "status", "status_reason", "versions_added", "versions_closed"),
+        )
+    )
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the pending batches, and show the run's entry in the run log."""
-    warehouse = working_warehouse(spark, data_dir, *GATE_INPUTS)
-    process_batches(warehouse, datasets=())
+    warehouse = working_warehouse(spark, data_dir, *GATE_INPUTS, histories=())
+    process_batches(warehouse)
     return runs(warehouse.read(RUN_LOG))
 
 
@@ -128,22 +191,17 @@ def labour_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the population history as a new table, with late releases in their true order."""
     warehouse = working_warehouse(spark, data_dir, DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS)
-    rebuilt = rebuild_histories(warehouse, scratch_path(spark, "rebuilt"), [POPULATION])
+    rebuilt = ThrowawayWarehouse(spark, [POPULATION.history])
+    rebuild_histories(warehouse, rebuilt)
     return rebuilt.read(POPULATION.history)
 
 
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that a run adds and closes in both histories, for downstream copies."""
+    """The whole versions that a run adds and closes in both histories, for downstream copies.
+
+    Upserting them by business key, batch, hash and start time brings a copy up to date.
+    """
     with working_warehouse(spark, data_dir, *GATE_INPUTS, *HISTORIES).changes() as changes:
         changed = LoadRun(changes, DATASETS).merge_histories()
-    return stack_facts(changed).selectExpr(
-        "change_type",
-        "fact",
-        *BUSINESS_KEY,
-        "population",
-        "metric_value",
-        "batch_id",
-        "record_hash",
-        "valid_from_ts",
-        "valid_to_ts",
-    )
+    columns = dict.fromkeys(name for history in HISTORIES for name in history.columns)
+    return stack_facts(changed).selectExpr("change_type", "fact", *columns)

@@ -69,12 +69,10 @@ def rows_of(batches: DataFrame, state: Snapshot) -> DataFrame:
     if not count:
         return state.read(SOURCE_ROWS).limit(0)
     idle_loads = set()
-    if state.version(SOURCE_ROWS) > 1:
-        wanted = batches.withColumn("wanted", F.lit(True))
-        loads = state.read(DATA_FILES).join(wanted, "batch_id", "left").groupBy("run_id")
-        one_per_load = loads.agg(F.count("wanted")).collect()
-        idle_loads = {run_id for run_id, wanted_files in one_per_load if not wanted_files}
-    raw = state.read_without(SOURCE_ROWS, idle_loads)
+    if len(state.folders(SOURCE_ROWS)) > 1:
+        wanted = state.read(DATA_FILES).join(batches, "batch_id", "left_semi")
+        idle_loads = state.runs(DATA_FILES) - set(wanted.agg(F.collect_set("run_id")).first()[0])
+    raw = state.read(SOURCE_ROWS, skip=idle_loads)
     if count > BROADCAST_BATCHES.of(state.spark):
         return raw
     return raw.join(F.broadcast(batches), "batch_id", "left_semi")

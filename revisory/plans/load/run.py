@@ -1,24 +1,24 @@
 """A load run: judge all pending batches, historize those that pass and record everything."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.datasets import DATASETS, Dataset
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.operators.ordering import greatest_per_key
 from revisory.operators.skew import find_hot_keys
-from revisory.operators.versions import build_versions, version_changes
+from revisory.operators.versions import build_versions, merge_versions
 from revisory.plans.load import audit_trail, gates
 from revisory.plans.load.control import find_pending, join_batches
 from revisory.plans.load.raw_table import digest, rows_of, stored_digest
 from revisory.session import concurrently, materialize
-from revisory.sources.warehouse import Changes, Warehouse
+from revisory.sources.warehouse import Changes, Run, Warehouse
 from revisory.tables import (
     BATCH_CONTROL,
     BATCH_LEDGER,
@@ -33,15 +33,13 @@ from revisory.tables import (
 
 log = logging.getLogger(__name__)
 
-# A run smaller than this gathers its changes, which would otherwise lie in many tiny files.
-_SMALL_RUN_FIGURES = 1_000_000
-
 
 class LoadRun:
     """Judges the pending batches when it is made. Each method then stages one consequence.
 
     ``datasets`` are those whose history the run will merge; the gates always look at all.
     ``deliveries`` are the control rows to consider, by default the whole control table.
+    ``redelivered`` chooses the rules of :func:`process_redeliveries`.
     """
 
     def __init__(
@@ -50,23 +48,22 @@ class LoadRun:
         datasets: Sequence[Dataset] = (),
         deliveries: DataFrame | None = None,
         prefix: str = DEFAULT_PREFIX,
+        redelivered: bool = False,
     ):
         self.changes = changes
         before = changes.before
         self._ledger = before.read(BATCH_LEDGER)
         control = before.read(BATCH_CONTROL) if deliveries is None else deliveries
+        ledger = _without_judgements(self._ledger) if redelivered else self._ledger
         screened = gates.screen(
-            find_pending(control, self._ledger), self._ledger, before.read(DATASET_CATALOG), prefix
+            find_pending(control, ledger), ledger, before.read(DATASET_CATALOG), prefix
         )
-        loaded = stored_digest(before, datasets)
-        if not loaded and deliveries is None and not before.version(VERDICT_LOG):
-            # No earlier run has dealt with any raw rows, so there is nothing to leave unread.
-            loaded = digest(before.read(SOURCE_ROWS), datasets)
-        elif not loaded:
+        if not (loaded := stored_digest(before, datasets)):
             screened = materialize(screened)
             admitted = screened.filter("status_reason IS NULL").select("batch_id")
             loaded = digest(rows_of(admitted, before), datasets)
         self._figures = loaded.figures
+        self.merged: dict[Dataset, DataFrame] = {}
 
         verdicts = gates.decide(screened, loaded.counts).withColumns(
             {"run_id": F.lit(changes.run_id), "judged_at": F.lit(changes.started_at)}
@@ -78,7 +75,6 @@ class LoadRun:
         return self.verdicts.selectExpr(
             "count_if(status = 'PUBLISHED') AS published",
             "count_if(status = 'QUARANTINED') AS quarantined",
-            "coalesce(sum(valid_record_count), 0) AS figures",
         ).first()
 
     def released(self, figures: DataFrame) -> DataFrame:
@@ -94,25 +90,30 @@ class LoadRun:
         before, table = self.changes.before, dataset.history
         releases = self.released(figures.drop("source_row_number"))
         hot = find_hot_keys(releases, dataset.key, at_most=self.totals.published)
-        if not before.version(table):
-            versions = build_versions(releases, dataset.key, hot)
-            changed = versions.selectExpr("'ADDED' AS change_type", *table.columns)
+        now = F.lit(before.version(table) + 1)
+        releases = releases.withColumn("changed_in", now)
+        if before.version(table):
+            current = before.read(table).filter("is_current")
+            rows = merge_versions(current, releases, dataset.key, hot)
         else:
-            changed = version_changes(before.read(table), releases, dataset.key, hot)
-            if self.totals.figures < _SMALL_RUN_FIGURES:
-                changed = changed.hint("rebalance")
-        return self.changes.upsert(table, changed)
+            versions = build_versions(releases, dataset.key, hot)
+            rows = versions.selectExpr("'ADDED' AS change_type", "closed_by", *table.stored_types)
+        changed = F.col("change_type").isNotNull()
+        stamped = rows.withColumn("changed_in", F.when(changed, now).otherwise(F.col("changed_in")))
+        return self.changes.append(table, stamped).filter(changed)
 
     def merge_histories(self) -> dict[Dataset, DataFrame]:
         merges = (partial(self.merge, *entry) for entry in self._figures.items())
-        return dict(zip(self._figures, concurrently(self.changes.spark, *merges)))
+        self.merged = dict(zip(self._figures, concurrently(self.changes.spark, *merges)))
+        return self.merged
 
     def merge_and_record_outcomes(self) -> DataFrame:
         """Outcomes count the versions that each batch made, so they follow the merges."""
         changed = self.merge_histories()
         added = (rows.filter("change_type = 'ADDED'") for rows in changed.values())
         # Only an adopted history can already hold versions of a batch that was still pending.
-        stored = (self.changes.before.read_base(dataset.history) for dataset in changed)
+        before = self.changes.before
+        stored = (before.read(each.history, skip=before.runs(each.history)) for each in changed)
         counts = audit_trail.count_versions(*added, *stored)
         return self.changes.append(OUTCOME_LOG, audit_trail.outcome_rows(self.verdicts, counts))
 
@@ -129,68 +130,95 @@ class LoadRun:
 
 @dataclass(frozen=True)
 class RunReport:
+    """``merged`` holds the versions of each dataset that the run added and closed."""
+
     run_id: str
     published: int
     quarantined: int
     verdicts: DataFrame
+    merged: Mapping[Dataset, DataFrame]
 
 
 def process_batches(
-    warehouse: Warehouse,
-    deliveries: DataFrame | None = None,
-    datasets: Sequence[Dataset] = DATASETS,
-    prefix: str = DEFAULT_PREFIX,
+    warehouse: Warehouse, deliveries: DataFrame | None = None, prefix: str = DEFAULT_PREFIX
 ) -> RunReport:
     """Run the load. All its changes are published together with its final status, or none are.
 
-    A run that fails is logged with its error, which is raised again, and its batches stay
-    pending. ``datasets`` are those whose history this warehouse keeps.
+    A run that fails is logged with its error, which is raised again, and its batches stay pending.
+    """
+    return _process(warehouse, deliveries=deliveries, prefix=prefix)
+
+
+def process_redeliveries(
+    warehouse: Warehouse, deliveries: DataFrame, prefix: str = DEFAULT_PREFIX
+) -> RunReport:
+    """Add corrected deliveries to the control table and run the load on them.
+
+    Every unpublished batch among them is judged, whenever it was judged last. Only the release
+    times that the ledger shows set the mark, and a retried batch keeps its first time there.
     """
-    changes = warehouse.begin()
-    entry = partial(_log_entry, changes)
+    stored = warehouse.append(BATCH_CONTROL, deliveries)
+    return _process(warehouse, deliveries=stored, prefix=prefix, redelivered=True)
+
+
+def rebuild_histories(source: Warehouse, target: Warehouse, prefix: str = DEFAULT_PREFIX) -> None:
+    """Build the histories anew in the empty ``target``, from the raw rows that ``source`` retains.
+
+    The target starts without a ledger, so no release is late and each takes its true place.
+    """
+    state, inputs = source.snapshot(), (DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS)
+    target.adopt({table: state.folders(table) for table in inputs})
+    process_batches(target, prefix=prefix)
+
+
+def _process(warehouse: Warehouse, **options) -> RunReport:
+    identity = Run()
+    entry = partial(_log_entry, warehouse.spark, identity)
+    datasets = [dataset for dataset in DATASETS if warehouse.keeps(dataset.history)]
     warehouse.append(RUN_LOG, entry("RUNNING"))
     try:
-        run = LoadRun(changes, datasets, deliveries, prefix)
-        published, quarantined, _ = run.totals
-        steps = []
-        if published and datasets:
-            steps.append(run.merge_and_record_outcomes)
-        if quarantined:
-            steps.append(run.quarantine)
-        if published or quarantined:
-            steps += [run.settle_ledger, run.record_checks]
-        concurrently(warehouse.spark, *steps)
-        status = "COMPLETED_WITH_QUARANTINE" if quarantined else "SUCCEEDED"
-        changes.append(RUN_LOG, entry(status, published, quarantined))
-        warehouse.publish(changes)
+        with warehouse.changes(identity) as changes:
+            run = LoadRun(changes, datasets, **options)
+            published, quarantined = run.totals
+            steps = []
+            if published and datasets:
+                steps.append(run.merge_and_record_outcomes)
+            if quarantined:
+                steps.append(run.quarantine)
+            if published or quarantined:
+                steps += [run.settle_ledger, run.record_checks]
+            concurrently(warehouse.spark, *steps)
+            status = "COMPLETED_WITH_QUARANTINE" if quarantined else "SUCCEEDED"
+            changes.append(RUN_LOG, entry(status, published, quarantined))
     except Exception as error:
         warehouse.append(RUN_LOG, entry("FAILED", error=f"{type(error).__name__}: {error}"))
         raise
-    log.info("Run %s: %d published, %d quarantined", changes.run_id, published, quarantined)
-    return RunReport(changes.run_id, published, quarantined, run.verdicts)
+    log.info("Run %s: %d published, %d quarantined", identity.run_id, published, quarantined)
+    return RunReport(identity.run_id, published, quarantined, run.verdicts, run.merged)
 
 
-def rebuild_histories(
-    warehouse: Warehouse,
-    root: str,
-    datasets: Sequence[Dataset] = DATASETS,
-    prefix: str = DEFAULT_PREFIX,
-) -> Warehouse:
-    """Build the histories anew from the retained raw rows, in a new warehouse at ``root``.
-
-    That one starts without a ledger, so no release is late and each takes its true place.
-    """
-    rebuilt = warehouse.fork(root, [DATASET_CATALOG, BATCH_CONTROL, SOURCE_ROWS])
-    process_batches(rebuilt, datasets=datasets, prefix=prefix)
-    return rebuilt
+def _without_judgements(ledger: DataFrame) -> DataFrame:
+    """The ledger as if each batch had been judged on its first delivery, at the dawn of time."""
+    return ledger.withColumns(
+        {
+            "judged_table_id": F.col("table_id"),
+            "judged_release_ts": F.col("source_release_ts"),
+            "judged_loaded_at": F.expr("TIMESTAMP '0001-01-01 00:00:00Z'"),
+        }
+    )
 
 
 def _log_entry(
-    run: Changes, status: str, published: int = 0, quarantined: int = 0, error: str | None = None
+    spark: SparkSession,
+    run: Run,
+    status: str,
+    published: int = 0,
+    quarantined: int = 0,
+    error: str | None = None,
 ) -> DataFrame:
     finished_at = None if status == "RUNNING" else max(datetime.now(UTC), run.started_at)
     values = (run.run_id, run.started_at, finished_at, status, published, quarantined, error)
-    return run.spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*RUN_LOG.columns)
+    return spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*RUN_LOG.columns)
 
 
 def runs(run_log: DataFrame) -> DataFrame:

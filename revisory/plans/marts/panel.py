@@ -29,7 +29,8 @@ def area_years(population: DataFrame, labour: DataFrame) -> DataFrame:
     """One wide row per area and year that either fact has; of rival values, the greatest.
 
     Stacking the facts lets one aggregate do both the pivot and the join. A side is present
-    exactly where its release time is not null.
+    exactly where its release time is not null. The pivot groups by the names too, because a
+    maximum of texts would make Spark sort all its input; their maximum is taken afterwards.
     """
     shared = ("cma_dguid", "ref_year", *_NAMES)
     stacked = population.selectExpr(
@@ -40,12 +41,15 @@ def area_years(population: DataFrame, labour: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    return stacked.groupBy("cma_dguid", "ref_year").agg(*_greatest_values())
+    pivoted = stacked.groupBy(*shared).agg(*_greatest_values())
+    key = shared[:2]
+    merged = (F.expr(f"max({name}) AS {name}") for name in pivoted.columns if name not in key)
+    return pivoted.groupBy(*key).agg(*merged)
 
 
 @built_once
 def _greatest_values() -> list[Column]:
-    plain = (*_NAMES, "population", "population_source_release_ts", "labour_source_release_ts")
+    plain = ("population", "population_source_release_ts", "labour_source_release_ts")
     metrics = {
         name: F.when(F.col("metric_name") == metric, F.col("metric_value"))
         for metric, name in METRIC_COLUMNS.items()
@@ -72,11 +76,12 @@ def build_panel(
     Growth is measured against the area's nearest earlier population, even across a gap or
     outside the panel. The windows come after the aggregate, where an area has one row per year.
     """
-    cells = area_years(population, labour)
+    facts = (population, labour)
     if areas is not None:
-        cells = cells.join(areas, "cma_dguid", "left_semi")
+        facts = (rows.join(areas, "cma_dguid", "left_semi") for rows in facts)
     return (
-        cells.withColumns(_across_years())
+        area_years(*facts)
+        .withColumns(_across_years())
         .filter("population_source_release_ts IS NOT NULL AND labour_source_release_ts IS NOT NULL")
         .withColumn("population_yoy_pct", percent_change(F.col("population"), F.col("previous")))
         .selectExpr(*(_AREA_CODE if name == "cma_code" else name for name in AREA_YEAR_PANEL.types))

@@ -10,9 +10,9 @@ from revisory.plans.load.processing import GATE_INPUTS
 from revisory.plans.load.run import LoadRun
 from revisory.plans.marts.outlook import GROWTH, UNEMPLOYMENT, build_outlook
 from revisory.plans.marts.panel import build_panel
-from revisory.session import concurrently
+from revisory.session import concurrently, materialize
 from revisory.sources.data_folder import working_warehouse
-from revisory.sources.warehouse import Snapshot, Warehouse
+from revisory.sources.warehouse import Changes, Snapshot, Warehouse
 from revisory.tables import AREA_YEAR_PANEL, REGIONAL_OUTLOOK
 
 # The outlook columns that the impact report compares, by the stem of their names there.
@@ -46,20 +46,24 @@ def refresh_panel(warehouse: Warehouse) -> DataFrame:
     the last refresh are recomputed, however many load runs have passed.
     """
     with warehouse.changes() as changes:
-        state = changes.before
-        stored = state.read(AREA_YEAR_PANEL)
-        if state.is_fresh(AREA_YEAR_PANEL, HISTORIES):
-            return changed_rows(stored, stored).limit(0)
-        areas = None
-        if reflected := state.built_from(AREA_YEAR_PANEL):
-            population, labour = (
-                state.written_since(table, reflected[table.name]).select("cma_dguid")
-                for table in HISTORIES
-            )
-            areas = population.union(labour).distinct()
-            stored = stored.join(areas, "cma_dguid", "left_semi")
-        changed = changed_rows(stored, panel_of(state, areas))
-        return changes.upsert(AREA_YEAR_PANEL, changed, sources=HISTORIES)
+        return _stage_panel(changes)
+
+
+def _stage_panel(changes: Changes) -> DataFrame:
+    state = changes.before
+    stored = state.read(AREA_YEAR_PANEL)
+    if state.is_fresh(AREA_YEAR_PANEL, HISTORIES):
+        return changed_rows(stored, stored).limit(0)
+    areas = None
+    if reflected := state.built_from(AREA_YEAR_PANEL):
+        population, labour = (
+            state.read(table).filter(F.col("changed_in") > reflected[table.name])
+            for table in HISTORIES
+        )
+        touched = population.select("cma_dguid").union(labour.select("cma_dguid"))
+        areas = materialize(touched.distinct())
+        stored = stored.join(areas, "cma_dguid", "left_semi")
+    return changes.upsert(AREA_YEAR_PANEL, changed_rows(stored, panel_of(state, areas)), HISTORIES)
 
 
 def refresh_outlook(warehouse: Warehouse) -> None:
@@ -94,7 +98,7 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.changes() as changes:
         concurrently(
             spark,
-            lambda: refresh_panel(warehouse),
+            lambda: _stage_panel(changes),
             lambda: LoadRun(changes, DATASETS).merge_histories(),
         )
     return decimals_to_doubles(refresh_panel(warehouse))

@@ -55,6 +55,32 @@ def reconciliation_view(outcomes: DataFrame) -> DataFrame:
     ).orderBy(F.desc("recorded_at"), "batch_id")
 
 
+def gather_acceptance(ledger: DataFrame, checks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per dataset and in total, what the published batches declared, loaded and passed."""
+    sums = {
+        "published_batches": "1",
+        "expected_rows": "expected_record_count",
+        "loaded_rows": "actual_record_count",
+        "conformed_rows": "valid_record_count",
+        "checks": "check_count",
+        "checks_passed": "passed_check_count",
+        "checks_failed": "failed_error_count",
+        "unchecked_batches": "int(check_count IS NULL)",
+        "reconciled_batches": "int(reconciles)",
+    }
+    published = (f"sum(IF(status = 'PUBLISHED', {v}, 0)) AS {name}" for name, v in sums.items())
+    datasets = (
+        ledger.join(quality_view(checks), "batch_id", "left")
+        .join(reconciliation_view(outcomes), "batch_id", "left")
+        .groupBy("table_id")
+        .agg(F.count("*").alias("batches"), *map(F.expr, published))
+    )
+    total = datasets.selectExpr("'ALL'", "NULL", *(f"sum({name})" for name in ("batches", *sums)))
+    reconciles = F.expr("published_batches > 0 AND published_batches = reconciled_batches")
+    levels = datasets.selectExpr("'DATASET' AS level", "*").union(total)
+    return levels.fillna(0).withColumn("reconciles", reconciles)
+
+
 def audit_published_counts(
     ledger: DataFrame, outcomes: DataFrame, *histories: DataFrame
 ) -> DataFrame:
@@ -146,3 +172,9 @@ def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sits in quarantine and why, and how long it has waited for a corrected delivery."""
     ledger = read_table(spark, data_dir, BATCH_LEDGER)
     return summarize_quarantine(ledger, read_pending(spark, data_dir))
+
+
+def acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for signing off the warehouse, per dataset and in total."""
+    inputs = (BATCH_LEDGER, QUALITY_LOG, OUTCOME_LOG)
+    return gather_acceptance(*(read_table(spark, data_dir, table) for table in inputs))

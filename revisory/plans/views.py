@@ -61,6 +61,7 @@ def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
         "quality_summary": health.quality_view(stored[tables.QUALITY_LOG]),
         "reconciliation": health.reconciliation_view(outcomes),
         "dataset_freshness": health.measure_freshness(ledger, pending),
+        "acceptance_report": health.gather_acceptance(ledger, stored[tables.QUALITY_LOG], outcomes),
         "quarantine_backlog": health.summarize_quarantine(ledger, pending),
     }
     for name, view in views.items():

@@ -1,6 +1,7 @@
 """The weekly job, from downloaded archives to the refreshed marts."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,27 @@ from revisory.tables import (
 )
 
 
+class DownloadsFailed(RuntimeError):
+    """Some downloads could not be landed. The others were, and all ``outcomes`` are logged."""
+
+    def __init__(self, outcomes: DataFrame, failures: dict[str, int]):
+        super().__init__("Downloads failed: " + ", ".join(f"{n} {e}" for e, n in failures.items()))
+        self.outcomes = outcomes
+
+
+@dataclass(frozen=True)
+class WeeklyReport:
+    """The outcome of each download, and the load run that followed."""
+
+    downloads: DataFrame
+    load: RunReport
+
+
+def count_failures(outcomes: DataFrame) -> dict[str, int]:
+    """How many downloads failed with each error."""
+    return dict(sorted(outcomes.dropna(subset="error").groupBy("error").count().collect()))
+
+
 def land_downloads(
     downloads: DataFrame,
     landing: Folder,
@@ -41,27 +63,47 @@ def land_downloads(
         return changes.append(DOWNLOAD_LOG, stamped)
 
 
+def run_acquisition(
+    downloads: DataFrame,
+    landing_root: str,
+    warehouse_root: str,
+    table_ids: Collection[str] | None = None,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """The scheduled landing job: land and log all that it can, then fail if any download did.
+
+    Raises ``UnknownTables`` before any write, or ``DownloadsFailed`` after the last.
+    """
+    spark = downloads.sparkSession
+    landing, warehouse = open_folder(spark, landing_root), Warehouse(spark, warehouse_root)
+    outcomes = land_downloads(downloads, landing, warehouse, table_ids, prefix)
+    if failures := count_failures(outcomes):
+        raise DownloadsFailed(outcomes, failures)
+    return outcomes
+
+
 def run_weekly(
     downloads: DataFrame,
     landing_root: str,
     warehouse_root: str,
     table_ids: Collection[str] | None = None,
     prefix: str = DEFAULT_PREFIX,
-) -> RunReport:
+) -> WeeklyReport:
     """Land the downloads, load whatever is ready, and publish the panel and the outlook.
 
     No stage hands anything to the next: each finds its work in the two folders. So the job can
-    be run again after a stop at any point, and a run without news changes no data.
+    be run again after a stop at any point, and a run without news changes no data. Failed
+    downloads hold up nothing else, and are in the report.
     """
     spark = downloads.sparkSession
     landing, warehouse = open_folder(spark, landing_root), Warehouse(spark, warehouse_root)
-    land_downloads(downloads, landing, warehouse, table_ids, prefix)
+    outcomes = land_downloads(downloads, landing, warehouse, table_ids, prefix)
     report = process_landing(warehouse, landing, prefix)
     refresh_panel(warehouse)
     refresh_outlook(warehouse)
     for mart in (AREA_YEAR_PANEL, REGIONAL_OUTLOOK):
         publish_view(warehouse.read(mart), mart.name)
-    return report
+    return WeeklyReport(outcomes, report)
 
 
 def archives_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

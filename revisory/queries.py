@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revisory.plans import weekly
 from revisory.plans.landing import acquire, audits, downloads, manifests
-from revisory.plans.load import breakdowns, conform, control, gates, ingest, processing
+from revisory.plans.load import breakdowns, conform, control, gates, ingest, lineage, processing
 from revisory.plans.marts import exports, outlook, panel, refresh, reports
 from revisory.plans.monitoring import consistency, health, profiles
 from revisory.plans.studies import areas, forecasts, regressions, revisions, trends
@@ -15,7 +15,7 @@ from revisory.streaming import replay
 
 _MODULES = (
     *(downloads, manifests, acquire, audits),
-    *(ingest, control, conform, gates, processing, breakdowns),
+    *(ingest, control, conform, gates, processing, breakdowns, lineage),
     *(panel, outlook, reports, exports, refresh, weekly),
     *(health, consistency, profiles),
     *(revisions, areas, trends, regressions, forecasts),

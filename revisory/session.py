@@ -69,7 +69,20 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="revisory-"))
         folder = context.getCheckpointDir()
-    return qualify(spark, folder)
+    folder = qualify(spark, folder)
+    if folder.startswith("file:") and not _is_local(spark):
+        require_mount(spark, folder)
+    return folder
+
+
+@lru_cache(maxsize=8)
+def require_mount(spark: SparkSession, folder: str) -> None:
+    """Raise unless what tasks write to a ``file:`` folder shows up here, as on a network mount."""
+    tasks = spark.sparkContext.defaultParallelism
+    probe = f"{folder}/revisory/probe-{uuid.uuid4().hex}"
+    spark.range(tasks, numPartitions=tasks).write.parquet(probe)
+    if len(spark.read.schema("id long").parquet(probe).inputFiles()) < tasks:
+        raise RuntimeError(f"{folder} is not shared: executors write to disks of their own there")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -97,12 +110,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, at_least: int = 0) -> DataFrame:
     """Deal out small rows that stand for much work, such as paths, which AQE would bunch up."""
     spark = df.sparkSession
     # One machine has all its cores from the start, so further tasks would only add overhead.
     tasks = spark.sparkContext.defaultParallelism if _is_local(spark) else task_count(spark)
-    return df.repartition(tasks, *keys)
+    return df.repartition(max(tasks, at_least), *keys)
 
 
 def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

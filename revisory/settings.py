@@ -25,6 +25,3 @@ CSV_BLOCK_BYTES = Setting("spark.revisory.csvBlockBytes", 32 * 1024 * 1024)
 
 # The most records in one file of a CSV extract.
 EXTRACT_FILE_ROWS = Setting("spark.revisory.extractFileRows", 1_000_000)
-
-# An upserted table is rewritten in one piece once it has this many folders of changes.
-COMPACT_AFTER = Setting("spark.revisory.compactAfter", 16)

@@ -1,4 +1,4 @@
-"""Reading ZIP archives. Members are streamed, so their size does not matter."""
+"""Reading ZIP archives, each given as its bytes or as the URI of a file of any size."""
 
 import hashlib
 import io
@@ -6,14 +6,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revisory.sources.csv_blocks import MALFORMED, records
-from revisory.sources.files import per_file
-from revisory.sources.folder import CHUNK_BYTES, Folder
+from revisory.sources.csv_blocks import count_records, line_blocks, records
+from revisory.sources.files import list_files, open_folder, per_file
+from revisory.sources.folder import Folder, chunks_of, open_uri
 
 # What the standard library raises for cut, corrupt, encrypted or exotic archives.
 _DAMAGED = (
@@ -28,6 +30,7 @@ _DAMAGED = (
     ValueError,
 )
 
+_FINGERPRINT = pa.struct({"sha256": pa.string(), "size_bytes": pa.int64()})
 _INSPECTION = pa.struct(
     {
         "error": pa.string(),
@@ -41,37 +44,89 @@ _INSPECTION = pa.struct(
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The files ``<path>/<table_id>/*.zip`` in the shape of the table ``source_archives``.
+    """Every file under ``<path>/<table_id>/``, of any name or size, as a download by ``path``.
 
-    A file counts as fetched, and so as released, when it was last modified.
+    A file counts as fetched, and so as released, when it was last modified. Where the true times
+    and URLs are known, give a table of downloads with those and the paths instead.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    return reader.load(path, pathGlobFilter="*.zip").selectExpr(
-        "xxhash64(path) AS download_id",
-        "element_at(split(path, '/'), -2) AS table_id",
-        "path AS source_url",
-        "string(NULL) AS source_last_modified",
-        "modificationTime AS fetched_at",
-        "content",
+    inbox = open_folder(spark, path)
+    uri = F.concat(F.lit(f"{inbox.uri}/"), "path")
+    return list_files(spark, inbox).select(
+        F.xxhash64(uri).alias("download_id"),
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("table_id"),
+        uri.alias("source_url"),
+        F.lit(None).cast("string").alias("source_last_modified"),
+        F.col("written_at").alias("fetched_at"),
+        uri.alias("path"),
     )
 
 
-def inspect_archive(content: Column | str, parse: bool = True) -> Column:
+def fingerprint_file(uri: Column | str) -> Column:
+    """A struct of the file's ``size_bytes`` and, unless it is empty, ``sha256``; null if absent."""
+
+    def measure(name: str) -> dict | None:
+        try:
+            with open_uri(name) as file:
+                digest, size = hashlib.file_digest(file, "sha256").hexdigest(), file.tell()
+        except FileNotFoundError:
+            return None
+        return {"sha256": digest if size else None, "size_bytes": size}
+
+    return per_file(measure, _FINGERPRINT, uri)
+
+
+def spool_archive(spool: Folder, landing: Folder, content: Column, sha256: str, marker: str) -> Column:
+    """Store the bytes where they are read and give their URI, unless ``marker`` has landed."""
+
+    def store(data: bytes, digest: str, marker_path: str) -> str | None:
+        if landing.size(marker_path) is not None:
+            return None
+        spool.write_once(name := f"{digest[:2]}/{digest}.zip", [data])
+        return f"{spool.uri}/{name}"
+
+    return per_file(store, pa.string(), content, sha256, marker)
+
+
+def inspect_archive(archive: Column | str, parse: bool = True) -> Column:
     """A struct that describes the archive's one data CSV, or names the ``error`` that it has.
 
     With ``parse`` it also has the CSV's ``header`` and ``record_count``, unless it is malformed.
+    The member is hashed and counted in one pass.
     """
-    return per_file(lambda data: _inspect(data, parse), _INSPECTION, content)
+    return per_file(lambda source: _inspect(source, parse), _INSPECTION, archive)
 
 
-def extract_data(folder: Folder, path: Column | str, content: Column | str) -> Column:
+def extract_data(folder: Folder, path: Column | str, archive: Column | str) -> Column:
     """Unpack the data CSV of an inspected archive to ``path``, unless that is null or exists."""
+    return per_file(
+        lambda name, source: folder.write_once(name, _data_chunks(source)), pa.bool_(), path, archive
+    )
+
+
+def store_release(folder: Folder, uri: Column, *columns: Column | str) -> Column:
+    """Write an inspected archive, its data CSV and then its manifest, keeping any that exist.
+
+    ``columns`` are the path and SHA-256 of the first two, and the manifest's path and bytes. Each
+    of the two is hashed as stored, whoever wrote it. If one differs, the rest is not written and
+    the result is false.
+    """
+
+    def store(source, archive_path, archive_hash, data_path, data_hash, manifest_path, manifest):
+        for path, expected, chunks in (
+            (archive_path, archive_hash, _archive_chunks(source)),
+            (data_path, data_hash, _data_chunks(source)),
+        ):
+            folder.write_once(path, _unchanged(chunks, expected, source))
+            if folder.sha256(path) != expected:
+                return False
+        folder.write_once(manifest_path, [manifest])
+        return True
 
-    def extract(target: str, data: bytes) -> bool:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            return folder.write_once(target, _chunks(archive, _data_members(archive)[0]))
+    return per_file(store, pa.bool_(), uri, *columns)
 
-    return per_file(extract, pa.bool_(), path, content)
+
+def _open(source: bytes | str) -> BinaryIO:
+    return io.BytesIO(source) if isinstance(source, bytes) else open_uri(source)
 
 
 def _data_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -79,39 +134,59 @@ def _data_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [info for info, name in names if name.endswith(".csv") and "metadata" not in name]
 
 
-def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
-    with archive.open(member) as stream:
-        while chunk := stream.read(CHUNK_BYTES):
-            yield chunk
-
-
-def _inspect(content: bytes, parse: bool) -> dict:
-    if not content:
-        return {"error": "EMPTY_DOWNLOAD"}
-    digest, size = hashlib.sha256(), 0
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        match _data_members(archive):
-            case []:
-                return {"error": "NO_DATA_CSV"}
-            case [member]:
-                for chunk in _chunks(archive, member):
-                    digest.update(chunk)
-                    size += len(chunk)
-            case _:
-                return {"error": "SEVERAL_DATA_CSVS"}
-    except _DAMAGED:
-        return {"error": "BAD_ZIP"}
-    if not size:
-        return {"error": "EMPTY_CSV"}
-    found = {"member": member.filename, "sha256": digest.hexdigest(), "size_bytes": size}
-    return found | _outline(archive, member) if parse else found
+def _archive_chunks(source: bytes | str) -> Iterator[bytes]:
+    with _open(source) as file:
+        yield from chunks_of(file)
 
 
-def _outline(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
-    with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
-        rows = records(text)
+def _data_chunks(source: bytes | str) -> Iterator[bytes]:
+    with _open(source) as file, zipfile.ZipFile(file) as archive:
+        yield from chunks_of(archive.open(_data_members(archive)[0]))
+
+
+def _hashed(chunks: Iterable[bytes], digest) -> Iterator[bytes]:
+    for chunk in chunks:
+        digest.update(chunk)
+        yield chunk
+
+
+def _unchanged(chunks: Iterable[bytes], expected: str, source: str) -> Iterator[bytes]:
+    """Fails the write, so that a file that was still growing never gets a content address."""
+    yield from _hashed(chunks, digest := hashlib.sha256())
+    if digest.hexdigest() != expected:
+        raise OSError(f"{source} has changed while it was being landed")
+
+
+def _inspect(source: bytes | str, parse: bool) -> dict:
+    with _open(source) as file:
+        if not file.read(1):
+            return {"error": "EMPTY_DOWNLOAD"}
         try:
-            return {"header": next(rows, []), "record_count": sum(1 for _ in rows)}
-        except MALFORMED:
-            return {}
+            archive = zipfile.ZipFile(file)
+            match _data_members(archive):
+                case []:
+                    return {"error": "NO_DATA_CSV"}
+                case [member]:
+                    return _describe(archive, member, parse)
+                case _:
+                    return {"error": "SEVERAL_DATA_CSVS"}
+        except _DAMAGED:
+            return {"error": "BAD_ZIP"}
+
+
+def _describe(archive: zipfile.ZipFile, member: zipfile.ZipInfo, parse: bool) -> dict:
+    digest, sizes = hashlib.sha256(), []
+
+    def measured(blocks: Iterable[bytes]) -> Iterator[bytes]:
+        for block in _hashed(blocks, digest):
+            sizes.append(len(block))
+            yield block if parse else b""
+
+    count, fault = count_records(measured(line_blocks(archive.open(member))))
+    if not sizes:
+        return {"error": "EMPTY_CSV"}
+    found = {"member": member.filename, "sha256": digest.hexdigest(), "size_bytes": sum(sizes)}
+    if fault or not parse:
+        return found
+    with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
+        return found | {"header": next(records(text), []), "record_count": max(count - 1, 0)}

@@ -1,4 +1,7 @@
-"""Parsing one block of a CSV file inside a task."""
+"""Parsing a CSV file block by block inside a task.
+
+``quoted`` is 1 for a block that starts inside a quoted field, and 0 otherwise.
+"""
 
 import codecs
 import csv
@@ -6,6 +9,8 @@ import io
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from itertools import chain, islice
+from statistics import mode
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,8 @@ MALFORMED = (csv.Error, UnicodeDecodeError)
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 _WELL_QUOTED = rf"\A(?:{_FIELD}(?:,|\r?\n))*{_FIELD}\z"
+_STREAMED_BLOCK_BYTES = 4 << 20
+_LINES_TO_CLOSE_A_QUOTE = 100
 
 
 def records(lines: Iterable[str]) -> Iterator[list[str]]:
@@ -26,11 +33,36 @@ def records(lines: Iterable[str]) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines, strict=True))
 
 
-class Block:
-    """The lines of a file that begin within ``size`` bytes from ``start``.
+def line_blocks(stream: BinaryIO, size: int = _STREAMED_BLOCK_BYTES) -> Iterator[bytes]:
+    """All bytes in blocks of whole lines, which end outside quotes where a few more lines do."""
+    while data := stream.read(size) + stream.readline():
+        parts, quotes = [data], data.count(b'"')
+        while quotes % 2 and len(parts) <= _LINES_TO_CLOSE_A_QUOTE and (line := stream.readline()):
+            parts.append(line)
+            quotes += line.count(b'"')
+        yield b"".join(parts)
+
 
-    In the methods, ``quoted`` is 1 if the block starts inside a quoted field, and 0 otherwise.
+def count_records(blocks: Iterable[bytes]) -> tuple[int, str | None]:
+    """The records of a whole file with its header, and its fault: BAD_UTF8 before UNCLOSED_QUOTE.
+
+    All blocks are consumed, also after a fault.
     """
+    count, quoted, fault = 0, 0, None
+    for number, data in enumerate(blocks):
+        if not _is_utf8(data):
+            fault = "BAD_UTF8"
+        elif fault:
+            continue
+        elif found := _tally(data if number else data.removeprefix(codecs.BOM_UTF8), quoted):
+            count, quoted = count + found["started"], found["ends_quoted"]
+        else:
+            fault = "UNCLOSED_QUOTE"
+    return count, fault or ("UNCLOSED_QUOTE" if quoted else None)
+
+
+class Block:
+    """The lines of a file that begin within ``size`` bytes from ``start``."""
 
     def __init__(self, folder: Folder, path: str, start: int, size: int):
         self._folder, self._path = folder, path
@@ -44,75 +76,109 @@ class Block:
 
     def tally(self, quoted: int) -> dict | None:
         """How many records start in the block and how it ends; None if it is malformed."""
-        if quoted and b'"' not in self._data and self._data.isascii():
-            return {"started": 0, "ends_quoted": 1}
-        if not quoted and (table := self._as_table()):
-            return {"started": table.num_rows, "ends_quoted": 0}
-        # The parser gets to this extra blank line only if it has found no fault before.
-        end_mark = iter(["\n"])
-        ended = ends_quoted = 0
-        try:
-            for _ in records(chain(self._lines(quoted), end_mark)):
-                ended += 1
-        except MALFORMED:
-            if next(end_mark, None):
-                return None
-            ends_quoted = 1
-        return {"started": ended - quoted + ends_quoted, "ends_quoted": ends_quoted}
+        return _tally(self._data, quoted)
 
     def read(
         self, schema: pa.Schema, quoted: int, first_number: int, started: int | None
     ) -> pa.Table:
         """The ``started`` records that begin in the block, or all of them if that is None."""
         width = len(schema) - 3
-        if not quoted and (table := self._as_table()):
-            counts, cells = np.full(table.num_rows, table.num_columns), table.columns[:width]
-            cells += [pa.nulls(table.num_rows, pa.string())] * (width - len(cells))
+        if not quoted and (parsed := _parse_by_arrow(self._data, width)):
+            counts, cells = parsed
         else:
             try:
                 with closing(self._later_lines()) as later:
-                    found = records(chain(self._lines(quoted), later if started else ()))
+                    found = records(chain(_lines(self._data, quoted), later if started else ()))
                     rows = list(islice(islice(found, quoted, None), started))
             except MALFORMED:
                 return pa.Table.from_pylist([{"path": self._path}], schema)
-            counts = [len(row) for row in rows]
-            cells = [[row[n] if n < len(row) else None for row in rows] for n in range(width)]
+            counts, cells = [len(row) for row in rows], _columns(rows, width)
         numbers = np.arange(first_number, first_number + len(counts))
         paths = pa.repeat(self._path, len(counts))
         return pa.table([paths, numbers, counts, *cells], schema=schema)
 
-    def _as_table(self) -> pa.Table | None:
-        """The usual block, of whole records that are equally wide, parsed by Arrow; else None.
-
-        Arrow is ten times as fast as the csv module but lenient, so the quoting is checked first.
-        """
-        data = self._data
-        if data.startswith(codecs.BOM_UTF8):
-            return None
-        if not compute.match_substring_regex(pa.scalar(data), _WELL_QUOTED).as_py():
-            return None
-        try:
-            names = [str(n) for n, _ in enumerate(next(records(self._lines(0)), [""]))]
-            return arrow_csv.read_csv(
-                pa.BufferReader(data),
-                arrow_csv.ReadOptions(
-                    column_names=names, use_threads=False, block_size=len(data) + 1
-                ),
-                arrow_csv.ParseOptions(newlines_in_values=True),
-                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-            )
-        except (pa.ArrowInvalid, *MALFORMED):
-            return None
-
     def _open(self, position: int) -> io.BufferedReader:
         file = io.BufferedReader(self._folder.open(self._path), 1 << 16)
         file.seek(position)
         return file
 
-    def _lines(self, quoted: int) -> Iterator[str]:
-        return chain('"' * quoted, io.TextIOWrapper(io.BytesIO(self._data), "utf-8", newline=""))
-
     def _later_lines(self) -> Iterator[str]:
         """The rest of the file, for a last record that runs on past the block."""
         with io.TextIOWrapper(self._open(self._end), "utf-8", newline="") as rest:
             yield from rest
+
+
+def _tally(data: bytes, quoted: int) -> dict | None:
+    if quoted and b'"' not in data and data.isascii():
+        return {"started": 0, "ends_quoted": 1}
+    if not quoted and (parsed := _parse_by_arrow(data, 1)):
+        return {"started": len(parsed[0]), "ends_quoted": 0}
+    # The parser gets to this extra blank line only if it has found no fault before.
+    end_mark = iter(["\n"])
+    ended = ends_quoted = 0
+    try:
+        for _ in records(chain(_lines(data, quoted), end_mark)):
+            ended += 1
+    except MALFORMED:
+        if next(end_mark, None):
+            return None
+        ends_quoted = 1
+    return {"started": ended - quoted + ends_quoted, "ends_quoted": ends_quoted}
+
+
+def _parse_by_arrow(data: bytes, width: int) -> tuple[np.ndarray, list] | None:
+    """The field counts and first ``width`` cells of whole, well-quoted records; else None.
+
+    Arrow is ten times as fast as the csv module but lenient, so the quoting is checked first.
+    It sets aside the records of unusual width, and only those go through the csv module.
+    """
+    if data.startswith(codecs.BOM_UTF8) or not _is_utf8(data):
+        return None
+    if not compute.match_substring_regex(pa.scalar(data), _WELL_QUOTED).as_py():
+        return None
+    usual = mode([len(row) for row in islice(records(_lines(data, 0)), 9)] or [1])
+    names = [str(number) for number in range(max(usual, width))]
+    uneven = {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        uneven[row.number - 1] = next(records(io.StringIO(row.text, newline="")))
+        return "skip"
+
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(data),
+            arrow_csv.ReadOptions(
+                column_names=names[:usual], use_threads=False, block_size=len(data) + 1
+            ),
+            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(names[:width], pa.string()),
+                include_columns=names[:width],
+                include_missing_columns=True,
+                check_utf8=False,
+            ),
+        )
+    except pa.ArrowInvalid:
+        return None
+    counts = np.full(table.num_rows + len(uneven), usual)
+    if uneven:
+        counts[list(uneven)] = [len(row) for row in uneven.values()]
+        others = pa.table(_columns(list(uneven.values()), width), schema=table.schema)
+        file_order = np.argsort(np.argsort(counts != usual, kind="stable"))
+        table = pa.concat_tables([table, others]).take(file_order)
+    return counts, table.columns
+
+
+def _columns(rows: list[list[str]], width: int) -> list[list[str | None]]:
+    return [[row[n] if n < len(row) else None for row in rows] for n in range(width)]
+
+
+def _lines(data: bytes, quoted: int) -> Iterator[str]:
+    return chain('"' * quoted, io.TextIOWrapper(io.BytesIO(data), "utf-8", newline=""))
+
+
+def _is_utf8(data: bytes) -> bool:
+    try:
+        return data.isascii() or bool(data.decode())
+    except UnicodeDecodeError:
+        return False

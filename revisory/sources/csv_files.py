@@ -7,20 +7,22 @@ it starts inside a quoted field, so a first pass counts its records both ways, a
 those counts settles which way is true, and a second pass reads the records.
 """
 
+import io
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from revisory.session import materialize, spread
 from revisory.settings import CSV_BLOCK_BYTES
-from revisory.sources.csv_blocks import Block
+from revisory.sources.csv_blocks import Block, count_records, line_blocks
 from revisory.sources.files import ROWS_PER_BATCH, per_file
 from revisory.sources.folder import Folder
 
 _PLACE = {"path": pa.string(), "number": pa.int64(), "field_count": pa.int64()}
+_BLOCKS_PER_TASK = 4
 _TALLY = pa.struct({"started": pa.int64(), "ends_quoted": pa.int32()})
 
 
@@ -45,17 +47,21 @@ def scan_csv(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataFr
                 held, rows = held[:1], 0
         yield from pa.concat_tables(held).combine_chunks().to_batches()
 
+    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+    tasks = (total or 0) // (_BLOCKS_PER_TASK * CSV_BLOCK_BYTES.default)
+
     def scan(blocks: DataFrame) -> DataFrame:
-        return spread(blocks, "path", "start").mapInArrow(read, from_arrow_schema(schema))
+        dealt = spread(blocks, "path", "start", at_least=tasks)
+        return dealt.mapInArrow(read, from_arrow_schema(schema))
 
     large = files.filter(F.col("size_bytes") > block_bytes)
     small = files.filter(F.col("size_bytes") <= block_bytes).selectExpr(
         "path", "0L AS start", "0 AS quoted", "0L AS first_number", "bigint(NULL) AS started"
     )
-    if large.isEmpty():
+    if (largest or 0) <= block_bytes:
         found = scan(small)
     else:
-        planned = materialize(_plan_blocks(large, folder, block_bytes))
+        planned = materialize(_plan_blocks(large, folder, block_bytes, tasks))
         found = scan(small.union(planned.filter("sound").select(small.columns))).unionByName(
             planned.filter("NOT sound AND start = 0").select("path"), allowMissingColumns=True
         )
@@ -63,7 +69,17 @@ def scan_csv(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataFr
     return found.filter("number IS DISTINCT FROM 0").selectExpr(*_PLACE, *cells)
 
 
-def _plan_blocks(files: DataFrame, folder: Folder, block_bytes: int) -> DataFrame:
+def csv_fault(folder: Folder, path: Column | str) -> Column:
+    """Why a scan refuses the file: BAD_UTF8 or UNCLOSED_QUOTE. Null if it does not."""
+
+    def diagnose(name: str) -> str | None:
+        with io.BufferedReader(folder.open(name)) as file:
+            return count_records(line_blocks(file))[1]
+
+    return per_file(diagnose, pa.string(), path)
+
+
+def _plan_blocks(files: DataFrame, folder: Folder, block_bytes: int, tasks: int) -> DataFrame:
     """One row per block: whether it starts inside quotes, and which records start in it."""
 
     def both_ways(path: str, start: int) -> list[dict | None]:
@@ -71,7 +87,7 @@ def _plan_blocks(files: DataFrame, folder: Folder, block_bytes: int) -> DataFram
         return [block.tally(quoted) for quoted in (0, 1)]
 
     blocks = files.selectExpr("path", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) start")
-    blocks = spread(blocks, "path", "start").withColumn(
+    blocks = spread(blocks, "path", "start", at_least=tasks).withColumn(
         "tally", per_file(both_ways, pa.list_(_TALLY), "path", "start")
     )
     # A block either ends in the same state however it starts, or keeps the state, or flips it.

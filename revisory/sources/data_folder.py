@@ -4,9 +4,11 @@ A data folder is only ever read. A job that changes state works on a copy in the
 which makes every such query a dry run of the real job.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from revisory.datasets import LABOUR, POPULATION
+from revisory.datasets import HISTORIES, LABOUR, POPULATION
 from revisory.session import scratch_path
 from revisory.sources.files import write_files
 from revisory.sources.folder import Folder
@@ -30,15 +32,28 @@ def read_histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     )
 
 
-def working_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse that starts from the given tables. All its other tables are empty."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.adopt({table: table_path(data_dir, table) for table in tables})
+class ThrowawayWarehouse(Warehouse):
+    """A dry run's warehouse, whose loads merge only the ``histories`` that will be looked at."""
+
+    def __init__(self, spark: SparkSession, histories: Collection[Table] = HISTORIES):
+        super().__init__(spark, scratch_path(spark, "warehouse"))
+        self._histories = histories
+
+    def keeps(self, history: Table) -> bool:
+        return history in self._histories
+
+
+def working_warehouse(
+    spark: SparkSession, data_dir: str, *tables: Table, histories: Collection[Table] = HISTORIES
+) -> Warehouse:
+    """A throwaway warehouse that starts from the given tables. All its other tables are empty."""
+    warehouse = ThrowawayWarehouse(spark, histories)
+    warehouse.adopt({table: [table_path(data_dir, table)] for table in tables})
     return warehouse
 
 
-def working_landing(spark: SparkSession, data_dir: str) -> Folder:
-    """A new landing folder that holds the files of ``landing_objects``."""
+def working_landing(spark: SparkSession, data_dir: str, files: Table = LANDING_OBJECTS) -> Folder:
+    """A new landing folder that holds the ``files`` of a table of paths and contents."""
     landing = Folder(scratch_path(spark, "landing"))
-    write_files(read_table(spark, data_dir, LANDING_OBJECTS), landing)
+    write_files(read_table(spark, data_dir, files), landing)
     return landing

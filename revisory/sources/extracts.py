@@ -1,6 +1,7 @@
 """Ordered CSV extracts for dashboards, with a register of their files."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PART_FILE = re.compile(r"/part-(?P<task>\d+)-[^/]*c(?P<file>\d+)\.csv$")
 _REGISTER = "extract string, file string, row_count bigint, key string, sha256 string"
 
 
@@ -51,6 +53,7 @@ class Extract:
         ordered.write.options(**_DIALECT, maxRecordsPerFile=EXTRACT_FILE_ROWS.of(spark)).csv(
             extract.path
         )
+        extract._order_names()
         one_per_file = sorted(extract._measure().collect())
         lines = (json.dumps(file.asDict()).encode() + b"\n" for file in one_per_file)
         folder.write_once(extract._register_file, lines)
@@ -94,6 +97,15 @@ class Extract:
         if repeated:
             raise ValueError(f"Extract {self.name} repeats a key: {repeated.asDict()}")
 
+    def _order_names(self) -> None:
+        """Widen the counters in the names just written, if they have outgrown Spark's padding."""
+        paths = sorted(entry.path for entry in self.folder.entries(self.name))
+        parts = [match for path in paths if (match := _PART_FILE.search(path))]
+        counters = [(int(part["task"]), int(part["file"])) for part in parts]
+        if counters != sorted(counters):
+            for part, (task, file) in zip(parts, counters):
+                self.folder.move(part.string, f"{self.name}/part-{task:010d}-{file:010d}.csv")
+
     def _measure(self) -> DataFrame:
         file = F.col("_metadata.file_name").alias("file")
         stored = self.spark.read.format("binaryFile").load(self.path)

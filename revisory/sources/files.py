@@ -6,6 +6,7 @@ in one process, and their writers choose the file names.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 
 import pyarrow as pa
@@ -28,6 +29,26 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
     return Folder(qualify(spark, path))
 
 
+@contextmanager
+def sole_writer(spark: SparkSession, folder: Folder) -> Iterator[None]:
+    """Keep other jobs out of a folder whose store cannot settle a race for a single file.
+
+    The lock is a file that Hadoop's client creates only if it is absent. A job that is killed
+    leaves it behind, for an operator to remove.
+    """
+    if folder.is_mounted:
+        yield
+        return
+    lock = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.uri}/_WRITER.lock")
+    system = lock.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.createNewFile(lock):
+        raise FileExistsError(f"Another job is writing here. If it has died, remove {lock}")
+    try:
+        yield
+    finally:
+        system.delete(lock, False)
+
+
 def per_file(action: Callable, returns: pa.DataType, *arguments: Column | str) -> Column:
     """A column that calls ``action`` once per row, or is null where the first argument is."""
 
@@ -98,24 +119,38 @@ def top_entries(folder: Folder) -> list[Entry]:
     ]
 
 
-def _open_folders(entries: DataFrame, folder: Folder, recursive: bool) -> DataFrame:
+def outline_below(folder: Folder, entry: Entry) -> Iterator[Entry]:
+    """The files at and below ``entry``, one by one, but folders like ``batch_id=7`` unopened."""
+    if entry.is_file or "=" in entry.path.rpartition("/")[2]:
+        yield entry
+    else:
+        for child in folder.children(entry.path):
+            yield from outline_below(folder, child)
+
+
+def _open_folders(entries: DataFrame, look: Callable[[str], Iterable[Entry]]) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
             folders = batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()
-            inside = (entry for path in folders for entry in folder.entries(path, recursive))
+            inside = (entry for path in folders for entry in look(path))
             yield from (found.cast(batch.schema) for found in entry_batches(inside))
 
     return entries.mapInArrow(expand, from_arrow_schema(ENTRY))
 
 
+def outline(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The batch folders, at any depth and unopened, and the files outside them."""
+    top = spark.createDataFrame(pa.Table.from_batches(entry_batches(top_entries(folder)), ENTRY))
+    return _open_folders(top, lambda path: outline_below(folder, Entry(path)))
+
+
 def files_below(entries: DataFrame, folder: Folder) -> DataFrame:
-    """All files among and below ``entries``, listed in parallel. Works on streams too."""
-    found = _open_folders(spread(entries, "path"), folder, recursive=True)
+    """All files among and below ``entries``, whose folders are dealt over the cluster."""
+    found = _open_folders(spread(entries, "path"), lambda path: folder.entries(path, True))
     return found.filter("size_bytes IS NOT NULL")
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``(path, size_bytes, written_at)`` of every file, listed by the executors."""
-    top = spark.createDataFrame(pa.Table.from_batches(entry_batches(top_entries(folder)), ENTRY))
-    return files_below(_open_folders(top, folder, recursive=False), folder)
+    return files_below(outline(spark, folder), folder)

@@ -1,17 +1,20 @@
 """A folder of write-once files on any file system that PyArrow can open."""
 
+import fcntl
 import hashlib
+import io
 import os
 import posixpath
 import uuid
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
+_DRAFT = ".draft-"
 
 
 class Entry(NamedTuple):
@@ -26,6 +29,25 @@ class Entry(NamedTuple):
         return self.size_bytes is not None
 
 
+def chunks_of(file: BinaryIO) -> Iterator[bytes]:
+    while chunk := file.read(CHUNK_BYTES):
+        yield chunk
+
+
+class _SeekableFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = 0) -> int:
+        """Raise OSError for a place before the start, as readers such as ``zipfile`` expect."""
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+
+def open_uri(uri: str) -> BinaryIO:
+    parent, _, name = uri.rpartition("/")
+    return _SeekableFile(Folder(parent).open(name))
+
+
 class Folder:
     """Cheap to send to tasks. All paths given to it or returned by it are relative to ``uri``."""
 
@@ -34,13 +56,18 @@ class Folder:
         self._connection = None
 
     def __getstate__(self) -> dict:
-        return {"uri": self.uri, "_connection": None}
+        return vars(self) | {"_connection": None}
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is a POSIX file system, and not HDFS or an object store."""
+        return urlsplit(self.uri).scheme in ("", "file")
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError(f"{path!r} does not lie inside {self.uri}")
         if self._connection is None:
-            if urlsplit(self.uri).scheme in ("", "file"):
+            if self.is_mounted:
                 local = os.path.abspath(self.uri.removeprefix("file:").removeprefix("//"))
                 self._connection = fs.LocalFileSystem(), local
             else:
@@ -69,7 +96,7 @@ class Folder:
             return None
         digest = hashlib.sha256()
         with self.open(path) as file:
-            while chunk := file.read(CHUNK_BYTES):
+            for chunk in chunks_of(file):
                 digest.update(chunk)
         return digest.hexdigest()
 
@@ -84,31 +111,53 @@ class Folder:
             for name, info in found
         ]
 
+    def children(self, path: str) -> Iterator[Entry]:
+        """The entries directly under ``path``. A mounted folder is read as they are consumed."""
+        if not self.is_mounted:
+            yield from self.entries(path)
+            return
+        with os.scandir(self._locate(path)[1]) as found:
+            for item in found:
+                name = posixpath.join(path, item.name)
+                if item.is_dir():
+                    yield Entry(name)
+                elif not item.name.startswith(_DRAFT):
+                    yield Entry(name, item.stat().st_size, item.stat().st_mtime_ns // 1000)
+
+    def create(self, path: str) -> None:
+        system, target = self._locate(path)
+        system.create_dir(target)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Rename a file, in place of any that has the new name."""
+        system, source = self._locate(path)
+        system.move(source, self._locate(new_path)[1])
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file, without ever showing part of it."""
+        draft = posixpath.join(posixpath.dirname(path), f"{_DRAFT}{uuid.uuid4().hex}")
+        self.write_once(draft, [content])
+        self.move(draft, path)
+
     def write_once(self, path: str, chunks: Iterable[bytes]) -> bool:
         """Create the file unless it exists, and say whether this call did.
 
         The bytes go to a hidden draft first, so a task that dies leaves no partial file under
-        the real name. A hard link then gives the file its name, or fails if a rival was first.
-        Stores without links get a last look and a move instead.
+        the real name. In a mounted folder, exactly one of any rivals then gets the name. Other
+        stores cannot promise that through PyArrow, so jobs take turns there: see ``sole_writer``.
         """
         if self.size(path) is not None:
             return False
         system, target = self._locate(path)
         parent = posixpath.dirname(target)
-        draft = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
+        draft = posixpath.join(parent, f"{_DRAFT}{uuid.uuid4().hex}")
         system.create_dir(parent)
         try:
             with system.open_output_stream(draft, compression=None) as file:
                 for chunk in chunks:
                     file.write(chunk)
-            if isinstance(system, fs.LocalFileSystem):
-                try:
-                    os.link(draft, target)
-                    return True
-                except FileExistsError:
-                    return False
-                except PermissionError:
-                    pass
+            if self.is_mounted:
+                return _claim_name(draft, target)
             if self.size(path) is not None:
                 return False
             system.move(draft, target)
@@ -116,3 +165,22 @@ class Folder:
         finally:
             if system.get_file_info(draft).is_file:
                 system.delete_file(draft)
+
+
+def _claim_name(draft: str, target: str) -> bool:
+    """A hard link fails if a rival was first. Without links, rivals queue for a folder lock."""
+    try:
+        os.link(draft, target)
+        return True
+    except FileExistsError:
+        return False
+    except OSError:
+        parent = os.open(posixpath.dirname(target), os.O_RDONLY)
+    try:
+        fcntl.flock(parent, fcntl.LOCK_EX)
+        if os.path.lexists(target):
+            return False
+        os.rename(draft, target)
+        return True
+    finally:
+        os.close(parent)

@@ -9,8 +9,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from revisory.sources.files import ENTRY, entry_batches, files_below, top_entries
-from revisory.sources.folder import Entry, Folder
+from revisory.sources.files import ENTRY, entry_batches, outline_below, top_entries
+from revisory.sources.folder import Folder
 
 
 class _Scans(DataSourceStreamReader):
@@ -24,11 +24,11 @@ class _Scans(DataSourceStreamReader):
         return {"scanned_at": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(entry) for entry in top_entries(self.folder) or [Entry("")]]
+        return [InputPartition(entry) for entry in top_entries(self.folder) or [None]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         entry = partition.value
-        return entry_batches([entry] if entry.is_file else self.folder.entries(entry.path))
+        return entry_batches(outline_below(self.folder, entry) if entry else ())
 
 
 class _FolderScan(DataSource):
@@ -43,12 +43,11 @@ class _FolderScan(DataSource):
         return _Scans(Folder(self.options["uri"]))
 
 
-def watch_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """A stream whose every increment lists all files then in the folder.
+def watch_outline(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A stream whose every increment is the folder's ``outline`` at that moment.
 
     Modification times cannot tell what is new, since a file may turn up long after it was
     written. The consumer joins the listing against its own table of the files it has seen.
     """
     spark.dataSource.register(_FolderScan)
-    entries = spark.readStream.format(_FolderScan.name()).option("uri", folder.uri).load()
-    return files_below(entries, folder)
+    return spark.readStream.format(_FolderScan.name()).option("uri", folder.uri).load()

@@ -1,141 +1,157 @@
-"""Plain Parquet tables whose changes become visible together or not at all.
+"""Plain Parquet tables with one writer, whose changes become visible together or not at all.
 
-A job writes only new and changed rows, to ``<root>/<table>/<run_id>/``. Nobody reads those
-folders until the job's last step, which is to create one small file in ``<root>/published/``
-that lists the folders of every table. A job that fails therefore leaves nothing to undo, and
-no file is ever overwritten or deleted.
+A job writes to folders of its own, ``<root>/<table>/run=<run_id>/``. Nobody reads them until its
+last step, which replaces ``<root>/published.json``: the one record of which folders make up each
+table. A job that fails therefore leaves nothing to undo. An appended table is all its published
+folders, and any other table is the last one.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisory.session import qualify
-from revisory.settings import COMPACT_AFTER
+from revisory.session import materialize, qualify
 from revisory.sources.files import open_folder
 from revisory.tables import Table
 
-# Upserted rows carry the table version that wrote them. Adopted rows count as version 1.
-_VERSION = "table_version"
+_RECORD, _NEXT_RECORD = "published.json", "published.next.json"
+_RUN = "/run="
 _NEVER_WRITTEN = {"version": 0, "folders": []}
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job upserted the same table first. Nothing of this job was published."""
+    """Another job has published since this one began. Nothing of this job was published."""
 
 
 class Vetoed(RuntimeError):
     """An audit has refused a job's staged changes. Nothing of the job was published."""
 
 
+@dataclass(frozen=True)
+class Run:
+    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+
 class Snapshot:
     """All tables as they stood at one moment."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, dict]):
+    def __init__(self, spark: SparkSession, record: Mapping[str, dict]):
         self.spark = spark
-        self._tables = tables
+        self.record = record
+
+    def folders(self, table: Table) -> list[str]:
+        return self.record.get(table.name, _NEVER_WRITTEN)["folders"]
 
-    def entry(self, table: Table) -> dict:
-        return self._tables.get(table.name, _NEVER_WRITTEN)
+    def runs(self, table: Table) -> set[str]:
+        """The runs that wrote the table's folders. An adopted folder has none."""
+        return {folder.rpartition(_RUN)[2] for folder in self.folders(table) if _RUN in folder}
 
     def version(self, table: Table) -> int:
         """How many times the table has been written."""
-        return self.entry(table)["version"]
+        return self.record.get(table.name, _NEVER_WRITTEN)["version"]
 
     def built_from(self, table: Table) -> dict[str, int]:
         """For a derived table, the version of each source table that it reflects."""
-        return self.entry(table).get("built_from", {})
+        return self.record.get(table.name, {}).get("built_from", {})
 
     def is_fresh(self, table: Table, sources: Collection[Table]) -> bool:
         """Whether a derived table reflects the present version of all its sources."""
         return self.built_from(table) == {source.name: self.version(source) for source in sources}
 
-    def read(self, table: Table) -> DataFrame:
-        folders = self.entry(table)["folders"]
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders).drop(_VERSION)
-        # A key has at most one row per folder, and compaction keeps the folders few.
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION))
-        upserts = self._scan(table, folders[1:])
-        newest = upserts.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        untouched = self._scan(table, folders[:1]).join(upserts, list(table.key), "left_anti")
-        return untouched.unionByName(newest.drop("_age")).selectExpr(*table.stored_types)
-
-    def read_base(self, table: Table) -> DataFrame:
-        """An upserted table as it was adopted, first written or last compacted."""
-        return self._scan(table, self.entry(table)["folders"][:1]).drop(_VERSION)
-
-    def read_without(self, table: Table, run_ids: Collection[str]) -> DataFrame:
-        """An appended table, leaving unread what the given runs added."""
-        folders = self.entry(table)["folders"]
-        kept = [folder for folder in folders if folder.rpartition("/")[2] not in run_ids]
-        return self._scan(table, kept).drop(_VERSION)
-
-    def written_since(self, table: Table, version: int) -> DataFrame:
-        """The rows of an upserted table that were written after it had the given version."""
-        entry = self.entry(table)
-        newer = entry["version"] - version
-        rows = self._scan(table, entry["folders"][-newer:] if newer > 0 else [])
-        return rows.filter(f"coalesce({_VERSION}, 1) > {version}").drop(_VERSION)
+    def read(self, table: Table, skip: Collection[str] = ()) -> DataFrame:
+        """The table, leaving unread the folders of the runs in ``skip``.
+
+        A history is the closed versions of all its folders and the current ones of the last.
+        """
+        folders = [each for each in self.folders(table) if each.rpartition(_RUN)[2] not in skip]
+        if not table.is_history or len(folders) < 2:
+            return self._scan(table, folders)
+        # With a constant flag, a query for current rows drops the closed side from its plan.
+        closed = self._scan(table, folders).filter("NOT is_current")
+        current = self._scan(table, folders[-1:]).filter("is_current")
+        return current.union(closed.withColumn("is_current", F.lit(False)))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, {_VERSION} int")
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        def base_of(folder: str) -> str:
+            return folder.rpartition(_RUN)[0] if table.partition else ""
+
+        def scan(base: str, paths: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(table.schema)
+            rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
+            return rows.selectExpr(*table.stored_types)
+
+        if not folders:
+            return scan("", []).limit(0)
+        return reduce(DataFrame.union, (scan(b, list(paths)) for b, paths in groupby(folders, base_of)))
 
 
 class Changes:
-    """What one job writes. ``before`` is the state it started from, without its own writes."""
+    """What one job writes. ``before`` is the state it started from, without its own writes.
+
+    Every write returns its rows as stored, with any columns that they have beyond the table's.
+    """
 
-    def __init__(self, root: str, before: Snapshot):
+    def __init__(self, root: str, before: Snapshot, run: Run):
         self.spark = before.spark
         self.before = before
-        self.run_id = str(uuid.uuid4())
-        self.started_at = datetime.now(UTC)
+        self.run_id, self.started_at = run.run_id, run.started_at
         self.staged: dict[Table, dict] = {}
-        self.appended: set[Table] = set()
         self._root = root
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without a key. Like the other writes, returns them as stored."""
-        if table.key:
+        """Add rows to a log. To a history, add the newly closed versions and all current ones."""
+        if table.key and not table.is_history:
             raise ValueError(f"{table.name} has a key; upsert into it")
-        self.appended.add(table)
-        return self._stage(table, rows, keep=[])
+        return self._stage(table, rows, self.before.folders(table))
+
+    def replace(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
+        """Make ``rows`` the whole table. ``sources`` are the tables they were derived from."""
+        return self._stage(table, rows, [], sources)
 
     def upsert(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
-        """Insert or replace rows by key. ``sources`` are the tables they were derived from."""
+        """Write the table anew with ``rows`` in place of those of the same key.
+
+        The stored rows are copied without a shuffle while the new ones are few enough for Spark
+        to broadcast.
+        """
         if not table.key:
             raise ValueError(f"{table.name} has no key; append to it")
-        folders = self.before.entry(table)["folders"]
-        if len(folders) > COMPACT_AFTER.of(self.spark):
-            folders = [f"{self._root}/{table.name}/{self.run_id}-compacted"]
-            whole = self.before.read(table).withColumn(_VERSION, F.lit(self.before.version(table)))
-            whole.write.parquet(folders[0])
-        return self._stage(table, rows, folders, sources)
-
-    def replace(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the table."""
-        return self._stage(table, rows, [], sources)
+        if not self.before.version(table):
+            return self.replace(table, rows, sources)
+        rows = materialize(_as_stored(table, rows), self.spark)
+        kept = self.before.read(table).join(rows, list(table.key), "left_anti")
+        self.replace(table, kept.unionByName(rows.selectExpr(*table.stored_types)), sources)
+        return rows
 
     def _stage(
         self, table: Table, rows: DataFrame, keep: list[str], sources: Collection[Table] = ()
     ) -> DataFrame:
-        folder = f"{self._root}/{table.name}/{self.run_id}"
-        version = self.before.version(table) + 1
-        extras = [name for name in rows.columns if name not in table.stored_types]
-        rows = rows.selectExpr(*extras, *table.casts)
-        (rows.withColumn(_VERSION, F.lit(version)) if table.key else rows).write.parquet(folder)
+        folder = f"{self._root}/{table.name}{_RUN}{self.run_id}"
+        rows = _as_stored(table, rows)
+        if table.clustered_by:
+            rows = rows.sortWithinPartitions(table.partition, *table.clustered_by)
+        rows.write.parquet(folder, partitionBy=table.partition)
         self.staged[table] = {
-            "version": version,
+            "version": self.before.version(table) + 1,
             "folders": [*keep, folder],
             "built_from": {source.name: self.before.version(source) for source in sources},
         }
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        return stored.selectExpr(*rows.columns) if table.partition else stored
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    extras = [name for name in rows.columns if name not in table.stored_types]
+    return rows.selectExpr(*extras, *table.casts)
 
 
 def veto(changes: Changes) -> None:
@@ -160,79 +176,56 @@ class Warehouse:
         self.audit = audit
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._latest()[1])
+        # HDFS replaces a file in two steps, between which only the next record exists.
+        record = self.folder.read(_RECORD) or self.folder.read(_NEXT_RECORD) or b"{}"
+        return Snapshot(self.spark, json.loads(record))
 
     def read(self, table: Table) -> DataFrame:
         """The table as published now, without bookkeeping columns."""
-        return self.snapshot().read(table).selectExpr(*table.columns)
+        return self.snapshot().read(table).drop(*table.bookkeeping)
 
-    def begin(self) -> Changes:
-        return Changes(self.root, self.snapshot())
+    def keeps(self, history: Table) -> bool:
+        """Whether load runs merge into this history. Only a throwaway warehouse leaves any out."""
+        return True
+
+    def begin(self, run: Run | None = None) -> Changes:
+        return Changes(self.root, self.snapshot(), run or Run())
 
     def publish(self, changes: Changes) -> None:
         """Make all staged writes visible at once, unless the audit objects."""
         if changes.staged:
             if self.audit:
                 self.audit(changes)
-            self._record(changes)
+            self._record(changes.before, changes.staged)
 
     @contextmanager
-    def changes(self) -> Iterator[Changes]:
+    def changes(self, run: Run | None = None) -> Iterator[Changes]:
         """Stage writes in the block. They are published if it ends without an error."""
-        changes = self.begin()
+        changes = self.begin(run)
         yield changes
         self.publish(changes)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log right away, whatever becomes of the job that writes them."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a log right away, without an audit."""
         changes = self.begin()
-        changes.append(table, rows)
-        self._record(changes)
-
-    def adopt(self, paths: Mapping[Table, str]) -> None:
-        """Start the warehouse from existing Parquet data, without copying it."""
-        folders = {table.name: qualify(self.spark, path) for table, path in paths.items()}
-        self._start({name: {"version": 1, "folders": [path]} for name, path in folders.items()})
-
-    def fork(self, root: str, tables: Collection[Table]) -> "Warehouse":
-        """A new warehouse that starts from some of this one's tables, without copying them."""
-        state, forked = self.snapshot(), Warehouse(self.spark, root)
-        forked._start({table.name: state.entry(table) for table in tables})
-        return forked
-
-    def publications(self) -> DataFrame:
-        """A stream with one row per publication: the folders ``written`` by it, by table."""
-        reader = self.spark.readStream.schema("number bigint, written map<string, array<string>>")
-        return reader.json(f"{self.root}/published", multiLine=True)
-
-    def _start(self, tables: Mapping[str, dict]) -> None:
-        written = {name: entry["folders"] for name, entry in tables.items()}
-        if not self._write_record(1, tables, written):
+        stored = changes.append(table, rows)
+        self._record(changes.before, changes.staged)
+        return stored
+
+    def adopt(self, paths: Mapping[Table, Sequence[str]]) -> None:
+        """Start the warehouse from existing Parquet files or folders, without copying them."""
+        before = self.snapshot()
+        if before.record:
             raise ValueError(f"The warehouse at {self.root} has content already")
-
-    def _write_record(self, number: int, tables: Mapping[str, dict], written: dict) -> bool:
-        record = json.dumps({"number": number, "written": written, "tables": tables}, indent=1)
-        return self.folder.write_once(f"published/{number:012d}.json", [record.encode()])
-
-    def _latest(self) -> tuple[int, dict]:
-        names = [e.path for e in self.folder.entries("published") if e.path.endswith(".json")]
-        if not names:
-            return 0, {}
-        record = json.loads(self.folder.read(max(names)))
-        return record["number"], record["tables"]
-
-    def _record(self, changes: Changes) -> None:
-        """Of two jobs that want the next record, one wins. The other builds on the winner's."""
-        written = {table.name: entry["folders"][-1:] for table, entry in changes.staged.items()}
-        while True:
-            number, tables = self._latest()
-            for table, entry in changes.staged.items():
-                stored = tables.get(table.name, _NEVER_WRITTEN)
-                version = stored["version"] + 1
-                if table in changes.appended:
-                    entry = {"version": version, "folders": stored["folders"] + entry["folders"]}
-                elif entry["version"] != version:
-                    raise ConcurrentChangeError(f"Another job has changed {table.name}")
-                tables[table.name] = entry
-            if self._write_record(number + 1, tables, written):
-                return
+        entries = {
+            table: {"version": 1, "folders": [qualify(self.spark, path) for path in folders]}
+            for table, folders in paths.items()
+        }
+        self._record(before, entries)
+
+    def _record(self, before: Snapshot, entries: Mapping[Table, dict]) -> None:
+        if self.snapshot().record != before.record:
+            raise ConcurrentChangeError(f"Another job has published to {self.root} meanwhile")
+        record = {**before.record, **{table.name: entry for table, entry in entries.items()}}
+        self.folder.write(_NEXT_RECORD, json.dumps(record, indent=1).encode())
+        self.folder.move(_NEXT_RECORD, _RECORD)

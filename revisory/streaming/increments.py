@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revisory.sources.warehouse import Warehouse
@@ -14,6 +15,26 @@ def read_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.schema).parquet(path)
 
 
+def stream_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """An appended table as a file stream, for catching up with it between loads.
+
+    The folders that failed runs have left are passed over. So would those of a run that is still
+    writing, which is why the stream must have the warehouse to itself.
+    """
+    if table.key:
+        raise ValueError(f"{table.name} is rewritten, so its rows do not form a feed")
+    spark, state, own = warehouse.spark, warehouse.snapshot(), f"{warehouse.root}/{table.name}"
+    warehouse.folder.create(table.name)
+    written = spark.readStream.schema(f"{table.schema}, run string").parquet(own)
+    rows = written.filter(F.col("run").isin(*state.runs(table))).drop("run")
+    for folder in state.folders(table):
+        parent, _, name = folder.rpartition("/")
+        if parent != own:
+            # As a pattern, an adopted path may be a single file too.
+            rows = rows.unionByName(read_feed(spark, f"{parent}/{{{name}}}", table))
+    return rows
+
+
 def follow(
     stream: DataFrame,
     handle: Callable[[DataFrame], None],

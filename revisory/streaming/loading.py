@@ -1,22 +1,21 @@
 """Loading batches as they are signalled."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revisory.datasets import DATASETS, Dataset
+from revisory.datasets import DATASETS
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.times import utc_week
 from revisory.plans.load.control import find_pending
-from revisory.plans.load.ingest import ingest_markers, load_raw, only_markers
+from revisory.plans.load.ingest import ingest_markers, load_raw
 from revisory.plans.load.raw_table import store_digest
 from revisory.plans.load.run import process_batches
 from revisory.session import materialize
 from revisory.sources.folder import Folder
-from revisory.sources.folder_stream import watch_files
+from revisory.sources.folder_stream import watch_outline
 from revisory.sources.warehouse import Warehouse
 from revisory.streaming.increments import follow
 from revisory.tables import BATCH_CONTROL, BATCH_LEDGER, SOURCE_ROWS
@@ -28,6 +27,7 @@ def watch_landing(
     process: bool = False,
     prefix: str = DEFAULT_PREFIX,
     every: str | None = None,
+    decompress: bool = False,
 ) -> StreamingQuery:
     """Append each new ready marker to the control table, exactly once.
 
@@ -35,15 +35,14 @@ def watch_landing(
     whenever batches are pending.
     """
 
-    def ingest(markers: DataFrame) -> None:
-        ingest_markers(warehouse, landing, markers)
+    def ingest(entries: DataFrame) -> None:
+        ingest_markers(warehouse, landing, entries, decompress)
         state = warehouse.snapshot()
         if process and find_pending(state.read(BATCH_CONTROL), state.read(BATCH_LEDGER)).head():
-            load_raw(warehouse, landing, prefix)
+            load_raw(warehouse, landing, prefix, decompress)
             process_batches(warehouse, prefix=prefix)
 
-    markers = only_markers(watch_files(warehouse.spark, landing))
-    return follow(markers, ingest, warehouse, "markers", every)
+    return follow(watch_outline(warehouse.spark, landing), ingest, warehouse, "markers", every)
 
 
 def by_week(deliveries: DataFrame) -> dict[date, DataFrame]:
@@ -56,7 +55,6 @@ def by_week(deliveries: DataFrame) -> dict[date, DataFrame]:
 def process_deliveries(
     control: DataFrame,
     warehouse: Warehouse,
-    datasets: Sequence[Dataset] = DATASETS,
     prefix: str = DEFAULT_PREFIX,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -71,7 +69,7 @@ def process_deliveries(
         for deliveries in by_week(materialize(increment, warehouse.spark)).values():
             # Raw rows that came in one piece have no loads that a run could leave unread.
             if warehouse.snapshot().version(SOURCE_ROWS) == 1:
-                store_digest(warehouse, datasets)
-            process_batches(warehouse, deliveries, datasets, prefix)
+                store_digest(warehouse, [d for d in DATASETS if warehouse.keeps(d.history)])
+            process_batches(warehouse, deliveries, prefix)
 
     return follow(control, process, warehouse, "load", every)

@@ -123,7 +123,7 @@ def _load_weekly(
     """One run per week of deliveries. In a ``drill``, the first run to write versions fails."""
     histories = [dataset.history for dataset in datasets]
     warehouse = working_warehouse(
-        spark, data_dir, DATASET_CATALOG, SOURCE_ROWS, BATCH_LEDGER, *histories
+        spark, data_dir, DATASET_CATALOG, SOURCE_ROWS, BATCH_LEDGER, *histories, histories=histories
     )
 
     def audit(changes: Changes) -> None:
@@ -134,7 +134,7 @@ def _load_weekly(
     feed = Feed(spark, BATCH_CONTROL)
     for deliveries in by_week(read_table(spark, data_dir, BATCH_CONTROL)).values():
         control = feed.append(deliveries)
-        while _was_vetoed(process_deliveries(control, warehouse, datasets)):
+        while _was_vetoed(process_deliveries(control, warehouse)):
             drill = False
     return warehouse
 

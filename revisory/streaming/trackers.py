@@ -20,9 +20,8 @@ from revisory.plans.load.control import (
     latest_deliveries,
 )
 from revisory.session import materialize
-from revisory.sources.table_stream import stream_table
 from revisory.sources.warehouse import Warehouse
-from revisory.streaming.increments import follow, keep_table
+from revisory.streaming.increments import follow, keep_table, stream_table
 from revisory.tables import (
     BATCH_CONTROL,
     BATCH_LEDGER,
@@ -57,24 +56,28 @@ def track_deliveries(
     def upsert(increment: DataFrame) -> None:
         with warehouse.changes() as changes:
             changed = changes.upsert(DELIVERY_MESSAGES, increment)
-            stored = changes.before.read(DELIVERY_MESSAGES)
-            register = (
-                stored.join(changed, list(DELIVERY_MESSAGES.key), "left_anti")
-                .unionByName(changed)
-                .groupBy("batch_id")
-                .agg(
-                    F.sum("deliveries").alias("deliveries"),
-                    F.count("*").alias("distinct_messages"),
-                    F.min("first_loaded_at").alias("first_loaded_at"),
-                    F.max("last_loaded_at").alias("last_loaded_at"),
-                )
-            )
-            touched = changed.select("batch_id").distinct()
-            changes.upsert(DELIVERY_REGISTER, register.join(touched, "batch_id", "left_semi"))
+            register = register_rows(changes.before.read(DELIVERY_MESSAGES), changed)
+            changes.upsert(DELIVERY_REGISTER, register)
 
     return follow(messages, upsert, warehouse, DELIVERY_REGISTER.name, every)
 
 
+def register_rows(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The register rows of the batches with ``changed`` messages. No other batch is aggregated."""
+    return (
+        stored.join(changed.select("batch_id").distinct(), "batch_id", "left_semi")
+        .join(changed, list(DELIVERY_MESSAGES.key), "left_anti")
+        .unionByName(changed)
+        .groupBy("batch_id")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("distinct_messages"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+    )
+
+
 def track_loads(
     raw: DataFrame, control: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -144,15 +147,9 @@ def track_population(
     return follow(figures, upsert, warehouse, PROVISIONAL_POPULATION.name, every)
 
 
-def track_all(
-    warehouse: Warehouse, prefix: str = DEFAULT_PREFIX, every: str | None = None
-) -> list[StreamingQuery]:
-    """Start all three on the warehouse's own control and raw tables."""
-    control = stream_table(warehouse, BATCH_CONTROL)
-    arrivals = stream_table(warehouse, SOURCE_ROWS, ["batch_id", "source_loaded_at"])
-    cells = stream_table(warehouse, SOURCE_ROWS, POPULATION_COLUMNS)
-    return [
-        track_deliveries(control, warehouse, every),
-        track_loads(arrivals, control, warehouse, every),
-        track_population(cells, warehouse, prefix, every),
-    ]
+def track_all(warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> None:
+    """Catch up on the warehouse's own control and raw tables. As writers, the three take turns."""
+    control, raw = (stream_table(warehouse, table) for table in (BATCH_CONTROL, SOURCE_ROWS))
+    track_deliveries(control, warehouse).awaitTermination()
+    track_loads(raw, control, warehouse).awaitTermination()
+    track_population(raw, warehouse, prefix).awaitTermination()

@@ -1,7 +1,7 @@
 """The stored tables. Schemas are fixed here and never inferred from files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -9,13 +9,20 @@ class Table:
     """A table is upserted by ``key`` if it has one, and appended to otherwise.
 
     ``bookkeeping`` columns are kept by the jobs for their own use. They read as null in rows
-    that were taken over from another system.
+    that were taken over from another system. Files are split by the ``partition`` column, and
+    sorted by ``clustered_by`` within.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
+    clustered_by: tuple[str, ...] = ()
+
+    @property
+    def is_history(self) -> bool:
+        return self.partition == "is_current"
 
     @property
     def columns(self) -> list[str]:
@@ -85,7 +92,11 @@ def figures_table(name: str, measure: Mapping[str, str]) -> Table:
 
 
 def history_table(name: str, measure: Mapping[str, str], business_key: tuple[str, ...]) -> Table:
-    """A type-2 history of yearly figures per area, with one row per version."""
+    """A type-2 history of yearly figures per area, with one row per version.
+
+    Closed versions are written once and lie apart from the current ones, which each merge writes
+    anew. ``changed_in`` is the table's version number after the merge that last changed the row.
+    """
     return Table(
         name,
         {
@@ -96,6 +107,8 @@ def history_table(name: str, measure: Mapping[str, str], business_key: tuple[str
             "is_current": "boolean",
         },
         key=(*business_key, "batch_id", "record_hash", "valid_from_ts"),
+        bookkeeping={"changed_in": "int"},
+        partition="is_current",
     )
 
 
@@ -117,6 +130,9 @@ LANDING_OBJECTS = Table(
     "landing_objects", {"path": "string", "content": "binary", "written_at": "timestamp"}
 )
 
+# Landing files that came by a transfer which compresses some of them.
+TRANSFER_OBJECTS = replace(LANDING_OBJECTS, name="transfer_objects")
+
 DOWNLOAD_LOG = Table(
     "download_log",
     {
@@ -142,13 +158,23 @@ MARKER_FILES = Table(
 )
 
 SOURCE_ROWS = Table(
-    "source_rows", {**_all("string", "table_id", "batch_id", *RAW_CELLS), **_LINEAGE}
+    "source_rows",
+    {**_all("string", "table_id", "batch_id", *RAW_CELLS), **_LINEAGE},
+    partition="table_id",
+    clustered_by=("batch_id", "source_row_number"),
 )
 
+# Corrections that arrive after a run: further deliveries, and the rows of their new batches.
+LATER_DELIVERIES = replace(BATCH_CONTROL, name="later_deliveries")
+LATER_ROWS = replace(SOURCE_ROWS, name="later_rows")
+
+# One row per attempt to load a data file. At most one attempt of a batch has records.
 DATA_FILES = Table(
     "data_files",
-    {**_all("string", "source_file", "batch_id", "run_id"), "record_count": "bigint"},
-    key=("source_file",),
+    {
+        **_all("string", "source_file", "table_id", "batch_id", "run_id", "compression", "error"),
+        "record_count": "bigint",
+    },
 )
 
 LOAD_COUNTS = Table(

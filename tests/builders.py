@@ -31,6 +31,8 @@ INPUT_TABLES = (
     tables.BATCH_LEDGER,
     tables.QUALITY_LOG,
     tables.OUTCOME_LOG,
+    tables.LATER_DELIVERIES,
+    tables.LATER_ROWS,
     *HISTORIES,
 )
 HEADER = ["REF_DATE", "GEO", "DGUID", *(f"Label {n}" for n in range(8)), "VALUE"]

@@ -32,9 +32,25 @@ def configured(spark: SparkSession, setting: Setting | str, value: object) -> It
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills the list with the physical plan of every action in the block, writes included."""
+
+    def executions() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {each.executionId(): each for each in map(known.apply, range(known.size()))}
+
+    plans, earlier = [], executions()
+    yield plans
+    plans += (each.physicalPlanDescription() for n, each in executions().items() if n not in earlier)
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 

@@ -34,7 +34,8 @@ def test_from_an_inbox_of_archives_to_a_dashboard_snapshot(spark, tmp_path, caps
     assert run("weekly", "--inbox", inbox, "--landing", landing)["published_batches"] == 0
 
     receive(PEOPLE, "2026-01-12", people(1, 2024, 1000))
-    assert run("land", "--inbox", inbox, "--landing", landing) == {"CREATED": 1, "SKIPPED": 2}
+    landed = run("land", "--inbox", inbox, "--landing", landing)
+    assert landed["downloads"] == {"CREATED": 1, "SKIPPED": 2}
     run("watch", "--landing", landing)
     assert run("load")["published_batches"] == 0
     assert run("refresh") == {"UPDATE": 1}
@@ -54,6 +55,13 @@ def test_from_an_inbox_of_archives_to_a_dashboard_snapshot(spark, tmp_path, caps
     assert rebuilt == {"population_history": 3, "labour_history": 2}
     assert "is_complete" in run("query", "panel_coverage", "--data", tmp_path / "data")
 
+    (inbox / PEOPLE / "empty.zip").touch()
+    failed = run("weekly", "--inbox", inbox, "--landing", landing, exit_code=1)
+    assert failed["failures"] == {"EMPTY_DOWNLOAD": 1}
+    with pytest.raises(SystemExit):
+        run("land", "--inbox", inbox, "--landing", landing, "--table-id", "17-10")
+    assert "The catalog has no table 17-10" in capsys.readouterr().err
+
     assert run("audit", "--landing", landing)["artifacts"] == {"INTACT": 6}
     next(landing.rglob("data.csv")).write_text("altered for the test")
     assert run("audit", "--landing", landing, exit_code=1)["faults"] == 1

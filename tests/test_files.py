@@ -15,10 +15,10 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from revisory.session import materialize, shared_folder
+from revisory.session import materialize, require_mount, shared_folder
 from revisory.settings import CSV_BLOCK_BYTES, EXTRACT_FILE_ROWS
-from revisory.sources import files
-from revisory.sources.csv_blocks import Block
+from revisory.sources import csv_blocks, files
+from revisory.sources.csv_blocks import Block, count_records, line_blocks
 from revisory.sources.csv_files import scan_csv
 from revisory.sources.extracts import Extract
 from revisory.sources.folder import Folder
@@ -57,6 +57,19 @@ def test_files_are_written_once_where_links_are_not_allowed(folder, monkeypatch)
     monkeypatch.setattr("os.link", refuse)
     assert folder.write_once("file.gz", [b"first"]) and not folder.write_once("file.gz", [b"next"])
     assert folder.read("file.gz") == b"first" and len(folder.entries()) == 1
+    with ThreadPoolExecutor(3) as pool:
+        won = pool.map(lambda n: folder.write_once(f"race {n // 3}", [b"%d" % n]), range(1_500))
+    winners = [n for n, first in enumerate(won) if first]
+    assert [int(folder.read(f"race {race}")) for race in range(500)] == winners
+
+
+def test_jobs_take_turns_on_a_store_that_cannot_settle_races(spark, folder, monkeypatch):
+    folder.create("")
+    monkeypatch.setattr(Folder, "is_mounted", False)
+    with files.sole_writer(spark, folder), pytest.raises(FileExistsError, match="_WRITER.lock"):
+        files.sole_writer(spark, folder).__enter__()
+    with files.sole_writer(spark, folder):
+        assert folder.write_once("file", [b"first"]) and not folder.write_once("file", [b"next"])
 
 
 @pytest.mark.parametrize("path", ["../outside", "a/../../outside", "/etc/outside"])
@@ -127,6 +140,24 @@ def test_arrow_reads_a_block_just_as_the_csv_module_does(pieces):
     assert tuples(table, "number", "width", "first") == (
         [(None, None, None)] if records is None else expected
     )
+    count, fault = count_records(line_blocks(io.BytesIO(content), 3))
+    assert bool(fault) if records is None else (count, fault) == (len(records), None)
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "b,", 'c"\n']), max_size=4), max_size=30))
+@settings(deadline=None, database=None)
+def test_uneven_records_keep_their_places(records):
+    counts, (first, second) = csv_blocks._parse_by_arrow(b"h\n" + csv_bytes(records), 2)
+    found = list(zip(counts.tolist(), first.to_pylist(), second.to_pylist()))
+    assert found[1:] == [(len(cells), *[*cells, None][:2]) for cells in records if cells]
+
+
+def test_an_extract_of_over_a_thousand_files_is_in_name_order(spark, folder, configure):
+    configure(EXTRACT_FILE_ROWS, 1)
+    rows = spark.range(1_003, numPartitions=1)
+    Extract.write(rows, folder, "many", columns=["id"], order=["id"], key=["id"])
+    names = sorted(entry.path for entry in folder.entries("many") if entry.path.endswith(".csv"))
+    assert [int(folder.read(name).split()[1]) for name in names] == list(range(1_003))
 
 
 def test_an_extract_keeps_its_order_and_every_character(spark, folder, configure):
@@ -167,3 +198,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_that_all_tasks_reach_counts_as_shared(spark, folder):
+    require_mount(spark, folder.uri)

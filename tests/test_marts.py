@@ -117,7 +117,7 @@ def test_a_refresh_catches_up_on_several_runs_and_then_rests(spark, messy_dir):
     state = warehouse.snapshot()
     assert_same_rows(state.read(tables.AREA_YEAR_PANEL), refresh.panel_of(state))
     assert refresh.refresh_panel(warehouse).isEmpty()
-    assert warehouse.snapshot().entry(tables.AREA_YEAR_PANEL) == state.entry(tables.AREA_YEAR_PANEL)
+    assert warehouse.snapshot().record == state.record
 
 
 def test_release_impact(spark, data_dir):

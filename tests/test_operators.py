@@ -119,13 +119,12 @@ def test_applying_releases_together_equals_applying_them_one_by_one(spark, eithe
         "valid_from_ts", "valid_to_ts", "is_current"
     )
 
-    changes = versions.version_changes(
-        frame(spark, POPULATION.history, history), incoming, POPULATION.key
-    )
+    current = frame(spark, POPULATION.history, history).filter("is_current")
+    merged = versions.merge_versions(current, incoming, POPULATION.key)
 
-    upserted = [*history, *as_dicts(changes.drop("change_type"))]
-    merged = {tuple(row[name] for name in POPULATION.history.key): row for row in upserted}
-    assert_same_rows(merged.values(), apply_releases(history, releases, POPULATION.key))
+    closed = [row for row in history if not row["is_current"]]
+    found = [*closed, *as_dicts(merged.drop("change_type", "closed_by"))]
+    assert_same_rows(found, apply_releases(history, releases, POPULATION.key))
 
 
 def test_a_version_is_in_force_from_its_start_up_to_its_end(spark):
@@ -196,3 +195,14 @@ def test_nearest_neighbours(table, either_strategy, count):
     found = nearest_neighbours(table(items), 5)
 
     assert tuples(found) == [pytest.approx(row) for row in tuples(expected)]
+
+
+def test_neighbours_are_ranked_exactly_where_doubles_would_tie(spark):
+    far = "1" + "0" * 25
+    points = [("origin", "0", "0"), ("a", f"{far}.01", "0"), ("b", f"-{far}", "0.001"), ("c", far, "0")]
+    items = spark.createDataFrame(
+        [(name, Decimal(x), Decimal(y)) for name, x, y in points],
+        "id string, x decimal(30,2), y decimal(18,3)",
+    )
+    found = nearest_neighbours(items, 3).filter("id = 'origin'")
+    assert tuples(found, "position", "neighbour") == [(1, "c"), (2, "b"), (3, "a")]

@@ -2,13 +2,20 @@
 
 import re
 
+from revisory import tables
 from revisory.datasets import POPULATION
 from revisory.operators.versions import build_versions
+from revisory.plans.landing import acquire
 from revisory.plans.load import conform, control
 from revisory.plans.marts import outlook, panel, reports
 from revisory.plans.monitoring import profiles
+from revisory.plans.studies import revisions
+from revisory.session import materialize
+from revisory.settings import HOT_KEY_ROWS
 from revisory.sources.data_folder import read_table
-from tests.support import assert_same_rows, by_sql
+from revisory.streaming import trackers
+from tests.builders import frame, version
+from tests.support import assert_same_rows, by_sql, executed_plans
 
 
 def plan_of(df, capsys) -> str:
@@ -27,9 +34,11 @@ def test_conforming_is_a_filtered_scan_of_the_needed_cells(spark, stored_dir, ca
     assert nodes(plan, "Exchange") == nodes(plan, "Python") == 0
 
 
-def test_the_panel_with_its_baseline_takes_two_shuffles_and_no_join(spark, stored_dir, capsys):
+def test_the_panel_with_its_baseline_needs_no_join_and_pivots_by_hash(spark, stored_dir, capsys):
     plan = plan_of(outlook.with_baseline(panel.read_panel(spark, stored_dir)), capsys)
-    assert [nodes(plan, name) for name in ("Scan", "Exchange", "Join")] == [2, 2, 0]
+    assert [nodes(plan, name) for name in ("Scan", "Exchange", "Join")] == [2, 3, 0]
+    pivots = [node for node in plan.split("\n\n") if "max(CASE WHEN (metric_name" in node]
+    assert pivots and all(re.match(r"\s*\(\d+\) HashAggregate", node) for node in pivots)
     assert plan.count("EqualTo(is_current,true)") == 2
 
 
@@ -56,3 +65,34 @@ def test_a_long_list_of_duplicate_keys_is_not_broadcast(spark, messy_dir, capsys
     duplicates = conform.duplicate_business_keys(spark, messy_dir)
     assert nodes(plan_of(duplicates, capsys), "Join") == 0
     assert_same_rows(duplicates, by_sql("duplicate_business_keys", messy_dir))
+
+
+def test_touched_keys_are_picked_before_the_aggregates(spark, stored_dir, capsys, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = panel.read_current(spark, stored_dir)
+    messages = [materialize(frame(spark, tables.DELIVERY_MESSAGES, [])) for _ in range(2)]
+    for query, aggregate in (
+        (panel.build_panel(*facts, areas=facts[0].select("cma_dguid")), "partial_max"),
+        (trackers.register_rows(*messages), "partial_sum"),
+    ):
+        query.explain()
+        above, _, below = capsys.readouterr().out.rpartition(aggregate)
+        assert "LeftSemi" in below and "LeftSemi" not in above
+
+
+def test_a_hot_key_of_distinct_values_forces_no_broadcast_of_them(spark, configure):
+    configure(HOT_KEY_ROWS, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = [version(1, 2020, n, start=f"{1900 + n}-01-01") for n in range(50)]
+    with executed_plans(spark) as plans:
+        assert len(revisions.list_revisions(frame(spark, POPULATION.history, history)).collect()) == 49
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", "".join(plans))
+    assert all("[_slice" in broadcast for broadcast in broadcasts)
+
+
+def test_landing_shuffles_no_archive_bytes(spark, messy_dir):
+    inputs = acquire._inputs(spark, messy_dir)
+    with executed_plans(spark) as plans:
+        acquire.acquire(*inputs).collect()
+    shuffled = re.findall(r"Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("content" in columns for columns in shuffled)

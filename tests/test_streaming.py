@@ -6,12 +6,13 @@ from revisory.datasets import POPULATION
 from revisory.plans.load.processing import VERDICT_COLUMNS
 from revisory.plans.load.run import runs
 from revisory.sources.data_folder import working_warehouse
-from revisory.sources.table_stream import stream_table
+from revisory.sources.folder import Folder
 from revisory.sources.warehouse import Warehouse, veto
 from revisory.streaming import loading, replay, trackers
+from revisory.streaming.increments import stream_table
 from tests import sequential
 from tests.builders import at, batch_id, delivery, frame, people, raw_rows, write_folder
-from tests.support import assert_same_rows, by_sql, stored_rows, tuples
+from tests.support import assert_same_rows, by_sql, executed_plans, stored_rows, tuples
 
 
 def test_markers_that_arrive_over_time_are_each_loaded_once(spark, data_dir):
@@ -122,3 +123,20 @@ def test_a_warehouse_table_streams_only_what_was_published(spark, tmp_path):
     assert register() == [(1, row["source_loaded_at"])]
     warehouse.append(tables.BATCH_CONTROL, later)
     assert register() == register() == [(2, at("2026-02-01"))]
+
+
+def test_an_idle_watcher_writes_nothing_and_opens_no_settled_folder(spark, tmp_path):
+    class Sealed(Folder):
+        def entries(self, path="", recursive=False):
+            assert not recursive and "/" not in path, f"{path} was listed whole"
+            return super().entries(path)
+
+    warehouse, landing = Warehouse(spark, tmp_path / "warehouse"), Folder(f"{tmp_path}/landing")
+    landing.write_once("raw/v2/table/batch_id=1/_READY.csv", [b"header\n" + b",".join([b"x"] * 11)])
+    loading.watch_landing(warehouse, landing).awaitTermination()
+    assert warehouse.read(tables.BATCH_CONTROL).count() == 1
+
+    with executed_plans(spark) as plans:
+        loading.watch_landing(warehouse, Sealed(landing.uri)).awaitTermination()
+
+    assert plans and not any("InsertInto" in plan for plan in plans)

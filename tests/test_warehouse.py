@@ -1,6 +1,5 @@
 import pytest
 
-from revisory.settings import COMPACT_AFTER
 from revisory.sources.warehouse import ConcurrentChangeError, Vetoed, Warehouse, veto
 from revisory.tables import Table
 from tests.builders import frame
@@ -47,45 +46,36 @@ def test_a_failed_or_vetoed_job_publishes_nothing(spark, warehouse, rows):
     assert warehouse.read(STOCK).isEmpty()
 
 
-def test_rival_upserts_conflict_but_rival_appends_do_not(warehouse, rows):
-    first, second, third = warehouse.begin(), warehouse.begin(), warehouse.begin()
-    for amount, changes in enumerate((first, second, third)):
-        changes.append(MOVES, rows(a=amount))
+def test_a_second_writer_is_refused(warehouse, rows):
+    first, second = warehouse.begin(), warehouse.begin()
     first.upsert(STOCK, rows(a=0))
-    second.upsert(STOCK, rows(a=1))
+    second.append(MOVES, rows(a=1))
 
     warehouse.publish(first)
     with pytest.raises(ConcurrentChangeError):
         warehouse.publish(second)
-    warehouse.publish(third)
 
-    assert tuples(warehouse.read(STOCK)) == [("a", 0)]
-    assert tuples(warehouse.read(MOVES)) == [("a", 0), ("a", 2)]
+    assert tuples(warehouse.read(STOCK)) == [("a", 0)] and warehouse.read(MOVES).isEmpty()
 
 
-def test_compaction_bounds_the_folders_and_loses_no_change(warehouse, rows, configure):
-    configure(COMPACT_AFTER, 2)
-    for turn in range(1, 7):
+def test_many_upserts_leave_one_record_and_a_plain_table(warehouse, rows):
+    for turn in range(3):
         with warehouse.changes() as changes:
             changes.upsert(STOCK, rows(**{"always": turn, f"only {turn}": turn}))
-        state = warehouse.snapshot()
-        assert len(state.entry(STOCK)["folders"]) <= 3
-        for seen in range(turn):
-            written = {item for item, _ in tuples(state.written_since(STOCK, seen))}
-            assert written >= {f"only {later}" for later in range(seen + 1, turn + 1)}
-        assert state.written_since(STOCK, turn - 1).count() == 2
-        assert state.written_since(STOCK, turn).isEmpty()
-    expected = [("always", 6), *((f"only {turn}", turn) for turn in range(1, 7))]
-    assert tuples(warehouse.read(STOCK)) == expected
+
+    (folder,) = warehouse.snapshot().folders(STOCK)
+    expected = [("always", 2), *((f"only {turn}", turn) for turn in range(3))]
+    assert tuples(warehouse.spark.read.parquet(folder)) == expected
+    assert [entry.path for entry in warehouse.folder.entries() if entry.is_file] == ["published.json"]
 
 
 def test_adopted_data_is_read_in_place_and_left_alone(spark, warehouse, rows, tmp_path):
     rows(a=1, b=2).write.parquet(path := str(tmp_path / "existing"))
-    warehouse.adopt({STOCK: path})
+    warehouse.adopt({STOCK: [path]})
     with warehouse.changes() as changes:
         changes.upsert(STOCK, rows(a=5))
 
     assert tuples(warehouse.read(STOCK)) == [("a", 5), ("b", 2)]
     assert tuples(spark.read.parquet(path)) == [("a", 1), ("b", 2)]
     with pytest.raises(ValueError, match="has content"):
-        warehouse.adopt({STOCK: path})
+        warehouse.adopt({STOCK: [path]})
