@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Elements that only group others, as opposed to paragraphs, lists, quotations and tables.
+BOXES = frozenset(("article", "div", "main", "section"))
 
 # Elements that start a new block of text, have no content, or hold nothing that a reader sees.
 _BLOCK = HEADINGS | frozenset(
@@ -52,9 +54,12 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
+    """A run of text, the element that holds it, and the nearest box around it."""
+
     text: str
     link_chars: int
     element: Element
+    box: Element
 
 
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
@@ -73,6 +78,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self.elements = [Element("", frozenset(), None, 0, 0)]
         self._current = self.elements[0]
+        self._boxes = [self._current]
         self._open = Counter()
         self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
@@ -130,11 +136,13 @@ class _BlockParser(HTMLParser):
         path = self._paths.setdefault((self._current.path, tag, names), len(self._paths) + 1)
         self._current = Element(tag, names, self._current, path, len(self.blocks))
         self.elements.append(self._current)
+        self._boxes.append(self._current if tag in BOXES else self._boxes[-1])
         self._open[tag] += 1
 
     def _leave(self) -> str:
         left, self._current = self._current, self._current.parent
         left.end = len(self.blocks)
+        self._boxes.pop()
         self._open[left.tag] -= 1
         if left.tag in ("p", "li", "td"):
             self._in_link = False
@@ -142,5 +150,6 @@ class _BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+            link_chars = min(self._link_chars, len(text))
+            self.blocks.append(Block(text, link_chars, self._current, self._boxes[-1]))
         self._parts, self._link_chars = [], 0

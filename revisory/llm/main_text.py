@@ -7,6 +7,7 @@ compared within their own page, so there is no shuffle and no host can be hot.
 """
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import text_or_empty
-from revisory.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from revisory.llm.html_blocks import BOXES, HEADINGS, Block, Element, parse_blocks
 
 # Tags, and words of a class, id or role, by which a page says that a part is not its article.
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply share sharing side sidebar social sponsor
-    sponsored subscribe topbar widget""".split()
+_COMMENT_NAMES = frozenset(
+    "comment comments discussion disqus feedback replies reply respond responses".split()
 )
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related share sharing side sidebar signup social sponsor sponsored subscribe teaser
+    topbar widget""".split()
+)
+_CONTENT_NAMES = frozenset(("article", "entry", "post", "story"))
 _CONTENT_TAGS = frozenset(("article", "main"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
 _SIBLING_WEIGHT, _STRANGER_WEIGHT = 0.25, 0.02
 _OUTSIDE_STORY_WEIGHT = 0.05
 _MOSTLY_LINKS = 0.7
+# The part of the threshold that bare text in a box of its own must reach within the article.
+_INSET_THRESHOLD = 0.4
 
 
 def extract_main_text(
@@ -63,22 +70,24 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         return ""
     story = _story(blocks, elements, prose)
     scores = path_scores(blocks, prose, story)
-    selected = np.flatnonzero((scores >= threshold * scores.max()) & (prose > 0))
-
-    container = blocks[selected[0]].element
-    if container.tag not in _CONTENT_TAGS | {"div", "section", "td"}:
-        container = container.parent or container
-    while container.end <= selected[-1]:
-        container = container.parent
-    keep = np.zeros(len(blocks), bool)
-    keep[container.first : container.end] = True
-    if story and story.first <= container.first and container.end <= story.end:
-        keep[story.first : story.end if story.tag == "article" else container.end] = True
-    content_paths = {blocks[index].element.path for index in selected}
+    scores /= scores.max()
+    selected = (scores >= threshold) & (prose > 0)
+    first, last = np.flatnonzero(selected)[[0, -1]]
+    start, end, declared = _extent(blocks[first].element, last, story)
+    selected_before = np.r_[0, np.cumsum(selected)]
+
+    def accompanies(index: int, block: Block) -> bool:
+        if selected_before[block.box.end] > selected_before[block.box.first]:
+            return True
+        structured = block.element is not block.box
+        return (declared or index < last) and (
+            structured or scores[index] >= _INSET_THRESHOLD * threshold
+        )
+
     return "\n".join(
         block.text
-        for block, kept in zip(blocks, keep & eligible)
-        if kept and (block.element.path in content_paths or not _is_link(block))
+        for index, block in enumerate(blocks[start:end], start)
+        if selected[index] or (eligible[index] and not _is_link(block) and accompanies(index, block))
     )
 
 
@@ -96,7 +105,7 @@ def path_scores(blocks: list[Block], prose: np.ndarray, story: Element | None) -
     families = np.bincount([path for path, _ in set(zip(paths.tolist(), parents))])
     ratios = np.concatenate([totals / nodes, totals / families])[:, paths]
 
-    siblings = [one is other for one, other in zip(parents, parents[1:])]
+    siblings = [one == other for one, other in pairwise(zip(parents, (b.box for b in blocks)))]
     weights = np.where(siblings, _SIBLING_WEIGHT, _STRANGER_WEIGHT)
     flow = weights * np.diff(ratios)
     ratios[:, :-1] += flow
@@ -110,6 +119,20 @@ def path_scores(blocks: list[Block], prose: np.ndarray, story: Element | None) -
     return scores
 
 
+def _extent(element: Element, last: int, story: Element | None) -> tuple[int, int, bool]:
+    """The range of blocks around the content, and whether the page declares it an article.
+
+    ``element`` holds the first content block, and ``last`` is the number of the last.
+    """
+    if element.tag not in BOXES and element.tag != "td":
+        element = element.parent or element
+    while element.end <= last:
+        element = element.parent
+    if not story or element.first < story.first or element.end > story.end:
+        return element.first, element.end, False
+    return story.first, story.end if story.parent else element.end, story.tag == "article"
+
+
 def _is_link(block: Block) -> bool:
     return block.link_chars > _MOSTLY_LINKS * len(block.text) and block.element.tag not in HEADINGS
 
@@ -119,21 +142,26 @@ def _outside_furniture(
 ) -> np.ndarray:
     """Which blocks lie outside every part that the page marks as furniture.
 
-    The mark is not believed of a wrapper that holds a headline and most of the page's prose, and
-    an article's own header keeps its headings.
+    The mark is not believed of a wrapper that holds most of the page's prose and the start of an
+    article. An article's own header keeps its headings.
     """
     prose_before = np.r_[0, np.cumsum(prose)]
-    headlines_before = np.cumsum([0, *(block.element.tag == "h1" for block in blocks)])
+    openings = np.zeros(len(blocks) + 1, int)
+    openings[[each.first for each in elements if each.tag in ("h1", *_CONTENT_TAGS)]] = 1
+    openings_before = np.r_[0, np.cumsum(openings)]
     furniture, headers, in_content = set(), set(), set()
     for element in elements:
         first, end = element.first, element.end
-        if element.tag in _CONTENT_TAGS or element.parent in in_content:
+        declared = element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES
+        if declared or element.parent in in_content:
             in_content.add(element)
         marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
         wraps_article = (
             bool(marks)
-            and headlines_before[end] > headlines_before[first]
-            and end - first > 2
+            and (element.tag in BOXES or element.tag == "form")
+            and not marks & _COMMENT_NAMES
+            and openings_before[end] > openings_before[first]
+            and end - first > 1
             and 2 * (prose_before[end] - prose_before[first]) > prose_before[-1]
         )
         own_header = marks == {"header"} and element in in_content

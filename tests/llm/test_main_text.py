@@ -27,6 +27,11 @@ LAYOUTS = {
     "meaningless classes": f"""<div class="qa">{MENU}</div><div class="qb">We use cookies, sorry.</div>
         <div class="qc"><h1>Headline</h1>{BODY}</div>
         <div class="qd">{f'<div class="qe"><div>Reader</div><p>{CHATTER}</p></div>' * 9}</div>""",
+    "unmarked insets": f"""<div class="qa"><h1>Headline</h1><div class="qb">Buy it, now.</div>{BODY}
+        <div class="qc"><h3>Replies</h3>{f"<div><p>{prose(4, 20)}</p></div>" * 9}</div></div>""",
+    "a misleading wrapper": f"""<div class="page-sidebar-left"><div class="sidebar">{MENU}</div>
+        <div class="entry"><div class="entry-header"><h1>Headline</h1><p>Today</p></div>
+        <section>{BODY}</section></div></div>""",
     "a headline above the body": f"""<div>{MENU}</div><div class="qa"><h1>Headline</h1>
         <div class="qb">{BODY}</div></div><div class="qc">Small print, as usual.</div>""",
     "no headline element": f"""<table><tr><td class="a">{MENU}<td class="b"><p><b>Headline</b></p>
