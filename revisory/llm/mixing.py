@@ -138,13 +138,14 @@ def pivotal_winners(entrants: DataFrame, leaves: int, fan_in: int) -> DataFrame:
     """The ``serial`` of every entrant whose fraction is rounded up.
 
     Each row has a ``source``, its ``node`` among at most ``leaves`` leaves of that source's tree,
-    and an ``entrant`` of a random ``draw``, a ``serial``, a ``size`` and the expected ``mass`` of
-    it. The last one left of a source is rounded to whichever is nearer the target.
+    and an ``entrant`` of a ``size``, a random ``draw``, a ``serial`` and the expected ``mass``.
+    The largest of a node duel first, since they need the most opponents to become whole. The last
+    one left of a source is rounded to whichever is nearer the target.
     """
     winners = []
     for height in count():
         nodes = entrants.groupBy("source", "node").agg(
-            F.sort_array(F.collect_list("entrant")).alias("field")
+            F.sort_array(F.collect_list("entrant"), asc=False).alias("field")
         )
         fought = materialize(
             nodes.select("source", "node", _fold_duels(F.col("field"), height).alias("outcome"))
@@ -202,7 +203,7 @@ def _draw_copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
     entrants = rows.filter(mass > 0).select(
         "source",
         F.pmod(draw, F.ceil(F.col("documents") / recipe.fan_in)).alias("node"),
-        F.struct(draw.alias("draw"), "serial", "size", mass.alias("mass")).alias("entrant"),
+        F.struct("size", draw.alias("draw"), "serial", mass.alias("mass")).alias("entrant"),
     )
     winners = pivotal_winners(entrants, -(-largest // recipe.fan_in), recipe.fan_in)
     extra = winners.withColumn("extra", F.lit(1)).hint("shuffle_hash")

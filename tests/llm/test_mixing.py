@@ -65,8 +65,8 @@ def test_odd_rows_give_the_same_mix_however_they_are_partitioned(spark, configur
 
 def test_duels_keep_the_chances_of_small_and_large_documents(spark):
     size = F.element_at(F.lit([1, 10, 100]), (F.col("id") % 3 + 1).cast("int")).cast("long")
-    entrant = F.struct(F.xxhash64("id"), "id", size, 0.3 * size).cast(
-        "struct<draw: long, serial: long, size: long, mass: double>"
+    entrant = F.struct(size, F.xxhash64("id"), "id", 0.3 * size).cast(
+        "struct<size: long, draw: long, serial: long, mass: double>"
     )
     entrants = spark.range(15_000).select(
         F.lit("all").alias("source"), (F.col("id") % 500).alias("node"), entrant.alias("entrant")
