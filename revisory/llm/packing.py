@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import text_or_empty
@@ -68,50 +68,35 @@ def cut_documents(
         "monotonically_increasing_id() AS serial",
         f"octet_length(ids) DIV {ID_TYPE.itemsize} AS doc_tokens",
     )
-    tokens = materialize(tokens, compression="zstd")
-    tails = (
-        tokens.groupBy(F.col("doc_tokens") % capacity)
-        .agg(F.count("*"), F.sum("doc_tokens"))
-        .collect()
-    )
-    layout = plan_layout(
-        {tail: documents for tail, documents, _ in tails},
-        sum(total for _, _, total in tails),
-        capacity,
-        max_padding,
-        max_classes,
-    )
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(layout.piece_tokens))
-    first_byte = (F.col("start") * ID_TYPE.itemsize + 1).cast("int")
-    pieces = tokens.withColumn("start", F.explode(starts)).select(
-        F.col("id").alias(id_column),
-        *("serial", "doc_tokens", "start"),
-        F.least(F.col("doc_tokens") - F.col("start"), F.lit(layout.piece_tokens)).alias("length"),
-        F.substring("ids", first_byte, layout.piece_tokens * ID_TYPE.itemsize).alias("ids"),
-    )
-    return pieces, layout
+    chunks = tokens.select("id", "serial", "doc_tokens", _cut(F.lit(0).cast("long"), capacity))
+    chunks = materialize(chunks, compression="zstd")
+    histogram = dict(chunks.groupBy("length").count().collect())
+    layout = plan_layout(histogram, capacity, max_padding, max_classes)
+    if layout.piece_tokens < capacity:
+        chunks = chunks.select("id", "serial", "doc_tokens", _cut(F.col("start"), layout.piece_tokens))
+    return chunks.withColumnRenamed("id", id_column), layout
 
 
 def plan_layout(
-    tails: Mapping[int, int], tokens: int, capacity: int, max_padding: float, max_classes: int
+    histogram: Mapping[int, int], capacity: int, max_padding: float, max_classes: int
 ) -> Layout:
-    """Plan ``tokens`` tokens, where ``tails`` counts the documents by length modulo ``capacity``.
+    """Plan sequences for pieces of up to ``capacity`` tokens, which ``histogram`` counts by length.
 
     Some lengths cannot fill sequences, as when all are just over half of one. Pieces are then
     halved until the plan needs at most ``max_padding`` more sequences than the tokens alone.
     """
+    tokens = sum(length * pieces for length, pieces in histogram.items())
     allowed = math.ceil(tokens / capacity * (1 + max_padding))
     piece_tokens = capacity
     while True:
-        histogram = Counter()
-        for tail, documents in tails.items():
-            histogram[tail % piece_tokens] += documents
-        del histogram[0]
-        in_tails = sum(length * pieces for length, pieces in histogram.items())
-        histogram[piece_tokens] = (tokens - in_tails) // piece_tokens
-        classes = length_classes(+histogram, max_classes)
+        cut = Counter()
+        for length, pieces in histogram.items():
+            cut[piece_tokens] += length // piece_tokens * pieces
+            cut[length % piece_tokens] += pieces
+        del cut[0]
+        classes = length_classes(+cut, max_classes)
         layout = Layout(piece_tokens, classes, plan_patterns(classes, capacity))
-        if layout.sequences <= allowed or piece_tokens % 2:
+        if layout.sequences <= allowed:
             return layout
         piece_tokens //= 2
 
@@ -151,6 +136,25 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2_048) ->
     )
 
 
+def _cut(start: Column, most_tokens: int) -> Column:
+    """Rows of ``start``, ``length`` and ``ids`` for the ids that begin at ``start``."""
+    width = ID_TYPE.itemsize
+
+    def pieces(ids: Column) -> Column:
+        tokens = (F.octet_length(ids) / width).cast("int")
+        return F.transform(
+            F.sequence(F.lit(0), tokens - 1, F.lit(most_tokens)),
+            lambda first: F.struct(
+                (start + first).alias("start"),
+                F.least(tokens - first, F.lit(most_tokens)).cast("long").alias("length"),
+                F.substring(ids, first * width + 1, most_tokens * width).alias("ids"),
+            ),
+        )
+
+    # As a function's argument, a long document is copied out of its row once and not per piece.
+    return F.inline(F.transform(F.array("ids"), pieces)[0])
+
+
 def _ranked(pieces: DataFrame, classes: Mapping[int, int]) -> DataFrame:
     """Add each piece's class as ``slot_length``, and its ``rank`` in that class from 0.
 

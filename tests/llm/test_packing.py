@@ -88,8 +88,8 @@ def test_frequent_lengths_are_not_rounded():
 
 
 def test_documents_are_cut_further_only_if_they_cannot_fill_sequences():
-    awkward = plan_layout({1_100: 1_000}, 1_100_000, 2_048, 0.02, 192)
-    matching = plan_layout({1_100: 1_000, 948: 1_000}, 2_048_000, 2_048, 0.02, 192)
+    awkward = plan_layout({1_100: 1_000}, 2_048, 0.02, 192)
+    matching = plan_layout({1_100: 1_000, 948: 1_000}, 2_048, 0.02, 192)
     assert awkward.piece_tokens < 2_048 and awkward.sequences <= 548
     assert (matching.piece_tokens, matching.sequences) == (2_048, 1_000)
 
