@@ -5,17 +5,19 @@ but the last return the columns of ``documents`` and drop any others. Nulls in c
 does not read pass through, texts are read whole, and no documents in gives no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from revisory.llm.mixing import Mix
-from revisory.llm.packing import pack_documents
+from revisory.llm.packing import assemble_sequences, pack_documents
 from revisory.llm.quality import clean_lines
 from revisory.llm.queries import END_OF_DOCUMENT, MIX_RECIPE, PIECE_COLUMNS, vocabulary_file
 from revisory.llm.secret_scan import frequent_words, scan_secrets
 from revisory.llm.simhash import drop_near_duplicates
-from revisory.session import materialize
+from revisory.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,16 @@ def _with_text(docs: DataFrame, column: str) -> DataFrame:
     """The documents with ``column`` as their text. ``n_chars`` follows where the text changes."""
     n_chars = F.when(F.col(column) != F.col("text"), F.length(column)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": F.col(column), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet table of the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id to pad with")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
