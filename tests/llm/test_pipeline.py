@@ -41,7 +41,9 @@ def test_every_decision_reaches_the_packed_sequences(spark):
         assert ids == [*tokenizer.encode(final[doc_id], add_special_tokens=False).ids, 1]
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.isEmpty() and "sequence_id" in packed.columns
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "packed")])
+    packed = spark.read.parquet(str(tmp_path / "packed"))
+    assert packed.isEmpty() and packed.columns == ["sequence_id", "tokens", "ids"]
