@@ -82,15 +82,16 @@ def land_files(
         spool = Folder(scratch_path(downloads.sparkSession, "archives"))
         content = F.when(landable, F.col("content"))
         path = spool_archive(spool, landing, content, "sha256", "ready_path")
-        identified = identified.withColumn("path", path).drop("content")
-    identified = materialize(identified)
+    else:
+        marker = file_size(landing, F.when(landable, F.col("ready_path")))
+        path = F.when(marker.isNull(), F.col("path"))
+    identified = materialize(identified.withColumn("path", path).drop("content"))
 
     releases = spread(first_downloads(identified.filter(landable), *_RELEASE), "download_id")
-    replay = file_size(landing, "ready_path").isNotNull()
-    checked = _check(releases.withColumn("replay", replay), landing)
+    checked = _check(releases.withColumn("replay", F.col("path").isNull()), landing)
     intact = store_release(
         landing,
-        F.expr("IF(error IS NULL AND NOT replay, path, NULL)"),
+        F.expr("IF(error IS NULL, path, NULL)"),
         *("archive_path", "sha256", "data_path", "data.sha256", "manifest_path", manifest_json()),
     )
     landed = checked.select(
@@ -112,7 +113,7 @@ def _check(releases: DataFrame, landing: Folder) -> DataFrame:
 
     found = releases.withColumns(
         {
-            "data": inspect_archive(if_new("path")),
+            "data": inspect_archive("path"),
             "stored_archive": file_sha256(landing, if_new("archive_path")),
             "stored_data": file_sha256(landing, if_new("data_path")),
             "manifest_file": file_content(landing, if_new("manifest_path")),
