@@ -1,3 +1,3 @@
 """Land, gate, historize and analyse republished statistical tables on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
