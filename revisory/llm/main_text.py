@@ -77,6 +77,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     selected_before = np.r_[0, np.cumsum(selected)]
 
     def accompanies(index: int, block: Block) -> bool:
+        if not eligible[index] or _is_link(block):
+            return False
         if selected_before[block.box.end] > selected_before[block.box.first]:
             return True
         structured = block.element is not block.box
@@ -87,7 +89,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n".join(
         block.text
         for index, block in enumerate(blocks[start:end], start)
-        if selected[index] or (eligible[index] and not _is_link(block) and accompanies(index, block))
+        if selected[index] or accompanies(index, block)
     )
 
 

@@ -68,12 +68,13 @@ def cut_documents(
         "monotonically_increasing_id() AS serial",
         f"octet_length(ids) DIV {ID_TYPE.itemsize} AS doc_tokens",
     )
-    chunks = tokens.select("id", "serial", "doc_tokens", _cut(F.lit(0).cast("long"), capacity))
+    document = ("id", "serial", "doc_tokens")
+    chunks = tokens.select(*document, _cut(F.lit(0).cast("long"), capacity))
     chunks = materialize(chunks, compression="zstd")
     histogram = dict(chunks.groupBy("length").count().collect())
     layout = plan_layout(histogram, capacity, max_padding, max_classes)
     if layout.piece_tokens < capacity:
-        chunks = chunks.select("id", "serial", "doc_tokens", _cut(F.col("start"), layout.piece_tokens))
+        chunks = chunks.select(*document, _cut(F.col("start"), layout.piece_tokens))
     return chunks.withColumnRenamed("id", id_column), layout
 
 

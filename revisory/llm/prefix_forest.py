@@ -112,7 +112,7 @@ def nearest_neighbours(
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = df.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.filter(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
     return usable.distinct().withColumns(
@@ -170,7 +170,8 @@ def _answers(
             rows, found_after = rows[others], found_after[others]
             scores = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
             best = np.lexsort((ids[rows], scores))[:k]
-            found += ((*name, *hit) for hit in zip(ids[rows[best]], found_after[best], scores[best]))
+            hits = zip(ids[rows[best]], found_after[best], scores[best])
+            found += ((*name, *hit) for hit in hits)
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ANSWER)))
 
 

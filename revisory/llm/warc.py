@@ -62,7 +62,9 @@ _COMPARISONS = {
     ds.StringContains: operator.contains,
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 # Task attempts write files of this prefix, and a job's list in that folder says which ones count.
 _PART, _COMMITTED = "attempt-", "_committed"

@@ -17,14 +17,15 @@ ONE, TWO, CHATTER = prose(1, 60), prose(2, 45), prose(3, 70)
 MENU = "<ul>" + '<li><a href="/x">Some section</a>' * 8 + "</ul>"
 BODY = f"<p>{ONE}<h2>A subhead</h2><ul><li>First<li>Second</ul><p>{TWO}</p><p>The end</p>"
 ARTICLE = f"Headline\n{ONE}\nA subhead\nFirst\nSecond\n{TWO}\nThe end"
+MARKUP = "<p> </p> <div> </div> <h1> <article> <nav> <![ < & a. <li>".split()
 LAYOUTS = {
     "semantic tags": f"""<title>T</title><header><h1>The site</h1>{MENU}</header><main><article>
         <header><h1>Headline</h1><p>By someone</p></header>{BODY}<footer>Filed under X.</footer>
         </article><aside><p>{CHATTER}</p></aside></main><footer><p>{CHATTER}</p></footer>""",
     "telling classes": f"""<body class="has-sidebar"><div id="cookieBar"><p>{CHATTER}</p></div>
         <div class="post tag-social"><h1>Headline</h1><div class="ad-slot">Buy it, now.</div>{BODY}
-        <div id="comments">{f"<p>{CHATTER}</p>" * 9}</div><form><p>Leave a reply.</p></form></div>""",
-    "meaningless classes": f"""<div class="qa">{MENU}</div><div class="qb">We use cookies, sorry.</div>
+        <div id="comments">{f"<p>{CHATTER}</p>" * 9}</div><form><p>Reply.</p></form></div>""",
+    "meaningless classes": f"""<div class="qa">{MENU}</div><div class="qb">We use cookies.</div>
         <div class="qc"><h1>Headline</h1>{BODY}</div>
         <div class="qd">{f'<div class="qe"><div>Reader</div><p>{CHATTER}</p></div>' * 9}</div>""",
     "unmarked insets": f"""<div class="qa"><h1>Headline</h1><div class="qb">Buy it, now.</div>{BODY}
@@ -47,12 +48,13 @@ def test_the_article_is_found_in_a_layout_with(layout):
 
 
 def test_references_white_space_and_broken_markup():
-    page = "<article><p> a&amp;lt;b &#233;<i>t</i>&eacute;\n\t1 < 2.<br>next<!-- x --></div><![ ]><p>cut <a hr"
+    page = "<article><p> a&amp;lt;b &#233;<i>t</i>&eacute;\n\t1 < 2.<br>next"
+    page += "<!-- x --></div><![ ]><p>cut <a hr"
     assert main_text(page) == "a&lt;b été 1 < 2.\nnext\ncut"
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <article> <nav> <![ < & a. <li>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line and line == line.strip() for line in main_text(" ".join(pieces)).splitlines())
 
@@ -65,7 +67,8 @@ def test_odd_rows(spark):
 
     found = tuples(extract_main_text(pages), "page_id", "text")
 
-    assert [text for _, text in found] == ["", "", "", "\n".join([ONE] * 3_000), *["Bare text."] * 2]
+    expected = ["", "", "", "\n".join([ONE] * 3_000), "Bare text.", "Bare text."]
+    assert [text for _, text in found] == expected
     assert tuples(extract_main_text(table(spark, schema, []))) == []
 
 

@@ -29,7 +29,8 @@ def test_every_decision_reaches_the_packed_sequences(spark):
     assert tuples(filtered, "doc_id") == [(1,), (2,), (3,), (3,), (4,), (4,), (None,)]
     assert tuples(distinct, "doc_id") == [(1,), (3,), (4,), (None,)]
     final = {1: long, 3: f"{prose(1)} token=[REDACTED] it is.", 4: prose(2), None: prose(4)}
-    assert tuples(redacted, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in final.items()]
+    measured = [(doc_id, text, len(text)) for doc_id, text in final.items()]
+    assert tuples(redacted, "doc_id", "text", "n_chars") == measured
     copies = Counter(mixed["doc_id"].to_pylist())
     assert copies.keys() == final.keys() and set(copies.values()) <= {1, 2}
 

@@ -46,7 +46,7 @@ def test_recall_on_stored_embeddings(spark):
 
 def test_recall_beyond_the_calibration_queries_on_vectors_of_unequal_length(spark):
     random = np.random.default_rng(1)
-    vectors = (100 + random.normal(size=(3_000, 24)) * random.uniform(1, 5, (3_000, 1))).astype("f4")
+    vectors = random.normal(100, random.uniform(1, 5, (3_000, 1)), (3_000, 24)).astype("f4")
     rows = table(spark, VECTOR, enumerate(vectors))
     settings = ForestSettings(trees=32, calibration_queries=30, shard_rows=500, block_rows=100)
     found = tuples(nearest_neighbours(rows, rows.filter("vec_id % 10 = 0"), 10, settings))

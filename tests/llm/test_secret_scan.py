@@ -20,7 +20,8 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 
 def plain_spans(text: str) -> list[str]:
-    kinds = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
+    kinds.append(("hex", "[0-9a-f]+", 0, 16))
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)

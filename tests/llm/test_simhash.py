@@ -49,7 +49,8 @@ def test_links_connect_just_what_comparing_all_pairs_does(spark, distance, cell_
 
 
 def test_stored_documents_against_brute_force(spark, stored_dir):
-    prints = {d["doc_id"]: plain_fingerprint(d["text"]) for d in stored_rows(stored_dir, "documents")}
+    docs = stored_rows(stored_dir, "documents")
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     least = least_reachable(set(prints.values()), close_pairs(set(prints.values()), 3))
     members = defaultdict(list)
     for doc_id, bits in prints.items():
@@ -61,7 +62,8 @@ def test_stored_documents_against_brute_force(spark, stored_dir):
 def test_odd_rows(spark, configure):
     configure(HOT_KEY_ROWS, 2)
     long = prose("long", 70_000)
-    rows = [(5, None), (6, ""), (7, " \x0b\n"), (8, "É a\xa0B"), (9, "É\tA\xa0b"), (10, "é a\xa0b")]
+    rows = [(5, None), (6, ""), (7, " \x0b\n")]
+    rows += [(8, "É a\xa0B"), (9, "É\tA\xa0b"), (10, "é a\xa0b")]
     rows += [(2, long), (2, long), (None, long + " more"), (None, prose(1)), (8, prose(2))]
     docs = with_clashes(documents(spark, rows), "key", "row", "fingerprint", "component_id")
 

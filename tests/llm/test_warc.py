@@ -52,7 +52,7 @@ def test_any_blocks_can_be_read_or_skipped(packing, choices):
         (headers["number"], read_block() if choices[int(headers["number"])][2] else None)
         for _, headers, read_block in read_records(io.BytesIO(PACKINGS[packing](records)))
     ]
-    assert found == [(str(n), p * t if wanted else None) for n, (p, t, wanted) in enumerate(choices)]
+    assert found == [(str(n), p * t if read else None) for n, (p, t, read) in enumerate(choices)]
 
 
 @pytest.mark.parametrize("packing", PACKINGS)
