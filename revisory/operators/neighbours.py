@@ -97,7 +97,7 @@ def _within_radius(members: DataFrame) -> DataFrame:
 
 
 def _with_distance(pairs: DataFrame) -> DataFrame:
-    """Add the ``distance`` to ``other``, and its exact square in grid steps by long multiplication."""
+    """Add the ``distance`` to ``other``, and its exact square by long multiplication."""
     gaps = (
         f"CAST(abs(CAST({axis} - other.{axis} AS decimal(33,3))) * {_GRID_STEPS} AS decimal(33,0))"
         f" AS gap_{axis}"

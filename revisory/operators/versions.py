@@ -82,7 +82,8 @@ def merge_versions(
     successor = F.struct("record_hash", "batch_id", "valid_from_ts", "valid_to_ts", "closed_by")
     stands_in = "record_hash = successor.record_hash"
     ends_at = F.expr(f"IF({stands_in}, successor.valid_to_ts, successor.valid_from_ts)")
-    stored = current.join(first.select(*key, successor.alias("successor")), key, "left").withColumns(
+    successors = first.select(*key, successor.alias("successor"))
+    stored = current.join(successors, key, "left").withColumns(
         {
             "change_type": F.when(ends_at.isNotNull(), "CLOSED"),
             "closed_by": F.expr(f"IF({stands_in}, successor.closed_by, successor.batch_id)"),

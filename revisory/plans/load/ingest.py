@@ -71,10 +71,11 @@ def ingest_markers(
         )
         rejected = records.filter("fault IS NOT NULL").select("source_file").distinct()
         accepted = records.join(rejected, "source_file", "left_anti").drop("fault")
+        stamp = {"source_loaded_at": scan_time}
         concurrently(
             spark,
-            lambda: changes.upsert(MARKER_FILES, files.withColumn("source_loaded_at", scan_time)),
-            lambda: changes.append(BATCH_CONTROL, accepted.withColumn("source_loaded_at", scan_time)),
+            lambda: changes.upsert(MARKER_FILES, files.withColumns(stamp)),
+            lambda: changes.append(BATCH_CONTROL, accepted.withColumns(stamp)),
         )
     return count
 

@@ -104,7 +104,8 @@ def _label(points: DataFrame, k: int) -> DataFrame:
     # Lloyd's method can, rarely, leave a cluster empty. Another start cures that.
     for seed, start in product(range(10), ("k-means||", "random")):
         kmeans = KMeans(k=k, seed=seed, initMode=start, maxIter=30, tol=0.0, weightCol="weight")
-        centres = _settle(distinct, [each.tolist() for each in kmeans.fit(vectors).clusterCenters()])
+        guesses = kmeans.fit(vectors).clusterCenters()
+        centres = _settle(distinct, [each.tolist() for each in guesses])
         if len(centres) == k:
             return points.withColumn("label", _nearest(centres))
     raise RuntimeError(f"k-means found no division into {k} non-empty clusters")

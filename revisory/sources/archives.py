@@ -75,7 +75,9 @@ def fingerprint_file(uri: Column | str) -> Column:
     return per_file(measure, _FINGERPRINT, uri)
 
 
-def spool_archive(spool: Folder, landing: Folder, content: Column, sha256: str, marker: str) -> Column:
+def spool_archive(
+    spool: Folder, landing: Folder, content: Column, sha256: str, marker: str
+) -> Column:
     """Store the bytes where they are read and give their URI, unless ``marker`` has landed."""
 
     def store(data: bytes, digest: str, marker_path: str) -> str | None:
@@ -98,9 +100,11 @@ def inspect_archive(archive: Column | str, parse: bool = True) -> Column:
 
 def extract_data(folder: Folder, path: Column | str, archive: Column | str) -> Column:
     """Unpack the data CSV of an inspected archive to ``path``, unless that is null or exists."""
-    return per_file(
-        lambda name, source: folder.write_once(name, _data_chunks(source)), pa.bool_(), path, archive
-    )
+
+    def extract(name: str, source: bytes | str) -> bool:
+        return folder.write_once(name, _data_chunks(source))
+
+    return per_file(extract, pa.bool_(), path, archive)
 
 
 def store_release(folder: Folder, uri: Column, *columns: Column | str) -> Column:

@@ -8,12 +8,12 @@ folders, and any other table is the last one.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from revisory.sources.files import open_folder
 from revisory.tables import Table
 
 _RECORD, _NEXT_RECORD = "published.json", "published.next.json"
-_RUN = "/run="
+_RUN = "run="
 _NEVER_WRITTEN = {"version": 0, "folders": []}
 
 
@@ -53,7 +53,7 @@ class Snapshot:
 
     def runs(self, table: Table) -> set[str]:
         """The runs that wrote the table's folders. An adopted folder has none."""
-        return {folder.rpartition(_RUN)[2] for folder in self.folders(table) if _RUN in folder}
+        return set(filter(None, map(_run_of, self.folders(table))))
 
     def version(self, table: Table) -> int:
         """How many times the table has been written."""
@@ -72,7 +72,7 @@ class Snapshot:
 
         A history is the closed versions of all its folders and the current ones of the last.
         """
-        folders = [each for each in self.folders(table) if each.rpartition(_RUN)[2] not in skip]
+        folders = [each for each in self.folders(table) if _run_of(each) not in skip]
         if not table.is_history or len(folders) < 2:
             return self._scan(table, folders)
         # With a constant flag, a query for current rows drops the closed side from its plan.
@@ -82,16 +82,16 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         def base_of(folder: str) -> str:
-            return folder.rpartition(_RUN)[0] if table.partition else ""
+            return folder.rpartition("/")[0] if table.partition and _run_of(folder) else ""
 
-        def scan(base: str, paths: Sequence[str]) -> DataFrame:
+        def scan(base: str, paths: Iterable[str]) -> DataFrame:
             reader = self.spark.read.schema(table.schema)
             rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
             return rows.selectExpr(*table.stored_types)
 
         if not folders:
             return scan("", []).limit(0)
-        return reduce(DataFrame.union, (scan(b, list(paths)) for b, paths in groupby(folders, base_of)))
+        return reduce(DataFrame.union, starmap(scan, groupby(folders, base_of)))
 
 
 class Changes:
@@ -135,7 +135,7 @@ class Changes:
     def _stage(
         self, table: Table, rows: DataFrame, keep: list[str], sources: Collection[Table] = ()
     ) -> DataFrame:
-        folder = f"{self._root}/{table.name}{_RUN}{self.run_id}"
+        folder = f"{self._root}/{table.name}/{_RUN}{self.run_id}"
         rows = _as_stored(table, rows)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(table.partition, *table.clustered_by)
@@ -149,6 +149,11 @@ class Changes:
         return stored.selectExpr(*rows.columns) if table.partition else stored
 
 
+def _run_of(folder: str) -> str | None:
+    name = folder.rpartition("/")[2]
+    return name.removeprefix(_RUN) if name.startswith(_RUN) else None
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     extras = [name for name in rows.columns if name not in table.stored_types]
     return rows.selectExpr(*extras, *table.casts)

@@ -48,7 +48,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     plans, earlier = [], executions()
     yield plans
-    plans += (each.physicalPlanDescription() for n, each in executions().items() if n not in earlier)
+    plans += (run.physicalPlanDescription() for n, run in executions().items() if n not in earlier)
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:

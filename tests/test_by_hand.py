@@ -81,7 +81,8 @@ def test_extracts_that_disagree_do_not_reconcile(spark):
     outlook = [(name, 1, None, 3) for name in ("same", "first", "second", "third", "old")]
     trends = [("same", 1, None, 3), ("first", 9, None, 3), ("second", 1, 2, 3)]
     trends += [("third", 1, None, 9), ("old", 1, None, 3), ("new", None, None, None)]
-    latest = spark.createDataFrame(trends, schema).selectExpr("*", "cma_dguid <> 'old' is_latest_year")
+    flag = "cma_dguid <> 'old' AS is_latest_year"
+    latest = spark.createDataFrame(trends, schema).selectExpr("*", flag)
 
     compared = exports.reconcile(spark.createDataFrame(outlook, schema), latest)
 

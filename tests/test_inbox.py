@@ -52,8 +52,8 @@ def test_a_download_by_path_keeps_its_own_times_and_url(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "0", "w", zipfile.ZIP_DEFLATED) as archive:
         with archive.open("data.csv", "w", force_zip64=True) as member:
             member.write(make.csv_bytes([make.HEADER, *[people(1, 2019, 1, "A\nB")] * 90_000]))
-    rows = frame(spark, tables.SOURCE_ARCHIVES, [download(0, b""), download(1, b"")]).drop("content")
-    by_path = rows.selectExpr("*", f"concat('{tmp_path}/', download_id) AS path")
+    rows = frame(spark, tables.SOURCE_ARCHIVES, [download(0, b""), download(1, b"")])
+    by_path = rows.drop("content").selectExpr("*", f"concat('{tmp_path}/', download_id) AS path")
     landing = open_folder(spark, tmp_path / "landing")
 
     report = acquire.acquire(by_path, frame(spark, tables.DATASET_CATALOG, CATALOG), landing)

@@ -199,7 +199,8 @@ def test_nearest_neighbours(table, either_strategy, count):
 
 def test_neighbours_are_ranked_exactly_where_doubles_would_tie(spark):
     far = "1" + "0" * 25
-    points = [("origin", "0", "0"), ("a", f"{far}.01", "0"), ("b", f"-{far}", "0.001"), ("c", far, "0")]
+    points = [("origin", "0", "0"), ("a", f"{far}.01", "0"), ("b", f"-{far}", "0.001")]
+    points.append(("c", far, "0"))
     items = spark.createDataFrame(
         [(name, Decimal(x), Decimal(y)) for name, x, y in points],
         "id string, x decimal(30,2), y decimal(18,3)",

@@ -85,7 +85,8 @@ def test_a_hot_key_of_distinct_values_forces_no_broadcast_of_them(spark, configu
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     history = [version(1, 2020, n, start=f"{1900 + n}-01-01") for n in range(50)]
     with executed_plans(spark) as plans:
-        assert len(revisions.list_revisions(frame(spark, POPULATION.history, history)).collect()) == 49
+        found = revisions.list_revisions(frame(spark, POPULATION.history, history)).collect()
+    assert len(found) == 49
     broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", "".join(plans))
     assert all("[_slice" in broadcast for broadcast in broadcasts)
 

@@ -66,7 +66,8 @@ def test_many_upserts_leave_one_record_and_a_plain_table(warehouse, rows):
     (folder,) = warehouse.snapshot().folders(STOCK)
     expected = [("always", 2), *((f"only {turn}", turn) for turn in range(3))]
     assert tuples(warehouse.spark.read.parquet(folder)) == expected
-    assert [entry.path for entry in warehouse.folder.entries() if entry.is_file] == ["published.json"]
+    files = [entry.path for entry in warehouse.folder.entries() if entry.is_file]
+    assert files == ["published.json"]
 
 
 def test_adopted_data_is_read_in_place_and_left_alone(spark, warehouse, rows, tmp_path):
