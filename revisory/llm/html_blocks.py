@@ -83,16 +83,18 @@ class _BlockParser(HTMLParser):
         self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._unseen_tag, self._open_unseen = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag == "p" and tag in _BLOCK - _VOID:
+            self._unseen_tag = ""
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         if tag in _UNSEEN or (hidden and tag not in _VOID and tag not in _FRAME):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in values
         elif tag in _BLOCK:
@@ -101,17 +103,20 @@ class _BlockParser(HTMLParser):
                 self._enter(tag, " ".join(values.get(name, "") for name in ("class", "id", "role")))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            self._unseen_tag = ""
             self._end_block()
             while self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._parts.append(data)
             self._link_chars += len(" ".join(data.split())) if self._in_link else 0
 

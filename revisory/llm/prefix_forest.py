@@ -42,7 +42,7 @@ class ForestSettings:
     target_recall: float = 0.98
     calibration_queries: int = 100
     shard_rows: int = 16_384
-    block_rows: int = 16_384
+    block_rows: int = 65_536
     seed: int = 0
 
 

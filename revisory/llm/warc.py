@@ -7,6 +7,7 @@ unwanted records are never decoded. Any file system that PyArrow can open will d
 
 import io
 import operator
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -68,6 +69,7 @@ _HTTP_HEAD = (
 _BATCH_BYTES = 4 << 20
 # Task attempts write files of this prefix, and a job's list in that folder says which ones count.
 _PART, _COMMITTED = "attempt-", "_committed"
+_COMMIT_LIST = re.compile(f"(|.*/){_COMMITTED}/[^.][^/]*")
 
 
 def read_warc(
@@ -248,17 +250,18 @@ class WarcWriter(ds.DataSourceArrowWriter):
     ) -> bytes:
         digest, revisit = payload_digest(payload), refers_to_page_id is not None
 
-        def record_id(page: int | None) -> str:
+        def response_id(page: int | None) -> str:
+            """A revisit in another task derives the same id for the page that it refers to."""
             return f"<{uuid.uuid5(self._job, f'{page} {digest}').urn}>"
 
         headers = {
             "WARC-Type": "revisit" if revisit else "response",
-            "WARC-Record-ID": record_id(page_id),
+            "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if revisit else response_id(page_id),
             "WARC-Date": self._date,
             "WARC-Target-URI": url or "about:blank",
             "WARC-Payload-Digest": digest,
             "WARC-Profile": _REVISIT_PROFILE if revisit else None,
-            "WARC-Refers-To": record_id(refers_to_page_id) if revisit else None,
+            "WARC-Refers-To": response_id(refers_to_page_id) if revisit else None,
             "Page-ID": page_id,
             "Refers-To-Page-ID": refers_to_page_id,
             "Payload-Length": len(payload),
@@ -277,16 +280,14 @@ def _archives(path: str) -> list[tuple[str, int]]:
     entries = folder.entries(recursive=True)
     if not entries and name not in (entry.path for entry in Folder(parent).entries()):
         raise FileNotFoundError(path)
-    lists = (entry.path for entry in entries if entry.path.startswith(f"{_COMMITTED}/"))
-    committed = {
-        file for each in lists if "/." not in each for file in folder.read(each).decode().split()
-    }
+    lists = filter(None, (_COMMIT_LIST.fullmatch(entry.path) for entry in entries))
+    committed = {each[1] + file for each in lists for file in folder.read(each[0]).decode().split()}
     return [
         (f"{path}/{entry.path}", entry.size_bytes)
         for entry in entries
         if entry.is_file
         and entry.path.lower().endswith((".warc", ".warc.gz"))
-        and (entry.path in committed or not entry.path.startswith(_PART))
+        and (entry.path in committed or not entry.path.rpartition("/")[2].startswith(_PART))
     ]
 
 

@@ -51,6 +51,8 @@ def test_references_white_space_and_broken_markup():
     page = "<article><p> a&amp;lt;b &#233;<i>t</i>&eacute;\n\t1 < 2.<br>next"
     page += "<!-- x --></div><![ ]><p>cut <a hr"
     assert main_text(page) == "a&lt;b été 1 < 2.\nnext\ncut"
+    unclosed = "<article><p hidden>no<p>One.<div><button>no</div><p>Two."
+    assert main_text(unclosed) == "One.\nTwo."
 
 
 @settings(max_examples=300, deadline=None, database=None)

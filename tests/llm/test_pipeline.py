@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,6 +43,22 @@ def test_every_decision_reaches_the_packed_sequences(spark):
         assert ids == [*tokenizer.encode(final[doc_id], add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        ("simhash_near_dedup", [1, 3, None]),
+        ("secret_scan", [1, 2, 3, 3, None]),
+        ("source_mixing", [3, 3, 3, 3, None, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, stage, ids):
+    rows = [(1, None), (2, ""), *[(3, "one two", None, "a")] * 2, (None, "three", None, "b")]
+    filler = [(4, prose(1, 15), None, "c")]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows + filler), "")
+    assert [doc_id for (doc_id,) in tuples(result, "doc_id") if doc_id != 4] == ids
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))

@@ -124,7 +124,7 @@ def test_small_payloads_can_be_exempt_and_payloads_left_unread(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_warc(table(spark, PAGE, []), str(tmp_path))
     assert read_directly(tmp_path) == []
-    write_warc(table(spark, PAGE, rows), str(tmp_path), min_revisit_bytes=3)
+    write_warc(table(spark, PAGE, rows), str(tmp_path / "nested"), min_revisit_bytes=3)
     records = read_warc(spark, str(tmp_path), payloads=False).filter(F.isnull("refers_to"))
     assert tuples(records, "page_id", "payload") == [(1, None), (2, None), (3, None)]
 
