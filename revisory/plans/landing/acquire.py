@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from revisory.functions import layout
 from revisory.functions.rules import first_broken
-from revisory.operators.skew import salted_join
+from revisory.operators.skew import find_hot_keys, salted_join
 from revisory.plans.landing.downloads import csv_error, first_downloads, identify, with_subject
 from revisory.plans.landing.manifests import batch_files, manifest_json, read_manifests
 from revisory.plans.landing.markers import marker_csv, read_markers
-from revisory.session import materialize, scratch_path, spread
+from revisory.session import concurrently, materialize, scratch_path, spread
 from revisory.sources.archives import inspect_archive, spool_archive, store_release
 from revisory.sources.data_folder import read_table, working_landing
 from revisory.sources.files import (
@@ -143,10 +143,13 @@ def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
     error = F.coalesce("error", first_broken({"BAD_MANIFEST": _manifest_is_sound()}))
     marker_path = F.expr("IF(error IS NULL AND NOT replay, ready_path, NULL)")
     created = claim_file(landing, marker_path, marker_csv())
-    outcomes = materialize(
-        stored.withColumn("error", error).select(
-            *_RELEASE, "error", F.when(created, F.col("download_id")).alias("created_by")
-        )
+    claims = stored.withColumn("error", error).select(
+        *_RELEASE, "error", F.when(created, F.col("download_id")).alias("created_by")
+    )
+    outcomes, hot = concurrently(
+        claims.sparkSession,
+        lambda: materialize(claims),
+        lambda: find_hot_keys(acquisition.downloads, _RELEASE),
     )
     error = F.expr(
         "CASE WHEN subject IS NULL THEN 'UNKNOWN_TABLE' WHEN size_bytes IS NULL THEN 'MISSING_FILE'"
@@ -157,7 +160,7 @@ def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
         " ELSE 'SKIPPED' END AS outcome"
     )
     return (
-        salted_join(acquisition.downloads, outcomes, _RELEASE, "left")
+        salted_join(acquisition.downloads, outcomes, _RELEASE, "left", hot)
         .withColumn("error", error)
         .selectExpr(
             "download_id", "table_id", "batch_id", outcome, "error", "manifest_path", "ready_path"

@@ -51,7 +51,7 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     """
     inbox = open_folder(spark, path)
     uri = F.concat(F.lit(f"{inbox.uri}/"), "path")
-    return list_files(spark, inbox).select(
+    return list_files(spark, inbox, depth=1).select(
         F.xxhash64(uri).alias("download_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("table_id"),
         uri.alias("source_url"),

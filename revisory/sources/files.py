@@ -107,16 +107,19 @@ def entry_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(column) for column in zip(*batch)], schema=ENTRY)
 
 
-def top_entries(folder: Folder) -> list[Entry]:
-    """The entries two levels down, from which a listing fans out.
+def top_entries(folder: Folder, depth: int = 2) -> list[Entry]:
+    """The entries ``depth`` levels down, from which a listing fans out. They must be few.
 
-    In a landing folder these are few: one folder ``<prefix>/<table_id>`` per dataset.
+    Two levels down a landing folder there is at most one folder per dataset.
     """
-    return [
-        entry
-        for outer in folder.entries()
-        for entry in ([outer] if outer.is_file else folder.entries(outer.path))
-    ]
+    entries = [Entry("")]
+    for _ in range(depth):
+        entries = [
+            entry
+            for outer in entries
+            for entry in ([outer] if outer.is_file else folder.entries(outer.path))
+        ]
+    return entries
 
 
 def outline_below(folder: Folder, entry: Entry) -> Iterator[Entry]:
@@ -139,10 +142,11 @@ def _open_folders(entries: DataFrame, look: Callable[[str], Iterable[Entry]]) ->
     return entries.mapInArrow(expand, from_arrow_schema(ENTRY))
 
 
-def outline(spark: SparkSession, folder: Folder) -> DataFrame:
+def outline(spark: SparkSession, folder: Folder, depth: int = 2) -> DataFrame:
     """The batch folders, at any depth and unopened, and the files outside them."""
-    top = spark.createDataFrame(pa.Table.from_batches(entry_batches(top_entries(folder)), ENTRY))
-    return _open_folders(top, lambda path: outline_below(folder, Entry(path)))
+    top = pa.Table.from_batches(entry_batches(top_entries(folder, depth)), ENTRY)
+    entries = spark.createDataFrame(top)
+    return _open_folders(entries, lambda path: outline_below(folder, Entry(path)))
 
 
 def files_below(entries: DataFrame, folder: Folder) -> DataFrame:
@@ -151,6 +155,6 @@ def files_below(entries: DataFrame, folder: Folder) -> DataFrame:
     return found.filter("size_bytes IS NOT NULL")
 
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """``(path, size_bytes, written_at)`` of every file, listed by the executors."""
-    return files_below(outline(spark, folder), folder)
+def list_files(spark: SparkSession, folder: Folder, depth: int = 2) -> DataFrame:
+    """``(path, size_bytes, written_at)`` of every file, listed below ``depth`` by executors."""
+    return files_below(outline(spark, folder, depth), folder)

@@ -5,6 +5,7 @@ stopped after each instalment and restarted from its stored position, as a sched
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from revisory.functions.times import seconds_between, utc_week
 from revisory.operators.ordering import greatest_per_key
 from revisory.plans.load.gates import OUT_OF_ORDER
 from revisory.plans.load.processing import VERDICT_COLUMNS
-from revisory.session import scratch_path
+from revisory.session import concurrently, scratch_path
 from revisory.sources.data_folder import read_table, working_warehouse
 from revisory.sources.files import write_files
 from revisory.sources.folder import Folder
@@ -101,8 +102,11 @@ def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_feed, control_feed = Feed(spark, SOURCE_ROWS), Feed(spark, BATCH_CONTROL)
     raw = read_table(spark, data_dir, SOURCE_ROWS).select("batch_id", "source_loaded_at")
     control = read_table(spark, data_dir, BATCH_CONTROL)
-    for rows, deliveries in zip(*(instalments(t, "source_loaded_at", 2) for t in (raw, control))):
-        streams = raw_feed.append(rows), control_feed.append(deliveries)
+    cuts = (partial(instalments, table, "source_loaded_at", 2) for table in (raw, control))
+    for rows, deliveries in zip(*concurrently(spark, *cuts)):
+        streams = concurrently(
+            spark, partial(raw_feed.append, rows), partial(control_feed.append, deliveries)
+        )
         trackers.track_loads(*streams, warehouse).awaitTermination()
     return trackers.open_loads(warehouse)
 
