@@ -31,6 +31,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and thousands would make the decoder raise.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes that describe a layout's state or an article's topic, not the element's purpose.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)-\S*")
@@ -65,7 +67,7 @@ class Block:
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The page's blocks and elements in page order. The first element is the page itself."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.blocks, parser.elements
 

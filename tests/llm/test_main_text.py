@@ -53,6 +53,7 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "a&lt;b été 1 < 2.\nnext\ncut"
     unclosed = "<article><p hidden>no<p>One.<div><button>no</div><p>Two."
     assert main_text(unclosed) == "One.\nTwo."
+    assert main_text(f"&#{'0' * 5_000}65;&#{'9' * 5_000};") == "A\N{REPLACEMENT CHARACTER}"
 
 
 @settings(max_examples=300, deadline=None, database=None)
