@@ -35,6 +35,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
 _SIBLING_WEIGHT, _STRANGER_WEIGHT = 0.25, 0.02
 _OUTSIDE_STORY_WEIGHT = 0.05
+# The share of the page's best score that text under a headline needs to be taken for its article.
+_STORY_SCORE = 0.25
 _MOSTLY_LINKS = 0.7
 # The part of the threshold that bare text in a box of its own must reach within the article.
 _INSET_THRESHOLD = 0.4
@@ -68,8 +70,10 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     prose *= eligible
     if not prose.any():
         return ""
-    story = _story(blocks, elements, prose)
-    scores = path_scores(blocks, prose, story)
+    scores = path_scores(blocks, prose)
+    if story := _story(blocks, elements, scores):
+        scores[: story.first] *= _OUTSIDE_STORY_WEIGHT
+        scores[story.end :] *= _OUTSIDE_STORY_WEIGHT
     scores /= scores.max()
     selected = (scores >= threshold) & (prose > 0)
     first, last = np.flatnonzero(selected)[[0, -1]]
@@ -93,7 +97,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     )
 
 
-def path_scores(blocks: list[Block], prose: np.ndarray, story: Element | None) -> np.ndarray:
+def path_scores(blocks: list[Block], prose: np.ndarray) -> np.ndarray:
     """For each block, the fused score of its tag path. ``prose`` is its length outside links.
 
     Length and punctuation are taken per block and per parent element. The latter tells an article,
@@ -114,11 +118,7 @@ def path_scores(blocks: list[Block], prose: np.ndarray, story: Element | None) -
     ratios[:, 1:] -= flow
 
     fused = ratios.prod(axis=0) ** (1 / len(ratios))
-    scores = (np.bincount(paths, fused) / nodes)[paths] * (prose > 0)
-    if story:
-        scores[: story.first] *= _OUTSIDE_STORY_WEIGHT
-        scores[story.end :] *= _OUTSIDE_STORY_WEIGHT
-    return scores
+    return (np.bincount(paths, fused) / nodes)[paths] * (prose > 0)
 
 
 def _extent(element: Element, last: int, story: Element | None) -> tuple[int, int, bool]:
@@ -180,22 +180,29 @@ def _outside_furniture(
     )
 
 
-def _story(blocks: list[Block], elements: list[Element], prose: np.ndarray) -> Element | None:
+def _story(blocks: list[Block], elements: list[Element], scores: np.ndarray) -> Element | None:
     """Where the page says that its article is, if it does.
 
-    That is the article around the headline, or else the nearest element in which prose follows
-    the headline. Without a headline it is the article or main element with the most prose.
+    That is the article element around the headline, or else the nearest element in which a body
+    of text follows the headline. Without one, it is the best-scoring article or main element.
     """
-    before = np.r_[0, np.cumsum(prose)]
-    headlines = (i for i, block in enumerate(blocks) if block.element.tag == "h1" and prose[i])
-    if (headline := next(headlines, None)) is not None:
-        ancestors, element = [], blocks[headline].element
-        while element := element.parent:
-            ancestors.append(element)
-        articles = (each for each in ancestors if each.tag == "article")
-        enough = before[headline + 1] + 2 * prose[headline]
-        followed = (each for each in ancestors if before[each.end] > enough)
-        return next(articles, None) or next(followed, None)
-    marked = [each for each in elements if each.tag in _CONTENT_TAGS]
-    marked = [each for each in marked if before[each.end] > before[each.first]]
-    return max(marked, key=lambda each: before[each.end] - before[each.first], default=None)
+    headings = ((b.element.tag, i) for i, b in enumerate(blocks) if b.element.tag in HEADINGS)
+    rank, headline = min((each for each in headings if scores[each[1]]), default=("", 0))
+    before = np.r_[0, np.cumsum(scores)]
+    marked = [e for e in elements if e.tag in _CONTENT_TAGS and before[e.end] > before[e.first]]
+    if rank != "h1" and (marked or rank != "h2"):
+        return max(marked, key=lambda each: before[each.end] - before[each.first], default=None)
+
+    ancestors, element = [], blocks[headline].element
+    while element := element.parent:
+        ancestors.append(element)
+    strong_before = np.r_[0, np.cumsum(scores >= _STORY_SCORE * scores.max())]
+
+    def has_body(ancestor: Element) -> bool:
+        # A headline with a single paragraph is an introduction if strong text comes right after.
+        goes_on = scores[ancestor.end : ancestor.end + 1].sum() >= _STORY_SCORE * scores.max()
+        introduces = goes_on and ancestor.end - headline <= 2
+        return strong_before[ancestor.end] > strong_before[headline + 1] and not introduces
+
+    articles = (each for each in ancestors if each.tag == "article")
+    return next(articles, None) or next(filter(has_body, ancestors), None)

@@ -47,6 +47,13 @@ def test_the_article_is_found_in_a_layout_with(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("rank", ["h1", "h2"])
+def test_an_introduction_is_not_taken_for_the_whole_article(rank):
+    page = f"""<div class="qa"><div class="qb"><{rank}>Headline</{rank}><p>{TWO}</p></div>
+        <div class="qc"><p>{ONE}<p>{ONE}</div></div><div class="qd"><p>{CHATTER}</p></div>"""
+    assert main_text(page) == f"Headline\n{TWO}\n{ONE}\n{ONE}"
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p> a&amp;lt;b &#233;<i>t</i>&eacute;\n\t1 < 2.<br>next"
     page += "<!-- x --></div><![ ]><p>cut <a hr"
