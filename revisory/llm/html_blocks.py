@@ -8,6 +8,11 @@ from html.parser import HTMLParser
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that only group others, as opposed to paragraphs, lists, quotations and tables.
 BOXES = frozenset(("article", "div", "main", "section"))
+# Words of a class, id or role that mark adverts and share buttons, even within a paragraph.
+PROMOTION_NAMES = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts promo share sharing sponsor
+    sponsored""".split()
+)
 
 # Elements that start a new block of text, have no content, or hold nothing that a reader sees.
 _BLOCK = HEADINGS | frozenset(
@@ -17,10 +22,11 @@ _BLOCK = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas datalist iframe label noscript object script select style svg template
+    textarea title video""".split()
 )
 _FRAME = frozenset(("html", "head", "body"))
+_INLINE = frozenset("a b em i ins small span strong".split())
 # The open elements that a start tag ends, besides a paragraph or heading.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -30,6 +36,7 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_ITEM_HOLDERS = ("dl", "ol", "table", "ul")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and thousands would make the decoder raise.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -72,6 +79,11 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return parser.blocks, parser.elements
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return frozenset(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", naming))))
+
+
 class _BlockParser(HTMLParser):
     """Tolerates missing and stray end tags, and needs linear time at any depth of nesting."""
 
@@ -88,21 +100,22 @@ class _BlockParser(HTMLParser):
         self._unseen_tag, self._open_unseen = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_tag == "p" and tag in _BLOCK - _VOID:
+        if self._unseen_tag and self._ends_unseen(tag):
             self._unseen_tag = ""
         if self._unseen_tag:
             self._open_unseen[tag] += 1
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        if tag in _UNSEEN or (hidden and tag not in _VOID and tag not in _FRAME):
+        promotion = tag in _INLINE and values and _names(values) & PROMOTION_NAMES
+        if tag in _UNSEEN or promotion or (hidden and tag not in _VOID and tag not in _FRAME):
             self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in values
         elif tag in _BLOCK:
             self._end_block()
             if tag not in _VOID:
-                self._enter(tag, " ".join(values.get(name, "") for name in ("class", "id", "role")))
+                self._enter(tag, _names(values))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_tag and self._open_unseen[tag]:
@@ -116,6 +129,8 @@ class _BlockParser(HTMLParser):
             self._end_block()
             while self._leave() != tag:
                 pass
+        elif tag in ("p", "br") and not self._unseen_tag:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_tag:
@@ -135,11 +150,17 @@ class _BlockParser(HTMLParser):
         while self._current:
             self._leave()
 
-    def _enter(self, tag: str, naming: str) -> None:
+    def _ends_unseen(self, tag: str) -> bool:
+        """Whether this start tag ends a hidden paragraph, item or cell that has no end tag."""
+        if self._unseen_tag == "p":
+            return tag in _BLOCK - _VOID
+        nested = any(self._open_unseen[holder] for holder in _ITEM_HOLDERS)
+        return self._unseen_tag in _IMPLIED_ENDS.get(tag, ()) and not nested
+
+    def _enter(self, tag: str, names: frozenset[str]) -> None:
         ended = _IMPLIED_ENDS.get(tag, ())
         while (open_tag := self._current.tag) == "p" or open_tag in HEADINGS or open_tag in ended:
             self._leave()
-        names = frozenset(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", naming))))
         path = self._paths.setdefault((self._current.path, tag, names), len(self._paths) + 1)
         self._current = Element(tag, names, self._current, path, len(self.blocks))
         self.elements.append(self._current)

@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import text_or_empty
-from revisory.llm.html_blocks import BOXES, HEADINGS, Block, Element, parse_blocks
+from revisory.llm.html_blocks import BOXES, HEADINGS, PROMOTION_NAMES, Block, Element, parse_blocks
 
 # Tags, and words of a class, id or role, by which a page says that a part is not its article.
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
 _COMMENT_NAMES = frozenset(
     "comment comments discussion disqus feedback replies reply respond responses".split()
 )
-_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related share sharing side sidebar signup social sponsor sponsored subscribe teaser
-    topbar widget""".split()
+_FURNITURE_NAMES = (_COMMENT_NAMES | PROMOTION_NAMES).union(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup recommended related side sidebar signup social
+    subscribe teaser topbar widget""".split()
+)
+# Whole headings that say the same of the box that they open.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisements?"
+    r"|related (?:articles|posts|stories))[\W\d]*+",
+    re.IGNORECASE,
 )
 _CONTENT_NAMES = frozenset(("article", "entry", "post", "story"))
 _CONTENT_TAGS = frozenset(("article", "main"))
@@ -79,10 +84,15 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     first, last = np.flatnonzero(selected)[[0, -1]]
     start, end, declared = _extent(blocks[first].element, last, story)
     selected_before = np.r_[0, np.cumsum(selected)]
+    content_paths = {blocks[index].element.path for index in np.flatnonzero(selected)}
 
     def accompanies(index: int, block: Block) -> bool:
-        if not eligible[index] or _is_link(block):
+        if not eligible[index]:
             return False
+        if _is_link(block):
+            paragraph = block.element.tag == "p" and block.element.path in content_paths
+            inside = declared or first < index < last
+            return paragraph and inside and bool(_PUNCTUATION.match(block.text[-1]))
         if selected_before[block.box.end] > selected_before[block.box.first]:
             return True
         structured = block.element is not block.box
@@ -147,11 +157,11 @@ def _outside_furniture(
     The mark is not believed of a wrapper that holds most of the page's prose and the start of an
     article. An article's own header keeps its headings.
     """
+    furniture, headers, in_content = _unnamed_furniture(blocks, elements), set(), set()
     prose_before = np.r_[0, np.cumsum(prose)]
     openings = np.zeros(len(blocks) + 1, int)
     openings[[each.first for each in elements if each.tag in ("h1", *_CONTENT_TAGS)]] = 1
     openings_before = np.r_[0, np.cumsum(openings)]
-    furniture, headers, in_content = set(), set(), set()
     for element in elements:
         first, end = element.first, element.end
         declared = element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES
@@ -180,6 +190,30 @@ def _outside_furniture(
     )
 
 
+def _unnamed_furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """Boxes that a heading such as "3 comments" opens, and articles that comment on another.
+
+    Those are the articles inside one that has already shown its headline and a paragraph.
+    """
+    found = {
+        block.box
+        for index, block in enumerate(blocks)
+        if block.element.tag in HEADINGS - {"h1"}
+        and block.box.tag in BOXES - _CONTENT_TAGS
+        and block.box.first == index
+        and _FURNITURE_HEADING.fullmatch(block.text)
+    }
+    tags = [block.element.tag for block in blocks]
+    shown_before = np.cumsum([(0, 0), *((tag == "h1", tag == "p") for tag in tags)], axis=0)
+    outer = None
+    for article in (each for each in elements if each.tag == "article"):
+        if not outer or article.first >= outer.end:
+            outer = article
+        elif (shown_before[article.first] > shown_before[outer.first]).all():
+            found.add(article)
+    return found
+
+
 def _story(blocks: list[Block], elements: list[Element], scores: np.ndarray) -> Element | None:
     """Where the page says that its article is, if it does.
 

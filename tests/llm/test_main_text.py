@@ -54,6 +54,37 @@ def test_an_introduction_is_not_taken_for_the_whole_article(rank):
     assert main_text(page) == f"Headline\n{TWO}\n{ONE}\n{ONE}"
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        '<span class="ad">Buy it, now.</span>',
+        '<ins class="adsbygoogle"><div>Buy it, now.</div></ins>',
+        '<a class="shareButton" href="/x">Share this</a>',
+        "<label>Your address <input></label>",
+        f"<section><h3>12 Comments</h3><p>{CHATTER}</p><p>{CHATTER}</p></section>",
+        f"<div><h2>Related articles:</h2><p>{CHATTER}</p></div>",
+        f"<section><article><p>{CHATTER}</p></article><article>{CHATTER}</article></section>",
+    ],
+)
+def test_furniture_inside_the_article_is_left_out(inset):
+    page = f"<article><h1>Headline</h1><p>{ONE}</p>{inset}<p>{TWO}</p></article>"
+    assert main_text(page) == f"Headline\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    ("inset", "text"),
+    [
+        ('<p><a href="/x">A whole sentence, linked.</a></p>', "A whole sentence, linked."),
+        ("<ul><li hidden>no<ul><li>no</ul><li>First<li>Second</ul>", "First\nSecond"),
+        ("<blockquote>One.</p>Two.</br>Three.</blockquote>", "One.\nTwo.\nThree."),
+        ("<section><h2>Comments on tax</h2><p>Few.</p></section>", "Comments on tax\nFew."),
+    ],
+)
+def test_text_that_resembles_furniture_stays(inset, text):
+    page = f"<article><article><h1>Headline</h1><p>{ONE}</p>{inset}<p>{TWO}</p></article></article>"
+    assert main_text(page) == f"Headline\n{ONE}\n{text}\n{TWO}"
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p> a&amp;lt;b &#233;<i>t</i>&eacute;\n\t1 < 2.<br>next"
     page += "<!-- x --></div><![ ]><p>cut <a hr"
