@@ -1,8 +1,8 @@
 """Web archives as a Spark data source named ``warc``, and archiving pages without duplicates.
 
-The reader plans partitions of whole files, which by convention hold about a gigabyte at most. It
-parses a record's headers first and tests Spark's pushed predicates on them, so the payloads of
-unwanted records are never decoded. Any file system that PyArrow can open will do.
+The reader plans partitions of files, or on request of ranges of their bytes. It parses a record's
+headers first, then those of its HTTP message, and tests Spark's pushed predicates on each, so the
+payloads of unwanted records are never decoded. Any file system that PyArrow can open will do.
 """
 
 import io
@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from revisory.llm.corpus import text_or_empty
-from revisory.llm.warc_records import encode_record, payload_digest, payload_of, read_records
+from revisory.llm.http_message import HttpHead, decode_body, parse_http_head
+from revisory.llm.warc_records import Record, encode_record, payload_digest, read_records
 from revisory.operators.skew import find_hot_keys, salted_join
 from revisory.session import materialize, qualify, task_count
 from revisory.sources.folder import Folder
@@ -42,13 +44,16 @@ _HEADER_COLUMNS = {
     "refers_to_page_id": ("refers-to-page-id", pa.int64()),
     "payload_length": ("payload-length", pa.int64()),
 }
+_HTTP_COLUMNS = {"http_status": pa.int64(), "http_content_type": pa.string()}
 _SCHEMA = pa.schema(
     [
         ("file", pa.string()),
         ("offset", pa.int64()),
         *((column, kind) for column, (_, kind) in _HEADER_COLUMNS.items()),
         ("headers", pa.map_(pa.string(), pa.string())),
+        *_HTTP_COLUMNS.items(),
         ("payload", pa.binary()),
+        ("payload_coding", pa.string()),
     ]
 )
 _COMPARISONS = {
@@ -73,18 +78,34 @@ _COMMIT_LIST = re.compile(f"(|.*/){_COMMITTED}/[^.][^/]*")
 
 
 def read_warc(
-    spark: SparkSession, path: str, *, payloads: bool = True, partition_bytes: int = 128 << 20
+    spark: SparkSession,
+    path: str,
+    *,
+    payloads: bool = True,
+    decode: bool = True,
+    partition_bytes: int = 128 << 20,
+    split_files: bool = False,
 ) -> DataFrame:
     """The records of a WARC file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     Filters on ``file``, ``offset`` and the header columns are applied inside the reader. Without
     ``payloads``, that column is null and only headers are decoded. A missing header is null, a
     folder without archives gives no rows, and a cut or damaged file fails the job by name.
+
+    The payload of an HTTP message is its body. ``decode`` undoes its chunking, gzip and deflate,
+    and ``payload_coding`` lists the codings that it still has.
+
+    ``split_files`` shares a file of over ``partition_bytes`` among tasks. It gives the same rows,
+    or fails if a cut falls inside an archive that is itself stored as a payload.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format(WarcSource.name()).options(
-        payloads=payloads, partitionBytes=partition_bytes, tasks=task_count(spark)
+        payloads=payloads,
+        decode=decode,
+        partitionBytes=partition_bytes,
+        splitFiles=split_files,
+        tasks=task_count(spark),
     )
     # Spark replans a Python source only for a query with a filter. Without this one, an
     # unfiltered query would reuse the plan, and so the predicates, of the query before it.
@@ -149,6 +170,8 @@ class WarcSource(ds.DataSource):
             self.options.get("payloads", "true") == "true",
             int(self.options.get("partitionBytes", 128 << 20)),
             int(self.options.get("tasks", 1)),
+            decode=self.options.get("decode", "true") == "true",
+            split_files=self.options.get("splitFiles", "false") == "true",
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -161,32 +184,45 @@ class WarcSource(ds.DataSource):
         )
 
 
+class _Range(NamedTuple):
+    size: int
+    uri: str
+    start: int
+
+
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, path: str, payloads: bool, partition_bytes: int, tasks: int):
-        self._path, self._payloads = path.rstrip("/"), payloads
-        self._partition_bytes, self._tasks = partition_bytes, tasks
-        self._predicates: list[ds.Filter] = []
+    def __init__(
+        self,
+        path: str,
+        payloads: bool,
+        partition_bytes: int,
+        tasks: int,
+        *,
+        decode: bool = True,
+        split_files: bool = False,
+    ):
+        self._path, self._payloads, self._decode = path.rstrip("/"), payloads, decode
+        self._partition_bytes, self._tasks, self._split_files = partition_bytes, tasks, split_files
+        self._on_record: list[ds.Filter] = []
+        self._on_message: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._predicates = [each for each in filters if _is_on_headers(each)]
+        pushed = [each for each in filters if _is_on_headers(each)]
+        self._on_record = [each for each in pushed if _column(each) not in _HTTP_COLUMNS]
+        self._on_message = [each for each in pushed if _column(each) in _HTTP_COLUMNS]
         return [each for each in filters if not _is_on_headers(each)]
 
     def partitions(self) -> list[ds.InputPartition]:
         """Large files get a task each and start first. Small ones share tasks."""
-        on_file = [each for each in self._predicates if _column(each) == "file"]
-        files = [
-            (size, uri)
-            for uri, size in _archives(self._path)
-            if all(_holds(each, {"file": uri}) for each in on_file)
-        ]
-        budget = min(self._partition_bytes, sum(size for size, _ in files) / self._tasks)
+        ranges = sorted(self._ranges(), reverse=True)
+        budget = min(self._partition_bytes, sum(part.size for part in ranges) / self._tasks)
         groups, room = [], -1
-        for size, uri in sorted(files, reverse=True):
-            if size > room:
+        for part in ranges:
+            if part.size > room:
                 groups.append([])
                 room = budget
-            groups[-1].append(uri)
-            room -= size
+            groups[-1].append(part)
+            room -= part.size
         return [ds.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -200,17 +236,40 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
-    def _rows(self, uri: str) -> Iterator[dict]:
-        folder, _, name = uri.rpartition("/")
+    def _ranges(self) -> Iterator[_Range]:
+        on_file = [each for each in self._on_record if _column(each) == "file"]
+        for uri, size in _archives(self._path):
+            if size and all(_holds(each, {"file": uri}) for each in on_file):
+                step = self._partition_bytes if self._split_files else size
+                for start in range(0, size, step):
+                    yield _Range(min(step, size - start), uri, start)
+
+    def _rows(self, part: _Range) -> Iterator[dict]:
+        folder, _, name = part.uri.rpartition("/")
         try:
             with io.BufferedReader(Folder(folder).open(name), 1 << 20) as file:
-                for offset, headers, read_block in read_records(file):
-                    row = {"file": uri, "offset": offset, **_header_columns(headers)}
-                    if all(_holds(each, row) for each in self._predicates):
-                        payload = payload_of(headers, read_block()) if self._payloads else None
-                        yield row | {"headers": headers, "payload": payload}
+                for record in read_records(file, part.start, part.start + part.size):
+                    if row := self._row(part.uri, record):
+                        yield row
         except ValueError as error:
-            raise ValueError(f"Cannot read {uri}: {error}") from error
+            raise ValueError(f"Cannot read {part.uri}: {error}") from error
+
+    def _row(self, uri: str, record: Record) -> dict | None:
+        """Read no further into the record than it takes for a predicate to refuse it."""
+        row = {"file": uri, "offset": record.offset, **_header_columns(record.headers)}
+        if not all(_holds(each, row) for each in self._on_record):
+            return None
+        is_http = (row["content_type"] or "").lower().startswith("application/http")
+        head = parse_http_head(record.read_head()) if is_http else HttpHead()
+        row |= {"http_status": head.status, "http_content_type": head.content_type}
+        if not all(_holds(each, row) for each in self._on_message):
+            return None
+        payload = record.read_block() if self._payloads else None
+        codings = head.codings if payload else ()
+        if self._decode:
+            payload, codings = decode_body(payload, codings)
+        coding = ", ".join(codings) or None
+        return row | {"headers": record.headers, "payload": payload, "payload_coding": coding}
 
 
 @dataclass
@@ -311,7 +370,7 @@ def _is_on_headers(predicate: ds.Filter) -> bool:
     if isinstance(predicate, ds.In) and None in predicate.value:
         return False
     known = type(predicate) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull)
-    return known and _column(predicate) in ("file", "offset", *_HEADER_COLUMNS)
+    return known and _column(predicate) in ("file", "offset", *_HEADER_COLUMNS, *_HTTP_COLUMNS)
 
 
 def _holds(predicate: ds.Filter, row: dict) -> bool | None:

@@ -2,23 +2,39 @@
 
 import base64
 import hashlib
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
+from revisory.llm.http_message import parse_fields
+
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose one extra field is "sl": the member's length, packed and unpacked.
 _SKIPPABLE_MEMBER = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _PAIR = "<II"
 _SKIPPABLE_HEAD_BYTES = len(_SKIPPABLE_MEMBER) + struct.calcsize(_PAIR)
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 _HEADER_STEP = 512
 _CHUNK_BYTES = 1 << 16
 _LINE_BREAKS = {code: quote(chr(code)) for code in (*range(32), 127)}
 
 
+class Record(NamedTuple):
+    """A record's offset and its headers by lower-case name, with the means to read on.
+
+    ``read_head`` takes the block up to its first blank line, and ``read_block`` all that is left.
+    """
+
+    offset: int
+    headers: dict[str, str]
+    read_head: Callable[[], bytes]
+    read_block: Callable[[], bytes]
+
+
 def encode_record(headers: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """One record. Null headers are left out, and control characters are percent-encoded."""
     lines = (
@@ -39,48 +55,65 @@ def payload_digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
-    """The body of an HTTP message as it was stored, or the whole of any other block."""
-    if headers.get("content-type", "").lower().startswith("application/http"):
-        return block.partition(_BLANK_LINE)[2]
-    return block
-
-
-def read_records(file: BinaryIO) -> Iterator[tuple[int, dict[str, str], Callable[[], bytes]]]:
-    """Each record's offset, its headers by lower-case name, and a function that reads its block.
+def read_records(file: BinaryIO, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """The records that begin in a range of bytes. Adjoining ranges give each exactly once.
 
     A block that is not asked for before the next record is skipped: by a seek in a plain file or
-    a gzip member that states its length, and otherwise by inflating it in small pieces. Raises
-    ValueError if the file is cut or damaged.
+    a gzip member that states its length, and otherwise by inflating it in small pieces.
+
+    A range begins at the first thing that looks like a record, and the range before it proves that
+    right by ending just there. Raises ValueError if it does not, or if the file is cut or damaged.
     """
-    compressed = file.read(2) == _GZIP_MAGIC
     file.seek(0)
-    stream = _GzipStream(file) if compressed else _PlainStream(file)
-    while start := stream.next_head():
-        offset, head = start
-        headers = _parse_headers(head)
+    kind = _GzipStream if file.read(2) == _GZIP_MAGIC else _PlainStream
+    size = file.seek(0, 2)
+    end = size if end is None else min(end, size)
+    first = _find_record(file, kind, start, end) if start else 0
+    if first >= end:
+        return
+    stop = _find_record(file, kind, end, size)
+    stream = kind(file, first)
+    while (found := stream.next_head()) and found[0] < stop:
+        headers = _parse_headers(found[1])
         stream.unread_block = int(headers["content-length"])
-        yield offset, headers, stream.read_block
+        yield Record(found[0], headers, stream.read_head, stream.read_block)
         stream.skip_block()
+    if (found[0] if found else size) != stop:
+        raise ValueError("a payload holds records of its own, so the file must be read unsplit")
+
+
+def _find_record(file: BinaryIO, kind: type["_PlainStream"], start: int, end: int) -> int:
+    """The first offset of the range at which sound headers can be read, or else its end."""
+    for base in range(start, end, _CHUNK_BYTES):
+        origin = file.seek(max(base - len(_BLANK_LINE), 0))
+        for match in kind.OPENING.finditer(file.read(_CHUNK_BYTES + _HEADER_STEP), base - origin):
+            if (offset := origin + match.start()) >= end:
+                break
+            try:
+                if (found := kind(file, offset).next_head()) and found[0] == offset:
+                    _parse_headers(found[1])
+                    return offset
+            except ValueError:
+                continue
+    return end
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
-    unfolded = head.decode(errors="replace").replace("\r\n\t", " ").replace("\r\n ", " ")
-    version, *lines = unfolded.split("\r\n")
-    fields = (line.partition(":") for line in lines)
-    headers = {name.lower(): value.strip() for name, _, value in fields}
+    version, headers = parse_fields(head)
     if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
         raise ValueError("not the header of a WARC record")
     return headers
 
 
 class _PlainStream:
-    def __init__(self, file: BinaryIO):
+    OPENING = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)")
+
+    def __init__(self, file: BinaryIO, start: int):
         self._file = file
         self._size = file.seek(0, 2)
         self._buffer = b""
         self.unread_block = 0
-        file.seek(0)
+        file.seek(start)
 
     def next_head(self) -> tuple[int, bytes] | None:
         while not (head := self._buffer.lstrip(b"\r\n")):
@@ -95,6 +128,15 @@ class _PlainStream:
         head, _, self._buffer = head.partition(_BLANK_LINE)
         return offset, head
 
+    def read_head(self) -> bytes:
+        while not (blank := _HTTP_HEAD_END.search(self._buffer, 0, self.unread_block)):
+            if (missing := self.unread_block - len(self._buffer)) <= 0:
+                return self.read_block()
+            self._buffer += self._need(min(missing, max(len(self._buffer), _HEADER_STEP)))
+        head, self._buffer = self._buffer[: blank.start()], self._buffer[blank.end() :]
+        self.unread_block -= blank.end()
+        return head
+
     def read_block(self) -> bytes:
         return b"".join(self._block_pieces())
 
@@ -137,8 +179,10 @@ class _PlainStream:
 class _GzipStream(_PlainStream):
     """Inflates only as much as is asked for. A record's offset is that of its member."""
 
-    def __init__(self, file: BinaryIO):
-        super().__init__(file)
+    OPENING = re.compile(_GZIP_MAGIC + b"\x08")
+
+    def __init__(self, file: BinaryIO, start: int):
+        super().__init__(file, start)
         self._inflater, self._packed = None, b""
         self._start = self._end = self._left = 0
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 
-from revisory.llm import queries
+from revisory.llm import http_message, queries
 from revisory.llm.warc import WarcReader, read_warc, write_warc
 from revisory.llm.warc_records import encode_record, read_records
 from revisory.settings import HOT_KEY_ROWS
@@ -29,6 +30,16 @@ PACKINGS = {
 }
 
 
+def response(fields: str, body: bytes, status: int = 200) -> tuple[dict, bytes]:
+    headers = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    return headers, f"HTTP/1.1 {status} Reason\r\n{fields}\r\n\r\n".encode() + body
+
+
+def in_chunks(body: bytes) -> bytes:
+    chunks = [body[start : start + 100] for start in range(0, len(body), 100)]
+    return b"".join(b"%X;note\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+
+
 def read_directly(path: Path, *filters: ds.Filter) -> list[dict]:
     reader = WarcReader(str(path), True, 1 << 20, 2)
     assert list(reader.pushFilters(list(filters))) == []
@@ -50,7 +61,7 @@ def test_any_blocks_can_be_read_or_skipped(packing, choices):
     records = [({"Number": n}, piece * times) for n, (piece, times, _) in enumerate(choices)]
     found = [
         (headers["number"], read_block() if choices[int(headers["number"])][2] else None)
-        for _, headers, read_block in read_records(io.BytesIO(PACKINGS[packing](records)))
+        for _, headers, _, read_block in read_records(io.BytesIO(PACKINGS[packing](records)))
     ]
     assert found == [(str(n), p * t if read else None) for n, (p, t, read) in enumerate(choices)]
 
@@ -76,6 +87,78 @@ def test_an_unwanted_payload_is_never_inflated(tmp_path):
         read_directly(tmp_path)
 
 
+@pytest.mark.parametrize("packing", PACKINGS)
+@pytest.mark.parametrize("step", [1, 7, 100, 3_000])
+def test_adjoining_ranges_give_each_record_once(packing, step):
+    blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", b"\x1f\x8b\x08" * 9, prose(1, 200).encode()] * 2
+    content = PACKINGS[packing]([({}, block) for block in blocks])
+    file, starts = io.BytesIO(content), range(0, len(content), step)
+
+    found = [(r.offset, r.read_block()) for at in starts for r in read_records(file, at, at + step)]
+
+    assert found == list(zip((record.offset for record in read_records(file)), blocks, strict=True))
+
+
+def test_a_cut_inside_an_archived_archive_is_an_error():
+    file = io.BytesIO(PACKINGS["plain"]([({}, PACKINGS["plain"]([({}, b"inner")] * 20))] * 2))
+    assert len(list(read_records(file))) == 2
+    with pytest.raises(ValueError, match="unsplit"):
+        list(read_records(file, 0, 100))
+
+
+def test_http_bodies_are_decoded_or_say_what_is_left(tmp_path, monkeypatch):
+    monkeypatch.setattr(http_message, "MOST_DECODED_BYTES", 10_000)
+    page = prose(1).encode()
+    zipped, bomb = gzip.compress(page), gzip.compress(bytes(20_000))
+    cases = [
+        ("Transfer-Encoding: chunked", in_chunks(page), page, None),
+        ("Transfer-Encoding: chunked", page, page, None),
+        ("Transfer-Encoding: chunked", in_chunks(page)[:59], page[:50], None),
+        ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", in_chunks(zipped), page, None),
+        ("Content-Encoding: deflate", zlib.compress(page), page, None),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-zlib.MAX_WBITS), page, None),
+        ("Content-Encoding: identity", page, page, None),
+        ("Content-Encoding: gzip", b"", b"", None),
+        ("Content-Encoding: br, gzip", zipped, page, "br"),
+        ("Content-Encoding: gzip", zipped[:-20], zipped[:-20], "gzip"),
+        ("Content-Encoding: gzip", bomb, bomb, "gzip"),
+    ]
+    (tmp_path / "a.warc").write_bytes(PACKINGS["members"]([response(*case[:2]) for case in cases]))
+
+    found = [(row["payload"], row["payload_coding"]) for row in read_directly(tmp_path)]
+
+    assert found == [case[2:] for case in cases]
+
+
+def test_a_body_that_its_http_head_rules_out_is_never_inflated(tmp_path):
+    missing = bytearray(encode_record(*response("A: b", prose(1, 5_000).encode(), 404), True))
+    missing[4_000:5_000] = bytes(1_000)
+    bare_line_feeds = encode_record(response("", b"")[0], b"HTTP/1.0 200 OK\nA: b\n\nintact", True)
+    (tmp_path / "a.warc.gz").write_bytes(missing + bare_line_feeds)
+
+    (row,) = read_directly(tmp_path, ds.EqualTo(("http_status",), 200))
+
+    assert row["payload"] == b"intact"
+
+
+def test_tasks_share_a_file_and_filter_on_http_heads(spark, tmp_path, capsys):
+    kinds = [("text/html; charset=utf-8", 200), ("image/png", 200), ("text/html", 404)] * 10
+    bodies = [gzip.compress(prose(number).encode()) for number in range(len(kinds))]
+    records = [
+        response(f"Content-Type: {kind}\r\nContent-Encoding: gzip", body, status)
+        for (kind, status), body in zip(kinds, bodies)
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(PACKINGS["members"](records))
+
+    found = read_warc(spark, str(tmp_path), decode=False, partition_bytes=4_000, split_files=True)
+    found = found.filter("http_status = 200 AND http_content_type LIKE 'text/html%'")
+
+    assert " Filter " not in plan_of(found, capsys)
+    rows = tuples(found.select("offset", "payload", "payload_coding", F.spark_partition_id()))
+    assert [row[1:3] for row in rows] == [(body, "gzip") for body in bodies[::3]]
+    assert len({row[3] for row in rows}) > 2
+
+
 def test_large_files_get_their_own_partitions_and_filtered_files_none(tmp_path):
     for name, size in {"a": 900, "b": 300, "c": 200, "d": 100}.items():
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
@@ -84,7 +167,7 @@ def test_large_files_get_their_own_partitions_and_filtered_files_none(tmp_path):
     reader = WarcReader(str(tmp_path), True, 500, 1)
     reader.pushFilters([ds.Not(ds.StringEndsWith(("file",), "d.warc"))])
 
-    planned = [[Path(uri).stem for uri in part.value] for part in reader.partitions()]
+    planned = [[Path(each.uri).stem for each in part.value] for part in reader.partitions()]
 
     assert planned == [["a"], ["b", "c"]]
     with pytest.raises(FileNotFoundError):
