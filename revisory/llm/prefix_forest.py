@@ -50,41 +50,60 @@ class Forest:
     """The trees over one shard, laid end to end in a single sorted array."""
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self._size = len(vectors)
+        self._vectors, self._squares = vectors, np.square(vectors).sum(axis=1)
         self._centre = np.median(vectors, axis=0)
-        self._planes = np.random.default_rng(seed).normal(size=(trees * _HASH_BITS, len(vectors.T)))
-        keys = np.concatenate([self.keys(block) for block in _blocks(vectors)]).T
+        planes = np.random.default_rng(seed).normal(size=(trees * _HASH_BITS, len(vectors.T)))
+        self._planes = planes.astype(np.float32)
+        keys = np.concatenate([self.keys(block) for block in _blocks(vectors)]).T.copy()
         order = np.argsort(keys, axis=1)
         self._keys = np.take_along_axis(keys, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its key in each tree."""
-        bits = np.packbits((vectors - self._centre) @ self._planes.T > 0, axis=1)
+        offsets = vectors - self._centre
+        # Only directions count, so they are scaled into the range of single precision.
+        exponents = np.frexp(np.abs(offsets).max(axis=1, keepdims=True))[1]
+        directions = np.ldexp(offsets, -exponents).astype(np.float32)
+        bits = np.packbits(directions @ self._planes.T > 0, axis=1)
         strings = bits.reshape(len(vectors), -1, _HASH_BITS // 8)
         hashes = np.pad(strings, ((0, 0), (0, 0), (8 - _HASH_BITS // 8, 0))).view(">i8")[..., 0]
         return hashes | np.arange(hashes.shape[1]) << _HASH_BITS
 
     def candidates(self, keys: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """At least ``wanted`` rows, or all, and for each how many were gathered before it."""
-        found_after, gathered = np.full(self._size, -1), 0
-        for free_bits in range(self._descend(keys), _HASH_BITS + 1):
+        """At least ``wanted`` rows, or all, and for each how many were gathered before it.
+
+        The descent is a binary search. Each step up goes to the next prefix length at which any
+        tree has more rows, which the keys beside those gathered show, and reads only those rows.
+        """
+        size, gathered = len(self._vectors), 0
+        seen, found_after = np.zeros(size, bool), np.empty(size, np.int64)
+        starts = ends = self._keys.searchsorted(keys)
+        while gathered < min(wanted, size):
+            beside = self._keys.take([starts - 1, ends], mode="wrap")
+            free_bits = int((beside ^ keys).min()).bit_length()
             first = keys >> free_bits << free_bits
-            starts, ends = self._keys.searchsorted([first, first + (1 << free_bits)])
-            sizes = ends - starts
-            rows = self._rows[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-            found_after[rows[found_after[rows] < 0]] = gathered
-            gathered = np.count_nonzero(found_after >= 0)
-            if gathered >= min(wanted, self._size):
-                break
-        rows = np.flatnonzero(found_after >= 0)
+            lows, highs = self._keys.searchsorted([first, first + (1 << free_bits)])
+            rows = self._rows[_places(np.append(lows, ends), np.append(starts, highs))]
+            rows = rows[~seen[rows]]
+            seen[rows], found_after[rows] = True, gathered
+            starts, ends, gathered = lows, highs, np.count_nonzero(seen)
+        rows = np.flatnonzero(seen)
         return rows, found_after[rows]
 
-    def _descend(self, keys: np.ndarray) -> int:
-        """The bits left unmatched by the longest prefix that any tree shares with the query."""
-        places = self._keys.searchsorted(keys)
-        beside = self._keys.take([places - 1, places], mode="clip")
-        return int((beside ^ keys).min()).bit_length()
+    def closest(self, rows: np.ndarray, point: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``rows`` of the ``k`` nearest and of all that may tie, with distances.
+
+        Dot products rule out the others, allowing for their rounding error, so only these few
+        need their exact distance.
+        """
+        places = np.arange(len(rows))
+        if len(rows) > k:
+            squares = self._squares[rows] + point @ point
+            rough = squares - 2 * (self._vectors.take(rows, axis=0) @ point)
+            error = squares * (4 * (len(point) + 2) * np.finfo(float).eps)
+            places = places[~(rough - error > np.partition(rough + error, k - 1)[k - 1])]
+        return places, np.sqrt(np.square(self._vectors[rows[places]] - point).sum(axis=1))
 
 
 def nearest_neighbours(
@@ -166,15 +185,22 @@ def _answers(
         names = zip(queries["id"].to_pylist(), queries["key"].to_pylist())
         for name, point, keys in zip(names, points, forest.keys(points)):
             rows, found_after = forest.candidates(keys, candidates)
-            others = ids[rows] != name[0]
-            rows, found_after = rows[others], found_after[others]
-            scores = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
+            others = np.flatnonzero(ids[rows] != name[0])
+            near, scores = forest.closest(rows[others], point, k)
+            rows, found_after = rows[others[near]], found_after[others[near]]
             best = np.lexsort((ids[rows], scores))[:k]
             hits = zip(ids[rows[best]], found_after[best], scores[best])
             found += ((*name, *hit) for hit in hits)
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ANSWER)))
 
 
+def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Every number from each start up to its end."""
+    sizes = ends - starts
+    totals = sizes.cumsum()
+    return (ends - totals).repeat(sizes) + np.arange(totals[-1])
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     components = rows["vector"].combine_chunks().flatten().to_numpy()
     return components.astype(np.float64).reshape(len(rows), -1)

@@ -37,6 +37,31 @@ def test_the_ascent_gathers_exactly_the_longest_prefix_matches():
     assert rows.max() < 40
 
 
+@pytest.mark.parametrize("trees", [1, 5])
+@pytest.mark.parametrize("scale", [1e-100, 1, 1e100])
+def test_the_ascent_reaches_every_row_in_the_order_of_its_prefix(trees, scale):
+    vectors = np.random.default_rng(2).normal(size=(100, 8)).repeat(2, axis=0) * scale
+    forest = Forest(vectors, trees, seed=0)
+    stored = forest.keys(vectors)
+    assert len(np.unique(stored[:, 0])) == 100
+    for keys in forest.keys(np.r_[vectors, -vectors]):
+        unmatched = np.array([int(bits).bit_length() for bits in (stored ^ keys).min(1)])
+        rows, found_after = forest.candidates(keys, 1_000)
+        assert rows.tolist() == list(range(200))
+        assert found_after.tolist() == np.sort(unmatched).searchsorted(unmatched).tolist()
+
+
+@pytest.mark.parametrize("origin", [0, 1e4, 1e9])
+def test_rounding_never_rules_out_a_nearest_vector_or_its_ties(origin):
+    vectors = origin + np.random.default_rng(3).integers(0, 4, (500, 6)) / 10
+    distances = np.sqrt(np.square(vectors - vectors[0]).sum(axis=1))
+
+    places, scores = Forest(vectors, 1, seed=0).closest(np.arange(500), vectors[0], 10)
+
+    assert set(places) >= set(np.flatnonzero(distances <= np.sort(distances)[9]))
+    assert scores.tolist() == distances[places].tolist()
+
+
 def test_recall_on_stored_embeddings(spark):
     data_dir = data_folder("sf0.1")
     rows = tuples(stored_rows(data_dir, "embeddings"), "vec_id", "embedding")
