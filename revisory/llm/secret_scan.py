@@ -36,12 +36,15 @@ _CONTEXT = re.compile(
         | password[ ]is[ ]++["']?((?=\S*[0-9])[^\s"']*[^\s"',;.)])
         | authorization["']?:[ ]*+["']?(?:bearer|basic)[ ]++([\w.~+/=-]+)
         | ://[^\s:/@]*+:([^\s/@]++)@
+        | -----BEGIN[ ](?:[A-Z]++[ ])?PRIVATE[ ]KEY(?:[ ]BLOCK)?-----
+            (?:\r?\n[ \t]*+[\w-]++:[ ][^\n]*+){{0,8}}+ \s*+
+            ( (?:\s*+[A-Z0-9+/=\\]{{16,}}+)++ (?:(?:\s++[A-Z0-9+/=]++){{1,2}}(?=\s*+-----END))? )
     """,
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
 _TEMPLATE = re.compile(r"<.*>|\[.*\]|[$%]?\{.*\}|\$[A-Z_]+|%[A-Z_]+%")
 # True of every text in which any of the above can match, and far quicker to test.
-_SUSPECT = f"(?i:{_KEY}|authorization)|://|AKIA|[0-9a-f]{{16}}"
+_SUSPECT = f"(?i:{_KEY}|authorization|private key)|://|AKIA|[0-9a-f]{{16}}"
 
 _FINDING = pa.struct(
     [("kind", pa.string())]

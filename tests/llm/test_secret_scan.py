@@ -1,5 +1,6 @@
 """Every key, token and password here is made up for the tests."""
 
+import base64
 import hashlib
 import re
 from functools import cache
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from revisory.llm import queries
 from revisory.llm.guess_cost import SPAN_BITS, GuessModel, brute_force_bits
-from revisory.llm.secret_scan import frequent_words, scan_secrets
+from revisory.llm.secret_scan import find_secrets, frequent_words, redact, scan_secrets
 from tests.llm.rows import documents, prose, with_clashes
 from tests.support import as_dicts, tuples
 
@@ -62,6 +63,25 @@ def test_the_segmentation_is_the_cheapest_of_all(pieces):
     assert MODEL.bits(value) == pytest.approx(cheapest(0))
 
 
+def test_the_body_of_a_private_key_is_redacted_and_talk_of_one_is_not():
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    body = base64.encodebytes(Random(0).randbytes(120)).decode().strip()
+    keys = {
+        f"{begin}\n#\n{end} and more": body,
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n#\r\n{end}": body.replace("\n", "\r\n"),
+        f'"pem": "{begin}#{end}"': f"\n{body}\n".replace("\n", r"\n"),
+        f"{begin}\n#\nand here it was cut": body[:100],
+    }
+    harmless = [f"{begin}\n...\n{end}", f"{begin}\n{'X' * 64}\n{end}"]
+    harmless.append(f"It starts with {begin} and goes on until {end}.")
+
+    def redacted(text: str) -> str:
+        return redact(text, find_secrets(text, MODEL, 28), "#")
+
+    assert [redacted(form.replace("#", key)) for form, key in keys.items()] == list(keys)
+    assert list(map(redacted, harmless)) == harmless
+
+
 def test_hard_values_are_redacted_and_placeholders_are_not(spark):
     redactions = {
         'db_pwd = "vT9$q Lm#2"; next': 'db_pwd = "[REDACTED]"; next',
