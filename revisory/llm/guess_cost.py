@@ -7,10 +7,17 @@ the cheapest explanation. The work is linear in the value's length.
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from heapq import merge
+from itertools import accumulate, pairwise, product
 from math import inf, log2
+from operator import attrgetter, ne
 from typing import NamedTuple
 
+import numpy as np
+
 # Placeholder wording and well-known passwords, most likely first.
 COMMON_WORDS = """
     password your here secret token key api my the example changeme change me test dummy sample
@@ -28,7 +35,13 @@ _KEYS = {
     for row, keys in enumerate(rows)
     for column, key in enumerate(keys)
 }
-_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+_STEPS = ((0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0))
+# For each two neighbouring keys, the number from 1 of the step between them.
+_HEADINGS = {
+    (one, other): _STEPS.index(step) + 1
+    for (one, here), (other, there) in product(_KEYS.items(), repeat=2)
+    if (step := (there[0] - here[0], there[1] - here[1])) in _STEPS
+}
 
 _UNDO_LEET = str.maketrans("4@3105$7", "aaeiosst")
 _YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
@@ -38,7 +51,9 @@ _DATES = (
     (re.compile(rf"{_DAY}([-./_]?){_MONTH}\1(?:{_YEAR}|[0-9]{{2}})"), log2(200 * 366)),
     (re.compile(rf"{_MONTH}([-./_]?){_DAY}\1(?:{_YEAR}|[0-9]{{2}})"), log2(200 * 366)),
 )
-_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
+_LONGEST_UNIT = 32
+# A repeat or walk may leave this many characters at either end to the spans beside it.
+_OVERLAP = 24
 
 # The price of starting a span, which stands for guessing its kind.
 SPAN_BITS = 1.0
@@ -57,7 +72,7 @@ class GuessModel:
     def __init__(self, words: Sequence[str] = ()):
         ranked = dict.fromkeys([*COMMON_WORDS, *words])
         self._word_bits = {word: log2(rank) for rank, word in enumerate(ranked, start=1)}
-        self._longest = max(map(len, ranked))
+        self._longest_by_stem = {word[:3]: len(word) for word in sorted(ranked, key=len)}
 
     def bits(self, value: str) -> float:
         """The base-2 logarithm of the guesses needed."""
@@ -65,40 +80,50 @@ class GuessModel:
 
     def explain(self, value: str) -> list[Span]:
         """The cheapest segmentation of the whole value."""
-        ending_at: dict[int, list[Span]] = {}
-        for span in self.patterns(value):
-            ending_at.setdefault(span.end, []).append(span)
-        costs, lasts, brute = [0.0], [None], Span("brute", 0, 0, inf)
+        places = len(value) + 1
+        costs, starts, kinds = array("d", [inf]) * places, array("q", [0]) * places, [""] * places
+        costs[0] = 0.0
+
+        def offer(span: Span) -> None:
+            if (cost := costs[span.start] + span.bits + SPAN_BITS) < costs[span.end]:
+                costs[span.end], starts[span.end], kinds[span.end] = cost, span.start, span.kind
+
+        patterns = self.patterns(value)
+        ahead, brute = next(patterns, None), Span("brute", 0, 0, inf)
         for start, char in enumerate(value):
             # The best brute-force span to end here extends the previous best or starts anew.
             if costs[start] < costs[brute.start] + brute.bits:
                 brute = Span("brute", start, start, 0.0)
             brute = Span("brute", brute.start, start + 1, brute.bits + brute_force_bits(char))
-            options = [brute, *ending_at.get(start + 1, ())]
-            last = min(options, key=lambda span: costs[span.start] + span.bits)
-            costs.append(costs[last.start] + last.bits + SPAN_BITS)
-            lasts.append(last)
+            offer(brute)
+            while ahead and ahead.start == start:
+                offer(ahead)
+                ahead = next(patterns, None)
         spans, end = [], len(value)
         while end:
-            spans.append(lasts[end])
-            end = lasts[end].start
+            start = starts[end]
+            spans.append(Span(kinds[end], start, end, costs[end] - costs[start] - SPAN_BITS))
+            end = start
         return spans[::-1]
 
     def patterns(self, value: str) -> Iterator[Span]:
-        """Every word, date, repeat and keyboard walk in the value."""
+        """Every word, date, repeat and keyboard walk in the value, in the order of their starts."""
+        unit_bits = lru_cache(maxsize=4_096)(self.bits)
+        codes = np.fromiter(map(ord, value), np.uint32)
+        periods = range(1, min(len(value) // 2, _LONGEST_UNIT) + 1)
+        repeats = (_repeats(value, codes, period, unit_bits) for period in periods)
+        kinds = self._words(value), _dates(value), _walks(value), *repeats
+        return merge(*kinds, key=attrgetter("start"))
+
+    def _words(self, value: str) -> Iterator[Span]:
         lower = "".join(char.lower()[0] for char in value)
         plain = lower.translate(_UNDO_LEET)
         for start in range(len(value)):
-            for end in range(start + 2, min(start + self._longest, len(value)) + 1):
+            longest = self._longest_by_stem.get(plain[start : start + 3], 2)
+            for end in range(start + 2, min(start + longest, len(value)) + 1):
                 if (bits := self._word_bits.get(plain[start:end])) is not None:
-                    swaps = sum(map(str.__ne__, lower[start:end], plain[start:end]))
+                    swaps = sum(map(ne, lower[start:end], plain[start:end]))
                     yield Span("word", start, end, bits + swaps + _case_bits(value[start:end]))
-            for pattern, bits in _DATES if value[start].isdigit() else ():
-                if date := pattern.match(value, start):
-                    yield Span("date", start, date.end(), bits)
-        for run in _REPEAT.finditer(value):
-            yield Span("repeat", *run.span(), self.bits(run[1]) + log2(len(run[0]) / len(run[1])))
-        yield from _walks(value)
 
 
 def brute_force_bits(char: str) -> float:
@@ -114,16 +139,43 @@ def _case_bits(word: str) -> int:
     return min(capitals, 1) if word.isupper() else capitals
 
 
+def _dates(value: str) -> Iterator[Span]:
+    for digit in re.finditer("[0-9](?=[0-9])", value):
+        for pattern, bits in _DATES:
+            if date := pattern.match(value, digit.start()):
+                yield Span("date", *date.span(), bits)
+
+
+def _repeats(
+    value: str, codes: np.ndarray, period: int, unit_bits: Callable[[str], float]
+) -> Iterator[Span]:
+    """A unit of ``period`` characters, twice or more. The unit and the count must be guessed."""
+    echoes = (codes[:-period] == codes[period:]).tobytes()
+    for run in re.finditer(rb"\x01{%d,}" % period, echoes):
+        unit = value[run.start() : run.start() + period]
+        # A unit that is a repeat itself is found at its shorter period.
+        if unit in (unit * 2)[1:-1]:
+            continue
+        for start, end in _trimmed(run.start(), run.end() + period):
+            times, rest = divmod(end - start, period)
+            if times > 1 and not rest:
+                bits = unit_bits(value[start : start + period]) + log2(times)
+                yield Span("repeat", start, end, bits)
+
+
 def _walks(value: str) -> Iterator[Span]:
     """Runs of three or more neighbouring keys. The first key and every turn must be guessed."""
-    start, turns, heading = 0, 0, None
-    for end in range(1, len(value)):
-        one, other = _KEYS.get(value[end - 1]), _KEYS.get(value[end])
-        step = (other[0] - one[0], other[1] - one[1]) if one and other else None
-        if step not in _STEPS:
-            start, turns, heading = end, 0, None
-            continue
-        turns, heading = turns + (step != heading), step
-        if end - start >= 2:
-            bits = log2(len(_KEYS) * (end - start)) + turns * log2(len(_STEPS))
-            yield Span("walk", start, end + 1, bits)
+    headings = bytes(_HEADINGS.get(pair, 0) for pair in pairwise(value))
+    for run in re.finditer(rb"[^\0]{2,}", headings):
+        turns_before = list(accumulate(map(ne, run[0], run[0][1:]), initial=0))
+        for start, end in _trimmed(0, len(turns_before) + 1):
+            if (steps := end - start - 1) >= 2:
+                turns = 1 + turns_before[end - 2] - turns_before[start]
+                bits = log2(len(_KEYS) * steps) + turns * log2(len(_STEPS))
+                yield Span("walk", run.start() + start, run.start() + end, bits)
+
+
+def _trimmed(start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The places at which a run may start and end, by start."""
+    places = range(start, end + 1)
+    return product(places[: _OVERLAP + 1], places[-_OVERLAP - 1 :])

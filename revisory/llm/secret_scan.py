@@ -27,13 +27,27 @@ _ASSIGN = re.compile(
 _ASSIGNED_CHARS = 12
 _TOKENS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
-_KEY = "pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private)[_-]?key"
-# Each alternative has one group, the value.
+_KEY = (
+    "pass(?:word|wd|phrase|code)|[_.]pass|pwd|secret|token|credential"
+    "|(?:api|access|private|secret)[_-]?key"
+)
+_NAME = rf"[\w:.-]*?(?:{_KEY})"
+_QUOTED = r"""(?: "((?:[^"\\\n]++|\\.)++)" | '((?:[^'\\\n]++|\\.)++)' )"""
+# A call or a lookup by name fetches a secret and does not show it.
+_CODE = r"""[A-Z_][A-Z_.]*+ (?: \( (?: ["')] | [A-Z_.]++[,)=] ) | \[["'] )"""
+# A value without quotes ends before closing punctuation, or the next parameter of a URL.
+_BARE = rf"""(?!{_CODE}) ["']? ((?: [^\s"'&,;.)]++ | [,;.)]++(?=[^\s"']) | &(?!\w++=) )++)"""
+# Whichever way this matches, it has one group, the value.
 _CONTEXT = re.compile(
-    rf"""(?:{_KEY})(?:[_-]?key)?["']?[ \t]*+(?:=>|:=|[:=])[ \t]*+
-            (?: "([^"\n]+)" | '([^'\n]+)' | ["']?([^\s"']*[^\s"',;.)]) )
-        | --pass(?:word|wd)[ ]++([^\s"'-][^\s"']*)
-        | password[ ]is[ ]++["']?((?=\S*[0-9])[^\s"']*[^\s"',;.)])
+    rf"""(?:{_KEY})(?:[_-]?key)? (?:["']\]?)? [ \t]*+
+            (?: (?: :[ ]\w++[ ]= | [=!]==? ) [ \t]*+ {_QUOTED}
+              | (?> => | := | : | =(?!=) ) [ \t]*+ (?:{_QUOTED}|{_BARE}) )
+        | \(["']{_NAME}["'],[ ]*+ {_QUOTED}
+        | <{_NAME}> ([^<\n]++) </{_NAME}>
+        | (?:identified[ ]by|with[ ]password)[ ]++ {_QUOTED}
+        | --pass(?:word|wd)[ ]++(?!-) (?:{_QUOTED}|{_BARE})
+        | -(?<=[ ]-)(?:u|-user)[ ]["']?[\w.@-]++: {_BARE}
+        | password[ ]is[ ]++(?=\S*[0-9]) {_BARE}
         | authorization["']?:[ ]*+["']?(?:bearer|basic)[ ]++([\w.~+/=-]+)
         | ://[^\s:/@]*+:([^\s/@]++)@
         | -----BEGIN[ ](?:[A-Z]++[ ])?PRIVATE[ ]KEY(?:[ ]BLOCK)?-----
@@ -44,7 +58,9 @@ _CONTEXT = re.compile(
 )
 _TEMPLATE = re.compile(r"<.*>|\[.*\]|[$%]?\{.*\}|\$[A-Z_]+|%[A-Z_]+%")
 # True of every text in which any of the above can match, and far quicker to test.
-_SUSPECT = f"(?i:{_KEY}|authorization|private key)|://|AKIA|[0-9a-f]{{16}}"
+_SUSPECT = (
+    f"(?i:{_KEY}|authorization|private key|identified by| -u | --user )|://|AKIA|[0-9a-f]{{16}}"
+)
 
 _FINDING = pa.struct(
     [("kind", pa.string())]

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import re
 from functools import cache
+from itertools import combinations
+from math import log2
 from random import Random
 
 import pytest
@@ -41,6 +43,11 @@ def plain_spans(text: str) -> list[str]:
         ("xkxkxkxkxkxk", ["repeat"]),
         ("zxcvbnm2011", ["walk", "date"]),
         ("qJ8#vpLbattery", ["brute", "word"]),
+        ("1100" * 6, ["repeat"]),
+        pytest.param("aab1" * 5_000, ["repeat"], id="a long repeat"),
+        ("passworddddddddd", ["word", "repeat"]),
+        ("horsertyuiop", ["word", "walk"]),
+        ("horsertyuiopassword", ["word", "walk", "word"]),
     ],
 )
 def test_values_are_explained_by_their_patterns(value, kinds):
@@ -63,6 +70,48 @@ def test_the_segmentation_is_the_cheapest_of_all(pieces):
     assert MODEL.bits(value) == pytest.approx(cheapest(0))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.text("qwx", max_size=20))
+def test_every_repeat_and_walk_is_offered_whatever_stands_around_it(value):
+    expected = {}
+    for start, end in combinations(range(len(value) + 1), 2):
+        part = value[start:end]
+        if unit := re.fullmatch(r"(.+?)\1+", part):
+            expected["repeat", start, end] = MODEL.bits(unit[1]) + log2(len(part) / len(unit[1]))
+        if len(part) > 2 and not re.search("x|qq|ww", part):
+            # One of 90 keys starts it, and each of its steps turns in one of six directions.
+            expected["walk", start, end] = log2(90 * (len(part) - 1) * 6 ** (len(part) - 1))
+    assert {span[:3]: span.bits for span in MODEL.patterns(value)} == pytest.approx(expected)
+
+
+def test_values_are_found_in_code_markup_and_commands_and_the_rest_stays(spark):
+    forms = [
+        "<dbPassword>#</dbPassword>",
+        "CREATE USER a IDENTIFIED BY '#';",
+        "ALTER ROLE a WITH PASSWORD '#';",
+        "curl -u name:# host.example",
+        'login --password "#" --quiet',
+        "define('DB_PASSWORD', '#');",
+        'env["API_KEY"] = "#"',
+        "DB_PASS=#",
+        'password: str = "#"',
+        'if password == "#":',
+        "https://host.example/x?token=#&page=2&sort=name",
+    ]
+    texts = {form.replace("#", "k8Zq2Wvx!"): form for form in forms}
+    texts[r'{"password": "ab\"k8Zq2Wvx!"}'] = '{"password": "#"}'
+    # The fixed assignment pattern takes any twelve characters, even of code.
+    texts["token:=fetch_token(session)"] = "token:#(session)"
+    harmless = ['password = os.environ["DB_PASSWORD"]', "token := fetch_token(session)"]
+    harmless += ["if token==other_one:", "run -u 1000:1000 image", '["token", "k8Zq2Wvx!"]']
+    harmless.append("<p>Put <token> wherever it is asked for</p>")
+    texts |= {text: text for text in harmless}
+
+    found = scan_secrets(documents(spark, enumerate(texts)), marker="#")
+
+    assert dict(tuples(found, "text", "redacted")) == texts
+
+
 def test_the_body_of_a_private_key_is_redacted_and_talk_of_one_is_not():
     begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
     body = base64.encodebytes(Random(0).randbytes(120)).decode().strip()
