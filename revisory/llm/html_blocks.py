@@ -42,7 +42,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes that describe a layout's state or an article's topic, not the element's purpose.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)-\S*")
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|is|tag|category)-\S*|\S*-(?:open|closed|enabled|disabled)(?!\S))"
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -79,9 +81,14 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return parser.blocks, parser.elements
 
 
+def name_words(text: str) -> frozenset[str]:
+    """The words of a name in lower case, however they are joined."""
+    return frozenset(map(str.lower, _NAME_PART.findall(text)))
+
+
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", naming))))
+    return name_words(_STATE_CLASS.sub("", naming))
 
 
 class _BlockParser(HTMLParser):

@@ -15,25 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisory.llm.corpus import text_or_empty
-from revisory.llm.html_blocks import BOXES, HEADINGS, PROMOTION_NAMES, Block, Element, parse_blocks
+from revisory.llm.html_blocks import (
+    BOXES,
+    HEADINGS,
+    PROMOTION_NAMES,
+    Block,
+    Element,
+    name_words,
+    parse_blocks,
+)
 
 # Tags, and words of a class, id or role, by which a page says that a part is not its article.
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
 _COMMENT_NAMES = frozenset(
-    "comment comments discussion disqus feedback replies reply respond responses".split()
+    """comment commentlist comments discussion disqus feedback replies reply respond
+    responses""".split()
 )
 _FURNITURE_NAMES = (_COMMENT_NAMES | PROMOTION_NAMES).union(
     """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
     copyright dialog disclaimer foot footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup recommended related side sidebar signup social
-    subscribe teaser topbar widget""".split()
+    newsletter notice pager pagination popup recommended related side sidebar sidenav signup social
+    subnav subscribe teaser topbar topnav widget""".split()
 )
 # Whole headings that say the same of the box that they open.
 _FURNITURE_HEADING = re.compile(
     r"[\W\d]*+(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisements?"
-    r"|related (?:articles|posts|stories))[\W\d]*+",
+    r"|related (?:articles|links|posts|stories)|share this(?: \w+)?)[\W\d]*+",
+    re.IGNORECASE,
+)
+# Headings that only reader comments have, so that they need no box of their own.
+_COMMENT_HEADING = re.compile(
+    r"(?:(?:\d++|reader|user) (?:comments?|replies)|comments \(\d++\)|leave a (?:comment|reply)):?",
     re.IGNORECASE,
 )
+_TITLE_TAGS = HEADINGS | {"th"}
 _CONTENT_NAMES = frozenset(("article", "entry", "post", "story"))
 _CONTENT_TAGS = frozenset(("article", "main"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
@@ -43,6 +58,7 @@ _OUTSIDE_STORY_WEIGHT = 0.05
 # The share of the page's best score that text under a headline needs to be taken for its article.
 _STORY_SCORE = 0.25
 _MOSTLY_LINKS = 0.7
+_BYLINE_CHARS = 300
 # The part of the threshold that bare text in a box of its own must reach within the article.
 _INSET_THRESHOLD = 0.4
 
@@ -71,7 +87,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks on content paths, with the headings and lists that stand among them."""
     blocks, elements = parse_blocks(html)
     prose = np.array([len(block.text) - block.link_chars for block in blocks], float)
-    eligible = _outside_furniture(blocks, elements, prose)
+    eligible = _outside_furniture(blocks, elements, prose) & ~_under_comment_heading(blocks)
     prose *= eligible
     if not prose.any():
         return ""
@@ -167,7 +183,7 @@ def _outside_furniture(
         declared = element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES
         if declared or element.parent in in_content:
             in_content.add(element)
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
+        marks = _furniture_names(element, blocks) | ({element.tag} & _FURNITURE_TAGS)
         wraps_article = (
             bool(marks)
             and (element.tag in BOXES or element.tag == "form")
@@ -183,13 +199,53 @@ def _outside_furniture(
             headers.add(element)
     return np.array(
         [
-            element not in furniture and (element not in headers or element.tag in HEADINGS)
+            element not in furniture and (element not in headers or element.tag in _TITLE_TAGS)
             for element in (block.element for block in blocks)
         ],
         bool,
     )
 
 
+def _furniture_names(element: Element, blocks: list[Block]) -> frozenset[str]:
+    """The names that mark an element as furniture, without those that only describe its heading.
+
+    Anchors repeat the words of their heading, as ``side-effects`` does, and a heading right above
+    a paragraph may be styled as a ``header``.
+    """
+    names = element.names & _FURNITURE_NAMES
+    if not names or element.tag not in (*HEADINGS, "section") or element.first == element.end:
+        return names
+    heading, *following = blocks[element.first : element.first + 2]
+    if heading.element.tag not in HEADINGS or _FURNITURE_HEADING.fullmatch(heading.text):
+        return names
+    words = name_words(heading.text)
+    if words <= element.names and not words <= _FURNITURE_NAMES:
+        names -= words
+    if any(each.element.tag == "p" and each.element.parent is element.parent for each in following):
+        names -= {"header"}
+    return names
+
+
+def _under_comment_heading(blocks: list[Block]) -> np.ndarray:
+    """Which blocks a heading such as "3 comments" covers, up to the next one of its rank.
+
+    As a link, or with no more than a byline between it and the headline, it only points to them.
+    """
+    covered, rank, end, body_chars = np.zeros(len(blocks), bool), "", 0, 0
+    for index, block in enumerate(blocks):
+        tag = block.element.tag
+        if tag == "h1":
+            body_chars = 0
+        elif tag == "p":
+            body_chars += len(block.text)
+        if tag in HEADINGS and (index >= end or tag <= rank):
+            points = block.link_chars or body_chars <= _BYLINE_CHARS
+            opens = not points and _COMMENT_HEADING.fullmatch(block.text)
+            rank, end = tag, block.element.parent.end if opens else 0
+        covered[index] = index < end
+    return covered
+
+
 def _unnamed_furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """Boxes that a heading such as "3 comments" opens, and articles that comment on another.
 

@@ -37,6 +37,12 @@ LAYOUTS = {
         <div class="qb">{BODY}</div></div><div class="qc">Small print, as usual.</div>""",
     "no headline element": f"""<table><tr><td class="a">{MENU}<td class="b"><p><b>Headline</b></p>
         {BODY}<td class="c"><p>Also today: other things.</table>""",
+    "classes that tell a state": f"""<nav>{MENU}</nav><article class="post comments-open">
+        <h1>Headline</h1><div class="article-body share-enabled">{BODY}</div></article>""",
+    "a headline styled as a header": f"""<h1 id="header">The site</h1><div>{MENU}</div>
+        <div><h1 class="page-header">Headline</h1>{BODY}</div>""",
+    "comments without a box": f"""<div><h1>Headline</h1>{BODY}<h3>2 comments</h3>
+        {f"<h4>A reader</h4><p>{CHATTER}</p>" * 2}</div>""",
     "a form around everything": f"""<form><nav>{MENU}</nav><div><h1>Headline</h1>{BODY}{MENU}
         <script>if (a < b) write("</p>text")</script><p hidden>Unseen.</p></div></form>""",
 }
@@ -61,6 +67,9 @@ def test_an_introduction_is_not_taken_for_the_whole_article(rank):
         '<ins class="adsbygoogle"><div>Buy it, now.</div></ins>',
         '<a class="shareButton" href="/x">Share this</a>',
         "<label>Your address <input></label>",
+        f'<ol class="commentlist"><li><p>{CHATTER}</p></ol>',
+        f'<section id="newsletter"><h2>Newsletter</h2><p>{CHATTER}</p></section>',
+        f'<section id="share-this"><h2>Share this</h2><p>{CHATTER}</p></section>',
         f"<section><h3>12 Comments</h3><p>{CHATTER}</p><p>{CHATTER}</p></section>",
         f"<div><h2>Related articles:</h2><p>{CHATTER}</p></div>",
         f"<section><article><p>{CHATTER}</p></article><article>{CHATTER}</article></section>",
@@ -78,6 +87,11 @@ def test_furniture_inside_the_article_is_left_out(inset):
         ("<ul><li hidden>no<ul><li>no</ul><li>First<li>Second</ul>", "First\nSecond"),
         ("<blockquote>One.</p>Two.</br>Three.</blockquote>", "One.\nTwo.\nThree."),
         ("<section><h2>Comments on tax</h2><p>Few.</p></section>", "Comments on tax\nFew."),
+        ('<section id="side-effects"><h2>Side effects</h2><p>Few.</section>', "Side effects\nFew."),
+        ('<h2 id="market-share">Market share</h2>', "Market share"),
+        ('<table><tr class="header"><th>Age<tr><td>3</table>', "Age\n3"),
+        ("<h2>Comments</h2><p>They start with a hash.</p>", "Comments\nThey start with a hash."),
+        (f"<h2>2 comments</h2><p>{CHATTER}</p><h2>An update</h2>", "An update"),
     ],
 )
 def test_text_that_resembles_furniture_stays(inset, text):
