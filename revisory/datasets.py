@@ -67,7 +67,7 @@ class Dataset:
 
     @cached_property
     def figures(self) -> Table:
-        return figures_table(f"{self.name}_figures", self._types)
+        return figures_table(f"{self.name}_unhashed_figures", self._types)
 
     @cached_property
     def history(self) -> Table:

@@ -34,14 +34,26 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: int | None = None
     The answer only routes rows between two exact strategies, so its error cannot reach a
     result. ``at_most`` is a known bound on the rows of one key, which may save the scan.
     """
-    threshold = HOT_KEY_ROWS.of(df.sparkSession)
-    if at_most is not None and at_most <= threshold:
+    if at_most is not None and at_most <= HOT_KEY_ROWS.of(df.sparkSession):
         return HotKeys(tuple(keys))
+    return count_with_hot_keys(df, keys)[1]
+
+
+def count_with_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[int, HotKeys]:
+    """The number of rows and the oversized keys, from one scan."""
+    threshold = HOT_KEY_ROWS.of(df.sparkSession)
     sketch = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(_LARGEST_KEYS), F.lit(_SKETCH_COUNTERS)
     )
-    largest = df.agg(sketch).first()[0]
-    return HotKeys(tuple(keys), tuple(key for key, rows in largest if rows > threshold))
+    total, largest = df.agg(F.count("*"), sketch).first()
+    return total, HotKeys(tuple(keys), tuple(key for key, rows in largest if rows > threshold))
+
+
+def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``_salt``: a hot key's rows have one of many, and its lookup rows have each."""
+    salts = F.when(hot.matches(), task_count(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def salted_join(
@@ -63,7 +75,5 @@ def salted_join(
         hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.when(hot.matches(), task_count(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, copied = salted(rows, lookup, hot)
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

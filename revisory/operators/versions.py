@@ -1,12 +1,18 @@
-"""Type-2 history: every value a key has had, and from when to when it held."""
+"""Type-2 history: every value a key has had, and from when to when it held.
+
+A version is told by its ``record_hash``. Hashes do not compress, so released rows may bring the
+``record_text`` instead, which is hashed only after their last shuffle.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revisory.functions.layout import SHA256_PATTERN
 from revisory.operators.ordering import in_sequence
+from revisory.operators.placement import BUNDLE, bundle
 from revisory.operators.skew import HotKeys, find_hot_keys
 from revisory.session import materialize
 
@@ -39,6 +45,37 @@ def rows_in_force(history: DataFrame, instant: datetime) -> DataFrame:
     return history.filter((F.col("valid_from_ts") <= instant) & (ends.isNull() | (ends > instant)))
 
 
+def with_hash(rows: DataFrame) -> DataFrame:
+    """The rows with ``record_hash`` in place of any ``record_text``."""
+    hashed = "sha2(record_text, 256) AS record_hash"
+    return rows.selectExpr(*(hashed if name == "record_text" else name for name in rows.columns))
+
+
+def pack_hash(rows: DataFrame) -> DataFrame:
+    """Halve each hexadecimal ``record_hash`` for a shuffle. Any other text stays as it is."""
+    is_hex = F.col("record_hash").rlike(SHA256_PATTERN)
+    return rows.withColumn("_digest", F.when(is_hex, F.unhex("record_hash"))).withColumn(
+        "record_hash", F.expr("IF(_digest IS NULL, record_hash, NULL)")
+    )
+
+
+def unpack_hash(rows: DataFrame) -> DataFrame:
+    restored = F.expr("coalesce(record_hash, lower(hex(_digest)))")
+    return rows.withColumn("record_hash", restored).drop("_digest")
+
+
+def side_by_side(stored: DataFrame, released: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Both kinds of rows with their hashes, bundled by ``key`` and told apart by ``is_stored``."""
+    stacked = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        released.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+    )
+    rows = unpack_hash(bundle(pack_hash(stacked), key))
+    if "record_text" not in rows.columns:
+        return rows
+    either = F.expr("coalesce(record_hash, sha2(record_text, 256))")
+    return rows.withColumn("record_hash", either).drop("record_text")
+
+
 def build_versions(
     releases: DataFrame, key: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
@@ -48,19 +85,30 @@ def build_versions(
     from the one released before it, and it lasts until the next version, whose batch is
     ``closed_by``. ``is_first`` marks each key's earliest.
     """
+    return with_hash(_versions(releases, key, hot))
+
+
+def _versions(releases: DataFrame, key: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    content = "record_text" if "record_text" in releases.columns else "record_hash"
+
+    def spans(rows: DataFrame, by: Sequence[str], oversized: HotKeys) -> DataFrame:
+        compared = in_sequence(rows, by, RELEASE_ORDER, previous=[content], hot=oversized)
+        changed = compared.filter(f"{content} IS DISTINCT FROM previous_{content}")
+        linked = in_sequence(changed, by, RELEASE_ORDER, following=RELEASE_ORDER, hot=oversized)
+        return linked.selectExpr(
+            *releases.columns,
+            "source_release_ts AS valid_from_ts",
+            "next_source_release_ts AS valid_to_ts",
+            "next_source_release_ts IS NULL AS is_current",
+            "next_batch_id AS closed_by",
+            f"previous_{content} IS NULL AS is_first",
+        )
+
     if hot is None:
         hot = find_hot_keys(releases, key)
-    compared = in_sequence(releases, key, RELEASE_ORDER, previous=["record_hash"], hot=hot)
-    changed = compared.filter("record_hash IS DISTINCT FROM previous_record_hash")
-    spans = in_sequence(changed, key, RELEASE_ORDER, following=RELEASE_ORDER, hot=hot)
-    return spans.selectExpr(
-        *releases.columns,
-        "source_release_ts AS valid_from_ts",
-        "next_source_release_ts AS valid_to_ts",
-        "next_source_release_ts IS NULL AS is_current",
-        "next_batch_id AS closed_by",
-        "previous_record_hash IS NULL AS is_first",
-    )
+    ordinary = releases.filter(~hot.matches()) if hot else releases
+    versions = spans(bundle(ordinary, key), [BUNDLE, *key], HotKeys(tuple(key)))
+    return versions.union(spans(releases.filter(hot.matches()), key, hot)) if hot else versions
 
 
 def merge_versions(
@@ -73,27 +121,28 @@ def merge_versions(
     another hash ends where that version starts. One with the same hash stands in for it, and so
     ends where it would have ended.
 
-    Closed versions are never read, and current rows are not shuffled if the releases are small.
+    Closed versions are never read, and the current rows are shuffled once.
     """
-    key = list(key)
-    versions = materialize(build_versions(releases, key, hot))
-    first = versions.filter("is_first")
-
+    versions = materialize(_versions(releases, key, hot), compression="zstd")
+    same_key = Window.partitionBy(BUNDLE, *key)
+    incoming = F.expr(" AND ".join(["NOT is_stored", *(f"{name} IS NOT NULL" for name in key)]))
     successor = F.struct("record_hash", "batch_id", "valid_from_ts", "valid_to_ts", "closed_by")
-    stands_in = "record_hash = successor.record_hash"
-    ends_at = F.expr(f"IF({stands_in}, successor.valid_to_ts, successor.valid_from_ts)")
-    successors = first.select(*key, successor.alias("successor"))
-    stored = current.join(successors, key, "left").withColumns(
-        {
-            "change_type": F.when(ends_at.isNotNull(), "CLOSED"),
-            "closed_by": F.expr(f"IF({stands_in}, successor.closed_by, successor.batch_id)"),
-            "valid_to_ts": F.coalesce(ends_at, "valid_to_ts"),
-            "is_current": ends_at.isNull(),
-        }
+    stands_in = "is_stored AND record_hash = successor.record_hash"
+    ends_at = f"IF({stands_in}, successor.valid_to_ts, successor.valid_from_ts)"
+    if_stored = {
+        "change_type": f"IF({ends_at} IS NULL, NULL, 'CLOSED')",
+        "closed_by": f"IF({stands_in}, successor.closed_by, successor.batch_id)",
+        "valid_to_ts": f"coalesce({ends_at}, valid_to_ts)",
+        "is_current": f"{ends_at} IS NULL",
+    }
+    met = (
+        side_by_side(current, versions.filter("is_first"), key)
+        .withColumn("successor", F.first(F.when(incoming, successor), True).over(same_key))
+        .withColumn("repeated", F.bool_or(F.expr(stands_in)).over(same_key))
+        .filter("is_stored OR repeated IS NOT TRUE")
+        .withColumn("change_type", F.lit("ADDED"))
+        .withColumns({c: F.expr(f"IF(is_stored, {new}, {c})") for c, new in if_stored.items()})
     )
-
-    figure = [*key, "record_hash"]
-    repeated = current.select(figure).join(first.select(figure), figure, "left_semi")
-    added = first.join(repeated, figure, "left_anti").unionByName(versions.filter("NOT is_first"))
+    later = with_hash(versions.filter("NOT is_first"))
     columns = ["closed_by", *current.columns]
-    return stored.selectExpr("change_type", *columns).union(added.selectExpr("'ADDED'", *columns))
+    return met.selectExpr("change_type", *columns).union(later.selectExpr("'ADDED'", *columns))

@@ -20,6 +20,7 @@ from revisory.datasets import (
 )
 from revisory.functions.numbers import parse_decimal
 from revisory.functions.rules import first_broken
+from revisory.operators.versions import with_hash
 from revisory.session import built_once, materialize
 from revisory.sources.data_folder import read_table
 from revisory.tables import SOURCE_ROWS
@@ -56,6 +57,11 @@ def conform(raw: DataFrame, dataset: Dataset, *extras: str) -> DataFrame:
 
     ``record_hash`` covers the raw text, so a value that is only spelled anew is a new version.
     """
+    return with_hash(conform_unhashed(raw, dataset, *extras))
+
+
+def conform_unhashed(raw: DataFrame, dataset: Dataset, *extras: str) -> DataFrame:
+    """Like :func:`conform` with the ``record_text`` to be hashed, which compresses far better."""
     value = dataset.measure.column
     # The label tests reach the Parquet scan. The numbers come out of a generator, through which
     # no filter is pushed, so that each is parsed once and not again for the null test.
@@ -73,7 +79,7 @@ def conform(raw: DataFrame, dataset: Dataset, *extras: str) -> DataFrame:
             *(f"{cell} AS {name}" for name, cell in dataset.dimensions.items()),
             value,
             f"{dataset.unit_cell} AS unit",
-            f"sha2(concat_ws('|', {', '.join(dataset.hashed_cells)}), 256) AS record_hash",
+            f"concat_ws('|', {', '.join(dataset.hashed_cells)}) AS record_text",
             *extras,
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisory.datasets import DATASETS, Dataset
-from revisory.plans.load.conform import conform, stack_facts
+from revisory.plans.load.conform import conform_unhashed, stack_facts
 from revisory.plans.load.gates import count_loads
 from revisory.session import concurrently, materialize
 from revisory.settings import BROADCAST_BATCHES
@@ -24,13 +24,17 @@ class Digest:
     figures: Mapping[Dataset, DataFrame]
 
 
+def _in_scratch(_: Dataset, figures: DataFrame) -> DataFrame:
+    return materialize(figures, compression="zstd")
+
+
 def digest(
     raw: DataFrame,
     datasets: Sequence[Dataset],
-    keep: Callable[[Dataset, DataFrame], DataFrame] = lambda _, figures: materialize(figures),
+    keep: Callable[[Dataset, DataFrame], DataFrame] = _in_scratch,
 ) -> Digest:
     """Count the rows of all datasets, and ``keep`` the figures of those that are to be merged."""
-    figures = {dataset: conform(raw, dataset) for dataset in DATASETS}
+    figures = {each: conform_unhashed(raw, each).drop("source_row_number") for each in DATASETS}
     writes = (partial(keep, dataset, figures[dataset]) for dataset in datasets)
     kept = dict(zip(datasets, concurrently(raw.sparkSession, *writes)))
     return Digest(count_loads(raw, stack_facts(figures | kept)), kept)

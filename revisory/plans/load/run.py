@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revisory.datasets import DATASETS, Dataset
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.operators.ordering import greatest_per_key
+from revisory.operators.placement import sift
 from revisory.operators.skew import find_hot_keys
 from revisory.operators.versions import build_versions, merge_versions
 from revisory.plans.load import audit_trail, gates
@@ -85,22 +86,25 @@ class LoadRun:
     def merge(self, dataset: Dataset, figures: DataFrame) -> DataFrame:
         """Stage the versions that the published ones of ``figures`` add and close; return them.
 
-        A published batch has each key once, which also bounds how hot a key can be.
+        A published batch has each key once, which also bounds how hot a key can be. The current
+        rows of areas that no release mentions are copied without a shuffle.
         """
         before, table = self.changes.before, dataset.history
         releases = self.released(figures.drop("source_row_number"))
         hot = find_hot_keys(releases, dataset.key, at_most=self.totals.published)
         now = F.lit(before.version(table) + 1)
         releases = releases.withColumn("changed_in", now)
+        untouched = None
         if before.version(table):
-            current = before.read(table).filter("is_current")
-            rows = merge_versions(current, releases, dataset.key, hot)
+            areas = materialize(releases.select("cma_dguid").distinct())
+            touched, untouched = sift(before.read(table).filter("is_current"), areas, areas.columns)
+            rows = merge_versions(touched, releases, dataset.key, hot)
         else:
             versions = build_versions(releases, dataset.key, hot)
             rows = versions.selectExpr("'ADDED' AS change_type", "closed_by", *table.stored_types)
         changed = F.col("change_type").isNotNull()
         stamped = rows.withColumn("changed_in", F.when(changed, now).otherwise(F.col("changed_in")))
-        return self.changes.append(table, stamped).filter(changed)
+        return self.changes.append(table, stamped, untouched).filter(changed)
 
     def merge_histories(self) -> dict[Dataset, DataFrame]:
         merges = (partial(self.merge, *entry) for entry in self._figures.items())

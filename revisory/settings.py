@@ -17,6 +17,9 @@ class Setting:
 # A key with more rows than this is spread over many tasks in joins and windows.
 HOT_KEY_ROWS = Setting("spark.revisory.hotKeyRows", 100_000)
 
+# About how many figures one task sorts or aggregates when they are compared by key.
+TASK_ROWS = Setting("spark.revisory.taskRows", 500_000)
+
 # The longest list of batch ids, 25 characters each, that a load run may broadcast.
 BROADCAST_BATCHES = Setting("spark.revisory.broadcastBatches", 1_000_000)
 

@@ -24,6 +24,8 @@ from revisory.tables import Table
 
 _RECORD, _NEXT_RECORD = "published.json", "published.next.json"
 _RUN = "run="
+# Hexadecimal hashes are the bulk of most tables. This codec halves them, and Snappy does not.
+_COMPRESSION = "zstd"
 _NEVER_WRITTEN = {"version": 0, "folders": []}
 
 
@@ -107,11 +109,16 @@ class Changes:
         self.staged: dict[Table, dict] = {}
         self._root = root
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a log. To a history, add the newly closed versions and all current ones."""
+    def append(
+        self, table: Table, rows: DataFrame, still_current: DataFrame | None = None
+    ) -> DataFrame:
+        """Add rows to a log. To a history, add the newly closed versions and all current ones.
+
+        Versions given as ``still_current`` are spared the sort that parts current from closed.
+        """
         if table.key and not table.is_history:
             raise ValueError(f"{table.name} has a key; upsert into it")
-        return self._stage(table, rows, self.before.folders(table))
+        return self._stage(table, rows, self.before.folders(table), still_current=still_current)
 
     def replace(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
         """Make ``rows`` the whole table. ``sources`` are the tables they were derived from."""
@@ -133,13 +140,21 @@ class Changes:
         return rows
 
     def _stage(
-        self, table: Table, rows: DataFrame, keep: list[str], sources: Collection[Table] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        keep: list[str],
+        sources: Collection[Table] = (),
+        still_current: DataFrame | None = None,
     ) -> DataFrame:
         folder = f"{self._root}/{table.name}/{_RUN}{self.run_id}"
         rows = _as_stored(table, rows)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(table.partition, *table.clustered_by)
-        rows.write.parquet(folder, partitionBy=table.partition)
+        rows.write.parquet(folder, partitionBy=table.partition, compression=_COMPRESSION)
+        if still_current is not None:
+            copied = _as_stored(table, still_current).drop("is_current")
+            copied.write.parquet(f"{folder}/is_current=true", "append", compression=_COMPRESSION)
         self.staged[table] = {
             "version": self.before.version(table) + 1,
             "folders": [*keep, folder],

@@ -77,18 +77,18 @@ METRIC_COLUMNS = {
 _LINEAGE = {"source_file": "string", "source_row_number": "bigint", "source_loaded_at": "timestamp"}
 
 
-def _figure(measure: Mapping[str, str]) -> dict[str, str]:
+def _figure(measure: Mapping[str, str], content: str) -> dict[str, str]:
     return {
         **_all("string", "cma_dguid", "cma_name", "province_name"),
         "ref_year": "int",
         **measure,
-        **_all("string", "unit", "record_hash"),
+        **_all("string", "unit", content),
     }
 
 
 def figures_table(name: str, measure: Mapping[str, str]) -> Table:
     """Yearly figures per area as conformed from raw rows, before any gate."""
-    return Table(name, {"batch_id": "string", "source_row_number": "bigint", **_figure(measure)})
+    return Table(name, {"batch_id": "string", **_figure(measure, "record_text")})
 
 
 def history_table(name: str, measure: Mapping[str, str], business_key: tuple[str, ...]) -> Table:
@@ -100,7 +100,7 @@ def history_table(name: str, measure: Mapping[str, str], business_key: tuple[str
     return Table(
         name,
         {
-            **_figure(measure),
+            **_figure(measure, "record_hash"),
             "source_release_ts": "timestamp",
             "batch_id": "string",
             **_all("timestamp", "valid_from_ts", "valid_to_ts"),
