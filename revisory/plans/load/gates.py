@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisory.datasets import BUSINESS_KEY, DATASETS
+from revisory.functions.bit_sets import distinct_in_word, word_of
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.functions.times import seconds_between
 from revisory.plans.load.conform import conform_all
@@ -63,18 +64,17 @@ def screen(
 def count_loads(raw: DataFrame, figures: DataFrame) -> DataFrame:
     """Per batch, the counts of its raw rows and of the ``figures`` conformed from them.
 
-    Counting distinct row numbers would shuffle every raw row. Instead each task packs them into
-    64-bit words, one bit per number, and only the words travel. The count stays exact.
+    Counting distinct row numbers and keys would shuffle every row. Instead the row numbers, and
+    the years of each series, travel as bit sets. The counts stay exact.
     """
-    words = raw.groupBy("batch_id", "source_file", F.expr("shiftright(source_row_number, 6)")).agg(
+    words = raw.groupBy("batch_id", "source_file", word_of("source_row_number")).agg(
         F.expr("count(*) AS actual_record_count"),
-        F.expr(
-            "bit_count(bit_or(shiftleft(1L, int(source_row_number & 63)))) AS distinct_source_rows"
-        ),
+        distinct_in_word("source_row_number").alias("distinct_source_rows"),
     )
-    keys = figures.groupBy("batch_id", *BUSINESS_KEY).agg(
+    series = (name for name in BUSINESS_KEY if name != "ref_year")
+    keys = figures.groupBy("batch_id", *series, word_of("ref_year")).agg(
         F.expr("count(*) AS valid_record_count"),
-        F.expr("1 AS distinct_business_keys"),
+        distinct_in_word("ref_year").alias("distinct_business_keys"),
         F.expr("count_if(cma_name IS NULL OR unit IS NULL) AS incomplete_records"),
     )
     return (

@@ -5,7 +5,9 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
+from revisory import tables
 from revisory.operators.placement import sift
+from revisory.plans.load import conform, gates, processing
 from revisory.streaming import replay
 from tests import builders as make
 from tests.support import tuples
@@ -64,3 +66,18 @@ def test_weekly_loads_shuffle_less_than_their_hashes(spark, republished, shuffle
     verdicts = replay.stream_process_batches(spark, republished)
     assert tuples(verdicts, "status") == [("PUBLISHED",)] * 2 * RELEASES
     assert shuffled() < HASH_BYTES
+
+
+def test_a_restarted_load_shuffles_less_than_its_hashes_each_time(spark, republished, shuffled):
+    attempts = processing.process_restart_after_failure(spark, republished)
+    assert tuples(attempts, "attempt", "labour_versions") == [(1, 1200), (2, 2400), (3, 2400)]
+    assert shuffled() < 2 * HASH_BYTES
+
+
+def test_keys_are_counted_exactly_without_shuffling_each(spark, shuffled):
+    years = [*range(1, 3001), 63, 64, 2020]
+    rows = make.raw_rows(make.delivery(1, 0, None), (make.people(1, year, 5) for year in years))
+    raw = make.frame(spark, tables.SOURCE_ROWS, rows)
+    counts = gates.count_loads(raw, conform.conform_all(raw))
+    assert tuples(counts, "valid_record_count", "distinct_business_keys") == [(3003, 3000)]
+    assert shuffled() < 3 * len(years)
