@@ -1,11 +1,16 @@
 """Tracing published figures back to the archives and records that supplied them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisory.datasets import BUSINESS_KEY, DATASETS, HISTORIES, Dataset
-from revisory.operators.skew import salted_join
-from revisory.plans.load.conform import conform, stack_facts
+from revisory.operators.ordering import greatest_per_key
+from revisory.operators.placement import BUNDLE
+from revisory.operators.skew import find_hot_keys, salted_join
+from revisory.operators.versions import RELEASE_ORDER, pack_hash, side_by_side, unpack_hash
+from revisory.plans.load.conform import conform_unhashed, stack_facts
 from revisory.plans.load.processing import GATE_INPUTS
 from revisory.plans.load.run import LoadRun
 from revisory.session import concurrently, materialize
@@ -18,25 +23,51 @@ def trace_figures(
 ) -> DataFrame:
     """Each current version with its archive, its raw record and the releases that repeated it.
 
-    ``releases`` are conformed rows of published batches, which hold each key once. The releases of
-    a figure are aggregated before they meet it, so a much-repeated one is no hot key.
+    ``releases`` are conformed rows of published batches, which hold each key once.
     """
     figure = [*dataset.key, "record_hash"]
-    last = F.max(F.struct("source_release_ts", "batch_id"))
-    sightings = releases.groupBy(figure).agg(
-        F.count("*").alias("matching_releases"),
-        last["batch_id"].alias("last_seen_batch_id"),
-        last["source_release_ts"].alias("last_seen_release_ts"),
-    )
-    records = releases.select(*figure, "batch_id", "source_file", "source_row_number", "raw_value")
-    archives = ledger.select("batch_id", "source_url", "source_archive_sha256")
     current = history.filter("is_current").select(*figure, "batch_id")
-    return (
-        salted_join(current, archives, ["batch_id"], "left")
-        .join(records, [*figure, "batch_id"], "left")
-        .join(sightings, figure, "left")
-        .fillna(0, ["matching_releases"])
+    same_figure = Window.partitionBy(BUNDLE, *figure)
+    same_batch = Window.partitionBy(BUNDLE, *figure, "batch_id")
+    record = ("source_file", "source_row_number", "raw_value")
+    sighting = F.when(~F.col("is_stored"), F.struct(*RELEASE_ORDER))
+    traced = (
+        side_by_side(current, _sightings(releases, current, dataset.key), dataset.key)
+        .withColumns({name: F.first(name, True).over(same_batch) for name in record})
+        .select(
+            *(*figure, "batch_id", "is_stored", *record),
+            F.coalesce(F.sum("releases").over(same_figure), F.lit(0)).alias("matching_releases"),
+            F.max(sighting).over(same_figure).alias("last_seen"),
+        )
+        .filter("is_stored")
+        .selectExpr(
+            *(*figure, "batch_id", *record, "matching_releases"),
+            "last_seen.batch_id AS last_seen_batch_id",
+            "last_seen.source_release_ts AS last_seen_release_ts",
+        )
     )
+    archives = ledger.select("batch_id", "source_url", "source_archive_sha256")
+    hot = find_hot_keys(current, ["batch_id"])
+    return unpack_hash(salted_join(pack_hash(traced), archives, ["batch_id"], "left", hot))
+
+
+def _sightings(releases: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The released rows, each with the number of ``releases`` that it stands for.
+
+    The repeats of a hot key are folded into each figure's last, but for those in the batch of a
+    current version. So a much-repeated figure overloads no task.
+    """
+    single = releases.withColumn("releases", F.lit(1))
+    if not (hot := find_hot_keys(releases, key)):
+        return single
+    content = "record_text" if "record_text" in releases.columns else "record_hash"
+    own_batch = [*key, "batch_id"]
+    repeats, versions = single.filter(hot.matches()), current.filter(hot.matches())
+    own, others = (repeats.join(versions, own_batch, how) for how in ("left_semi", "left_anti"))
+    count = F.count("*").alias("releases")
+    folded = greatest_per_key(others, [*key, content], RELEASE_ORDER, count)
+    unfolded = single.filter(~hot.matches()).unionByName(own)
+    return unfolded.unionByName(folded, allowMissingColumns=True)
 
 
 def figure_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +79,9 @@ def figure_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trace(dataset: Dataset) -> DataFrame:
         origin = ("source_file", f"{dataset.measure.cell} AS raw_value")
-        releases = materialize(run.released(conform(warehouse.read(SOURCE_ROWS), dataset, *origin)))
+        figures = conform_unhashed(warehouse.read(SOURCE_ROWS), dataset, *origin)
+        unused = ("cma_name", "province_name", "unit", dataset.measure.column)
+        releases = materialize(run.released(figures).drop(*unused), compression="zstd")
         stored = warehouse.read(dataset.history)
         return trace_figures(stored, releases, warehouse.read(BATCH_LEDGER), dataset)
 

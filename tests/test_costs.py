@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from revisory import tables
 from revisory.operators.placement import sift
-from revisory.plans.load import conform, gates, processing
+from revisory.plans.load import conform, gates, lineage, processing
+from revisory.settings import HOT_KEY_ROWS
 from revisory.streaming import replay
 from tests import builders as make
-from tests.support import tuples
+from tests.support import assert_same_rows, by_sql, tuples
 
 FIGURES = [(place, year) for place in range(60) for year in range(2005, 2025)]
 RELEASES = 6
@@ -81,3 +82,15 @@ def test_keys_are_counted_exactly_without_shuffling_each(spark, shuffled):
     counts = gates.count_loads(raw, conform.conform_all(raw))
     assert tuples(counts, "valid_record_count", "distinct_business_keys") == [(3003, 3000)]
     assert shuffled() < 3 * len(years)
+
+
+def test_tracing_shuffles_less_than_the_hashes_once_more(spark, republished, shuffled):
+    traced = lineage.figure_lineage(spark, republished)
+    assert_same_rows(traced, by_sql("figure_lineage", republished))
+    assert shuffled() < 2 * HASH_BYTES
+
+
+def test_much_repeated_figures_are_traced_alike(spark, republished, configure):
+    configure(HOT_KEY_ROWS, RELEASES - 1)
+    traced = lineage.figure_lineage(spark, republished)
+    assert_same_rows(traced, by_sql("figure_lineage", republished))
