@@ -18,6 +18,7 @@ from itertools import groupby, starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revisory.operators.placement import sift
 from revisory.session import materialize, qualify
 from revisory.sources.files import open_folder
 from revisory.tables import Table
@@ -127,15 +128,15 @@ class Changes:
     def upsert(self, table: Table, rows: DataFrame, sources: Collection[Table] = ()) -> DataFrame:
         """Write the table anew with ``rows`` in place of those of the same key.
 
-        The stored rows are copied without a shuffle while the new ones are few enough for Spark
-        to broadcast.
+        Only the stored rows that may be replaced meet the new ones. The rest are not shuffled.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key; append to it")
         if not self.before.version(table):
             return self.replace(table, rows, sources)
-        rows = materialize(_as_stored(table, rows), self.spark)
-        kept = self.before.read(table).join(rows, list(table.key), "left_anti")
+        rows = materialize(_as_stored(table, rows), self.spark, _COMPRESSION)
+        touched, untouched = sift(self.before.read(table), rows, table.key)
+        kept = untouched.unionByName(touched.join(rows, list(table.key), "left_anti"))
         self.replace(table, kept.unionByName(rows.selectExpr(*table.stored_types)), sources)
         return rows
 

@@ -9,6 +9,7 @@ from revisory import tables
 from revisory.operators.placement import sift
 from revisory.plans.load import conform, gates, lineage, processing
 from revisory.settings import HOT_KEY_ROWS
+from revisory.sources.data_folder import working_warehouse
 from revisory.streaming import replay
 from tests import builders as make
 from tests.support import assert_same_rows, by_sql, tuples
@@ -94,3 +95,18 @@ def test_much_repeated_figures_are_traced_alike(spark, republished, configure):
     configure(HOT_KEY_ROWS, RELEASES - 1)
     traced = lineage.figure_lineage(spark, republished)
     assert_same_rows(traced, by_sql("figure_lineage", republished))
+
+
+def test_later_runs_do_not_shuffle_the_histories_again(spark, republished, shuffled):
+    processing.process_second_run(spark, republished).collect()
+    assert shuffled() < HASH_BYTES
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, shuffled):
+    table, warehouse = tables.DATASET_CATALOG, working_warehouse(spark, "")
+    stored = [{"table_id": make.sha256(str(number)), "title": "old"} for number in range(3_000)]
+    for rows in (stored, [stored[7] | {"title": "new"}]):
+        with warehouse.changes() as changes:
+            changes.upsert(table, make.frame(spark, table, rows))
+    assert tuples(warehouse.read(table), "title") == [("new",)] + [("old",)] * 2_999
+    assert shuffled() < len(stored)
