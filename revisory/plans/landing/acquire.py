@@ -21,6 +21,7 @@ from revisory.sources.archives import inspect_archive, spool_archive, store_rele
 from revisory.sources.data_folder import read_table, working_landing
 from revisory.sources.files import (
     claim_file,
+    few_files_at_once,
     file_content,
     file_sha256,
     file_size,
@@ -85,10 +86,11 @@ def land_files(
     else:
         marker = file_size(landing, F.when(landable, F.col("ready_path")))
         path = F.when(marker.isNull(), F.col("path"))
-    identified = materialize(identified.withColumn("path", path).drop("content"))
+    identified = _file_step(identified.withColumn("path", path).drop("content"))
 
     releases = spread(first_downloads(identified.filter(landable), *_RELEASE), "download_id")
     checked = _check(releases.withColumn("replay", F.col("path").isNull()), landing)
+    checked = _file_step(checked.drop("manifest_file", "manifest"))
     intact = store_release(
         landing,
         F.expr("IF(error IS NULL, path, NULL)"),
@@ -98,7 +100,13 @@ def land_files(
         *(*_RELEASE, "download_id", "batch_id", "manifest_path", "ready_path", "replay"),
         F.when(~intact, "OBJECT_CONFLICT").otherwise(F.col("error")).alias("error"),
     )
-    return Unsignalled(identified, materialize(landed))
+    return Unsignalled(identified, _file_step(landed))
+
+
+def _file_step(rows: DataFrame) -> DataFrame:
+    """Finish one pass over files. Passes chained in a task would each keep a Python worker."""
+    with few_files_at_once(rows.sparkSession):
+        return materialize(rows)
 
 
 def _manifest_is_sound() -> Column:
@@ -137,9 +145,8 @@ def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
     A marker is made from the manifest as stored. If an earlier run or a rival wrote that one,
     its ingestion time stands.
     """
-    stored = read_manifests(
-        acquisition.releases.withColumn("manifest_file", file_content(landing, "manifest_path"))
-    )
+    manifest = file_content(landing, "manifest_path")
+    stored = read_manifests(_file_step(acquisition.releases.withColumn("manifest_file", manifest)))
     error = F.coalesce("error", first_broken({"BAD_MANIFEST": _manifest_is_sound()}))
     marker_path = F.expr("IF(error IS NULL AND NOT replay, ready_path, NULL)")
     created = claim_file(landing, marker_path, marker_csv())
@@ -148,7 +155,7 @@ def signal_ready(acquisition: Unsignalled, landing: Folder) -> DataFrame:
     )
     outcomes, hot = concurrently(
         claims.sparkSession,
-        lambda: materialize(claims),
+        lambda: _file_step(claims),
         lambda: find_hot_keys(acquisition.downloads, _RELEASE),
     )
     error = F.expr(

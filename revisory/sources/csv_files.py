@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from revisory.session import materialize, spread
 from revisory.settings import CSV_BLOCK_BYTES
 from revisory.sources.csv_blocks import Block, count_records, line_blocks
-from revisory.sources.files import ROWS_PER_BATCH, per_file
+from revisory.sources.files import FILES_PER_BATCH, ROWS_PER_BATCH, per_file
 from revisory.sources.folder import Folder
 
 _PLACE = {"path": pa.string(), "number": pa.int64(), "field_count": pa.int64()}
@@ -42,7 +42,8 @@ def scan_csv(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataFr
         for plan in (row for batch in batches for row in batch.to_pylist()):
             block = Block(folder, plan.pop("path"), plan.pop("start"), block_bytes)
             held.append(block.read(schema, **plan))
-            if (rows := rows + held[-1].num_rows + 1) >= ROWS_PER_BATCH:
+            rows += held[-1].num_rows
+            if rows >= ROWS_PER_BATCH or len(held) > FILES_PER_BATCH:
                 yield from pa.concat_tables(held).combine_chunks().to_batches(ROWS_PER_BATCH)
                 held, rows = held[:1], 0
         yield from pa.concat_tables(held).combine_chunks().to_batches()

@@ -19,6 +19,12 @@ from revisory.session import qualify, spread
 from revisory.sources.folder import Entry, Folder
 
 ROWS_PER_BATCH = 10_000
+FILES_PER_BATCH = 500
+
+_FEW_FILES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(FILES_PER_BATCH),
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 ENTRY = pa.schema(
     {"path": pa.string(), "size_bytes": pa.int64(), "written_at": pa.timestamp("us", "UTC")}
@@ -49,6 +55,25 @@ def sole_writer(spark: SparkSession, folder: Folder) -> Iterator[None]:
         system.delete(lock, False)
 
 
+@contextmanager
+def few_files_at_once(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers small batches during the block, whose rows each stand for a file.
+
+    By default a worker holds the contents of 10,000 files at a time, and keeps that memory after.
+    """
+    before = {key: spark.conf.get(key, None) for key in _FEW_FILES}
+    for key, value in _FEW_FILES.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != _FEW_FILES[key]:
+                spark.conf.set(key, value)
+
+
 def per_file(action: Callable, returns: pa.DataType, *arguments: Column | str) -> Column:
     """A column that calls ``action`` once per row, or is null where the first argument is."""
 
@@ -99,7 +124,8 @@ def write_files(objects: DataFrame, folder: Folder) -> int:
     if len(objects.inputFiles()) < objects.sparkSession.sparkContext.defaultParallelism:
         objects = spread(objects, "path")
     written = objects.select(write_file(folder, "path", "content").alias("new"))
-    return written.agg(F.count_if("new")).first()[0]
+    with few_files_at_once(objects.sparkSession):
+        return written.agg(F.count_if("new")).first()[0]
 
 
 def entry_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:

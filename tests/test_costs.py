@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from revisory import tables
 from revisory.operators.placement import sift
 from revisory.plans.load import conform, gates, lineage, processing
 from revisory.settings import HOT_KEY_ROWS
+from revisory.sources import files
 from revisory.sources.data_folder import working_warehouse
 from revisory.streaming import replay
 from tests import builders as make
@@ -110,3 +112,15 @@ def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, shuffled):
             changes.upsert(table, make.frame(spark, table, rows))
     assert tuples(warehouse.read(table), "title") == [("new",)] + [("old",)] * 2_999
     assert shuffled() < len(stored)
+
+
+@pytest.mark.parametrize(("count", "size"), [(6_000, 1), (64, 500_000)])
+def test_a_worker_holds_few_files_at_once(spark, tmp_path, monkeypatch, count, size):
+    def is_small(contents: pa.Array) -> pa.Array:
+        return pa.repeat(len(contents) <= 500 and contents.nbytes < 4_000_000, len(contents))
+
+    probe = F.arrow_udf(is_small, "boolean")
+    monkeypatch.setattr(files, "write_file", lambda _folder, _path, content: probe(content))
+    objects = spark.range(count).selectExpr("string(id) path", f"rpad(id, {size}, 'x') content")
+    assert files.write_files(objects, files.open_folder(spark, tmp_path)) == count
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
