@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from revisory.datasets import POPULATION, Label
 from revisory.functions.numbers import decimals_to_doubles, percentage
 from revisory.operators.ordering import greatest_per_key
-from revisory.plans.load.conform import conform
+from revisory.operators.placement import BUNDLE, bundle
+from revisory.plans.load.conform import conform, conform_unhashed
 from revisory.plans.load.processing import GATE_INPUTS
 from revisory.plans.load.run import LoadRun
+from revisory.session import materialize
 from revisory.sources.data_folder import read_table, working_warehouse
 from revisory.tables import SOURCE_ROWS
 
@@ -40,11 +42,16 @@ def merge_breakdown(run: LoadRun) -> DataFrame:
     """Stage the run's changes to the history by gender and age group.
 
     The gates vouch only for the headline grain, so here a batch's last row for a key counts.
+    Picking it takes a sort, and a piece of a raw file can hold tens of millions of rows. So the
+    rows are dealt into tasks of bounded size first.
     """
-    key = ["batch_id", *BREAKDOWN.key]
+    key = [*BREAKDOWN.key, "batch_id"]
     last_row = ["source_row_number", "record_hash", "population"]
-    rows = conform(run.changes.before.read(SOURCE_ROWS), BREAKDOWN)
-    figures = greatest_per_key(rows, key, [*last_row, "cma_name", "province_name", "unit"])
+    others = ["cma_name", "province_name", "unit", "record_text"]
+    rows = bundle(conform_unhashed(run.changes.before.read(SOURCE_ROWS), BREAKDOWN), key)
+    hashed = rows.withColumn("record_hash", F.sha2("record_text", 256))
+    last = greatest_per_key(hashed, [BUNDLE, *key], [*last_row, *others])
+    figures = materialize(last.select(BREAKDOWN.figures.columns), compression="zstd")
     return run.merge(BREAKDOWN, figures)
 
 

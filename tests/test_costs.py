@@ -1,5 +1,6 @@
 """What the jobs shuffle and hold in memory. All rows here are made up for the tests."""
 
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from revisory import tables
 from revisory.operators.placement import sift
-from revisory.plans.load import conform, gates, lineage, processing
+from revisory.plans.load import breakdowns, conform, gates, lineage, processing
 from revisory.settings import HOT_KEY_ROWS
 from revisory.sources import files
 from revisory.sources.data_folder import working_warehouse
 from revisory.streaming import replay
 from tests import builders as make
-from tests.support import assert_same_rows, by_sql, tuples
+from tests.support import assert_same_rows, by_sql, executed_plans, tuples
 
 FIGURES = [(place, year) for place in range(60) for year in range(2005, 2025)]
 RELEASES = 6
@@ -124,3 +125,12 @@ def test_a_worker_holds_few_files_at_once(spark, tmp_path, monkeypatch, count, s
     objects = spark.range(count).selectExpr("string(id) path", f"rpad(id, {size}, 'x') content")
     assert files.write_files(objects, files.open_folder(spark, tmp_path)) == count
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_breakdown_rows_are_sorted_in_tasks_of_bounded_size(spark, republished, configure):
+    configure("spark.revisory.taskRows", len(FIGURES) // 2)
+    with executed_plans(spark) as plans:
+        history = breakdowns.population_breakdown_history(spark, republished)
+    assert_same_rows(history, by_sql("population_breakdown_history", republished))
+    tasks = re.findall(r"\) Exchange\nInput .*gender.*\nArguments: .*, (\d+)\), ", "".join(plans))
+    assert set(tasks) == {str(2 * RELEASES)}
