@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revisory import tables
 from revisory.operators.placement import sift
 from revisory.plans.load import breakdowns, conform, gates, lineage, processing
+from revisory.plans.marts import refresh
 from revisory.settings import HOT_KEY_ROWS
 from revisory.sources import files
 from revisory.sources.data_folder import working_warehouse
@@ -134,3 +135,9 @@ def test_breakdown_rows_are_sorted_in_tasks_of_bounded_size(spark, republished,
     assert_same_rows(history, by_sql("population_breakdown_history", republished))
     tasks = re.findall(r"\) Exchange\nInput .*gender.*\nArguments: .*, (\d+)\), ", "".join(plans))
     assert set(tasks) == {str(2 * RELEASES)}
+
+
+def test_a_panel_refresh_shuffles_less_than_the_hashes(spark, republished, shuffled):
+    changed = refresh.panel_incremental_refresh(spark, republished)
+    assert tuples(changed, "change_type") == [("UPDATE",)] * len(FIGURES)
+    assert shuffled() < HASH_BYTES
