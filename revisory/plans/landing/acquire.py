@@ -207,9 +207,9 @@ def acquire_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(downloads, catalog, landing)
     acquire(downloads, catalog, landing)
 
-    listed = batch_files(list_files(spark, landing))
+    listed = batch_files(_file_step(list_files(spark, landing)))
     payload = F.col("file_name").isin(layout.ARCHIVE_FILE, layout.DATA_FILE)
-    files = materialize(
+    files = _file_step(
         listed.filter(F.col("file_name").isin(*layout.BATCH_FILES)).withColumns(
             {
                 "sha256": file_sha256(landing, F.when(payload, F.col("path"))),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revisory import tables
 from revisory.operators.placement import sift
+from revisory.plans.landing import acquire
 from revisory.plans.load import breakdowns, conform, gates, lineage, processing
 from revisory.plans.marts import refresh
 from revisory.settings import HOT_KEY_ROWS
@@ -141,3 +142,12 @@ def test_a_panel_refresh_shuffles_less_than_the_hashes(spark, republished, shuff
     changed = refresh.panel_incremental_refresh(spark, republished)
     assert tuples(changed, "change_type") == [("UPDATE",)] * len(FIGURES)
     assert shuffled() < HASH_BYTES
+
+
+def test_a_landing_task_needs_one_python_worker(spark, tmp_path):
+    archives = [make.download(1, make.release(make.people(1, 2020, 5)))]
+    inputs = acquire._inputs(spark, make.write_folder(tmp_path, source_archives=archives))
+    with executed_plans(spark) as plans:
+        assert tuples(acquire.acquire(*inputs), "outcome") == [("CREATED",)]
+    trees = (re.split(r"== Initial Plan ==|\n\n", plan)[0] for plan in plans)
+    assert max(tree.count("ArrowEvalPython") for tree in trees) == 1
