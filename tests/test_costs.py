@@ -151,3 +151,9 @@ def test_a_landing_task_needs_one_python_worker(spark, tmp_path):
         assert tuples(acquire.acquire(*inputs), "outcome") == [("CREATED",)]
     trees = (re.split(r"== Initial Plan ==|\n\n", plan)[0] for plan in plans)
     assert max(tree.count("ArrowEvalPython") for tree in trees) == 1
+
+
+def test_the_impact_report_shuffles_less_than_the_hashes(spark, republished, shuffled):
+    impact = refresh.outlook_release_impact(spark, republished)
+    assert tuples(impact, "growth_pct_before", "growth_pct_after") == [(0.0, 20.0)] * 60
+    assert shuffled() < HASH_BYTES
