@@ -56,15 +56,3 @@ def follow(
         .trigger(**trigger)
         .start()
     )
-
-
-def keep_table(
-    totals: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None
-) -> StreamingQuery:
-    """Upsert a streaming aggregate's changed rows. They are totals, so a repeat is harmless."""
-
-    def upsert(changed: DataFrame) -> None:
-        with warehouse.changes() as changes:
-            changes.upsert(table, changed)
-
-    return follow(totals, upsert, warehouse, table.name, every)

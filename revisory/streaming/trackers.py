@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revisory.datasets import POPULATION
 from revisory.functions.layout import DEFAULT_PREFIX
 from revisory.operators.ordering import greatest_per_key
+from revisory.operators.placement import sift
 from revisory.plans.load.conform import conform
 from revisory.plans.load.control import (
     DELIVERY_ORDER,
@@ -21,7 +22,7 @@ from revisory.plans.load.control import (
 )
 from revisory.session import materialize
 from revisory.sources.warehouse import Warehouse
-from revisory.streaming.increments import follow, keep_table, stream_table
+from revisory.streaming.increments import follow, stream_table
 from revisory.tables import (
     BATCH_CONTROL,
     BATCH_LEDGER,
@@ -37,6 +38,10 @@ from revisory.tables import (
 # What track_population reads of a raw row.
 POPULATION_COLUMNS = ("table_id", "batch_id", "source_row_number", *POPULATION.cells)
 
+# The two sides of a batch's progress.
+_LOADED = "struct(loaded_rows, last_loaded_at) AS loaded"
+_DECLARED = "struct(announced, expected_record_count) AS declared"
+
 
 def track_deliveries(
     control: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -83,29 +88,56 @@ def track_loads(
 ) -> StreamingQuery:
     """Keep ``load_progress``: each batch's loaded rows against its declared count.
 
-    The two streams are stacked and not joined, so it does not matter which comes first.
+    Each stream has its own totals, so it does not matter which comes first. Picking the latest
+    delivery takes a sort, which the raw rows are spared: their tasks hold one entry per batch.
     """
-    events = raw.selectExpr("batch_id", "source_loaded_at AS row_loaded_at").unionByName(
-        control.select("batch_id", F.struct(*DELIVERY_ORDER).alias("delivery")),
-        allowMissingColumns=True,
+    loaded = raw.groupBy("batch_id").agg(
+        F.count("source_loaded_at").alias("loaded_rows"),
+        F.max("source_loaded_at").alias("last_loaded_at"),
+    )
+    declared = declared_count(F.max(F.struct(*DELIVERY_ORDER))["source_record_count"])
+    announced = control.groupBy("batch_id").agg(
+        F.lit(True).alias("announced"), declared.alias("expected_record_count")
+    )
+    totals = loaded.selectExpr("batch_id", _LOADED).unionByName(
+        announced.selectExpr("batch_id", _DECLARED), allowMissingColumns=True
+    )
+
+    def upsert(increment: DataFrame) -> None:
+        changed = materialize(increment, warehouse.spark)
+        with warehouse.changes() as changes:
+            stored = changes.before.read(LOAD_PROGRESS)
+            changes.upsert(LOAD_PROGRESS, progress_rows(stored, changed))
+
+    return follow(totals, upsert, warehouse, "load_totals", every)
+
+
+def progress_rows(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The progress of the batches with ``changed`` totals. A side without news stays as stored."""
+    touched, _ = sift(stored, changed, ["batch_id"])
+    known = touched.withColumn("announced", F.expr("state <> 'UNANNOUNCED'"))
+    sides = changed.selectExpr("*", "true AS is_new").unionByName(
+        known.selectExpr("batch_id", _LOADED, _DECLARED, "false AS is_new")
+    )
+    newest = (
+        F.expr(f"max_by({side}, IF({side} IS NULL, NULL, is_new)) AS {side}")
+        for side in ("loaded", "declared")
     )
     state = F.expr("""
-        CASE WHEN delivery IS NULL THEN 'UNANNOUNCED'
+        CASE WHEN announced IS NOT TRUE THEN 'UNANNOUNCED'
              WHEN (expected_record_count > 0) IS NOT TRUE THEN 'BAD_COUNT'
              WHEN loaded_rows < expected_record_count THEN 'INCOMPLETE'
              WHEN loaded_rows > expected_record_count THEN 'OVERFULL'
              ELSE 'COMPLETE' END""")
-    progress = (
-        events.groupBy("batch_id")
-        .agg(
-            F.count("row_loaded_at").alias("loaded_rows"),
-            F.max("row_loaded_at").alias("last_loaded_at"),
-            F.max("delivery").alias("delivery"),
-        )
-        .withColumn("expected_record_count", declared_count(F.col("delivery.source_record_count")))
+    return (
+        sides.groupBy("batch_id")
+        .agg(F.bool_or("is_new").alias("has_news"), *newest)
+        .filter("has_news")
+        .select("batch_id", "loaded.*", "declared.*")
+        .fillna(0, ["loaded_rows"])
         .withColumn("state", state)
+        .drop("announced")
     )
-    return keep_table(progress.drop("delivery"), warehouse, LOAD_PROGRESS, every)
 
 
 def open_loads(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from revisory.plans.marts import refresh
 from revisory.settings import HOT_KEY_ROWS
 from revisory.sources import files
 from revisory.sources.data_folder import working_warehouse
-from revisory.streaming import replay
+from revisory.streaming import replay, trackers
 from tests import builders as make
 from tests.support import assert_same_rows, by_sql, executed_plans, tuples
 
@@ -157,3 +157,18 @@ def test_the_impact_report_shuffles_less_than_the_hashes(spark, republished, shu
     impact = refresh.outlook_release_impact(spark, republished)
     assert tuples(impact, "growth_pct_before", "growth_pct_after") == [(0.0, 20.0)] * 60
     assert shuffled() < HASH_BYTES
+
+
+def test_load_progress_sorts_no_raw_rows_and_keeps_the_side_without_news(spark):
+    warehouse = working_warehouse(spark, "")
+    feeds = [replay.Feed(spark, table) for table in (tables.SOURCE_ROWS, tables.BATCH_CONTROL)]
+    one, two = (make.delivery(count, count, None) for count in (1, 2))
+    with executed_plans(spark) as plans:
+        for loaded, announced in ((one, two), (two, one)):
+            news = zip(feeds, (make.raw_rows(loaded, [[]]), [announced]))
+            streams = (feed.append(make.frame(spark, feed.table, rows)) for feed, rows in news)
+            trackers.track_loads(*streams, warehouse).awaitTermination()
+    found = tuples(trackers.open_loads(warehouse), "expected_record_count", "loaded_rows", "state")
+    assert found == [(1, 1, "COMPLETE"), (2, 1, "INCOMPLETE")]
+    counts = [node for node in "".join(plans).split("\n\n") if "partial_count(" in node]
+    assert counts and all(re.match(r"\s*\(\d+\) HashAggregate", node) for node in counts)
