@@ -172,3 +172,9 @@ def test_load_progress_sorts_no_raw_rows_and_keeps_the_side_without_news(spark):
     assert found == [(1, 1, "COMPLETE"), (2, 1, "INCOMPLETE")]
     counts = [node for node in "".join(plans).split("\n\n") if "partial_count(" in node]
     assert counts and all(re.match(r"\s*\(\d+\) HashAggregate", node) for node in counts)
+
+
+def test_the_change_feed_shuffles_less_than_the_hashes(spark, republished, shuffled):
+    feed = processing.history_change_feed(spark, republished)
+    assert_same_rows(feed, by_sql("history_change_feed", republished))
+    assert shuffled() < HASH_BYTES
