@@ -1,15 +1,17 @@
 """How published figures get revised, and what a pending release would revise."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisory.datasets import LABOUR, POPULATION
+from revisory.functions.bit_sets import distinct_in_word, word_of
 from revisory.functions.numbers import decimals_to_doubles, percent_change
 from revisory.operators.intervals import overlap_join
 from revisory.operators.ordering import in_sequence
-from revisory.operators.skew import find_hot_keys, salted_join
-from revisory.operators.versions import version_order
-from revisory.plans.load.conform import conform
+from revisory.operators.placement import BUNDLE
+from revisory.operators.skew import find_hot_keys, salted, salted_join
+from revisory.operators.versions import side_by_side, version_order
+from revisory.plans.load.conform import conform_unhashed
 from revisory.session import materialize
 from revisory.sources.data_folder import read_histories, read_table
 from revisory.tables import SOURCE_ROWS
@@ -82,32 +84,46 @@ def preview_releases(figures: DataFrame, history: DataFrame) -> DataFrame:
     They are the current keys of its areas, less the current keys that it does mention.
     """
     key = list(LABOUR.key)
-    current = history.filter("is_current")
-    rows = incoming = materialize(
-        figures.groupBy("batch_id", *key, "record_hash", "metric_value").agg(
-            F.count("*").alias("copies")
+    stored = current = history.filter("is_current").select(*key, "record_hash", "metric_value")
+    incoming = materialize(figures.drop("cma_name", "province_name", "unit"), compression="zstd")
+    if hot_areas := find_hot_keys(incoming, ["cma_dguid"]):
+        incoming, stored = salted(incoming, current, hot_areas)
+        key.append("_salt")
+    flags = {
+        flag: F.bool_or("is_stored").over(Window.partitionBy(BUNDLE, *key, *compared))
+        for flag, compared in (
+            ("has_hash", ["record_hash"]),
+            ("has_value", ["metric_value"]),
+            ("has_key", []),
         )
-    )
-    hot_areas = find_hot_keys(incoming, ["cma_dguid"])
-    for flag, on in (
-        ("has_hash", [*key, "record_hash"]),
-        ("has_value", [*key, "metric_value"]),
-        ("has_key", key),
-    ):
-        stored = current.select(*on).distinct().withColumn(flag, F.lit(True))
-        rows = salted_join(rows, stored, on, "left", hot_areas)
+    }
 
     kind = """CASE WHEN has_hash THEN 'unchanged' WHEN has_value THEN 'respelled'
                    WHEN has_key THEN 'revised' ELSE 'new' END"""
+    series = ("cma_dguid", "metric_name", word_of("ref_year"))
     per_area = (
-        rows.withColumn("kind", F.expr(kind))
+        side_by_side(stored, incoming, key)
+        .withColumns(flags)
+        .filter("NOT is_stored")
+        .withColumn("kind", F.expr(kind))
+        .groupBy("batch_id", *series, "has_key")
+        .agg(
+            distinct_in_word("ref_year").alias("years"),
+            *(F.expr(f"count_if(kind = '{k}') AS {k}_rows") for k in _KINDS_OF_ROW),
+        )
         .groupBy("batch_id", "cma_dguid")
         .agg(
-            F.expr("count(DISTINCT ref_year, metric_name, has_key) AS mentioned_keys"),
-            *(F.expr(f"sum(IF(kind = '{k}', copies, 0)) AS {k}_rows") for k in _KINDS_OF_ROW),
+            F.expr("sum(IF(has_key, years, 0)) AS mentioned_keys"),
+            *(F.expr(f"sum({k}_rows) AS {k}_rows") for k in _KINDS_OF_ROW),
         )
     )
-    area_sizes = current.select(*key).distinct().groupBy("cma_dguid").count()
+    # A stored key without a year is alone in its word, and counts as one.
+    area_sizes = (
+        current.groupBy(*series)
+        .agg(F.coalesce(distinct_in_word("ref_year"), F.lit(1)).alias("years"))
+        .groupBy("cma_dguid")
+        .agg(F.sum("years").alias("count"))
+    )
     return (
         salted_join(per_area, area_sizes, ["cma_dguid"], "left", hot_areas)
         .groupBy("batch_id")
@@ -135,5 +151,5 @@ def vintage_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each loaded labour release would add, revise or leave behind if it were published."""
-    figures = conform(read_table(spark, data_dir, SOURCE_ROWS), LABOUR)
+    figures = conform_unhashed(read_table(spark, data_dir, SOURCE_ROWS), LABOUR)
     return preview_releases(figures, read_table(spark, data_dir, LABOUR.history))

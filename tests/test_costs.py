@@ -12,6 +12,7 @@ from revisory.operators.placement import sift
 from revisory.plans.landing import acquire
 from revisory.plans.load import breakdowns, conform, gates, lineage, processing
 from revisory.plans.marts import refresh
+from revisory.plans.studies import revisions
 from revisory.settings import HOT_KEY_ROWS
 from revisory.sources import files
 from revisory.sources.data_folder import working_warehouse
@@ -178,3 +179,15 @@ def test_the_change_feed_shuffles_less_than_the_hashes(spark, republished, shuff
     feed = processing.history_change_feed(spark, republished)
     assert_same_rows(feed, by_sql("history_change_feed", republished))
     assert shuffled() < HASH_BYTES
+
+
+def test_a_preview_shuffles_less_than_the_labour_hashes(spark, republished, shuffled):
+    preview = revisions.release_change_preview(spark, republished)
+    assert_same_rows(preview, by_sql("release_change_preview", republished))
+    assert shuffled() < HASH_BYTES / 2
+
+
+def test_a_preview_of_hot_areas_is_the_same(spark, messy_dir, configure):
+    configure(HOT_KEY_ROWS, 3)
+    preview = revisions.release_change_preview(spark, messy_dir)
+    assert_same_rows(preview, by_sql("release_change_preview", messy_dir))
