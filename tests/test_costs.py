@@ -191,3 +191,9 @@ def test_a_preview_of_hot_areas_is_the_same(spark, messy_dir, configure):
     configure(HOT_KEY_ROWS, 3)
     preview = revisions.release_change_preview(spark, messy_dir)
     assert_same_rows(preview, by_sql("release_change_preview", messy_dir))
+
+
+def test_a_load_shuffles_less_than_its_hashes(spark, republished, shuffled):
+    verdicts = processing.process_new_batches(spark, republished)
+    assert_same_rows(verdicts, by_sql("process_new_batches", republished))
+    assert shuffled() < HASH_BYTES
