@@ -197,3 +197,9 @@ def test_a_load_shuffles_less_than_its_hashes(spark, republished, shuffled):
     verdicts = processing.process_new_batches(spark, republished)
     assert_same_rows(verdicts, by_sql("process_new_batches", republished))
     assert shuffled() < HASH_BYTES
+
+
+def test_recording_outcomes_shuffles_less_than_the_hashes(spark, republished, shuffled):
+    outcomes = tuples(processing.record_outcomes(spark, republished), "published_records")
+    assert outcomes == [(0,)] * 2 * (RELEASES - 1) + [(len(FIGURES),)] * 2
+    assert shuffled() < HASH_BYTES
